@@ -26,7 +26,8 @@ from hailgrid.workspace import materialize
 # A trip is an anomaly when a signal lies this many spreads from its median.
 ANOMALY_SCORE = 5.0
 
-# What a signal far below and far above its median suggests.
+# What a signal far below and far above its median suggests. The first that is off gives the
+# reason, since it can upset those after it: a faulty clock also makes the fare look wrong.
 REASONS = {
     "speed": ("too_slow", "too_fast"),
     "detour": ("distance_too_short", "detour"),
@@ -93,23 +94,20 @@ def score_trips(norms: TripNorms, trips: DataFrame) -> DataFrame:
     The score is the largest deviation of any signal, and null if none can be measured.
     """
     deviations = {f"{signal}_deviation": norms.deviation(signal) for signal in REASONS}
-    score = F.col("anomaly_score")
     reason = F.coalesce(
         *(
-            F.when(F.col(name) == -score, low).when(F.col(name) == score, high)
+            F.when(F.col(name) < -ANOMALY_SCORE, low).when(F.col(name) > ANOMALY_SCORE, high)
             for name, (low, high) in zip(deviations, REASONS.values())
         )
     )
-    is_anomaly = F.coalesce(score > ANOMALY_SCORE, F.lit(False))
     return (
         _with_signals(trips, norms.tariff)
         .withColumns(deviations)
-        .withColumn("anomaly_score", F.greatest(*map(F.abs, deviations)))
         .select(
             "record_id",
-            "anomaly_score",
-            is_anomaly.alias("is_anomaly"),
-            F.when(is_anomaly, reason).alias("reason"),
+            F.greatest(*map(F.abs, deviations)).alias("anomaly_score"),
+            reason.isNotNull().alias("is_anomaly"),
+            reason.alias("reason"),
             *deviations,
         )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import same_keys
+from hailgrid.session import shuffle_partitions
 from hailgrid.workspace import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -72,7 +73,9 @@ def ordered_scan(
         "slices",
     )
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_place")
-    inside = sliced.withColumns(
+    # Hashing would pile several slices onto one task; this gives each its own.
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    inside = one_per_task.withColumns(
         {
             f"_inside_{name}": m.fold(m.column).over(in_slice.rowsBetween(*m.frame))
             for name, m in measures.items()

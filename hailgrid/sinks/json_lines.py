@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailgrid.session import shuffle_partitions
+
 # Spark numbers its files with five digits; with more files, name order would stop being row order.
 _MOST_FILES = 100_000
 
@@ -18,7 +20,7 @@ def write_ordered_json(rows: DataFrame, path: str, order: Sequence[str]) -> Data
     spark = rows.sparkSession
     # A hash of the row's place in the input lets a long run of equal values span several files.
     spread = rows.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_FILES:
+    if shuffle_partitions(spark) > _MOST_FILES:
         ranges = spread.repartitionByRange(_MOST_FILES, *order, "_tie")
     else:
         ranges = spread.repartitionByRange(*order, "_tie")

@@ -109,4 +109,4 @@ def records_from_kafka(messages: DataFrame) -> DataFrame:
 
 
 def records_to_kafka(records: DataFrame) -> DataFrame:
-    return records.select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
+    return records.selectExpr("record_key AS key", "payload AS value", "record_time AS timestamp")

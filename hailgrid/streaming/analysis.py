@@ -128,13 +128,13 @@ class WeatherStream(StreamJob):
 class Analysis:
     """The three streams in one session, each with a folder and checkpoint of its own."""
 
+    kinds = {"congestion": CongestionStream, "surge": SurgeStream, "weather": WeatherStream}
     topics = (TRIPS, SURGE, WEATHER)
 
     def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY, **mirrors: Mirrors):
-        kinds = {"congestion": CongestionStream, "surge": SurgeStream, "weather": WeatherStream}
         self.jobs: dict[str, StreamJob] = {
             name: kind(spark, f"{folder}/{name}", period_ms, mirrors.get(name, Mirrors()))
-            for name, kind in kinds.items()
+            for name, kind in self.kinds.items()
         }
 
     def run(self, broker: Broker, live: bool = False) -> None:

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.functions.clock import DAY
-from hailgrid.session import using_settings
+from hailgrid.session import shuffle_partitions, using_settings
 from hailgrid.sinks.tables import AppendTable, KeyedTable, Merge
 from hailgrid.sources.brokers import Broker
 from hailgrid.workspace import SharedPath
 
 LATENESS_SECONDS = 5
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -105,8 +104,8 @@ class WatermarkedJob(StreamJob):
         context = self.spark.sparkContext
         if context.master.startswith("local"):
             # On one machine, more state stores than cores only add commits.
-            partitions = int(self.spark.conf.get(_PARTITIONS))
-            settings[_PARTITIONS] = str(min(partitions, context.defaultParallelism))
+            stores = min(shuffle_partitions(self.spark), context.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = str(stores)
         return settings
 
     def with_watermark(self, events: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFrame:
