@@ -1,18 +1,27 @@
 """Communities of an undirected weighted graph, found by raising modularity step by step.
 
-Modularity is the share of edge weight inside communities, less the share expected by chance.
-Each pass measures how strongly every node is tied to every community near it, then either merges
-communities or moves nodes, many at once. Only totals are collected.
+Modularity is the share of edge weight inside communities, less the share expected by chance. A
+step either moves many nodes at once or merges communities. Merging two gains at most twice the
+lighter one's *reach*, its share of all edge ends. So only the heaviest 2 / tolerance communities
+can matter to it, and their summary, the only thing collected, has a size that no graph can exceed.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.workspace import materialize, overall
 
+# Modularities closer than this differ only by the order in which their terms were added.
+_ROUNDING_NOISE = 1e-12
+
 
 def find_communities(
     edges: DataFrame, starts: Sequence[Column], tolerance: float = 0.005
@@ -24,127 +33,138 @@ def find_communities(
     result is at least as good as all of them, and no merge of two communities or move of one
     node raises its modularity by more than `tolerance`.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, peer)", "weight")
-    graph = materialize(both_ways.groupBy("node", "peer").agg(_total("weight")), "graph")
-    nodes = materialize(graph.groupBy("node").agg(F.sum("weight").alias("degree")), "nodes")
-    total_degree = overall(nodes, F.sum("degree"))
-    if not total_degree:
+    ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, peer)", "weight")
+    links = materialize(ends.groupBy("node", "peer").agg(F.sum("weight").alias("weight")), "links")
+    nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")), "nodes")
+    graph = _Graph(links, overall(nodes, F.sum("degree")), tolerance)
+    if not graph.total_degree:
         return nodes.withColumn("community", F.col("node"))
     best = None
     for start in starts:
-        grouping = _Grouping(graph, nodes.withColumn("community", start), total_degree)
-        if best is None or grouping.modularity > best.modularity:
-            best = _improve(grouping, tolerance)
+        members = nodes.withColumn("community", start)
+        if best is None or graph.assess(members).modularity > best.modularity:
+            best = graph.improve(members)
     names = best.members.groupBy("community").agg(F.min("node").alias("name"))
     return best.members.join(names, "community").selectExpr("node", "degree", "name AS community")
 
 
-class _Grouping:
-    """An assignment of nodes to communities, with its modularity and the changes open to it."""
-
-    def __init__(self, graph: DataFrame, members: DataFrame, total_degree: int):
-        self._graph = graph
-        self._total = float(total_degree)
-        self.members = materialize(members.select("node", "degree", "community"), "members")
-        self._ties = materialize(self._measure_ties(), "ties")
-        term = F.col("weight") / self._total - F.col("reach") * F.col("other_reach")
-        self.modularity = overall(self._ties.where("community = other"), F.sum(term))
-
-    def _measure_ties(self) -> DataFrame:
-        """Each node's `weight` to each `other` community that it touches, and always to its own.
-
-        `reach` and `other_reach` are the node's and that community's shares of all edge ends.
-        """
-        reach = F.col("degree") / self._total
-        peers = self.members.selectExpr("node AS peer", "community AS other")
-        reaches = self.members.groupBy(F.col("community").alias("other")).agg(
-            F.sum(reach).alias("other_reach")
+class _Grouping(NamedTuple):
+    """`members` has each node's `degree`, `community`, and best move: `into`, for a `gain`."""
+
+    members: DataFrame
+    modularity: float
+    gain_of_moves: float
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """`links` holds every edge both ways, as `node`, `peer` and `weight`."""
+
+    links: DataFrame
+    total_degree: int
+    tolerance: float
+
+    def improve(self, members: DataFrame) -> _Grouping:
+        grouping = self.assess(_renamed(members, self._merges(members)))
+        for attempt in count():
+            if grouping.gain_of_moves > self.tolerance:
+                grouping = self._after_moves(grouping, attempt)
+            elif merges := self._merges(grouping.members):
+                grouping = self.assess(_renamed(grouping.members, merges))
+            else:
+                return grouping
+
+    def assess(self, members: DataFrame) -> _Grouping:
+        """Work out a grouping's modularity and every node's best move."""
+        weight, reach = (F.col(name) / self.total_degree for name in ("weight", "degree"))
+        other_reach = F.col("other_degree") / self.total_degree
+        is_own = F.col("community") == F.col("other")
+        # The modularity that the node adds, or would add, as a member of the other community.
+        pull = 2 * (weight - reach * F.when(is_own, other_reach - reach).otherwise(other_reach))
+        assessed = materialize(
+            self._ties(members)
+            .join(_community_degrees(members), "other")
+            .groupBy("node", "degree", "community")
+            .agg(
+                F.max_by("other", F.struct(pull, is_own, "other")).alias("into"),
+                (F.max(pull) - F.max(F.when(is_own, pull))).alias("gain"),
+                F.max(F.when(is_own, weight - reach * other_reach)).alias("modularity"),
+            ),
+            "members",
         )
+        (totals,) = assessed.agg(F.sum("modularity"), F.sum("gain")).collect()
+        return _Grouping(assessed, *totals)
+
+    def _ties(self, members: DataFrame) -> DataFrame:
+        """Each node's `weight` to each `other` community that it touches, and always to its own."""
         return (
-            self._graph.join(peers, "peer")
+            self.links.join(members.selectExpr("node AS peer", "community AS other"), "peer")
             .select("node", "other", "weight")
-            .union(self.members.selectExpr("node", "community", "0L"))
+            .union(members.selectExpr("node", "community", "0L"))
             .groupBy("node", "other")
-            .agg(_total("weight"))
-            .join(self.members.select("node", "community", reach.alias("reach")), "node")
-            .join(reaches, "other")
+            .agg(F.sum("weight").alias("weight"))
+            .join(members.select("node", "degree", "community"), "node")
         )
 
-    def _pull(self) -> Column:
-        """The modularity that a node's ties to the other community would add from inside it."""
-        other_reach = F.expr("other_reach - IF(community = other, reach, 0)")
-        return 2 * (F.col("weight") / self._total - F.col("reach") * other_reach)
-
-    def moves(self) -> DataFrame:
-        """The best move (`into`, `gain`) of every `node` that would gain by one."""
-        staying = F.max(F.when(F.col("community") == F.col("other"), self._pull()))
-        best = F.max(F.struct(self._pull().alias("pull"), "other"))
-        return (
-            self._ties.groupBy("node")
-            .agg(best["other"].alias("into"), (best["pull"] - staying).alias("gain"))
-            .where("gain > 0")
+    def _after_moves(self, grouping: _Grouping, seed: int) -> _Grouping:
+        """Simultaneous moves can undo each other, so fall back to half, then to the best one."""
+
+        def moving(chosen: Column) -> _Grouping:
+            community = F.when(chosen, F.col("into")).otherwise(F.col("community"))
+            return self.assess(grouping.members.withColumn("community", community))
+
+        for chosen in (F.lit(True), F.xxhash64("node", F.lit(seed)) > 0):
+            moved = moving(chosen)
+            if moved.modularity > grouping.modularity + _ROUNDING_NOISE:
+                return moved
+        best_node = overall(grouping.members, F.max_by("node", F.struct("gain", "node")))
+        return moving(F.col("node") == best_node)
+
+    def _merges(self, members: DataFrame) -> dict[str, str]:
+        """Which communities should join which; none if together they gain too little."""
+        heaviest = F.broadcast(
+            _community_degrees(members)
+            .orderBy(F.desc("other_degree"), "other")
+            .limit(math.ceil(2 / self.tolerance))
         )
-
-    def merges(self) -> DataFrame:
-        """Merges (`community`, `into`, `gain`) of two communities that are each other's best choice.
-
-        No community is in two of them, so their gains add up exactly.
-        """
-        reaches = self._ties.where("community = other").groupBy("community").agg(_total("reach"))
-        pair = F.struct(
-            self._pull().alias("gain"),
-            F.greatest("community", "other").alias("community"),
-            F.least("community", "other").alias("into"),
-        )
-        return (
-            self._ties.where("community != other")
-            .groupBy("community", "other")
-            .agg(_total("weight"), F.max("other_reach").alias("other_reach"))
-            .join(reaches, "community")
-            .where("community < other")
-            .withColumn("pair", pair)
-            .withColumn("chooser", F.explode(F.array("community", "other")))
-            .groupBy("chooser")
-            .agg(F.max("pair").alias("pair"))
-            .groupBy("pair")
-            .count()
-            .where("count = 2 AND pair.gain > 0")
-            .select("pair.*")
+        summary = (
+            self._ties(members)
+            .join(heaviest.selectExpr("other AS community"), "community")
+            .join(heaviest, "other")
+            .groupBy("community", "other", "other_degree")
+            .sum("weight")
+            .collect()
         )
-
-    def after(self, changes: DataFrame, subject: str) -> "_Grouping":
-        """The grouping after each `node` or `community` in `changes` has gone `into` another."""
-        members = self.members.join(changes, subject, "left").withColumn(
-            "community", F.coalesce("into", "community")
-        )
-        return _Grouping(self._graph, members, int(self._total))
-
-
-def _improve(grouping: _Grouping, tolerance: float) -> _Grouping:
-    for attempt in count():
-        merges = materialize(grouping.merges(), "merges")
-        if _gain(merges) > tolerance:
-            grouping = grouping.after(merges, "community")
-            continue
-        moves = materialize(grouping.moves(), "moves")
-        if _gain(moves) <= tolerance:
-            return grouping
-        grouping = _after_moves(grouping, moves, attempt)
-
-
-def _after_moves(grouping: _Grouping, moves: DataFrame, seed: int) -> _Grouping:
-    """Simultaneous moves can undo each other, so fall back to half of them, then to the best."""
-    half = moves.where(F.xxhash64("node", F.lit(seed)) > 0)
-    for chosen in (moves, half):
-        moved = grouping.after(chosen, "node")
-        if moved.modularity > grouping.modularity:
-            return moved
-    return grouping.after(moves.orderBy(F.desc("gain"), "node").limit(1), "node")
-
-
-def _gain(changes: DataFrame) -> float:
-    return overall(changes, F.sum("gain")) or 0.0
-
-
-def _total(column: str) -> Column:
-    return F.sum(column).alias(column)
+        names = sorted({row.community for row in summary})
+        place = {name: index for index, name in enumerate(names)}
+        weights, reaches = np.zeros((len(names), len(names))), np.zeros(len(names))
+        for community, other, degree, weight in summary:
+            weights[place[community], place[other]] = weight / self.total_degree
+            reaches[place[other]] = degree / self.total_degree
+        labels, gain = _merge_greedily(2 * (weights - np.outer(reaches, reaches)))
+        if gain <= self.tolerance:
+            return {}
+        return {name: names[label] for name, label in zip(names, labels)}
+
+
+def _community_degrees(members: DataFrame) -> DataFrame:
+    communities = members.groupBy(F.col("community").alias("other"))
+    return communities.agg(F.sum("degree").alias("other_degree"))
+
+
+def _merge_greedily(gains: np.ndarray) -> tuple[np.ndarray, float]:
+    """Keep merging the pair that gains most. Returns everyone's new label and the total gain."""
+    labels, total = np.arange(len(gains)), 0.0
+    np.fill_diagonal(gains, -np.inf)
+    while gains.max() > 0:
+        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
+        total += gains[kept, gone]
+        labels[labels == gone] = kept
+        gains[kept, :] = gains[:, kept] = gains[kept] + gains[gone]
+        gains[gone, :] = gains[:, gone] = -np.inf
+    return labels, total
+
+
+def _renamed(members: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
+    lookup = F.from_json(F.lit(json.dumps(new_names)), "map<string, string>")
+    return members.withColumn("community", F.coalesce(lookup[F.col("community")], "community"))

@@ -2,20 +2,22 @@
 
 A step joins the per-node state to the edges and aggregates by target, which leaves the state
 partitioned for the next step. Several steps form one plan, sharing a single shuffle of the
-edges, and the state is written to shared storage between plans.
+edges, and the state is written to shared storage between plans. An edge occurs once, whatever its
+weight, so even the busiest node brings no more rows to a join than there are nodes.
 """
 
+import math
+from contextlib import AbstractContextManager
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.session import using_settings
+from hailgrid.session import SHARED_CODE_SETTINGS, shuffle_partitions, using_settings
 from hailgrid.workspace import materialize, overall
 
 _STEPS_PER_PLAN = 12
-
-# Every join of a chain is already decided; replanning after each of its stages only costs time.
-_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
+_EDGES_PER_TASK = 100_000
 
 # A stand-in for "a uniformly chosen node". Real node names are never empty.
 _ANYWHERE = ""
@@ -47,12 +49,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     shares = walk(start.withColumn("share", F.lit(scale)), 2).union(
         start.withColumn("share", F.lit(1 - scale))
     )
-    shares = _run_plan(walk(shares, _STEPS_PER_PLAN))
     shrink = damping**_STEPS_PER_PLAN
-    while True:
-        earlier, shares = shares, _run_plan(walk(shares, _STEPS_PER_PLAN))
-        if _total_change(earlier, shares) * shrink / (1 - shrink) <= tolerance:
-            break
+    with _fixed_plans(moves):
+        shares = materialize(walk(shares, _STEPS_PER_PLAN), "shares")
+        while True:
+            earlier, shares = shares, materialize(walk(shares, _STEPS_PER_PLAN), "shares")
+            if _total_change(earlier, shares) * shrink / (1 - shrink) <= tolerance:
+                break
     jumping = overall(shares.where(F.col("node") == _ANYWHERE), F.sum("share"))
     score = F.zeroifnull("share") + jumping / node_count
     return nodes.join(shares, "node", "left").select("node", score.alias("score"))
@@ -95,18 +98,18 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     moves = materialize(moves, "moves")
     # Only a node whose path improved in the last step has anything new to offer.
     is_offer = F.expr("hop = 0 OR best.improved")
-    best = F.expr(
-        "min(named_struct('cost', best.cost + weight, 'hops', best.hops + hop, 'improved', hop = 1))"
-    ).alias("best")
+    offer = "struct(best.cost + weight AS cost, best.hops + hop AS hops, hop = 1 AS improved)"
+    best = F.expr(f"min({offer})").alias("best")
     paths = origins.selectExpr(
         "node", "named_struct('cost', 0L, 'hops', 0, 'improved', true) AS best"
     )
-    while True:
-        for _ in range(_STEPS_PER_PLAN // 2):
-            paths = _step(paths, moves, best, is_offer)
-        paths = _run_plan(paths)
-        if paths.where("best.improved").isEmpty():
-            return paths.select("node", "best.cost", "best.hops")
+    with _fixed_plans(moves):
+        while True:
+            for _ in range(_STEPS_PER_PLAN // 2):
+                paths = _step(paths, moves, best, is_offer)
+            paths = materialize(paths, "paths")
+            if paths.where("best.improved").isEmpty():
+                return paths.select("node", "best.cost", "best.hops")
 
 
 def _step(
@@ -118,9 +121,16 @@ def _step(
     return sent.groupBy(F.col("target").alias("node")).agg(arriving)
 
 
-def _run_plan(state: DataFrame) -> DataFrame:
-    with using_settings(state.sparkSession, _FIXED_PLAN):
-        return materialize(state, "node-state")
+def _fixed_plans(moves: DataFrame) -> AbstractContextManager:
+    """Size the shuffles once. All steps are alike, so replanning after each only costs time."""
+    spark = moves.sparkSession
+    tasks = min(math.ceil(moves.count() / _EDGES_PER_TASK), shuffle_partitions(spark))
+    settings = {
+        **SHARED_CODE_SETTINGS,
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(max(tasks, 1)),
+    }
+    return using_settings(spark, settings)
 
 
 def components_of_small_graph(edges: DataFrame) -> DataFrame:

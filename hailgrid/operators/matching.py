@@ -30,10 +30,11 @@ def match_closest_first(
     results = []
     while True:
         members = materialize(members, "unmatched")
-        crowded = materialize(_crowded_groups(members, keys, task_limit), "crowded-groups")
+        crowded = _crowded_groups(members, keys, task_limit)
         if crowded.isEmpty():
             results.append(_match_in_tasks(members, keys))
             return reduce(DataFrame.unionByName, results)
+        crowded = materialize(crowded, "crowded-groups")
         results.append(_match_in_tasks(members.join(crowded, keys, "left_anti"), keys))
         one_sided = members.join(crowded.where("NOT two_sided"), keys, "left_semi")
         results.append(_left_over(one_sided, keys))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import same_keys
 from hailgrid.session import shuffle_partitions
-from hailgrid.workspace import materialize
+from hailgrid.workspace import cached, materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,12 +66,7 @@ def ordered_scan(
 
     Rows that tie on `keys` and `order` stay in one slice, so `order` should end in a unique id.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
-        "slices",
-    )
+    sliced = _into_slices(rows, [*keys, *order])
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_place")
     # Hashing would pile several slices onto one task; this gives each its own.
     one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
@@ -92,6 +87,15 @@ def ordered_scan(
     )
 
 
+def _into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows with their `_slice` and `_place`; the ranges differ from run to run."""
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # The rows are read once to choose the ranges and again to fill them.
+    with cached(rows):
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return materialize(ordered.withColumns(position), "slices")
+
+
 def _across_slices(
     sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:

@@ -5,11 +5,13 @@ each trip's times and places.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.geo import geohash
+from hailgrid.session import side_by_side
 from hailgrid.sinks.json_lines import write_ordered_json
 from hailgrid.sources.exports import (
     read_trip_export,
@@ -17,6 +19,7 @@ from hailgrid.sources.exports import (
     type_trips,
     type_weather,
 )
+from hailgrid.workspace import cached
 
 # An id is a prefix followed by the candidate's draw times this scale.
 _ID_SCALE = 1_000_000_000
@@ -50,7 +53,8 @@ def sample_events(trips: DataFrame, sampling: Sampling, seed: int) -> DataFrame:
     same numbers again, while repeated trips still get draws of their own.
     """
     candidates = ", ".join(
-        f"{time}_epoch, {place}_latitude, {place}_longitude" for time, place in sampling.combinations
+        f"{time}_epoch, {place}_latitude, {place}_longitude"
+        for time, place in sampling.combinations
     )
     # Spark adds the partition number to the seed; the shifts keep all streams of draws apart.
     draw = F.rand((seed << 40) + (ord(sampling.id_prefix) << 32))
@@ -65,15 +69,19 @@ def sample_events(trips: DataFrame, sampling: Sampling, seed: int) -> DataFrame:
     )
 
 
-def write_trips(trip_export: DataFrame, output_dir: str) -> DataFrame:
-    """Overwrite the `trips` folder with every exported row, typed, and return its contents."""
-    trips = type_trips(trip_export, amount_type="float")
+def dataset_trips(trip_export: DataFrame) -> DataFrame:
+    """Every exported row, typed as the datasets hold it: with single-precision amounts."""
+    return type_trips(trip_export, amount_type="float")
+
+
+def write_trips(trips: DataFrame, output_dir: str) -> DataFrame:
+    """Overwrite the `trips` folder and return its contents."""
     return write_ordered_json(trips, f"{output_dir}/trips", ["pickup_epoch"])
 
 
-def write_booking_requests(trip_export: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
+def write_booking_requests(trips: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
     """Overwrite the `booking-requests` folder and return its contents."""
-    bookings = sample_events(type_trips(trip_export), BOOKING_SAMPLING, seed).toDF(
+    bookings = sample_events(trips, BOOKING_SAMPLING, seed).toDF(
         "booking_id",
         "booking_time_epoch",
         "booking_latitude",
@@ -83,10 +91,10 @@ def write_booking_requests(trip_export: DataFrame, output_dir: str, seed: int =
     return write_ordered_json(bookings, f"{output_dir}/booking-requests", ["booking_time_epoch"])
 
 
-def write_driver_pings(trip_export: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
+def write_driver_pings(trips: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
     """Overwrite the `driver-ping` folder and return its contents. Every sampled driver is free."""
     pings = (
-        sample_events(type_trips(trip_export), PING_SAMPLING, seed)
+        sample_events(trips, PING_SAMPLING, seed)
         .toDF(
             "driver_id", "driver_last_ping", "driver_latitude", "driver_longitude", "driver_geohash"
         )
@@ -110,21 +118,28 @@ def generate_datasets(
     seed: int = 0,
 ) -> DataFrame:
     """Overwrite all four datasets; report each one's `candidate_rows` and `written_rows`."""
-    trips = read_trip_export(spark, trip_path, file_format)
+    trips = dataset_trips(read_trip_export(spark, trip_path, file_format))
     weather = read_weather_export(spark, weather_path, file_format)
-    write_trips(trips, output_dir)
-    write_booking_requests(trips, output_dir, seed)
-    write_driver_pings(trips, output_dir, seed)
-    write_weather(weather, output_dir)
-    trip_count = trips.count()
+    # Each ordered write reads its input twice, so without the cache the export is typed six times.
+    with cached(trips):
+        trip_count = trips.count()
+        side_by_side(
+            spark,
+            lambda: write_trips(trips, output_dir),
+            lambda: write_booking_requests(trips, output_dir, seed),
+            lambda: write_driver_pings(trips, output_dir, seed),
+            lambda: write_weather(weather, output_dir),
+        )
     candidates = {
         "trips": trip_count,
         "booking-requests": trip_count * len(BOOKING_SAMPLING.combinations),
         "driver-ping": trip_count * len(PING_SAMPLING.combinations),
         "weather": weather.count(),
     }
-    rows = ", ".join(
-        f"('{dataset}', {count}L, {spark.read.text(f'{output_dir}/{dataset}').count()}L)"
+    sizes = (
+        spark.read.text(f"{output_dir}/{dataset}").selectExpr(
+            f"'{dataset}' AS dataset", f"{count}L AS candidate_rows", "count(*) AS written_rows"
+        )
         for dataset, count in candidates.items()
     )
-    return spark.sql(f"VALUES {rows} AS report(dataset, candidate_rows, written_rows)")
+    return reduce(DataFrame.union, sizes)

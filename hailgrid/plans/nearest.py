@@ -30,9 +30,9 @@ def nearest_drivers(bookings: DataFrame, pings: DataFrame, crowd_size: int = 128
     requests = _filed(bookings.where(is_placed()), "record_id AS booking_record_id")
     sightings = materialize(_filed(free_pings(pings), "record_id", "driver_id"), "sightings")
     crowds = sightings.groupBy(*_SLOT).count().where(F.col("count") > crowd_size).drop("count")
-    near_crowds = materialize(_seen_from(crowds).select(*_SLOT).distinct(), "near-crowds")
-    if near_crowds.isEmpty():
+    if crowds.isEmpty():
         return _compare_with_all(requests, sightings)
+    near_crowds = materialize(_seen_from(crowds).select(*_SLOT).distinct(), "near-crowds")
     requests = materialize(requests, "requests")
     calm = _compare_with_all(requests.join(near_crowds, _SLOT, "left_anti"), sightings)
     return calm.union(_search_crowds(requests.join(near_crowds, _SLOT, "left_semi"), sightings))

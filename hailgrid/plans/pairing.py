@@ -133,7 +133,11 @@ def surge_counts(bookings: DataFrame, pings: DataFrame) -> DataFrame:
 
 
 def _same_slot(left: str, right: str) -> str:
-    return f"{left}.geohash = {right}.geohash AND {left}.slot = {right}.slot"
+    """Compared as one value, both sides are shuffled for the join itself.
+
+    Spark splits a hot key only in such joins, not where a side reuses an aggregate's shuffle.
+    """
+    return f"struct({left}.geohash, {left}.slot) = struct({right}.geohash, {right}.slot)"
 
 
 def _meets(ask: str, cover: str) -> str:

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.clock import SECOND
 from hailgrid.functions.payloads import json_type, parse_fields, tagged, untagged, with_members
 from hailgrid.operators.ordered import ordered_scan, sum_before
+from hailgrid.session import side_by_side
 from hailgrid.sinks.json_lines import write_ordered_json
 from hailgrid.sinks.parquet import write_table
 from hailgrid.sources.brokers import Broker
@@ -149,11 +151,15 @@ def replay_line_table(
     unnumbered = to_messages(lines, routes).withColumn("one", F.lit(1))
     numbered = ordered_scan(unnumbered, ["dataset"], ["line_id"], line_number=sum_before("one"))
     messages = materialize(numbered.drop("one"), "messages")
-    _quarantine(messages, quarantine_path)
     start_ms = _now_ms()
-    for dataset, route in routes.items():
-        of_dataset = messages.where(F.col("dataset") == dataset)
-        broker.publish(route.topic, to_records(of_dataset, pace, start_ms))
+
+    def send(topic: str) -> None:
+        datasets = [dataset for dataset, route in routes.items() if route.topic == topic]
+        for_topic = messages.where(F.col("dataset").isin(datasets))
+        broker.publish(topic, to_records(for_topic, pace, start_ms))
+
+    sends = (partial(send, topic) for topic in {route.topic for route in routes.values()})
+    side_by_side(lines.sparkSession, partial(_quarantine, messages, quarantine_path), *sends)
     return messages.select(
         "line_id",
         "dataset",

@@ -27,20 +27,20 @@ def generate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip export, typed and written in pickup order."""
-    export = Tables(spark, data_dir).trip_export()
-    return datasets.write_trips(export, scratch_folder(spark, "datasets"))
+    trips = datasets.dataset_trips(Tables(spark, data_dir).trip_export())
+    return datasets.write_trips(trips, scratch_folder(spark, "datasets"))
 
 
 def booking_requests_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking requests sampled from the times and places of exported trips."""
-    export = Tables(spark, data_dir).trip_export()
-    return datasets.write_booking_requests(export, scratch_folder(spark, "datasets"))
+    trips = datasets.dataset_trips(Tables(spark, data_dir).trip_export())
+    return datasets.write_booking_requests(trips, scratch_folder(spark, "datasets"))
 
 
 def driver_pings_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings of free drivers sampled from the times and places of exported trips."""
-    export = Tables(spark, data_dir).trip_export()
-    return datasets.write_driver_pings(export, scratch_folder(spark, "datasets"))
+    trips = datasets.dataset_trips(Tables(spark, data_dir).trip_export())
+    return datasets.write_driver_pings(trips, scratch_folder(spark, "datasets"))
 
 
 def weather_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

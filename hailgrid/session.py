@@ -1,11 +1,22 @@
 """Session setup. The library also works in any session that it is handed."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Streams and iterations run the same stages again and again. These settings let them share compiled
+# code, which by default is private to each stream and to each place in a plan.
+SHARED_CODE_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 SESSION_SETTINGS = {
+    **SHARED_CODE_SETTINGS,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +33,22 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for `build_session` that suit one machine and data of up to a few gigabytes."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        # Every sort and aggregate starts by clearing one page, which by default is up to 64 MB.
+        "spark.buffer.pageSize": "2m",
+        # Without Hadoop's native library, each file written starts a process; vfork is quickest.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+        ),
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -40,3 +67,14 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that each uses the cores that the others leave idle.
+
+    All run to their end, in the caller's job group. The first one's failure is then raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()

@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Overwrite the whole table."""
-    _overwrite(rows, path, partition_by, "static")
+    _overwrite(_gathered(rows, partition_by), path, partition_by, "static")
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Overwrite the partitions that `rows` fall in and leave the others untouched."""
+    copy_partitions(_gathered(rows, partition_by), path, *partition_by)
+
+
+def copy_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Like `replace_partitions`, without a shuffle, for rows read from a table of this layout."""
     _overwrite(rows, path, partition_by, "dynamic")
 
 
@@ -24,9 +29,11 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_like(rows, path)
 
 
+def _gathered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...], scope: str) -> None:
-    if partition_by:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", scope)
     writer.parquet(path, mode="overwrite")

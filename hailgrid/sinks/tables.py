@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, bucket_start
 from hailgrid.functions.columns import same_keys
-from hailgrid.sinks.parquet import replace_partitions, write_table
+from hailgrid.sinks.parquet import copy_partitions, replace_partitions, write_table
 from hailgrid.workspace import SharedPath, cached
 
 # Bookkeeping beside the rows; Spark's readers skip names that start with an underscore.
@@ -173,7 +173,7 @@ class KeyedTable(_PeriodTable):
             return
         loads = (self._staging / _LOADS).numbers("load")
         if not all(map(self._is_applied, loads)):
-            replace_partitions(self._scan(self._staging), str(self._rows), "period")
+            copy_partitions(self._scan(self._staging), str(self._rows), "period")
             _record_loads(self._rows, loads)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, utc_date
 from hailgrid.plans import congestion, surge, weather
+from hailgrid.session import side_by_side
 from hailgrid.sinks.connectors import ConnectorSink
 from hailgrid.sources import events
 from hailgrid.sources.brokers import Broker
@@ -46,8 +47,11 @@ class _TwoStoreJob(StreamJob):
     def deliver(self, increments: DataFrame, batch_id: int) -> None:
         with cached(increments):
             entries = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self.index.append(entries, batch_id)
-            self.table.upsert(increments, batch_id)
+            side_by_side(
+                self.spark,
+                lambda: self.index.append(entries, batch_id),
+                lambda: self.table.upsert(increments, batch_id),
+            )
             if self._mirrors.index:
                 self._mirrors.index.write(entries, [*self.keys, "batch_id"])
             if self._mirrors.table:

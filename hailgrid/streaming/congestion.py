@@ -19,7 +19,7 @@ from hailgrid.sources.exports import type_trips
 from hailgrid.sources.topics import TRIPS, union_topics
 from hailgrid.streaming.analysis import CongestionStream
 from hailgrid.streaming.instalments import Instalments
-from hailgrid.streaming.jobs import StreamJob, WatermarkedJob
+from hailgrid.streaming.jobs import ONLY_BATCHES_WITH_DATA, StreamJob, WatermarkedJob
 from hailgrid.workspace import cached
 
 ALERT_BUCKET_MS = 5 * MINUTE
@@ -64,7 +64,7 @@ class FinalCongestionStream(WatermarkedJob):
         days = Instalments(self.spark, f"{self.folder}/days")
         days.prepare(union_topics({TRIPS: trip_records}), loads.load_number())
         # The next day's batch closes the same buckets that a batch without data would.
-        with using_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        with using_settings(self.spark, ONLY_BATCHES_WITH_DATA):
             query = self.start_with(days.broker, processingTime="0 seconds")
         try:
             query.processAllAvailable()

@@ -13,17 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.functions.clock import DAY
-from hailgrid.session import shuffle_partitions, using_settings
+from hailgrid.session import SHARED_CODE_SETTINGS, shuffle_partitions, using_settings
 from hailgrid.sinks.tables import AppendTable, KeyedTable, Merge
 from hailgrid.sources.brokers import Broker
 from hailgrid.workspace import SharedPath
 
 LATENESS_SECONDS = 5
 
+# For streams that gain nothing from an extra batch whenever the watermark moves.
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# Spark turns adaptive execution off in streams with state. What a job does with a finished batch
+# has no state, and relies on it to split hot keys.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+# On a mounted disk Hadoop keeps checksums already, and the default way to rename starts processes.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -51,7 +67,12 @@ class StreamJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Where `source` goes: to `store`, unless the job uses one of Spark's own sinks."""
-        return stream.writeStream.foreachBatch(self.store)
+
+        def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+            with using_settings(batch.sparkSession, _BATCH_SETTINGS):
+                self.store(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(store_adaptively)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch of `source`. Writing the same batch again changes nothing."""
@@ -83,7 +104,10 @@ class StreamJob(ABC):
         return self.result()
 
     def settings(self) -> Mapping[str, str]:
-        return {}
+        """What this stream sets differently from the session that starts it."""
+        if SharedPath(self.spark, self.folder).is_on_mounted_disk():
+            return {**SHARED_CODE_SETTINGS, **_MOUNTED_DISK_SETTINGS}
+        return SHARED_CODE_SETTINGS
 
     def append_table(self, name: str, schema: str, time_column: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, time_column, self.period_ms)
@@ -99,8 +123,8 @@ class WatermarkedJob(StreamJob):
     """A job that holds rows in Spark's state until the watermark says nothing more can come."""
 
     def settings(self) -> Mapping[str, str]:
-        """State goes to RocksDB, off the heap, unless the session asks for something else."""
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        """State goes to RocksDB, so that a long backlog need not fit on the heap."""
+        settings = {**super().settings(), **_STATE_SETTINGS}
         context = self.spark.sparkContext
         if context.master.startswith("local"):
             # On one machine, more state stores than cores only add commits.

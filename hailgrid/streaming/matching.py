@@ -1,6 +1,7 @@
 """Streams that match the booking topic with the ping topic, allowing five seconds of lateness."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hailgrid.sources import events
 from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import BOOKINGS, PINGS
 from hailgrid.streaming.analysis import SurgeStream
-from hailgrid.streaming.jobs import LATENESS_SECONDS, WatermarkedJob
+from hailgrid.streaming.jobs import LATENESS_SECONDS, ONLY_BATCHES_WITH_DATA, WatermarkedJob
 from hailgrid.workspace import cached
 
 
@@ -45,6 +46,10 @@ class MatchStream(WatermarkedJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
 
+    def settings(self) -> Mapping[str, str]:
+        """Records that can no longer match are forgotten by the next batch that has data."""
+        return {**super().settings(), **ONLY_BATCHES_WITH_DATA}
+
     def end_input(self) -> None:
         """Pairs are emitted as soon as they meet, so nothing waits for the end."""
 

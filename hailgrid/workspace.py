@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from hailgrid.session import using_settings
 from hailgrid.sinks.parquet import write_and_read
 
+# Without this, a cached aggregate keeps all its shuffle partitions, however small they are.
+_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class SharedPath:
     """A file or folder on any file system that the session can reach."""
@@ -28,6 +32,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_on_mounted_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder does not exist."""
         if not self.exists():
@@ -89,8 +96,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with using_settings(rows.sparkSession, _SIZED_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
