@@ -1,21 +1,58 @@
 """The command line: `python -m hailgrid <command>`."""
 
-import argparse
 import time
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.functions.clock import DAY, MINUTE
-from hailgrid.plans import congestion, datasets, replay
+from hailgrid.functions.clock import DAY, MINUTE, midnight_ms
+from hailgrid.plans import congestion, datasets, loads, replay
 from hailgrid.queries import all_queries
-from hailgrid.session import build_session
+from hailgrid.session import build_session, local_settings
 from hailgrid.sinks.connectors import elasticsearch_index, phoenix_table
 from hailgrid.sources.brokers import Broker, FolderBroker, KafkaBroker
 from hailgrid.sources.events import with_trip_columns
 from hailgrid.sources.exports import read_trip_export, type_trips
+from hailgrid.sources.topics import SURGE, TRIPS
 from hailgrid.streaming.analysis import Analysis, Mirrors
+from hailgrid.streaming.congestion import CongestionAlertStream, FinalCongestionStream
+from hailgrid.streaming.demand import ApproximateSurgeStream, SlidingDemandStream
+from hailgrid.streaming.jobs import StreamJob, run_together
+from hailgrid.streaming.latest import CurrentWeatherStream, DriverStateStream
+from hailgrid.streaming.matching import (
+    MatchStream,
+    RawSurgeStream,
+    SurgeFeedStream,
+    UnmatchedBookingsStream,
+)
+from hailgrid.streaming.raw import ArchiveStream, TripDedupStream
+from hailgrid.streaming.sessions import DriverSessionStream
+from hailgrid.workspace import materialize
+
+STREAMS = {
+    **Analysis.kinds,
+    "matches": MatchStream,
+    "surge-feed": SurgeFeedStream,
+    "raw-surge": RawSurgeStream,
+    "unmatched-bookings": UnmatchedBookingsStream,
+    "final-congestion": FinalCongestionStream,
+    "congestion-alerts": CongestionAlertStream,
+    "sliding-demand": SlidingDemandStream,
+    "approximate-surge": ApproximateSurgeStream,
+    "current-weather": CurrentWeatherStream,
+    "driver-state": DriverStateStream,
+    "driver-sessions": DriverSessionStream,
+    "trip-dedup": TripDedupStream,
+    "archive": ArchiveStream,
+}
+
+# Per table: the topic that fills it, how to open it, and how to apply loads to it.
+LOADED_TABLES = {
+    "hourly-congestion": (TRIPS, loads.hourly_congestion_table, loads.merge_congestion_loads),
+    "latest-surge": (SURGE, loads.latest_surge_table, loads.upsert_surge_loads),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,15 +61,58 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")
         return
-    args.run(build_session(f"hailgrid {args.command}", dict(args.conf)), args)
+    settings = {**(local_settings(args.local) if args.local else {}), **dict(args.conf)}
+    args.run(build_session(f"hailgrid {args.command}", settings), args)
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("hailgrid", description="Analytics for ride-hailing events.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    _add_assignments(parser, "--conf", "a Spark setting")
+    parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, add_arguments, run in [
+        ("generate", _generate_arguments, _generate),
+        ("replay", _replay_arguments, _replay),
+        ("analyse", _analyse_arguments, _analyse),
+        ("stream", _stream_arguments, _stream),
+        ("load", _load_arguments, _load),
+        ("backfill", _backfill_arguments, _backfill),
+        ("query", _query_arguments, _query),
+    ]:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        add_arguments(command)
+        command.set_defaults(run=run)
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def _generate_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("trip_csv")
+    parser.add_argument("weather_csv")
+    parser.add_argument("output", help="the four dataset folders in here are overwritten")
+    parser.add_argument("--seed", type=int, default=0, help="for sampling bookings and pings")
+
+
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Turn CSV exports into JSON-lines datasets."""
     paths = (args.trip_csv, args.weather_csv, args.output)
     datasets.generate_datasets(spark, *paths, seed=args.seed).show()
 
 
-def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+def _replay_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("dataset")
+    parser.add_argument("topic")
+    parser.add_argument("burst_size", type=int)
+    parser.add_argument("pause_seconds", type=int)
+    parser.add_argument("key_fields", help="the fields of the message key, separated by commas")
+    parser.add_argument("--quarantine", required=True, help="overwritten with the bad lines")
+    parser.add_argument("--no-wait", action="store_true", help="pace only the records' timestamps")
+    _add_broker_arguments(parser)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Send a JSON-lines dataset to a topic in bursts."""
     replay.replay_dataset(
         spark,
         args.dataset,
@@ -44,25 +124,90 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    mirrors = {
-        name: Mirrors(
-            index=args.elasticsearch and elasticsearch_index(args.elasticsearch, args.prefix + name),
-            table=args.phoenix and phoenix_table(args.phoenix, args.prefix + name),
-        )
-        for name in Analysis.kinds
-    }
-    analysis = Analysis(spark, args.output, args.period_minutes * MINUTE, **mirrors)
+def _analyse_arguments(parser: ArgumentParser) -> None:
+    _add_streaming_arguments(parser)
+    parser.add_argument("--elasticsearch", metavar="NODES", help="copy the indexes there")
+    parser.add_argument("--phoenix", metavar="ZOOKEEPER", help="copy the tables there")
+    parser.add_argument("--prefix", default="", help="for the names of those copies")
+
+
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run the congestion, surge and weather streams."""
+
+    def mirrors(name: str) -> Mirrors:
+        index = args.elasticsearch and elasticsearch_index(args.elasticsearch, args.prefix + name)
+        return Mirrors(index, args.phoenix and phoenix_table(args.phoenix, args.prefix + name))
+
+    period_ms = args.period_minutes * MINUTE
+    analysis = Analysis(spark, args.output, period_ms, **{n: mirrors(n) for n in Analysis.kinds})
     analysis.run(_broker(spark, args), live=not args.catch_up)
     analysis.report().orderBy("table_name", "report_day").show(args.rows)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    history = with_trip_columns(type_trips(read_trip_export(spark, args.trip_csv)))
-    congestion.backfill(history, args.table, args.day)
+def _stream_arguments(parser: ArgumentParser) -> None:
+    _add_streaming_arguments(parser)
+    parser.add_argument("jobs", nargs="+", choices=STREAMS, metavar="job", help=", ".join(STREAMS))
+    parser.add_argument("--history", metavar="TRIP_CSV", help="usual speeds for congestion-alerts")
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run any of the streaming jobs side by side."""
+    broker = _broker(spark, args)
+
+    def open_job(name: str) -> StreamJob:
+        arguments = {"period_ms": args.period_minutes * MINUTE}
+        if STREAMS[name] is SurgeFeedStream:
+            arguments["target"] = broker
+        if STREAMS[name] is CongestionAlertStream:
+            if not args.history:
+                raise SystemExit(f"{name} needs --history")
+            speeds = congestion.baseline_speeds(_trip_history(spark, args.history))
+            arguments["baselines"] = materialize(speeds, "baselines")
+        return STREAMS[name](spark, f"{args.output}/{name}", **arguments)
+
+    jobs = {name: open_job(name) for name in args.jobs}
+    run_together(jobs.values(), broker, live=not args.catch_up)
+    for name, job in jobs.items():
+        print(name)
+        job.result().show(args.rows)
+
+
+def _load_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=LOADED_TABLES)
+    parser.add_argument("topics", help="a folder of Parquet topic logs")
+    parser.add_argument("table")
+    parser.add_argument(
+        "days", nargs="+", type=date.fromisoformat, metavar="day", help="a UTC day that is over"
+    )
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Merge the records that arrived on some days into a table; each day counts once."""
+    topic, open_table, apply_loads = LOADED_TABLES[args.kind]
+    records = FolderBroker(spark, args.topics).read(topic.name)
+    numbers = [midnight_ms(day) // DAY for day in args.days]
+    apply_loads(open_table(spark, args.table), records, numbers)
+
+
+def _backfill_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("trip_csv")
+    parser.add_argument("table")
+    parser.add_argument("--day", type=date.fromisoformat, action="append", help="default: all")
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild days of congestion from trip CSV."""
+    congestion.backfill(_trip_history(spark, args.trip_csv), args.table, args.day)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=all_queries(), metavar="name")
+    parser.add_argument("data_dir")
+    parser.add_argument("--output", help="a new folder for the result as Parquet")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
@@ -70,26 +215,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows)
 
 
-def _broker(spark: SparkSession, args: argparse.Namespace) -> Broker:
-    if args.kafka:
-        return KafkaBroker(spark, args.kafka, dict(args.topic_name), dict(args.kafka_option))
-    return FolderBroker(spark, args.topics)
-
-
-def _assignment(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
-    return key, value
+def _trip_history(spark: SparkSession, path: str) -> DataFrame:
+    return with_trip_columns(type_trips(read_trip_export(spark, path)))
 
 
-def _add_assignments(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+def _add_streaming_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("output", help="holds checkpoints and tables; reuse it to resume")
+    parser.add_argument("--catch-up", action="store_true", help="stop at the end of the topics")
     parser.add_argument(
-        flag, type=_assignment, action="append", default=[], metavar="KEY=VALUE", help=meaning
+        "--period-minutes", type=int, default=60, help="event time per table folder (default: 60)"
     )
+    _add_broker_arguments(parser)
 
 
-def _add_broker_arguments(parser: argparse.ArgumentParser) -> None:
+def _add_broker_arguments(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topics", metavar="FOLDER", help="a folder of Parquet topic logs")
@@ -97,53 +236,20 @@ def _add_broker_arguments(parser: argparse.ArgumentParser) -> None:
     _add_assignments(parser, "--kafka-option", "an option of Spark's Kafka connector")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("hailgrid", description="Analytics for ride-hailing events.")
-    _add_assignments(parser, "--conf", "a Spark setting")
-    parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _broker(spark: SparkSession, args: Namespace) -> Broker:
+    if args.kafka:
+        return KafkaBroker(spark, args.kafka, dict(args.topic_name), dict(args.kafka_option))
+    return FolderBroker(spark, args.topics)
 
-    generate = commands.add_parser("generate", help="turn CSV exports into JSON-lines datasets")
-    generate.add_argument("trip_csv")
-    generate.add_argument("weather_csv")
-    generate.add_argument("output", help="the four dataset folders in here are overwritten")
-    generate.add_argument("--seed", type=int, default=0, help="for sampling bookings and pings")
-    generate.set_defaults(run=_generate)
-
-    send = commands.add_parser("replay", help="send a JSON-lines dataset to a topic in bursts")
-    send.add_argument("dataset")
-    send.add_argument("topic")
-    send.add_argument("burst_size", type=int)
-    send.add_argument("pause_seconds", type=int)
-    send.add_argument("key_fields", help="the fields of the message key, separated by commas")
-    send.add_argument("--quarantine", required=True, help="overwritten with the bad lines")
-    send.add_argument("--no-wait", action="store_true", help="pace only the records' timestamps")
-    _add_broker_arguments(send)
-    send.set_defaults(run=_replay)
-
-    analyse = commands.add_parser("analyse", help="run the congestion, surge and weather streams")
-    analyse.add_argument("output", help="holds checkpoints and tables; reuse it to resume")
-    analyse.add_argument("--catch-up", action="store_true", help="stop at the end of the topics")
-    analyse.add_argument(
-        "--period-minutes", type=int, default=DAY // MINUTE, help="event time per table folder"
+
+def _add_assignments(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(
+        flag, type=_assignment, action="append", default=[], metavar="KEY=VALUE", help=meaning
     )
-    analyse.add_argument("--elasticsearch", metavar="NODES", help="copy the indexes there")
-    analyse.add_argument("--phoenix", metavar="ZOOKEEPER", help="copy the tables there")
-    analyse.add_argument("--prefix", default="", help="for the names of those copies")
-    _add_broker_arguments(analyse)
-    analyse.set_defaults(run=_analyse)
-
-    backfill = commands.add_parser("backfill", help="rebuild days of congestion from trip CSV")
-    backfill.add_argument("trip_csv")
-    backfill.add_argument("table")
-    backfill.add_argument("--day", type=date.fromisoformat, action="append", help="default: all")
-    backfill.set_defaults(run=_backfill)
-
-    query = commands.add_parser("query", help="run a named query over a data folder")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the result as Parquet")
-    query.set_defaults(run=_query)
-
-    commands.add_parser("list", help="list the named queries")
-    return parser
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value

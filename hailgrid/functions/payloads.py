@@ -38,10 +38,6 @@ def with_members(rows: DataFrame, payload: str) -> DataFrame:
     return rows.select("*", expand_once(F.struct(parsed))).withColumn("members", last_of_each_name)
 
 
-def tagged(name: str) -> str:
-    return _STRING_TAG + name
-
-
 def untagged(text: Column) -> Column:
     return F.substr(text, F.lit(len(_STRING_TAG) + 1))
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import same_keys
-from hailgrid.session import shuffle_partitions
 from hailgrid.workspace import cached, materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -68,8 +67,8 @@ def ordered_scan(
     """
     sliced = _into_slices(rows, [*keys, *order])
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_place")
-    # Hashing would pile several slices onto one task; this gives each its own.
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    # Hashing would pile several slices onto one task; this gives each stored slice its own.
+    one_per_task = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
     inside = one_per_task.withColumns(
         {
             f"_inside_{name}": m.fold(m.column).over(in_slice.rowsBetween(*m.frame))

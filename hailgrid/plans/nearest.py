@@ -14,6 +14,7 @@ from hailgrid.functions.geo import cell_number, distance_m, is_placed, whole_met
 from hailgrid.operators.ordered import ordered_scan, sum_before
 from hailgrid.operators.spatial import nearest_points, with_neighbours
 from hailgrid.plans.supply import free_pings
+from hailgrid.session import shuffle_partitions
 from hailgrid.workspace import materialize
 
 # A ping stays a candidate for this long, which is also the length of a slot.
@@ -87,15 +88,17 @@ def _compare_with_all(requests: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def _search_crowds(requests: DataFrame, sightings: DataFrame) -> DataFrame:
     spot = [*_SLOT, "time", "latitude", "longitude"]
+    # Each row below is spread over many cells, so their size says little about the work ahead.
+    tasks = shuffle_partitions(requests.sparkSession)
     # Resent and repeated records ask the same question or offer the same answer.
-    questions = materialize(
-        requests.groupBy(*spot).agg(F.min("booking_record_id").alias("probe")), "questions"
-    )
+    questions = requests.groupBy(*spot).agg(F.min("booking_record_id").alias("probe"))
+    questions = materialize(questions.repartition(tasks, "probe"), "questions")
     asked = questions.select(*_SLOT).distinct()
     answers = materialize(
         sightings.groupBy(*spot, "driver_id")
         .agg(F.min("record_id").alias("record_id"))
-        .join(_looking_into(asked), _SLOT, "left_semi"),
+        .join(_looking_into(asked), _SLOT, "left_semi")
+        .repartition(tasks, "record_id"),
         "answers",
     )
     settled = _count_drivers(questions, answers, asked).join(

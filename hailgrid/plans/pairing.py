@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.clock import MICROS_PER_MS, SECOND, bucket_number
 from hailgrid.functions.geo import in_range
 from hailgrid.plans import surge
+from hailgrid.sources.events import SURGE_COLUMNS
 from hailgrid.workspace import materialize
 
 SLOT_SECONDS = 5
@@ -59,6 +60,18 @@ def pairs(bookings: DataFrame, pings: DataFrame, salts: int = 1) -> DataFrame:
     )
 
 
+def surge_records(matched: DataFrame) -> DataFrame:
+    """The result of `pairs` as records of the surge topic, stamped with the booking's time."""
+    fields = F.struct(*(F.col(column).alias(field) for field, column in SURGE_COLUMNS.items()))
+    return matched.select(
+        F.xxhash64("booking_record_id", "ping_record_id").alias("record_id"),
+        F.timestamp_millis("booking_ts").alias("record_time"),
+        F.current_timestamp().alias("arrival_time"),
+        F.col("geohash").alias("record_key"),
+        F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload"),
+    )
+
+
 def asks(bookings: DataFrame, *keep: str) -> DataFrame:
     """Bookings filed under their `slot`, at the instant `first_ask` = `last_ask`."""
     asked = bookings.selectExpr(

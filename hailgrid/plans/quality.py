@@ -10,7 +10,7 @@ from hailgrid.functions.geo import has_fix, in_range
 from hailgrid.functions.parsing import read_epoch_ms, read_number
 from hailgrid.functions.payloads import is_malformed, json_type, untagged, with_members
 from hailgrid.functions.trips import DROPOFF, PICKUP, has_duration
-from hailgrid.operators.ordered import last_before, max_before, ordered_scan
+from hailgrid.operators.ordered import max_before, ordered_scan
 from hailgrid.plans.loads import BATCH_MS
 from hailgrid.sinks.parquet import write_and_read, write_table
 from hailgrid.sources.exports import TRIP_AMOUNTS, TRIP_COORDINATES, TRIP_TIMES, WEATHER_MEASURES
@@ -146,10 +146,19 @@ def lateness_audit(records: DataFrame) -> DataFrame:
 
 def longest_silences(records: DataFrame, per_topic: int = 20) -> DataFrame:
     """Each `topic`'s longest stretches between two consecutive arrivals, ranked."""
-    arrivals = records.select("topic", F.unix_millis("arrival_time").alias("end_ts")).distinct()
+    arrivals = records.select("topic", F.unix_millis("arrival_time").alias("end_ts"))
+    hour = bucket_start("end_ts", HOUR)
+    # An hour has at most 3.6 million distinct arrival times, however many records arrive in it.
+    in_hour = Window.partitionBy("topic", hour).orderBy("end_ts")
+    within_hours = arrivals.distinct().withColumn("start_ts", F.lag("end_ts").over(in_hour))
+    between_hours = (
+        arrivals.groupBy("topic", hour)
+        .agg(F.min("end_ts").alias("first"), F.max("end_ts").alias("last"))
+        .select("topic", "first", F.lag("last").over(Window.partitionBy("topic").orderBy("first")))
+    )
     longest_first = Window.partitionBy("topic").orderBy(F.desc("silence_ms"), "start_ts")
     return (
-        ordered_scan(arrivals, ["topic"], ["end_ts"], start_ts=last_before("end_ts"))
+        within_hours.union(between_hours)
         .where(F.col("start_ts").isNotNull())
         .withColumn("silence_ms", F.col("end_ts") - F.col("start_ts"))
         # Spark applies the rank limit in every task before the shuffle.

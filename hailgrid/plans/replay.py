@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import SECOND
-from hailgrid.functions.payloads import json_type, parse_fields, tagged, untagged, with_members
+from hailgrid.functions.payloads import is_malformed, parse_fields
 from hailgrid.operators.ordered import ordered_scan, sum_before
 from hailgrid.session import side_by_side
 from hailgrid.sinks.json_lines import write_ordered_json
@@ -65,34 +65,42 @@ def to_messages(lines: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
         )
     )
     status = (
-        F.when(F.col("members").isNull(), "bad_json")
-        .when(F.col("message_key").isNull(), "bad_key")
-        .otherwise("sent")
+        F.when(F.col("message_key").isNotNull(), "sent")
+        .when(is_malformed("line_text"), "bad_json")
+        .otherwise("bad_key")
     )
     value = F.rtrim("line_text", F.lit(" \t\r\n"))
     return (
-        with_members(lines, "line_text")
-        .withColumn("message_key", key)
+        lines.withColumn("message_key", key)
         .withColumns({"status": status, "message_value": value})
-        .drop("members", "line_text")
+        .drop("line_text")
     )
 
 
 def _message_key(key_fields: Sequence[str]) -> Column:
-    """The fields' values joined by commas; null if one is absent, a fraction, a list or an object."""
-    parts = []
-    for name in key_fields:
-        value = F.col("members")[tagged(name)]
-        kind = json_type(value)
+    """The fields' values joined by commas; null if one is absent, a fraction, list or object."""
+
+    def read_as(sql_type: str) -> Column:
+        schema = ", ".join(f"`{name}` {sql_type}" for name in dict.fromkeys(key_fields))
+        return parse_fields("line_text", schema)
+
+    def spelled(fields: Column, name: str) -> Column:
+        kind, text = F.schema_of_variant(fields[name]), fields[name].cast("string")
+        beyond_64_bits = F.regexp_substr(read_as("string")[name], F.lit(r"\A-?\d+\z"))
         # Consumers expect null and the booleans spelled None, True and False.
-        spelled = (
-            F.when(kind == "string", untagged(value))
-            .when(value.rlike(r"\A-?\d+\z"), value)
-            .when(kind == "boolean", F.initcap(value))
-            .when(value.isNull() & F.map_contains_key("members", tagged(name)), "None")
+        return (
+            F.when(kind.isin("STRING", "BIGINT"), text)
+            .when(kind == "BOOLEAN", F.initcap(text))
+            .when(kind == "VOID", "None")
+            .otherwise(beyond_64_bits)
         )
-        parts += [F.lit(","), spelled]
-    return F.concat(*parts[1:])
+
+    def joined(fields: Column) -> Column:
+        parts = [part for name in key_fields for part in (F.lit(","), spelled(fields, name))]
+        return F.concat(*parts[1:])
+
+    # As the argument of a lambda, the line is parsed once however often its fields are used.
+    return F.transform(F.array(read_as("variant")), joined)[0]
 
 
 def to_records(messages: DataFrame, pace: Pace, start_ms: int) -> DataFrame:

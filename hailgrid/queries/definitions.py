@@ -9,6 +9,7 @@ from importlib.resources import files
 
 # Queries that deliver another one's result by a different road.
 SAME_RESULT_AS = {
+    "booking_ping_match_backfill": "booking_ping_match_stream",
     "congestion_stream": "congestion_totals",
     "surge_stream": "surge_counts",
     "surge_from_raw_stream": "surge_from_raw_backfill",

@@ -16,6 +16,11 @@ def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.net_flow(Tables(spark, data_dir).trips())
 
 
+def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cars to send each hour from cells where they piled up to cells that drained."""
+    return network.rebalancing_moves(Tables(spark, data_dir).trips())
+
+
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and worst-case trip durations per pickup cell."""
     return network.duration_quantiles(Tables(spark, data_dir).trips())

@@ -1,0 +1,17 @@
+WITH ends AS (
+    SELECT pickup_geohash AS geohash, pickup_epoch AS epoch, -1 AS flow
+    FROM live_trips WHERE is_valid
+    UNION ALL
+    SELECT dropoff_geohash, dropoff_epoch, 1 FROM live_trips WHERE is_valid
+), hourly AS (
+    SELECT floor(epoch / 3600000)::BIGINT * 3600000 AS hour_ts, geohash, sum(flow)::BIGINT AS net
+    FROM ends WHERE geohash IS NOT NULL GROUP BY ALL
+), cars AS (
+    SELECT *, left(geohash, 4) AS area,
+        row_number() OVER (PARTITION BY hour_ts, left(geohash, 4), net > 0 ORDER BY geohash) AS turn
+    FROM (SELECT *, unnest(range(abs(net))) FROM hourly)
+)
+SELECT hour_ts, spare.geohash AS from_geohash, missing.geohash AS to_geohash, count(*) AS cars
+FROM cars spare JOIN cars missing USING (hour_ts, area, turn)
+WHERE spare.net > 0 AND missing.net < 0
+GROUP BY ALL

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.plans.congestion import baseline_speeds
+from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.tables import Tables
-from hailgrid.sources.topics import TRIPS
+from hailgrid.sources.topics import SURGE, TRIPS, with_epoch_times
 from hailgrid.streaming.analysis import Analysis, CongestionStream, SurgeStream, WeatherStream
 from hailgrid.streaming.congestion import CongestionAlertStream, FinalCongestionStream
 from hailgrid.streaming.demand import ApproximateSurgeStream, SlidingDemandStream
 from hailgrid.streaming.instalments import Instalments
 from hailgrid.streaming.jobs import StreamJob
 from hailgrid.streaming.latest import CurrentWeatherStream, DriverStateStream
-from hailgrid.streaming.matching import MatchStream, RawSurgeStream, UnmatchedBookingsStream
+from hailgrid.streaming.matching import (
+    MatchStream,
+    RawSurgeStream,
+    SurgeFeedStream,
+    UnmatchedBookingsStream,
+)
 from hailgrid.streaming.raw import ArchiveStream, TripDedupStream, archive_manifest
 from hailgrid.streaming.sessions import DriverSessionStream
 from hailgrid.workspace import materialize, overall, scratch_folder
@@ -55,6 +61,13 @@ def booking_ping_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(MatchStream, spark, data_dir)
 
 
+def surge_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish matched bookings and drivers as a surge topic, and list its messages."""
+    feed = FolderBroker(spark, scratch_folder(spark, "topics"))
+    _run(SurgeFeedStream, spark, data_dir, target=feed)
+    return with_epoch_times(feed.read(SURGE.name)).select("record_ts", "record_key", "payload")
+
+
 def surge_from_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge counts streamed straight from bookings and pings."""
     return _run(RawSurgeStream, spark, data_dir)

@@ -11,6 +11,12 @@ def surge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return surge.counts(Tables(spark, data_dir).surge_pairs())
 
 
+def booking_ping_match_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bookings joined to the pings just before them in one batch, without stream state."""
+    tables = Tables(spark, data_dir)
+    return pairing.pairs(pairing.with_cell(tables.bookings()), pairing.with_cell(tables.pings()))
+
+
 def surge_from_raw_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge counts from stored bookings and pings in one batch, without stream state."""
     tables = Tables(spark, data_dir)

@@ -10,6 +10,9 @@ from hailgrid.functions.geo import geohash
 from hailgrid.functions.trips import DROPOFF, PICKUP
 from hailgrid.sources.topics import BOOKINGS, PINGS, SURGE, TRIPS, WEATHER, decode
 
+# The fields of a surge payload, and the column names used for them here.
+SURGE_COLUMNS = {"BOOKING_GEOHASH": "geohash", "BOOKING_ID": "booking_id", "DRIVER_ID": "driver_id"}
+
 
 def with_trip_columns(typed_trips: DataFrame) -> DataFrame:
     """Add `duration_ms`, `pickup_geohash` and `dropoff_geohash` to the nine trip fields."""
@@ -37,8 +40,7 @@ def pings(records: DataFrame) -> DataFrame:
 
 def surge_pairs(records: DataFrame) -> DataFrame:
     """Bookings paired with drivers, as `geohash`, `booking_id` and `driver_id`."""
-    names = {"BOOKING_GEOHASH": "geohash", "BOOKING_ID": "booking_id", "DRIVER_ID": "driver_id"}
-    return decode(records, SURGE).withColumnsRenamed(names)
+    return decode(records, SURGE).withColumnsRenamed(SURGE_COLUMNS)
 
 
 def weather_readings(records: DataFrame) -> DataFrame:

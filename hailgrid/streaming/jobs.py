@@ -51,7 +51,7 @@ class StreamJob(ABC):
     """A stream and the tables that it fills. Checkpoint and tables share `folder` and one fate.
 
     `period_ms` is the span of event time per table folder. A batch rewrites the periods that it
-    touches, so a busy deployment should choose an hour or less. It must not change later.
+    touches, so a busy deployment should choose an hour or less. It is fixed by the first start.
     """
 
     trigger_seconds = 30
@@ -89,6 +89,7 @@ class StreamJob(ABC):
         return self.start_with(broker, availableNow=True)
 
     def start_with(self, broker: Broker, **trigger: str | bool) -> StreamingQuery:
+        self._fix_period()
         writer = self.writer(self.source(broker)).outputMode("append").trigger(**trigger)
         # A stream copies the session's settings when it starts.
         with using_settings(self.spark, self.settings()):
@@ -118,6 +119,15 @@ class StreamJob(ABC):
         path = f"{self.folder}/{name}"
         return KeyedTable(self.spark, path, schema, keys, merge, time_column, self.period_ms)
 
+    def _fix_period(self) -> None:
+        """Under another period, stored keys would be looked for in the wrong folders."""
+        folder = SharedPath(self.spark, self.folder)
+        earlier = folder.numbers("_period_ms")
+        if not earlier:
+            (folder / f"_period_ms={self.period_ms}").touch()
+        elif earlier != [self.period_ms]:
+            raise ValueError(f"{self.folder} was started with periods of {earlier[0]} ms")
+
 
 class WatermarkedJob(StreamJob):
     """A job that holds rows in Spark's state until the watermark says nothing more can come."""

@@ -10,7 +10,7 @@ from hailgrid.functions.clock import DAY, SECOND
 from hailgrid.plans import pairing, surge
 from hailgrid.sources import events
 from hailgrid.sources.brokers import Broker
-from hailgrid.sources.topics import BOOKINGS, PINGS
+from hailgrid.sources.topics import BOOKINGS, PINGS, SURGE
 from hailgrid.streaming.analysis import SurgeStream
 from hailgrid.streaming.jobs import LATENESS_SECONDS, ONLY_BATCHES_WITH_DATA, WatermarkedJob
 from hailgrid.workspace import cached
@@ -57,6 +57,23 @@ class MatchStream(WatermarkedJob):
         return self.table.read()
 
 
+class SurgeFeedStream(MatchStream):
+    """Also publishes the pairs to the surge topic, for deployments without an outside feed.
+
+    After a restart a batch may be published twice, which distinct counts do not notice.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, target: Broker, period_ms: int = DAY, salts: int = 1
+    ):
+        super().__init__(spark, folder, period_ms, salts)
+        self._target = target
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(batch, batch_id)
+        self._target.publish(SURGE.name, pairing.surge_records(self.table.read_load(batch_id)))
+
+
 class _ClosedWindowJob(WatermarkedJob):
     """Holds bookings and pings until their window closes, so that one batch can decide it."""
 

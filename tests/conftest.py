@@ -3,18 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from hailgrid.session import build_session, using_settings
+from hailgrid.session import build_session, local_settings, using_settings
 from tests.building import write_awkward_data
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        **local_settings(cores=8),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
