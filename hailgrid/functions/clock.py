@@ -30,7 +30,8 @@ def _column(time: Column | str) -> Column:
 
 
 def bucket_start(time: Column | str, width: int) -> Column:
-    return _column(time) - F.pmod(time, F.lit(width))
+    """Null for the few times, such as a sender's "least integer", whose bucket has no start."""
+    return F.try_subtract(time, F.pmod(time, F.lit(width)))
 
 
 def bucket_end(time: Column | str, width: int) -> Column:

@@ -17,6 +17,11 @@ EARTH_RADIUS_M = 6_371_000
 METRES_PER_MILE = 1609.344
 
 
+def position_of(owner: str) -> tuple[str, str]:
+    """The names of the coordinates in a struct or an aliased table."""
+    return f"{owner}.latitude", f"{owner}.longitude"
+
+
 def in_range(latitude: str, longitude: str) -> Column:
     return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180")
 
@@ -80,9 +85,8 @@ def shifted_cell(cell: str, east: str, north: str, precision: int = CELL_PRECISI
     column_bits, row_bits = _grid_bits(precision)
     row = f"(shiftright({cell}, {column_bits}) + {north})"
     column = f"(({cell} + {east}) & {2**column_bits - 1})"
-    return F.expr(
-        f"IF({row} >= 0 AND {row} < {2**row_bits}, shiftleft({row}, {column_bits}) | {column}, NULL)"
-    )
+    on_map = F.expr(f"{row} >= 0 AND {row} < {2**row_bits}")
+    return F.when(on_map, F.expr(f"shiftleft({row}, {column_bits}) | {column}"))
 
 
 def distance_m(from_latitude: str, from_longitude: str, latitude: str, longitude: str) -> Column:
@@ -114,7 +118,8 @@ def _strip(degrees: str, limit: int, bits: int) -> str:
     a point just short of a border is never rounded across it.
     """
     strips = 2**bits
-    return f"least((floor({degrees} * {strips}D) + {limit * strips}L) div {2 * limit}, {strips - 1})"
+    scaled = f"floor({degrees} * {strips}D) + {limit * strips}L"
+    return f"least(({scaled}) div {2 * limit}, {strips - 1})"
 
 
 def _number_of_code(code: int, precision: int) -> int:

@@ -8,6 +8,7 @@ from hailgrid.functions.geo import METRES_PER_MILE, distance_m, has_fix, in_rang
 
 PICKUP = ("pickup_latitude", "pickup_longitude")
 DROPOFF = ("dropoff_latitude", "dropoff_longitude")
+ROUTE = ("pickup_geohash", "dropoff_geohash")
 
 LONGEST_USABLE_MS = 3 * HOUR
 LONGEST_USABLE_MILES = 100

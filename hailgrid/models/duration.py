@@ -72,7 +72,8 @@ def evaluate_durations(history: DataFrame, live: DataFrame) -> DataFrame:
         if model
         else trips.withColumn("predicted_minutes", F.lit(DEFAULT_MINUTES))
     )
-    return predicted.select("record_id", trip_minutes().alias("actual_minutes"), "predicted_minutes")
+    actual = trip_minutes().alias("actual_minutes")
+    return predicted.select("record_id", actual, "predicted_minutes")
 
 
 def _with_features(trips: DataFrame, city_centre: tuple[float, float]) -> DataFrame:
@@ -83,7 +84,8 @@ def _with_features(trips: DataFrame, city_centre: tuple[float, float]) -> DataFr
         "dropoff_out": distance_m(*centre, *DROPOFF) / METRES_PER_MILE,
     }
     # Longer distances come from bad position fixes and are all treated alike.
-    capped = {name: F.least(miles, F.lit(LONGEST_USABLE_MILES)) for name, miles in distances.items()}
+    longest = F.lit(LONGEST_USABLE_MILES)
+    capped = {name: F.least(miles, longest) for name, miles in distances.items()}
     bends = ", ".join(f"ln(greatest(straight / {knot}D, 1))" for knot in _DISTANCE_KNOTS)
     geometry = F.expr(f"array({bends}, log1p(pickup_out), log1p(dropoff_out))")
     features = F.concat(geometry, one_hot(F.col("hour_class"), HOUR_CLASSES))

@@ -30,7 +30,7 @@ def merge_spans(
     block_width: int,
     totals: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """Join each key's spans (`span_start`, `span_end`) into runs wherever gaps are at most `max_gap`.
+    """Join each key's spans (`span_start`, `span_end`) into runs across gaps of up to `max_gap`.
 
     A key's spans must not overlap. `totals` names the other columns and how each is aggregated.
     Runs are first formed within blocks of time; only those that come near the edge of their

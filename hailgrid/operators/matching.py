@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.geo import EARTH_RADIUS_M, distance_m, whole_metres
+from hailgrid.functions.geo import EARTH_RADIUS_M, distance_m, position_of, whole_metres
 from hailgrid.operators.spatial import nearest_points
 from hailgrid.workspace import materialize
 
@@ -95,7 +95,7 @@ def _match_in_tasks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
         "inline(transform(choices, (choice, i) ->"
         " named_struct('seeker', members[int(first_seeker) + i], 'chosen', get(members, choice))))",
     )
-    distance = distance_m("seeker.latitude", "seeker.longitude", "chosen.latitude", "chosen.longitude")
+    distance = distance_m(*position_of("seeker"), *position_of("chosen"))
     return seekers.select(
         *keys,
         "seeker.id",

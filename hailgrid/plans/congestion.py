@@ -117,7 +117,7 @@ def slowdown_index(trips: DataFrame) -> DataFrame:
 
 
 def daily_rollup(trips: DataFrame) -> DataFrame:
-    """Daily totals per cell, per coarser geohash area, and for the whole city (the empty prefix)."""
+    """Daily totals per cell, per coarser geohash area, and for the city (the empty prefix)."""
     cells = (
         trips.where(is_valid())
         .groupBy(utc_date("record_ts").alias("record_day"), "dropoff_geohash")

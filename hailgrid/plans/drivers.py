@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import HOUR, MICROS_PER_MS, SECOND, bucket_start, utc_date
 from hailgrid.functions.columns import keyed_draw
-from hailgrid.functions.geo import METRES_PER_MILE, distance_m, geohash, is_placed
+from hailgrid.functions.geo import METRES_PER_MILE, distance_m, geohash, is_placed, position_of
 from hailgrid.functions.sketches import distinct_sketch, estimate, merged_sketch
 from hailgrid.operators.ordered import last_before, ordered_scan
 from hailgrid.sinks.parquet import read_like, replace_partitions
@@ -37,8 +37,8 @@ def is_tracked() -> Column:
 
 def keyed_sample(pings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All pings of the drivers whose id hashes to a draw above the threshold."""
-    drawn = pings.select("record_id", "driver_id", "record_ts", keyed_draw("driver_id").alias("draw"))
-    return drawn.where(F.col("draw") > threshold)
+    kept = pings.withColumn("draw", keyed_draw("driver_id")).where(F.col("draw") > threshold)
+    return kept.select("record_id", "driver_id", "record_ts", "draw")
 
 
 def availability(pings: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def steps(pings: DataFrame) -> DataFrame:
     fields = ("record_id", "driver_last_ping", "driver_available", "latitude", "longitude")
     tracked = pings.where(is_tracked()).select("driver_id", F.struct(*fields).alias("ping"))
     order = ["ping.driver_last_ping", "ping.record_id"]
-    moved = distance_m("previous.latitude", "previous.longitude", "ping.latitude", "ping.longitude")
+    moved = distance_m(*position_of("previous"), *position_of("ping"))
+    elapsed = F.try_subtract("ping.driver_last_ping", "previous.driver_last_ping")
     return (
         ordered_scan(tracked, ["driver_id"], order, previous=last_before("ping"))
         .where(F.col("previous").isNotNull())
@@ -67,7 +68,7 @@ def steps(pings: DataFrame) -> DataFrame:
             "ping.*",
             "previous",
             moved.alias("distance_m"),
-            F.expr("ping.driver_last_ping - previous.driver_last_ping AS elapsed_ms"),
+            elapsed.alias("elapsed_ms"),
         )
     )
 
@@ -101,7 +102,7 @@ def position_jumps(pings: DataFrame) -> DataFrame:
     reachable = F.col("elapsed_ms") / SECOND * TOP_SPEED_M_PER_S
     return (
         steps(pings)
-        .where(F.col("distance_m") > F.greatest(reachable, F.lit(SHORTEST_JUMP_M)))
+        .where((F.col("distance_m") > reachable) & (F.col("distance_m") > SHORTEST_JUMP_M))
         .selectExpr(
             "record_id",
             "driver_id",

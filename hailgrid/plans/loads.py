@@ -9,7 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import DAY, HOUR, SECOND, bucket_end, bucket_number, bucket_start, utc_date
+from hailgrid.functions.clock import (
+    DAY,
+    HOUR,
+    SECOND,
+    bucket_end,
+    bucket_number,
+    bucket_start,
+    utc_date,
+)
 from hailgrid.functions.trips import is_valid, traffic_totals
 from hailgrid.plans import congestion, surge
 from hailgrid.sinks.tables import AppendTable, KeyedTable, latest_by, per_column
@@ -85,7 +93,9 @@ def hourly_congestion_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, keys, per_column({"last_load": F.max}), "hour_ts")
 
 
-def merge_congestion_loads(table: KeyedTable, trip_records: DataFrame, loads: Sequence[int]) -> None:
+def merge_congestion_loads(
+    table: KeyedTable, trip_records: DataFrame, loads: Sequence[int]
+) -> None:
     """Add those of the given, complete loads that the table does not hold yet."""
 
     def per_load(records: DataFrame) -> DataFrame:

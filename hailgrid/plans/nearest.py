@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import MICROS_PER_MS, SECOND, bucket_number
-from hailgrid.functions.geo import cell_number, distance_m, is_placed, whole_metres
+from hailgrid.functions.geo import cell_number, distance_m, is_placed, position_of, whole_metres
 from hailgrid.operators.ordered import ordered_scan, sum_before
 from hailgrid.operators.spatial import nearest_points, with_neighbours
 from hailgrid.plans.supply import free_pings
@@ -24,7 +24,7 @@ _SLOT = ["cell", "slot"]
 
 
 def nearest_drivers(bookings: DataFrame, pings: DataFrame, crowd_size: int = 128) -> DataFrame:
-    """One row per placed booking record: its closest candidate ping, and how many drivers were near.
+    """Per placed booking record: its closest candidate ping, and how many drivers were near.
 
     A cell and slot with more than `crowd_size` pings is crowded. That only decides the method.
     """
@@ -71,7 +71,7 @@ def _compare_with_all(requests: DataFrame, sightings: DataFrame) -> DataFrame:
         "request.cell = ping.cell AND request.slot = ping.slot"
         f" AND request.time - ping.time BETWEEN 0 AND {PING_LIFETIME_US}"
     )
-    distance = distance_m("request.latitude", "request.longitude", "ping.latitude", "ping.longitude")
+    distance = distance_m(*position_of("request"), *position_of("ping"))
     candidate = F.struct(whole_metres(distance).alias("distance_m"), "record_id", "driver_id")
     return (
         _looking_into(requests)

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, MINUTE, bucket_start
 from hailgrid.functions.geo import cell_number_of, geohash, in_range
-from hailgrid.functions.trips import PICKUP, has_both_cells, is_usable, is_valid
+from hailgrid.functions.trips import PICKUP, ROUTE, has_both_cells, is_usable, is_valid
 from hailgrid.operators.communities import find_communities
 from hailgrid.operators.graph import components_of_small_graph, page_rank, shortest_paths
 from hailgrid.operators.percentiles import exact_percentiles
 from hailgrid.operators.spatial import with_neighbours
 from hailgrid.workspace import materialize, overall
 
-ROUTE = ["pickup_geohash", "dropoff_geohash"]
-
 # A heavy route carries at least one in this many trips.
 HEAVY_ROUTE_ONE_IN = 1000
 

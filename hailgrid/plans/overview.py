@@ -25,13 +25,9 @@ def activity_events(bookings: DataFrame, pings: DataFrame, trips: DataFrame) ->
         " 'dropoff', dropoff_epoch, dropoff_latitude, dropoff_longitude)"
         " AS (event_type, event_epoch, latitude, longitude)",
     ).selectExpr("event_type", "record_id", "string(NULL) AS actor_id", "event_epoch", *place)
-    return (
-        trip_ends.union(
-            bookings.selectExpr("'booking'", "record_id", "booking_id", "booking_time_epoch", *place)
-        )
-        .union(pings.selectExpr("'ping'", "record_id", "driver_id", "driver_last_ping", *place))
-        .withColumn("geohash", geohash(*place))
-    )
+    asks = bookings.selectExpr("'booking'", "record_id", "booking_id", "booking_time_epoch", *place)
+    sightings = pings.selectExpr("'ping'", "record_id", "driver_id", "driver_last_ping", *place)
+    return trip_ends.union(asks).union(sightings).withColumn("geohash", geohash(*place))
 
 
 def write_cell_dashboard(
@@ -45,9 +41,8 @@ def write_cell_dashboard(
         .agg(F.count("*").alias("trips"), *traffic_totals())
     )
     cells = traffic.join(surge.cell_counts(pairs, minute), ["minute_ts", "geohash"], "full")
-    rows = with_hourly_weather(
-        cells.fillna(0, ["trips", "num_requests", "num_drivers"]), "minute_ts", readings, "condition"
-    )
+    counted = cells.fillna(0, ["trips", "num_requests", "num_drivers"])
+    rows = with_hourly_weather(counted, "minute_ts", readings, "condition")
     return write_and_read(rows.withColumn("day", utc_date("minute_ts")), path, "day").drop("day")
 
 

@@ -73,7 +73,7 @@ def decode_trips(trips: DataFrame, table_path: str, quarantine_path: str) -> Dat
 
 
 def reject_report(trips: DataFrame, quarantine_path: str) -> DataFrame:
-    """Count each day's trip records by the first rule they fail, and quarantine the dropped ones."""
+    """Count each day's trip records by the first rule they fail; quarantine the dropped ones."""
 
     def fails(rule: Column) -> Column:
         return ~rule.eqNullSafe(True)
@@ -105,12 +105,13 @@ def reject_report(trips: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def field_audit(records: DataFrame) -> DataFrame:
-    """Count the field names and JSON types that each `topic` really carries, to find schema drift."""
+    """Count the field names and JSON types that each `topic` carries, to find schema drift."""
     declared = [f"{topic.name}.{name}" for topic in ALL_TOPICS for name in topic.field_names]
     kind = F.when(F.col("key").isNull(), "malformed").otherwise(json_type(F.col("value")))
     return (
         with_members(records, "payload")
-        .select("topic", "record_id", F.explode_outer("members"))
+        .select("topic", "record_id", F.isnull("members").alias("bad"), F.explode_outer("members"))
+        .where("bad OR key IS NOT NULL")
         .groupBy("topic", "key", kind.alias("json_type"))
         .agg(F.count("*").alias("records"), F.min("record_id").alias("first_record_id"))
         .withColumn("field_name", untagged(F.col("key")))

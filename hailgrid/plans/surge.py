@@ -50,7 +50,7 @@ def cell_counts(pairs: DataFrame, bucket: Column | None = None) -> DataFrame:
 
 
 def ratios(pairs: DataFrame) -> DataFrame:
-    """Requests per driver in each bucket and cell, and over the minute that ends with the bucket."""
+    """Requests per driver in each bucket and cell, and over the minute that ends with it."""
     look_back = SMOOTHING_MS - BUCKET_MS
     minute = (
         Window.partitionBy("geohash", "block").orderBy("reporting_ts").rangeBetween(-look_back, 0)

@@ -1,10 +1,10 @@
 """Reports on single trips and on how many are under way."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import MINUTE, bucket_start
-from hailgrid.functions.trips import has_both_cells, is_usable, is_valid
+from hailgrid.functions.trips import ROUTE, has_both_cells, is_usable, is_valid
 from hailgrid.operators.asof import asof_join
 from hailgrid.operators.intervals import into_blocks
 from hailgrid.operators.ordered import ordered_scan, sum_before
@@ -22,9 +22,8 @@ _POOLING_BLOCK_MS = 30 * MINUTE
 
 def valid_with_cells(trips: DataFrame) -> DataFrame:
     """The valid trips with their duration and the cells of both ends."""
-    return trips.where(is_valid()).select(
-        "record_id", "record_ts", "duration_ms", "trip_distance", "pickup_geohash", "dropoff_geohash"
-    )
+    valid = trips.where(is_valid())
+    return valid.select("record_id", "record_ts", "duration_ms", "trip_distance", *ROUTE)
 
 
 def surge_at_pickup(trips: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -97,8 +96,7 @@ def poolable(trips: DataFrame) -> DataFrame:
     Records with the same payload are one trip. Partners are counted as a difference of running
     totals over each route's pickup instants, so no pair of trips is ever formed.
     """
-    route = ["pickup_geohash", "dropoff_geohash"]
-    instant = [*route, "pickup_epoch"]
+    instant = [*ROUTE, "pickup_epoch"]
     distinct_trips = materialize(
         trips.where(is_valid() & has_both_cells())
         .groupBy(*instant, F.unhex(F.sha2("payload", 256)).alias("digest"))
@@ -110,14 +108,15 @@ def poolable(trips: DataFrame) -> DataFrame:
     blocks = into_blocks(
         instants, "pickup_epoch", _POOLING_BLOCK_MS, POOLING_WINDOW_MS, POOLING_WINDOW_MS
     )
-    in_order = Window.partitionBy(*route, "block").orderBy("pickup_epoch")
+    time = F.col("pickup_epoch")
+    # As doubles, real times stay exact and the range around a faulty one cannot overflow.
+    in_order = Window.partitionBy(*ROUTE, "block").orderBy(time.cast("double"))
 
-    def trips_up_to(offset: int):
+    def trips_up_to(offset: int) -> Column:
         return F.zeroifnull(
             F.sum("trips").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
         )
 
-    time = F.col("pickup_epoch")
     closest_gap = F.least(
         F.when(F.col("trips") > 1, 0),
         time - F.lag(time).over(in_order),
@@ -128,5 +127,5 @@ def poolable(trips: DataFrame) -> DataFrame:
         "is_own AND partners > 0"
     )
     return distinct_trips.join(partnered, instant).select(
-        "record_id", *route, "partners", "closest_gap_ms"
+        "record_id", *ROUTE, "partners", "closest_gap_ms"
     )

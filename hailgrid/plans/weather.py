@@ -91,10 +91,11 @@ def demand_by_condition(trips: DataFrame, typed_weather: DataFrame) -> DataFrame
 
 
 def hourly_temperatures(readings: DataFrame) -> DataFrame:
-    """An unbroken hourly series per station, interpolating linearly across hours without readings."""
+    """An unbroken hourly series per station, interpolated linearly where hours lack readings."""
+    hour = bucket_start("record_ts", HOUR).alias("hour")
     measured = (
         readings.where(F.col("record_key").isNotNull() & (F.col("temperature") != NOT_MEASURED))
-        .groupBy(F.col("record_key").alias("station"), bucket_start("record_ts", HOUR).alias("hour"))
+        .groupBy(F.col("record_key").alias("station"), hour)
         .agg(F.count("*").alias("readings"), F.avg("temperature").alias("mean"))
     )
     # A station has one row per hour here, however many readings it sent.

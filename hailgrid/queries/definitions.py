@@ -37,7 +37,7 @@ def _decoded(table: str, **names_by_type: str) -> str:
 def _records(table: str) -> str:
     return f"""
         SELECT *, '{table}' AS topic, epoch_us(record_time) AS record_us,
-            epoch_us(record_time) // 1000 AS record_ts, epoch_us(arrival_time) // 1000 AS arrival_ts,
+            record_us // 1000 AS record_ts, epoch_us(arrival_time) // 1000 AS arrival_ts,
             epoch_ms(record_ts)::DATE AS record_day, epoch_ms(arrival_ts)::DATE AS arrival_day,
             (arrival_ts // 30000 + 1) * 30000 AS batch_ts,
             CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]') THEN payload END
@@ -75,8 +75,9 @@ def _located(relation: str, source: str, prefix: str = "") -> str:
 
 def _as_trips(relation: str) -> str:
     return f"""
-        SELECT *, dropoff_epoch - pickup_epoch AS duration_ms, duration_ms / 3600000 AS hours,
-            duration_ms > 0 AND pickup_has_fix AND dropoff_has_fix AS is_valid,
+        SELECT *, try(dropoff_epoch - pickup_epoch) AS duration_ms,
+            (dropoff_epoch::DOUBLE - pickup_epoch) / 3600000 AS hours,
+            dropoff_epoch > pickup_epoch AND pickup_has_fix AND dropoff_has_fix AS is_valid,
             duration_ms > 0 AND hours <= 3 AND trip_distance > 0 AND trip_distance <= 100
                 AND pickup_placed AND dropoff_placed AS is_usable
         FROM ({_located(_located(relation, "pickup", "pickup_"), "dropoff", "dropoff_")})"""

@@ -1,4 +1,5 @@
-SELECT 'booking' AS event_type, record_id, booking_id AS actor_id, booking_time_epoch AS event_epoch,
+SELECT 'booking' AS event_type, record_id, booking_id AS actor_id,
+    booking_time_epoch AS event_epoch,
     booking_latitude AS latitude, booking_longitude AS longitude, geohash
 FROM live_bookings
 UNION ALL

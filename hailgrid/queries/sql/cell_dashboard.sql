@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT record_ts, dropoff_geohash AS geohash, trip_distance, hours FROM live_trips WHERE is_valid
+    SELECT record_ts, dropoff_geohash AS geohash, trip_distance, hours
+    FROM live_trips WHERE is_valid
     UNION ALL BY NAME
     SELECT record_ts, geohash, booking_id, driver_id FROM live_pairs
 )

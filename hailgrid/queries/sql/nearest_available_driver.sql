@@ -10,7 +10,9 @@ WITH recent AS MATERIALIZED (
 ), winners AS (
     SELECT *, count(DISTINCT driver_id) OVER (PARTITION BY booking_record_id) AS nearby_drivers
     FROM recent WHERE touches
-    QUALIFY row_number() OVER (PARTITION BY booking_record_id ORDER BY distance_m, ping_record_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY booking_record_id ORDER BY distance_m, ping_record_id
+    ) = 1
 )
 SELECT record_id AS booking_record_id, ping_record_id, driver_id, distance_m,
     coalesce(nearby_drivers, 0) AS nearby_drivers

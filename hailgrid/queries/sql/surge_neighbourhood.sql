@@ -14,5 +14,6 @@ SELECT c.start_ts, c.geohash,
     count(DISTINCT booking_id) AS area_requests, count(DISTINCT driver_id) AS area_drivers,
     count(DISTINCT n.geohash)::INT AS area_cells
 FROM (SELECT DISTINCT start_ts, geohash, x, y FROM gridded) c
-JOIN gridded n ON n.start_ts = c.start_ts AND abs(n.y - c.y) <= 1 AND abs(n.x - c.x) IN (0, 1, 32767)
+JOIN gridded n
+    ON n.start_ts = c.start_ts AND abs(n.y - c.y) <= 1 AND abs(n.x - c.x) IN (0, 1, 32767)
 GROUP BY ALL

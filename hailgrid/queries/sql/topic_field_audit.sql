@@ -8,7 +8,8 @@ WITH members AS (
     UNION ALL
     SELECT topic, record_id, NULL, 'malformed' FROM all_records WHERE doc IS NULL
 ), schemas(topic, fields) AS (VALUES
-    ('booking_topic', ['booking_id', 'booking_time_epoch', 'booking_latitude', 'booking_longitude']),
+    ('booking_topic',
+        ['booking_id', 'booking_time_epoch', 'booking_latitude', 'booking_longitude']),
     ('ping_topic', ['driver_id', 'driver_last_ping', 'driver_available', 'driver_latitude',
         'driver_longitude']),
     ('trip_topic', ['pickup_epoch', 'dropoff_epoch', 'pickup_latitude', 'pickup_longitude',

@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM all_records
 )
 SELECT topic,
-    (row_number() OVER (PARTITION BY topic ORDER BY silence_ms DESC, start_ts))::INT AS silence_rank,
+    (row_number() OVER (PARTITION BY topic ORDER BY silence_ms DESC, start_ts))::INT
+        AS silence_rank,
     start_ts, end_ts, silence_ms
 FROM gaps
 WHERE silence_ms > 0

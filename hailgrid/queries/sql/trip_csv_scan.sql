@@ -1,7 +1,8 @@
 -- Commas inside quotes are hidden behind a control character while the line is split.
 WITH hidden AS (
     SELECT file_name, array_to_string(list_transform(
-        string_split(line_text, '"'), lambda part, i: if(i % 2 = 0, replace(part, ',', chr(1)), part)
+        string_split(line_text, '"'),
+        lambda part, i: if(i % 2 = 0, replace(part, ',', chr(1)), part)
     ), '"') AS line
     FROM trip_lines WHERE trim(line_text, ' ') <> ''
 ), split AS (

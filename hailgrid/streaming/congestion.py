@@ -39,10 +39,10 @@ class FinalCongestionStream(WatermarkedJob):
 
     def source(self, broker: Broker) -> DataFrame:
         valid = events.trips(broker.subscribe(TRIPS.name)).where(is_valid())
-        needed = ("record_time", "dropoff_geohash", "trip_distance", "pickup_epoch", "dropoff_epoch")
+        needed = ("dropoff_geohash", "trip_distance", "pickup_epoch", "dropoff_epoch")
         bucket = F.window("record_time", f"{congestion.BUCKET_MS} milliseconds")
         return (
-            self.with_watermark(valid.select(*needed))
+            self.with_watermark(valid.select("record_time", *needed))
             .groupBy(bucket, "dropoff_geohash")
             .agg(F.count("*").alias("trips"), *traffic_totals())
             .select(F.unix_millis("window.end").alias("reporting_ts"), "*")
@@ -50,11 +50,12 @@ class FinalCongestionStream(WatermarkedJob):
         )
 
     def settings(self) -> Mapping[str, str]:
-        # With chained operators allowed, Spark judges lateness by the watermark of the batch before.
+        # If operators may be chained, Spark judges lateness by the watermark of the batch before.
         return {**super().settings(), "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").option("path", f"{self.folder}/table")
+    def writer(self, broker: Broker) -> DataStreamWriter:
+        writer = self.source(broker).writeStream.format("parquet")
+        return writer.option("path", f"{self.folder}/table")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_TOTALS_SCHEMA).parquet(f"{self.folder}/table")
@@ -81,7 +82,8 @@ class FinalCongestionStream(WatermarkedJob):
 
         Spark's own metric counts dropped partial aggregates rather than trips.
         """
-        read = events.trips(trip_records).where(is_valid()).selectExpr("1L AS valid", "0L AS counted")
+        valid = events.trips(trip_records).where(is_valid())
+        read = valid.selectExpr("1L AS valid", "0L AS counted")
         report = read.union(self.result().selectExpr("0L", "trips")).selectExpr(
             "zeroifnull(sum(valid)) AS valid_trips",
             "zeroifnull(sum(counted)) AS counted_trips",
@@ -97,8 +99,10 @@ class CongestionAlertStream(StreamJob):
     withdraw the alert if they show that traffic was not slow after all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, baselines: DataFrame, period_ms: int = DAY):
-        """`baselines` holds each `dropoff_geohash` with its `baseline_mph`; it is read per batch."""
+    def __init__(
+        self, spark: SparkSession, folder: str, baselines: DataFrame, period_ms: int = DAY
+    ):
+        """`baselines` has each `dropoff_geohash` with its `baseline_mph`; it is read per batch."""
         super().__init__(spark, folder, period_ms)
         self._baselines = baselines
         self._totals = self.keyed_table("totals", _TOTALS_SCHEMA, _KEYS, F.sum, "reporting_ts")
@@ -112,10 +116,11 @@ class CongestionAlertStream(StreamJob):
         return broker.subscribe(TRIPS.name)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        bucket = bucket_end("record_ts", ALERT_BUCKET_MS).alias("reporting_ts")
         added = (
             events.trips(batch)
             .where(is_usable())
-            .groupBy(bucket_end("record_ts", ALERT_BUCKET_MS).alias("reporting_ts"), "dropoff_geohash")
+            .groupBy(bucket, "dropoff_geohash")
             .agg(F.count("*").alias("trips"), *traffic_totals())
         )
         with cached(added):

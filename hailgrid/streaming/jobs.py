@@ -16,6 +16,7 @@ from hailgrid.functions.clock import DAY
 from hailgrid.session import SHARED_CODE_SETTINGS, shuffle_partitions, using_settings
 from hailgrid.sinks.tables import AppendTable, KeyedTable, Merge
 from hailgrid.sources.brokers import Broker
+from hailgrid.streaming.losses import fail_if_files_lost
 from hailgrid.workspace import SharedPath
 
 LATENESS_SECONDS = 5
@@ -60,19 +61,23 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.period_ms = period_ms
+        self._checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def source(self, broker: Broker) -> DataFrame:
         """The streaming part of the job."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def writer(self, broker: Broker) -> DataStreamWriter:
         """Where `source` goes: to `store`, unless the job uses one of Spark's own sinks."""
 
-        def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Under a rate limit, a file may wait for many batches after it was listed.
+            if broker.is_rate_limited:
+                fail_if_files_lost(self.spark, self._checkpoint)
             with using_settings(batch.sparkSession, _BATCH_SETTINGS):
                 self.store(batch, batch_id)
 
-        return stream.writeStream.foreachBatch(store_adaptively)
+        return self.source(broker).writeStream.foreachBatch(handle)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch of `source`. Writing the same batch again changes nothing."""
@@ -90,10 +95,11 @@ class StreamJob(ABC):
 
     def start_with(self, broker: Broker, **trigger: str | bool) -> StreamingQuery:
         self._fix_period()
-        writer = self.writer(self.source(broker)).outputMode("append").trigger(**trigger)
+        fail_if_files_lost(self.spark, self._checkpoint)
+        writer = self.writer(broker).outputMode("append").trigger(**trigger)
         # A stream copies the session's settings when it starts.
         with using_settings(self.spark, self.settings()):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, broker: Broker) -> None:
         """Process what the topics hold now; more may follow."""

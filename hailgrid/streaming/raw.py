@@ -17,9 +17,9 @@ class ArchiveStream(StreamJob):
         records = union_topics({topic: broker.subscribe(topic.name) for topic in ALL_TOPICS})
         return records.withColumn("record_day", utc_date(F.unix_millis("record_time")))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.format("parquet").partitionBy("topic", "record_day")
-        return writer.option("path", f"{self.folder}/archive")
+    def writer(self, broker: Broker) -> DataStreamWriter:
+        writer = self.source(broker).writeStream.format("parquet")
+        return writer.partitionBy("topic", "record_day").option("path", f"{self.folder}/archive")
 
     def result(self) -> DataFrame:
         schema = f"{RECORD_SCHEMA}, topic string, record_day date"

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -51,6 +51,11 @@ class SharedPath:
         found = self._fs.globStatus((self / pattern)._path) or []
         return [entry.getPath().toString() for entry in found]
 
+    def lines(self) -> list[str]:
+        """The lines of a small text file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 

@@ -92,7 +92,8 @@ def pair(geohash, booking_id, driver_id) -> dict:
 def exported(payload: dict) -> list[str | None]:
     """A trip payload as a row of the trip export."""
     pickup, dropoff, *numbers = payload.values()
-    times = (f"{datetime.fromtimestamp(ms // 1000, UTC):%Y-%m-%d %H:%M:%S}" for ms in (pickup, dropoff))
+    instants = (datetime.fromtimestamp(ms // 1000, UTC) for ms in (pickup, dropoff))
+    times = (f"{instant:%Y-%m-%d %H:%M:%S}" for instant in instants)
     return [*times, *(None if number is None else str(number) for number in numbers), "1", None]
 
 
@@ -121,7 +122,13 @@ class _Awkward:
     MALFORMED = [None, "", "42", "null", "[{}]", "{bad", "keep-alive", '"text"', '{"a":1']
     CONDITIONS = ["Rain", "rain ", "RAIN", "Clear", " Clear", "Grésil", "", None]
     ODD_NUMBERS = [None, "", "N/A", "1,5", " 2.5 ", ".50", "1e1", "+3.", "NaN", "1d", "-9999"]
-    ODD_TIMES = [None, "2024-02-30 10:00:00", "2024-03-10 02:30:00", "2024-03-01T10:00:00", "2024-3-1"]
+    ODD_TIMES = [
+        None,
+        "2024-02-30 10:00:00",
+        "2024-03-10 02:30:00",
+        "2024-03-01T10:00:00",
+        "2024-3-1",
+    ]
     CLOCKS = ["12:51 AM", "12:51 PM", "11:05 pm", "01:00 am", "1:00 a.m.", "7:47", "13:00 PM", None]
 
     def __init__(self, seed: int):
@@ -143,7 +150,8 @@ class _Awkward:
 
     def name(self, prefix: str, count: int) -> str | None:
         """A third of the rows share the first id."""
-        return self.sometimes(self.ODD_IDS, f"{prefix}{max(1, self.pick(range(-count // 2, count)))}")
+        number = max(1, self.pick(range(-count // 2, count)))
+        return self.sometimes(self.ODD_IDS, f"{prefix}{number}")
 
     def trip(self, seconds: float) -> dict:
         return trip(

@@ -1,10 +1,12 @@
+import csv
 import os
 from pathlib import Path
 
 import pytest
 
 from hailgrid.session import build_session, local_settings, using_settings
-from tests.building import write_awkward_data
+from hailgrid.sources.exports import TRIP_COLUMNS
+from tests.building import MIDNIGHT, exported, trip, write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,19 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_data", "awkward_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def csv_files(tmp_path) -> tuple[str, str]:
+    """300 trips, a stray header and an empty row; columns in an unusual order. All made up."""
+    rows = [exported(trip(pickup_epoch=MIDNIGHT + n * 7919 % 300 * 1000)) for n in range(300)]
+    rows[0][-1] = 'late, said "sorry"\\'
+    trips, weather = tmp_path / "trips.csv", tmp_path / "weather.csv"
+    with trips.open("w", newline="") as file:
+        everything = (TRIP_COLUMNS, *rows, [name.upper() for name in TRIP_COLUMNS], [None] * 11)
+        csv.writer(file).writerows(row[::-1] for row in everything)
+    weather.write_text(
+        "date,TimeEST,Extra,TemperatureF,Dew PointF,Humidity,Wind SpeedMPH,Conditions\n"
+        "2024-03-25,1:51 AM,x,41.5,30,64%,Calm,Light Rain\n"
+    )
+    return str(trips), str(weather)

@@ -1,6 +1,5 @@
 """Dataset generation from CSV files, ordered export, replay, and the command line."""
 
-import csv
 import json
 import math
 from collections import Counter
@@ -8,15 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from hailgrid import cli
 from hailgrid.plans import datasets, replay
 from hailgrid.queries import datasets as queries
 from hailgrid.session import using_settings
 from hailgrid.sources.brokers import FolderBroker
-from hailgrid.sources.exports import TRIP_COLUMNS, split_trip_lines
+from hailgrid.sources.exports import split_trip_lines
 from hailgrid.sources.lines import read_numbered_lines
 from hailgrid.sources.tables import Tables
-from hailgrid.streaming.analysis import Analysis
 from tests.building import MIDNIGHT, exported, trip, write_data
 from tests.comparing import rows_of, select_rows
 
@@ -30,22 +27,6 @@ def is_near(count: int, candidates: int, share: float) -> bool:
     return abs(count - candidates * share) <= 3 * math.sqrt(candidates)
 
 
-@pytest.fixture
-def csv_files(tmp_path) -> tuple[str, str]:
-    """300 trips, a stray header and an empty row; columns in an unusual order. All made up."""
-    rows = [exported(trip(pickup_epoch=MIDNIGHT + n * 7919 % 300 * 1000)) for n in range(300)]
-    rows[0][-1] = 'late, said "sorry"\\'
-    trips, weather = tmp_path / "trips.csv", tmp_path / "weather.csv"
-    with trips.open("w", newline="") as file:
-        everything = (TRIP_COLUMNS, *rows, [name.upper() for name in TRIP_COLUMNS], [None] * 11)
-        csv.writer(file).writerows(row[::-1] for row in everything)
-    weather.write_text(
-        "date,TimeEST,Extra,TemperatureF,Dew PointF,Humidity,Wind SpeedMPH,Conditions\n"
-        "2024-03-25,1:51 AM,x,41.5,30,64%,Calm,Light Rain\n"
-    )
-    return str(trips), str(weather)
-
-
 def test_datasets_are_complete_ordered_and_replaced(spark, many_partitions, csv_files, tmp_path):
     output = tmp_path / "datasets"
     (output / "trips").mkdir(parents=True)
@@ -62,7 +43,8 @@ def test_datasets_are_complete_ordered_and_replaced(spark, many_partitions, csv_
         time_field, candidates, share = expected[dataset]
         times = [line[time_field] for line in lines_in(output / dataset)]
         assert (candidate_rows, written_rows) == (candidates, len(times))
-        assert written_rows == candidates if share == 1 else is_near(written_rows, candidates, share)
+        assert is_near(written_rows, candidates, share)
+        assert share < 1 or written_rows == candidates
         assert times == sorted(times, key=lambda time: (time is not None, time))
     assert len(list((output / "trips").glob("part-*"))) > 1
     assert lines_in(output / "weather") == [
@@ -176,21 +158,3 @@ def test_replay_sends_burst_after_burst_and_sets_bad_lines_aside(spark, tmp_path
     ]
     set_aside = spark.read.parquet(quarantine).select("line_number", "reason")
     assert rows_of(set_aside) == [(1, "bad_json"), (3, "bad_key")]
-
-
-def test_the_command_line_takes_csv_through_to_congestion(
-    spark, csv_files, tmp_path, monkeypatch, capsys
-):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    topics = f"--topics={tmp_path}/topics"
-    sending = ["trip_topic", "100", "2", "pickup_epoch", f"--quarantine={tmp_path}/bad", "--no-wait"]
-    cli.main(["generate", *csv_files, f"{tmp_path}/datasets"])
-    cli.main(["replay", f"{tmp_path}/datasets/trips", *sending, topics])
-    cli.main(["analyse", f"{tmp_path}/analysis", "--catch-up", topics])
-    cli.main(["backfill", csv_files[0], f"{tmp_path}/backfill", "--day=2024-03-25"])
-    cli.main(["query", "congestion_totals", f"{tmp_path}/topics", f"--output={tmp_path}/totals"])
-    cli.main(["list"])
-    streamed = Analysis(spark, f"{tmp_path}/analysis").jobs["congestion"].result()
-    for table in (streamed, *(spark.read.parquet(f"{tmp_path}/{n}") for n in ("backfill", "totals"))):
-        assert rows_of(table.groupBy("dropoff_geohash").sum("total_distance")) == [("g20000", 300.0)]
-    assert "surge_ratio: " in capsys.readouterr().out

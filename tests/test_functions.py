@@ -46,7 +46,7 @@ def test_geohash_equals_bisection_on_and_beside_borders(spark, precision):
     draw = random.Random(precision)
     points = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(500)]
     for _ in range(500):
-        border = (draw.randrange(1, 2**15) * 180 / 2**15 - 90, draw.randrange(1, 2**15) * 360 / 2**15 - 180)
+        border = tuple(draw.randrange(1, 2**15) * limit / 2**14 - limit for limit in (90, 180))
         points.append(border)
         points += [tuple(math.nextafter(v, way) for v in border) for way in (-math.inf, math.inf)]
     found = evaluate(spark, geo.geohash("lat", "lon", precision), "lat double, lon double", points)
@@ -55,7 +55,8 @@ def test_geohash_equals_bisection_on_and_beside_borders(spark, precision):
 
 @pytest.mark.parametrize("precision", [6, 7])
 def test_a_geohash_decodes_to_the_cell_number_of_its_point(spark, precision):
-    points = spark.range(2000).selectExpr("rand(1) * 180 - 90 AS lat", "rand(99) * 360 - 180 AS lon")
+    anywhere = ("rand(1) * 180 - 90 AS lat", "rand(99) * 360 - 180 AS lon")
+    points = spark.range(2000).selectExpr(*anywhere)
     coded = points.withColumn("text", geo.geohash("lat", "lon", precision))
     agrees = geo.cell_number_of("text", precision) == geo.cell_number("lat", "lon", precision)
     assert coded.where(agrees).count() == 2000

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, midnight_ms
-from hailgrid.functions.trips import is_usable
+from hailgrid.functions.trips import DROPOFF, PICKUP, is_usable
 from hailgrid.models import anomalies, demand, duration, surge_risk
 from hailgrid.queries import models
 from hailgrid.sources.tables import Tables
@@ -20,7 +20,8 @@ SCORING_START = midnight_ms(date(2024, 3, 25))
 
 
 def test_the_tariff_is_the_least_squares_solution(spark, data_dir):
-    select = "SELECT 1, trip_distance, hours * 60, fare_amount FROM {} WHERE is_usable AND fare_amount > 0"
+    select = """SELECT 1, trip_distance, hours * 60, fare_amount FROM {}
+        WHERE is_usable AND fare_amount > 0"""
     train, test = (
         np.array(select_rows(select.format(t), data_dir)) for t in ("exported_trips", "live_trips")
     )
@@ -31,7 +32,8 @@ def test_the_tariff_is_the_least_squares_solution(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "rides", [[(0.1, 3), (0.1, 7), (0.1, 9)], [(0.1, 1), (0.3, 3), (0.7, 7)], [(1, 2), (3, 9), (1, 2)]]
+    "rides",
+    [[(0.1, 3), (0.1, 7), (0.1, 9)], [(0.1, 1), (0.3, 3), (0.7, 7)], [(1, 2), (3, 9), (1, 2)]],
 )
 def test_no_tariff_is_reported_when_several_fit_equally(spark, tmp_path, rides):
     history = [exported(trip(trip_distance=miles, minutes=minutes)) for miles, minutes in rides]
@@ -129,7 +131,7 @@ def test_planted_faults_are_found_and_named(spark, sample_data):
         None: {},
         "overcharged": {name: F.col(name) * 4 for name in ("fare_amount", "total_amount")},
         "total_too_high": {"total_amount": F.col("total_amount") * 3},
-        "detour": {f"dropoff_{axis}": F.col(f"pickup_{axis}") for axis in ("latitude", "longitude")},
+        "detour": dict(zip(DROPOFF, map(F.col, PICKUP))),
         "too_fast": {"duration_ms": F.col("duration_ms") / 20},
     }
     for reason, changes in faults.items():

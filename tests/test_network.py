@@ -50,7 +50,8 @@ def test_page_rank_with_dead_ends_loops_and_cycles(spark):
 
 def test_travel_times_equal_dijkstra(spark, data_dir):
     durations = defaultdict(lambda: defaultdict(list))
-    select = "SELECT pickup_geohash, dropoff_geohash, duration_ms FROM exported_trips WHERE is_usable"
+    select = """SELECT pickup_geohash, dropoff_geohash, duration_ms FROM exported_trips
+        WHERE is_usable"""
     for source, target, duration in select_rows(select, data_dir):
         durations[source][target].append(duration)
     hub = min(durations, key=lambda cell: (-sum(map(len, durations[cell].values())), cell))
@@ -103,7 +104,8 @@ def test_duration_quantiles_hold_their_rank(spark, data_dir):
     assert {row[0]: row[1] for row in rows} == {cell: len(v) for cell, v in durations.items()}
     for cell, trips, *quantiles in rows:
         for fraction, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect_left(durations[cell], value) + 1, bisect_right(durations[cell], value)
+            first = bisect_left(durations[cell], value) + 1
+            last = bisect_right(durations[cell], value)
             slack = 0.005 * trips + 1
             assert first <= last and first - slack <= fraction * trips <= last + slack
 
@@ -114,7 +116,8 @@ def test_rolling_reach_is_exact_while_sketches_are_small(spark, data_dir):
             SELECT geohash, record_day, driver_id FROM live_pings
             WHERE placed AND driver_id IS NOT NULL)
         SELECT d.geohash, d.record_day, count(*) FILTER (s.record_day = d.record_day),
-            count(DISTINCT driver_id) FILTER (s.record_day = d.record_day), count(DISTINCT driver_id)
+            count(DISTINCT driver_id) FILTER (s.record_day = d.record_day),
+            count(DISTINCT driver_id)
         FROM (SELECT DISTINCT geohash, record_day FROM seen) d
         JOIN seen s ON s.geohash = d.geohash AND d.record_day - s.record_day BETWEEN 0 AND 6
         GROUP BY ALL"""

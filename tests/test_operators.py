@@ -78,9 +78,11 @@ def test_asof_join_picks_the_closest_fact_within_the_tolerance(spark, draw, forw
         near = [(t, n) for k, t, n in facts if k == key and 0 <= sign * (time - t) <= 5]
         return (min if forward else max)(near, default=None)
 
-    tables = (spark.createDataFrame(r, "key string, time bigint, id bigint") for r in (probes, facts))
+    schema = "key string, time bigint, id bigint"
+    tables = (spark.createDataFrame(rows, schema) for rows in (probes, facts))
     joined = asof_join(*tables, ["key"], tolerance=5, forward=forward).collect()
-    assert sorted((row.id, row.fact) for row in joined) == [(n, closest(k, t)) for k, t, n in probes]
+    expected = [(n, closest(key, time)) for key, time, n in probes]
+    assert sorted((row.id, row.fact) for row in joined) == expected
 
 
 @pytest.mark.parametrize("method", ["linear", "lower"])
@@ -89,8 +91,9 @@ def test_exact_percentiles_equal_numpy(spark, draw, method):
     fractions = {"least": 0.0, "median": 0.5, "high": 0.85, "most": 1.0}
     table = spark.createDataFrame([*rows, ("hot", None)], "key string, value double")
     found = exact_percentiles(table, ["key"], "value", fractions, interpolate=method == "linear")
+    wanted = list(fractions.values())
     assert {key: figures for key, *figures in found.collect()} == {
-        key: pytest.approx([len(values), *np.quantile(values, [*fractions.values()], method=method)])
+        key: pytest.approx([len(values), *np.quantile(values, wanted, method=method)])
         for key, values in grouped(rows).items()
     }
 

@@ -1,12 +1,13 @@
 """Properties of the physical plans that only show at scale, and where intermediate data goes."""
 
 import re
+import threading
 from types import SimpleNamespace
 
 import pytest
 
 from hailgrid.queries import all_queries
-from hailgrid.session import using_settings
+from hailgrid.session import side_by_side, using_settings
 from hailgrid.workspace import materialize, shared_root
 
 QUERIES = all_queries()
@@ -32,6 +33,7 @@ def plan_of(spark, sample_data, capsys):
         ("supply_demand_balance", 2, 2),
         ("congestion_geohash_rollup", 1, 2),
         ("cell_net_flow", 1, 2),
+        ("fleet_rebalancing_moves", 1, 2),
     ],
 )
 def test_each_payload_is_parsed_once_in_the_jvm(plan_of, name, topics, shuffles):
@@ -42,7 +44,8 @@ def test_each_payload_is_parsed_once_in_the_jvm(plan_of, name, topics, shuffles)
 
 
 def test_scans_read_only_the_columns_they_need(plan_of):
-    assert "ReadSchema: struct<record_time:timestamp,payload:string>" in plan_of("congestion_totals")
+    needed = "ReadSchema: struct<record_time:timestamp,payload:string>"
+    assert needed in plan_of("congestion_totals")
     assert not re.search("fare_amount|remarks", plan_of("congestion_week_profile"))
 
 
@@ -63,6 +66,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_actions_run_at_once_and_a_failure_waits_for_the_others(spark):
+    both_started, counts = threading.Barrier(2, timeout=60), []
+
+    def fail():
+        both_started.wait()
+        raise InterruptedError
+
+    def count():
+        both_started.wait()
+        counts.append(spark.range(3).count())
+
+    with pytest.raises(InterruptedError):
+        side_by_side(spark, fail, count)
+    assert counts == [3]
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "1"}
     before = {key: spark.conf.get(key) for key in settings}

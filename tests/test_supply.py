@@ -55,4 +55,5 @@ def test_staging_points_are_ten_passes_of_k_means(spark, data_dir):
         for index in set(given):
             centres[index] = places[given == index].mean(axis=0)
     expected = [(n + 1, *centre, (given == n).sum()) for n, centre in enumerate(centres)]
-    np.testing.assert_allclose(rows_of(fleet.driver_staging_points(spark, data_dir)), expected, 1e-11)
+    points = rows_of(fleet.driver_staging_points(spark, data_dir))
+    np.testing.assert_allclose(points, expected, 1e-11)

@@ -42,7 +42,9 @@ def test_upsert_merges_by_key_and_rewrites_only_its_own_periods(spark, totals, t
 
 @pytest.mark.parametrize("calls_that_succeed", [0, 1])
 @pytest.mark.parametrize("next_loads", [(1, 2), (2, 1)])
-def test_an_interrupted_upsert_counts_once(spark, totals, monkeypatch, calls_that_succeed, next_loads):
+def test_an_interrupted_upsert_counts_once(
+    spark, totals, monkeypatch, calls_that_succeed, next_loads
+):
     """Loads are recorded once after staging and once after publishing; stop before either."""
     totals.upsert(frame(spark, (0, "a", 1)), 0)
     remaining = iter([tables._record_loads] * calls_that_succeed)
@@ -105,7 +107,8 @@ def test_the_index_stores_a_batch_once_whichever_delivery_brings_it(spark, awkwa
 
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path):
     def history(miles):
-        rows = [exported(trip(pickup_epoch=MIDNIGHT + d * DAY, trip_distance=miles)) for d in (0, 1)]
+        starts = (MIDNIGHT, MIDNIGHT + DAY)
+        rows = [exported(trip(pickup_epoch=start, trip_distance=miles)) for start in starts]
         return Tables(spark, write_data(tmp_path / str(miles), trip_csv=rows)).trip_history()
 
     path = str(tmp_path / "table")
