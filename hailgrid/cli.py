@@ -1,8 +1,10 @@
 """The command line: `python -m hailgrid <command>`."""
 
+import logging
 import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from hailgrid.streaming.matching import (
     SurgeFeedStream,
     UnmatchedBookingsStream,
 )
+from hailgrid.streaming.progress import ProgressLog
 from hailgrid.streaming.raw import ArchiveStream, TripDedupStream
 from hailgrid.streaming.sessions import DriverSessionStream
 from hailgrid.workspace import materialize
@@ -61,6 +64,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     settings = {**(local_settings(args.local) if args.local else {}), **dict(args.conf)}
     args.run(build_session(f"hailgrid {args.command}", settings), args)
 
@@ -140,7 +145,8 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
     period_ms = args.period_minutes * MINUTE
     analysis = Analysis(spark, args.output, period_ms, **{n: mirrors(n) for n in Analysis.kinds})
-    analysis.run(_broker(spark, args), live=not args.catch_up)
+    with _logging_progress(spark):
+        analysis.run(_broker(spark, args), live=not args.catch_up)
     analysis.report().orderBy("table_name", "report_day").show(args.rows)
 
 
@@ -148,6 +154,7 @@ def _stream_arguments(parser: ArgumentParser) -> None:
     _add_streaming_arguments(parser)
     parser.add_argument("jobs", nargs="+", choices=STREAMS, metavar="job", help=", ".join(STREAMS))
     parser.add_argument("--history", metavar="TRIP_CSV", help="usual speeds for congestion-alerts")
+    _add_assignments(parser, "--salt", "a crowded cell, and over how many tasks to spread its join")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +163,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
     def open_job(name: str) -> StreamJob:
         arguments = {"period_ms": args.period_minutes * MINUTE}
+        if issubclass(STREAMS[name], MatchStream):
+            arguments["salts"] = {cell: int(ways) for cell, ways in args.salt}
         if STREAMS[name] is SurgeFeedStream:
             arguments["target"] = broker
         if STREAMS[name] is CongestionAlertStream:
@@ -166,7 +175,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return STREAMS[name](spark, f"{args.output}/{name}", **arguments)
 
     jobs = {name: open_job(name) for name in args.jobs}
-    run_together(jobs.values(), broker, live=not args.catch_up)
+    with _logging_progress(spark):
+        run_together(jobs.values(), broker, live=not args.catch_up)
     for name, job in jobs.items():
         print(name)
         job.result().show(args.rows)
@@ -215,6 +225,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows)
 
 
+@contextmanager
+def _logging_progress(spark: SparkSession) -> Iterator[None]:
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def _trip_history(spark: SparkSession, path: str) -> DataFrame:
     return with_trip_columns(type_trips(read_trip_export(spark, path)))
 

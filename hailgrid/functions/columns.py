@@ -1,6 +1,7 @@
 """Small general helpers for building plans."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def same_keys(left: str, right: str, keys: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))
 
 
+def looked_up(key: str, entries: Mapping[str, object], value_type: str) -> Column:
+    """The entry for a text column's value in a small mapping, or null."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")[F.col(key)]
+
+
 def keyed_draw(key: str) -> Column:
     """A number in [0, 1) that any system can derive: the first four bytes of the key's SHA-256."""
     return F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("long") / 2**32

@@ -6,7 +6,6 @@ lighter one's *reach*, its share of all edge ends. So only the heaviest 2 / tole
 can matter to it, and their summary, the only thing collected, has a size that no graph can exceed.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailgrid.functions.columns import looked_up
 from hailgrid.workspace import materialize, overall
 
 # Modularities closer than this differ only by the order in which their terms were added.
@@ -166,5 +166,5 @@ def _merge_greedily(gains: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def _renamed(members: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
-    lookup = F.from_json(F.lit(json.dumps(new_names)), "map<string, string>")
-    return members.withColumn("community", F.coalesce(lookup[F.col("community")], "community"))
+    new_name = looked_up("community", new_names, "string")
+    return members.withColumn("community", F.coalesce(new_name, "community"))

@@ -49,14 +49,10 @@ def nearest_points(
     The search walks down ever finer grids. At each level a probe keeps only the squares that can
     still hold its winner, and is compared with the points of those that hold few.
     """
-    points = points.select(
-        *keys,
-        "point",
-        F.col("latitude").alias("point_latitude"),
-        F.col("longitude").alias("point_longitude"),
-        F.col("time").alias("point_time"),
-        F.lit(0).alias("parent"),
-    )
+    # No grid separates points on the same spot, but of those with one time only the first can win.
+    spot = (F.col(name).alias(f"point_{name}") for name in ("latitude", "longitude", "time"))
+    firsts = points.groupBy(*keys, *spot).agg(F.min("point").alias("point"))
+    points = materialize(firsts, "search-points").withColumn("parent", F.lit(0))
     probe_columns = [*keys, "probe", "latitude", "longitude", "time"]
     searching = probes.select(*probe_columns, F.lit(0).alias("parent"))
     compared = []

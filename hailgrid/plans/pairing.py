@@ -6,13 +6,17 @@ at all follows from the first and last times in a slot, which keeps that questio
 crowded a cell is. The functions serve batches and streams alike.
 """
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import MICROS_PER_MS, SECOND, bucket_number
+from hailgrid.functions.columns import looked_up
 from hailgrid.functions.geo import in_range
 from hailgrid.plans import surge
-from hailgrid.sources.events import SURGE_COLUMNS
+from hailgrid.sources import events
 from hailgrid.workspace import materialize
 
 SLOT_SECONDS = 5
@@ -21,25 +25,53 @@ _SLOT_MS = SLOT_SECONDS * SECOND
 _SLOT_US = _SLOT_MS * MICROS_PER_MS
 _SLOT_INTERVAL = f"INTERVAL {SLOT_SECONDS} SECONDS"
 
+# Every salt costs a copy of a cell's bookings, and every salted cell a comparison per record.
+_MOST_SALTS = 32
+_MOST_SALTED_CELLS = 100
+# A slot that needs a second salt shows up with about this many pings in the sample.
+_SAMPLED_PER_SALT = 50
+
 
-def with_cell(events: DataFrame) -> DataFrame:
+def with_cell(located: DataFrame) -> DataFrame:
     """The events that can pair at all. Busy drivers, null ids and (0, 0) positions can."""
-    return events.where(in_range("latitude", "longitude"))
+    return located.where(in_range("latitude", "longitude"))
+
+
+def salts_for_crowds(ping_records: DataFrame, pings_per_salt: int = 5000) -> dict[str, int]:
+    """How many ways `pairs` should divide the cells whose fullest slot is too much for one task.
+
+    An estimate from a sample is enough, as the salts change only where pairs are formed.
+    """
+    share = min(_SAMPLED_PER_SALT / pings_per_salt, 1.0)
+    fullest = (
+        _with_slot(with_cell(events.pings(ping_records.sample(share, seed=0))))
+        .groupBy("geohash", "slot")
+        .count()
+        .groupBy("geohash")
+        .agg((F.max("count") / (share * pings_per_salt)).alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"), "geohash")
+        .take(_MOST_SALTED_CELLS)
+    )
+    return {cell: min(math.ceil(salts), _MOST_SALTS) for cell, salts in fullest}
 
 
-def pairs(bookings: DataFrame, pings: DataFrame, salts: int = 1) -> DataFrame:
+def pairs(
+    bookings: DataFrame, pings: DataFrame, salts: Mapping[str, int] | None = None
+) -> DataFrame:
     """One row per booking record and ping record that pair.
 
     The slot is part of the join key, which spreads a busy cell over time. A batch join also
-    splits a skewed slot by itself. A stream cannot, so `salts` divides each slot's pings that
-    many ways, at the price of copying the bookings.
+    splits a skewed slot by itself. A stream cannot, so `salts` names cells whose pings are
+    divided that many ways, at the price of copying their bookings.
     """
     slot = bucket_number("record_us", _SLOT_US)
-    salt = F.pmod(F.hash("record_id"), F.lit(salts))
+    ways = F.coalesce(looked_up("geohash", salts or {}, "int"), F.lit(1))
+    salt = F.pmod(F.hash("record_id"), ways)
     shared = ("record_id", "record_time", "geohash")
     asking = bookings.select(
         *shared, "booking_id", F.explode(F.array(slot, slot - 1)).alias("slot")
-    ).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    ).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     seen = pings.select(*shared, "driver_id", slot.alias("slot"), salt.alias("salt"))
     is_pair = F.expr(f"""
         booking.geohash = ping.geohash AND booking.slot = ping.slot AND booking.salt = ping.salt
@@ -62,13 +94,13 @@ def pairs(bookings: DataFrame, pings: DataFrame, salts: int = 1) -> DataFrame:
 
 def surge_records(matched: DataFrame) -> DataFrame:
     """The result of `pairs` as records of the surge topic, stamped with the booking's time."""
-    fields = F.struct(*(F.col(column).alias(field) for field, column in SURGE_COLUMNS.items()))
+    fields = (F.col(column).alias(field) for field, column in events.SURGE_COLUMNS.items())
     return matched.select(
         F.xxhash64("booking_record_id", "ping_record_id").alias("record_id"),
         F.timestamp_millis("booking_ts").alias("record_time"),
         F.current_timestamp().alias("arrival_time"),
         F.col("geohash").alias("record_key"),
-        F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("payload"),
     )
 
 

@@ -130,17 +130,21 @@ def replay_dataset(
     Bursts are published one after another, with a call to `wait` between them. With `wait=None`
     everything is published at once, and the pace shows only in the records' timestamps.
     """
-    lines = read_numbered_lines(spark, path).withColumn("dataset", F.lit(path))
-    messages = materialize(to_messages(lines, {path: route}), "messages")
+
+    def as_messages(lines: DataFrame) -> DataFrame:
+        return to_messages(lines.withColumn("dataset", F.lit(path)), {path: route})
+
+    messages = read_numbered_lines(spark, path, as_messages)
     _quarantine(messages, quarantine_path)
     start_ms = _now_ms() if start_ms is None else start_ms
     if wait is None:
         broker.publish(route.topic, to_records(messages, pace, start_ms))
         return
+    # With the line numbers stored, Parquet statistics let each burst skip the others.
+    messages = materialize(messages, "messages")
     for first in range(0, messages.count(), pace.burst_size):
         if first:
             wait(pace.pause_seconds)
-        # Messages are stored in line order, so Parquet statistics skip the other bursts.
         burst = messages.where(F.col("line_number").between(first, first + pace.burst_size - 1))
         broker.publish(route.topic, to_records(burst, pace, start_ms))
 
@@ -186,8 +190,12 @@ def export_in_pickup_order(trips: DataFrame, path: str) -> DataFrame:
     spark = trips.sparkSession
     records = trips.select("record_id", "pickup_epoch", "record_ts", "record_key", "payload")
     write_ordered_json(records, path, ["pickup_epoch", "record_id"])
-    head = parse_fields("line_text", "record_id bigint, pickup_epoch bigint").alias("head")
-    return read_numbered_lines(spark, path, head).select(
+
+    def heads(lines: DataFrame) -> DataFrame:
+        head = parse_fields("line_text", "record_id bigint, pickup_epoch bigint")
+        return lines.withColumn("head", head).drop("line_text")
+
+    return read_numbered_lines(spark, path, heads).select(
         "head.*", (F.col("line_number") + 1).alias("row_position")
     )
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,7 +132,10 @@ def staging_points(
         )
         seeds = [Centre(*mean) for _, *mean in busiest]
         centres = refine_centres(points, seeds, passes, area.longitude_weight)
-    return bookings.sparkSession.createDataFrame(
-        [(rank, *centre) for rank, centre in enumerate(centres, start=1)],
-        "point_id int, latitude double, longitude double, bookings bigint",
-    )
+    columns = {
+        "point_id": pa.array(range(1, len(centres) + 1), "int32"),
+        "latitude": pa.array([centre.latitude for centre in centres], "double"),
+        "longitude": pa.array([centre.longitude for centre in centres], "double"),
+        "bookings": pa.array([centre.points for centre in centres], "int64"),
+    }
+    return bookings.sparkSession.createDataFrame(pa.table(columns))

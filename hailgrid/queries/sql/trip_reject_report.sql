@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT record_day, CASE
         WHEN doc IS NULL THEN 'malformed'
-        WHEN (duration_ms > 0) IS NOT TRUE THEN 'bad_duration'
+        WHEN (dropoff_epoch > pickup_epoch) IS NOT TRUE THEN 'bad_duration'
         WHEN pickup_has_fix IS NOT TRUE THEN 'no_pickup_fix'
         WHEN dropoff_has_fix IS NOT TRUE THEN 'no_dropoff_fix'
         WHEN dropoff_geohash IS NULL THEN 'kept_without_cell'

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.plans.congestion import baseline_speeds
+from hailgrid.plans.pairing import salts_for_crowds
 from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.tables import Tables
-from hailgrid.sources.topics import SURGE, TRIPS, with_epoch_times
+from hailgrid.sources.topics import PINGS, SURGE, TRIPS, with_epoch_times
 from hailgrid.streaming.analysis import Analysis, CongestionStream, SurgeStream, WeatherStream
 from hailgrid.streaming.congestion import CongestionAlertStream, FinalCongestionStream
 from hailgrid.streaming.demand import ApproximateSurgeStream, SlidingDemandStream
@@ -58,13 +59,15 @@ def run_analysis_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_ping_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings joined to the pings seen in their cell in the five seconds before."""
-    return _run(MatchStream, spark, data_dir)
+    salts = salts_for_crowds(Tables(spark, data_dir).records(PINGS))
+    return _run(MatchStream, spark, data_dir, salts=salts)
 
 
 def surge_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish matched bookings and drivers as a surge topic, and list its messages."""
     feed = FolderBroker(spark, scratch_folder(spark, "topics"))
-    _run(SurgeFeedStream, spark, data_dir, target=feed)
+    salts = salts_for_crowds(Tables(spark, data_dir).records(PINGS))
+    _run(SurgeFeedStream, spark, data_dir, target=feed, salts=salts)
     return with_epoch_times(feed.read(SURGE.name)).select("record_ts", "record_key", "payload")
 
 

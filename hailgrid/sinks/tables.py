@@ -19,6 +19,9 @@ from hailgrid.workspace import SharedPath, cached
 _LOADS = "_loads"
 _STAGED = "_staged"
 
+# A load of up to this many rows has its key hashes, 8 bytes each, sent to every executor.
+MOST_BROADCAST_KEYS = 2_000_000
+
 Merge = Callable[[str], Column]
 """Given a column's name, the aggregate that joins its stored value with an incoming one."""
 
@@ -64,10 +67,21 @@ class _PeriodTable:
             reader = reader.option("basePath", str(folder))
         return reader.parquet(*(f"{folder}/period={period}" for period in sorted(wanted)))
 
-    def _stored_around(self, rows: DataFrame) -> DataFrame:
-        """What is stored for the periods that `rows` fall in."""
-        periods = rows.select(self._period).distinct().collect()
-        return self._scan(self._rows, (period for (period,) in periods))
+    def _count_by_period(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._period.alias("period")).count().collect())
+
+    def _stored_like(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that may share their keys with `rows`.
+
+        A live batch is far smaller than its periods, so most rows can go before any shuffle.
+        """
+        counts = self._count_by_period(rows)
+        stored = self._scan(self._rows, counts)
+        if sum(counts.values()) > MOST_BROADCAST_KEYS:
+            return stored
+        key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
+        wanted = F.broadcast(rows.select(key_hash.alias("_key_hash")))
+        return stored.join(wanted, key_hash == F.col("_key_hash"), "left_semi")
 
 
 class AppendTable(_PeriodTable):
@@ -84,9 +98,10 @@ class AppendTable(_PeriodTable):
         if not self._rows.numbers("period"):
             self.append(rows, load)
             return
+        keys = keys or self.columns
         with cached(rows):
-            seen = self._stored_around(rows).where(F.col("load") != load).alias("seen")
-            match = same_keys("incoming", "seen", keys or self.columns)
+            seen = self._stored_like(rows, keys).where(F.col("load") != load).alias("seen")
+            match = same_keys("incoming", "seen", keys)
             self.append(rows.alias("incoming").join(seen, match, "left_anti"), load)
 
     def read(self) -> DataFrame:
@@ -138,7 +153,7 @@ class KeyedTable(_PeriodTable):
             raise ValueError("rows must not mix loads that are already applied with new ones")
         if self._rows.exists():
             with cached(rows):
-                stored = self._stored_around(rows).select(*self.columns)
+                stored = self._scan(self._rows, self._count_by_period(rows)).select(*self.columns)
                 self._stage(self.reduce(stored.union(rows.select(*self.columns))), loads)
         else:
             self._stage(rows, loads)
@@ -154,7 +169,7 @@ class KeyedTable(_PeriodTable):
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in `rows`."""
         wanted = rows.select(*self.keys).alias("wanted")
-        stored = self._stored_around(rows).select(*self.columns).alias("stored")
+        stored = self._stored_like(rows, self.keys).select(*self.columns).alias("stored")
         return stored.join(wanted, same_keys("stored", "wanted", self.keys), "left_semi")
 
     def _is_applied(self, load: int) -> bool:

@@ -1,15 +1,19 @@
 """Text files read in parallel without losing the order of their lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.workspace import materialize
 
 
 def read_numbered_lines(
-    spark: SparkSession, path: str, content: Column | str = "line_text"
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:
-    """`content`, derived from `line_text`, and `line_number` from 0 through the files by name.
+    """Every `line_text` with its `line_number`, from 0 through the files by name.
+
+    The lines are stored on the way. `prepare` may first replace `line_text` by other columns.
 
     A scan numbers the lines of each file split consecutively. Adding the sizes of the earlier
     splits makes those numbers global, so only one row per split is ever sorted.
@@ -22,7 +26,7 @@ def read_numbered_lines(
     )
     split = ["_file", "_split"]
     # Splits depend on the cluster's size at the time, so both uses must see the same scan.
-    lines = materialize(scanned.select(content, *split, "_serial"), "lines")
+    lines = materialize(prepare(scanned), "lines")
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     shifts = (

@@ -5,8 +5,10 @@ they keep none and merge every batch into stored tables. A `WatermarkedJob` may
 records, so it uses Spark's state and the watermark keeps that state bounded.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +37,9 @@ _MOUNTED_DISK_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_SETTINGS = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -47,6 +48,8 @@ _STATE_SETTINGS = {
 _POLL_SECONDS = 0.05
 _END_OF_TIME = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
 
+_Choice = TypeVar("_Choice")
+
 
 class StreamJob(ABC):
     """A stream and the tables that it fills. Checkpoint and tables share `folder` and one fate.
@@ -96,7 +99,7 @@ class StreamJob(ABC):
     def start_with(self, broker: Broker, **trigger: str | bool) -> StreamingQuery:
         self._fix_period()
         fail_if_files_lost(self.spark, self._checkpoint)
-        writer = self.writer(broker).outputMode("append").trigger(**trigger)
+        writer = self.writer(broker).queryName(self.folder).outputMode("append").trigger(**trigger)
         # A stream copies the session's settings when it starts.
         with using_settings(self.spark, self.settings()):
             return writer.option("checkpointLocation", self._checkpoint).start()
@@ -125,22 +128,28 @@ class StreamJob(ABC):
         path = f"{self.folder}/{name}"
         return KeyedTable(self.spark, path, schema, keys, merge, time_column, self.period_ms)
 
+    def first_choice(self, name: str, value: _Choice) -> _Choice:
+        """The value first given under this name, for choices that stored data depends on."""
+        file = SharedPath(self.spark, f"{self.folder}/_{name}.json")
+        if not file.exists():
+            file.write_new(json.dumps(value))
+        return json.loads(file.text())
+
     def _fix_period(self) -> None:
         """Under another period, stored keys would be looked for in the wrong folders."""
-        folder = SharedPath(self.spark, self.folder)
-        earlier = folder.numbers("_period_ms")
-        if not earlier:
-            (folder / f"_period_ms={self.period_ms}").touch()
-        elif earlier != [self.period_ms]:
-            raise ValueError(f"{self.folder} was started with periods of {earlier[0]} ms")
+        first = self.first_choice("period_ms", self.period_ms)
+        if first != self.period_ms:
+            raise ValueError(f"{self.folder} was started with periods of {first} ms")
 
 
 class WatermarkedJob(StreamJob):
     """A job that holds rows in Spark's state until the watermark says nothing more can come."""
 
     def settings(self) -> Mapping[str, str]:
-        """State goes to RocksDB, so that a long backlog need not fit on the heap."""
-        settings = {**super().settings(), **_STATE_SETTINGS}
+        """State goes to RocksDB, off the heap, unless the session has chosen a place for it."""
+        settings = dict(super().settings())
+        if self.spark.conf.get(_STATE_PROVIDER, None) is None:
+            settings |= _ROCKSDB_SETTINGS
         context = self.spark.sparkContext
         if context.master.startswith("local"):
             # On one machine, more state stores than cores only add commits.

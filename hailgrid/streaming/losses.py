@@ -45,10 +45,10 @@ def _unfinished_files(checkpoint: SharedPath) -> Iterator[str]:
         log = checkpoint / f"sources/{source}/{position}"
         if not log.exists():
             log = checkpoint / f"sources/{source}/{position}.compact"
-        entries = map(json.loads, log.lines()[1:])
+        entries = map(json.loads, log.text().splitlines()[1:])
         yield from (unquote(entry["path"]) for entry in entries if entry["batchId"] == position)
 
 
 def _positions(checkpoint: SharedPath, batch: int) -> list[str]:
     """Where a batch ends in each source; two header lines come first."""
-    return (checkpoint / f"offsets/{batch}").lines()[2:] if batch >= 0 else []
+    return (checkpoint / f"offsets/{batch}").text().splitlines()[2:] if batch >= 0 else []

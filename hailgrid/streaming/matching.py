@@ -27,7 +27,14 @@ def _pings(broker: Broker) -> DataFrame:
 class MatchStream(WatermarkedJob):
     """Every pair of a booking and a ping, by a stream-stream join."""
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY, salts: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period_ms: int = DAY,
+        salts: Mapping[str, int] | None = None,
+    ):
+        """`salts` spreads crowded cells; the join's state keeps those of the first start."""
         super().__init__(spark, folder, period_ms)
         self._salts = salts
         schema = (
@@ -41,7 +48,7 @@ class MatchStream(WatermarkedJob):
             side.withWatermark("record_time", f"{LATENESS_SECONDS} seconds")
             for side in (pairing.with_cell(_bookings(broker)), _pings(broker))
         )
-        return pairing.pairs(bookings, pings, self._salts)
+        return pairing.pairs(bookings, pings, self.first_choice("salts", self._salts))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
@@ -64,7 +71,12 @@ class SurgeFeedStream(MatchStream):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, target: Broker, period_ms: int = DAY, salts: int = 1
+        self,
+        spark: SparkSession,
+        folder: str,
+        target: Broker,
+        period_ms: int = DAY,
+        salts: Mapping[str, int] | None = None,
     ):
         super().__init__(spark, folder, period_ms, salts)
         self._target = target

@@ -51,10 +51,17 @@ class SharedPath:
         found = self._fs.globStatus((self / pattern)._path) or []
         return [entry.getPath().toString() for entry in found]
 
-    def lines(self) -> list[str]:
-        """The lines of a small text file."""
+    def text(self) -> str:
+        """The contents of a small file."""
         with closing(self._fs.open(self._path)) as stream:
-            return stream.readAllBytes().decode().splitlines()
+            return stream.readAllBytes().decode()
+
+    def write_new(self, text: str) -> None:
+        """Write a small file, which appears whole or not at all."""
+        draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft._path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
 
     def touch(self) -> None:
         self._fs.create(self._path, True).close()

@@ -63,7 +63,11 @@ def test_an_interrupted_upsert_counts_once(
     assert rows_of(totals.read()) == [(0, "a", 111)]
 
 
-def test_append_unseen_skips_other_loads_rows_but_repeats_its_own(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_append_unseen_skips_other_loads_rows_but_repeats_its_own(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(tables, "MOST_BROADCAST_KEYS", broadcast_keys)
     table = AppendTable(spark, str(tmp_path), SCHEMA, "ts")
     table.append_unseen(frame(spark, (0, None, 1)), 0)
     for _ in range(2):
