@@ -32,7 +32,7 @@ from hailgrid.streaming.matching import (
 from hailgrid.streaming.progress import ProgressLog
 from hailgrid.streaming.raw import ArchiveStream, TripDedupStream
 from hailgrid.streaming.sessions import DriverSessionStream
-from hailgrid.workspace import materialize
+from hailgrid.workspace import SharedPath, materialize
 
 STREAMS = {
     **Analysis.kinds,
@@ -146,7 +146,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
     period_ms = args.period_minutes * MINUTE
     analysis = Analysis(spark, args.output, period_ms, **{n: mirrors(n) for n in Analysis.kinds})
     with _logging_progress(spark):
-        analysis.run(_broker(spark, args), live=not args.catch_up)
+        analysis.run(_source_broker(spark, args), live=not args.catch_up)
     analysis.report().orderBy("table_name", "report_day").show(args.rows)
 
 
@@ -159,7 +159,7 @@ def _stream_arguments(parser: ArgumentParser) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run any of the streaming jobs side by side."""
-    broker = _broker(spark, args)
+    broker = _source_broker(spark, args)
 
     def open_job(name: str) -> StreamJob:
         arguments = {"period_ms": args.period_minutes * MINUTE}
@@ -252,6 +252,7 @@ def _add_broker_arguments(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topics", metavar="FOLDER", help="a folder of Parquet topic logs")
+    parser.add_argument("--max-files-per-batch", type=int, help="a rate limit for folder topics")
     _add_assignments(parser, "--topic-name", "a topic's name on Kafka, such as trip_topic=trips")
     _add_assignments(parser, "--kafka-option", "an option of Spark's Kafka connector")
 
@@ -259,7 +260,14 @@ def _add_broker_arguments(parser: ArgumentParser) -> None:
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.kafka:
         return KafkaBroker(spark, args.kafka, dict(args.topic_name), dict(args.kafka_option))
-    return FolderBroker(spark, args.topics)
+    return FolderBroker(spark, args.topics, args.max_files_per_batch)
+
+
+def _source_broker(spark: SparkSession, args: Namespace) -> Broker:
+    """A stream takes a missing topic for an empty one, so a mistyped folder is caught here."""
+    if args.topics and not SharedPath(spark, args.topics).exists():
+        raise SystemExit(f"there is no folder {args.topics}")
+    return _broker(spark, args)
 
 
 def _add_assignments(parser: ArgumentParser, flag: str, meaning: str) -> None:

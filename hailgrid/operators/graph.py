@@ -144,7 +144,8 @@ def components_of_small_graph(edges: DataFrame) -> DataFrame:
 
         def root(node: str) -> str:
             while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
+                parents[node] = parents[parents[node]]
+                node = parents[node]
             return node
 
         for batch in batches:

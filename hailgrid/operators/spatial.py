@@ -22,13 +22,18 @@ _GRID_LEVELS = (15, 17, 19, 21, 23, 25, 27)
 _TIE_MARGIN_M = 1.001
 
 
-def with_neighbours(rows: DataFrame, cell: str, precision: int = CELL_PRECISION) -> DataFrame:
-    """One copy of each row for its own cell number and each touching one, as `neighbour`."""
-    steps = ", ".join(
-        f"named_struct('_east', {east}, '_north', {north})"
-        for east in (-1, 0, 1)
-        for north in (-1, 0, 1)
-    )
+def with_neighbours(
+    rows: DataFrame,
+    cell: str,
+    precision: int = CELL_PRECISION,
+    east: Sequence[int] = (-1, 0, 1),
+    north: Sequence[int] = (-1, 0, 1),
+) -> DataFrame:
+    """One copy of each row for its own cell number and each touching one, as `neighbour`.
+
+    `east` and `north` are the steps to take along each axis.
+    """
+    steps = ", ".join(f"named_struct('_east', {x}, '_north', {y})" for x in east for y in north)
     return (
         rows.selectExpr("*", f"inline(array({steps}))")
         .select(*rows.columns, shifted_cell(cell, "_east", "_north", precision).alias("neighbour"))

@@ -7,7 +7,7 @@ from hailgrid.functions.clock import HOUR, MICROS_PER_MS, SECOND, bucket_start,
 from hailgrid.functions.columns import keyed_draw
 from hailgrid.functions.geo import METRES_PER_MILE, distance_m, geohash, is_placed, position_of
 from hailgrid.functions.sketches import distinct_sketch, estimate, merged_sketch
-from hailgrid.operators.ordered import last_before, ordered_scan
+from hailgrid.operators.ordered import last_before, ordered_scan, sum_before
 from hailgrid.sinks.parquet import read_like, replace_partitions
 
 # The values of driver_available.
@@ -54,25 +54,26 @@ def availability(pings: DataFrame) -> DataFrame:
 
 
 def steps(pings: DataFrame) -> DataFrame:
-    """Each tracked ping with the same driver's `previous` one, `distance_m` and `elapsed_ms`."""
+    """Each tracked ping with the same driver's `previous` one, `distance_m` and `elapsed_ms`.
+
+    All three are null on a driver's first ping.
+    """
     fields = ("record_id", "driver_last_ping", "driver_available", "latitude", "longitude")
     tracked = pings.where(is_tracked()).select("driver_id", F.struct(*fields).alias("ping"))
     order = ["ping.driver_last_ping", "ping.record_id"]
     moved = distance_m(*position_of("previous"), *position_of("ping"))
     elapsed = F.try_subtract("ping.driver_last_ping", "previous.driver_last_ping")
-    return (
-        ordered_scan(tracked, ["driver_id"], order, previous=last_before("ping"))
-        .where(F.col("previous").isNotNull())
-        .select(
-            "driver_id",
-            "ping.*",
-            "previous",
-            moved.alias("distance_m"),
-            elapsed.alias("elapsed_ms"),
-        )
+    return ordered_scan(tracked, ["driver_id"], order, previous=last_before("ping")).select(
+        "driver_id", "ping.*", "previous", moved.alias("distance_m"), elapsed.alias("elapsed_ms")
     )
 
 
+def _is_jump() -> Column:
+    """No car could make this step."""
+    reachable = F.col("elapsed_ms") / SECOND * TOP_SPEED_M_PER_S
+    return (F.col("distance_m") > reachable) & (F.col("distance_m") > SHORTEST_JUMP_M)
+
+
 def speed_by_cell(pings: DataFrame) -> DataFrame:
     """Traffic speed per hour and cell, from the plausible steps of drivers with a passenger."""
     seconds = F.col("elapsed_ms") / SECOND
@@ -99,10 +100,9 @@ def speed_by_cell(pings: DataFrame) -> DataFrame:
 
 def position_jumps(pings: DataFrame) -> DataFrame:
     """Steps that no car could make: bad fixes, spoofing, or an id shared between cars."""
-    reachable = F.col("elapsed_ms") / SECOND * TOP_SPEED_M_PER_S
     return (
         steps(pings)
-        .where((F.col("distance_m") > reachable) & (F.col("distance_m") > SHORTEST_JUMP_M))
+        .where(_is_jump())
         .selectExpr(
             "record_id",
             "driver_id",
@@ -113,6 +113,39 @@ def position_jumps(pings: DataFrame) -> DataFrame:
     )
 
 
+def hires(pings: DataFrame) -> DataFrame:
+    """Each driver's runs of busy pings, numbered from 1, with their ends and the metres driven.
+
+    A ping that is not busy, a gap of over two minutes or a jump ends a run.
+    """
+    continues = (
+        (F.col("previous.driver_available") == BUSY)
+        & (F.col("elapsed_ms") <= LONGEST_PING_GAP_MS)
+        & ~_is_jump()
+    )
+    order = ["driver_last_ping", "record_id"]
+    busy = steps(pings).where(is_busy())
+    marked = busy.select(
+        "driver_id",
+        *order,
+        geohash("latitude", "longitude").alias("geohash"),
+        F.when(continues, F.col("distance_m")).otherwise(0.0).alias("metres"),
+        F.when(continues, 0).otherwise(1).alias("opens"),
+    )
+    return (
+        ordered_scan(marked, ["driver_id"], order, opened=sum_before("opens"))
+        .groupBy("driver_id", (F.col("opened") + F.col("opens")).alias("hire_number"))
+        .agg(
+            F.min("driver_last_ping").alias("start_ts"),
+            F.max("driver_last_ping").alias("end_ts"),
+            F.min_by("geohash", F.struct(*order)).alias("start_geohash"),
+            F.max_by("geohash", F.struct(*order)).alias("end_geohash"),
+            F.count("*").alias("pings"),
+            F.sum("metres").alias("metres"),
+        )
+    )
+
+
 def utilisation(pings: DataFrame) -> DataFrame:
     """Free time, busy time and hires per driver and day. A state lasts until the next ping."""
     flagged = pings.where(F.col("driver_id").isNotNull() & (is_free() | is_busy())).select(

@@ -48,35 +48,36 @@ def _filed(events: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, direction: int) -> DataFrame:
-    """Refile rows under the cells around theirs, in their slot (`age` 0) and the adjacent (1)."""
+def _refiled(neighbours: DataFrame, direction: int) -> DataFrame:
+    """File rows under their `neighbour` cell, in their slot (`age` 0) and the adjacent one (1)."""
     return (
-        with_neighbours(rows, "cell")
-        .withColumn("age", F.explode(F.lit([0, 1])))
+        neighbours.withColumn("age", F.explode(F.lit([0, 1])))
         .withColumns({"cell": F.col("neighbour"), "slot": F.col("slot") + direction * F.col("age")})
         .drop("neighbour")
     )
 
 
 def _looking_into(requests: DataFrame) -> DataFrame:
-    return _spread(requests, direction=-1)
+    return _refiled(with_neighbours(requests, "cell"), direction=-1)
 
 
 def _seen_from(sightings: DataFrame) -> DataFrame:
-    return _spread(sightings, direction=1)
+    return _refiled(with_neighbours(sightings, "cell"), direction=1)
 
 
 def _compare_with_all(requests: DataFrame, sightings: DataFrame) -> DataFrame:
     is_candidate = F.expr(
-        "request.cell = ping.cell AND request.slot = ping.slot"
+        "request.cell = ping.neighbour AND request.slot = ping.slot"
         f" AND request.time - ping.time BETWEEN 0 AND {PING_LIFETIME_US}"
     )
     distance = distance_m(*position_of("request"), *position_of("ping"))
     candidate = F.struct(whole_metres(distance).alias("distance_m"), "record_id", "driver_id")
+    # With each side stepping along one axis, touching cells meet once, and fewer copies are made.
+    asking = _refiled(with_neighbours(requests, "cell", east=[0]), direction=-1)
+    seen = with_neighbours(sightings, "cell", north=[0])
     return (
-        _looking_into(requests)
-        .alias("request")
-        .join(sightings.alias("ping"), is_candidate, "left")
+        asking.alias("request")
+        .join(seen.alias("ping"), is_candidate, "left")
         .groupBy("booking_record_id")
         .agg(
             F.min(F.when(F.col("record_id").isNotNull(), candidate)).alias("best"),

@@ -11,6 +11,7 @@ from hailgrid.functions.parsing import read_epoch_ms, read_number
 from hailgrid.functions.payloads import is_malformed, json_type, untagged, with_members
 from hailgrid.functions.trips import DROPOFF, PICKUP, has_duration
 from hailgrid.operators.ordered import max_before, ordered_scan
+from hailgrid.operators.percentiles import exact_percentiles
 from hailgrid.plans.loads import BATCH_MS
 from hailgrid.sinks.parquet import write_and_read, write_table
 from hailgrid.sources.exports import TRIP_AMOUNTS, TRIP_COORDINATES, TRIP_TIMES, WEATHER_MEASURES
@@ -18,6 +19,7 @@ from hailgrid.sources.topics import ALL_TOPICS, TRIPS
 from hailgrid.workspace import materialize
 
 LATENESS_ALLOWANCES = {"late_5s": 5 * SECOND, "late_1m": MINUTE, "late_1h": HOUR}
+LAG_SHARES = {"p95_lag_ms": 0.95, "p99_lag_ms": 0.99, "p999_lag_ms": 0.999}
 
 
 def cast_report(trip_export: DataFrame, weather_export: DataFrame) -> DataFrame:
@@ -120,11 +122,8 @@ def field_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def lateness_audit(records: DataFrame) -> DataFrame:
-    """Per `topic` and arrival day, how many records each lateness allowance would drop.
-
-    A record's lag is how far it is behind the newest record time of all earlier batches.
-    """
+def _lags(records: DataFrame) -> DataFrame:
+    """Per record, `lag_ms`: how far it is behind the newest time of its topic's earlier batches."""
     batch = ["topic", "batch_start"]
     timed = records.select(
         "topic",
@@ -133,9 +132,15 @@ def lateness_audit(records: DataFrame) -> DataFrame:
     )
     batches = timed.groupBy(*batch).agg(F.max("record_ts").alias("newest"))
     frontiers = ordered_scan(batches, ["topic"], ["batch_start"], frontier=max_before("newest"))
-    lag = F.greatest(F.col("frontier") - F.col("record_ts"), F.lit(0))
+    lag = F.greatest(F.col("frontier") - F.col("record_ts"), F.lit(0)).alias("lag_ms")
+    return timed.join(materialize(frontiers, "frontiers"), batch).select(*batch, lag)
+
+
+def lateness_audit(records: DataFrame) -> DataFrame:
+    """Per `topic` and arrival day, how many records each lateness allowance would drop."""
+    lag = F.col("lag_ms")
     return (
-        timed.join(materialize(frontiers, "frontiers"), batch)
+        _lags(records)
         .groupBy("topic", utc_date("batch_start").alias("arrival_day"))
         .agg(
             F.count("*").alias("records"),
@@ -145,6 +150,12 @@ def lateness_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def lag_percentiles(records: DataFrame) -> DataFrame:
+    """Per `topic`, exact percentiles of the lag: the allowance needed to keep that many records."""
+    found = exact_percentiles(_lags(records), ["topic"], "lag_ms", LAG_SHARES, interpolate=False)
+    return found.withColumnRenamed("size", "records")
+
+
 def longest_silences(records: DataFrame, per_topic: int = 20) -> DataFrame:
     """Each `topic`'s longest stretches between two consecutive arrivals, ranked."""
     arrivals = records.select("topic", F.unix_millis("arrival_time").alias("end_ts"))

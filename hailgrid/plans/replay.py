@@ -69,7 +69,7 @@ def to_messages(lines: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
         .when(is_malformed("line_text"), "bad_json")
         .otherwise("bad_key")
     )
-    value = F.rtrim("line_text", F.lit(" \t\r\n"))
+    value = F.expr("trim(TRAILING ' \t\r\n' FROM line_text)")
     return (
         lines.withColumn("message_key", key)
         .withColumns({"status": status, "message_value": value})
@@ -182,20 +182,25 @@ def replay_line_table(
     )
 
 
-def export_in_pickup_order(trips: DataFrame, path: str) -> DataFrame:
+def export_in_pickup_order(trip_records: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with all trip records, raw payload included, in one total order.
 
     Returns each record's `record_id`, `pickup_epoch` and `row_position` as found in the files.
     """
-    spark = trips.sparkSession
-    records = trips.select("record_id", "pickup_epoch", "record_ts", "record_key", "payload")
+    records = trip_records.select(
+        "record_id",
+        parse_fields("payload", "pickup_epoch bigint")["pickup_epoch"].alias("pickup_epoch"),
+        F.unix_millis("record_time").alias("record_ts"),
+        "record_key",
+        "payload",
+    )
     write_ordered_json(records, path, ["pickup_epoch", "record_id"])
 
     def heads(lines: DataFrame) -> DataFrame:
         head = parse_fields("line_text", "record_id bigint, pickup_epoch bigint")
         return lines.withColumn("head", head).drop("line_text")
 
-    return read_numbered_lines(spark, path, heads).select(
+    return read_numbered_lines(records.sparkSession, path, heads).select(
         "head.*", (F.col("line_number") + 1).alias("row_position")
     )
 

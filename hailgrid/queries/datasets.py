@@ -9,6 +9,7 @@ from hailgrid.plans import datasets, replay
 from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.exports import split_trip_lines
 from hailgrid.sources.tables import Tables
+from hailgrid.sources.topics import TRIPS
 from hailgrid.streaming.congestion import congestion_from_export
 from hailgrid.workspace import scratch_folder
 
@@ -63,8 +64,8 @@ def replay_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_time_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trip topic in pickup order; list where each record ended up."""
-    trips = Tables(spark, data_dir).trips()
-    return replay.export_in_pickup_order(trips, scratch_folder(spark, "export"))
+    records = Tables(spark, data_dir).records(TRIPS)
+    return replay.export_in_pickup_order(records, scratch_folder(spark, "export"))
 
 
 def csv_to_congestion(spark: SparkSession, data_dir: str) -> DataFrame:

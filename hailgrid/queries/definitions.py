@@ -161,8 +161,16 @@ SHARED_RELATIONS = {
                 * sin(radians(driver_longitude - lag(driver_longitude) OVER track) / 2) ^ 2
             ))) AS distance_m
         FROM live_pings WHERE placed AND driver_id IS NOT NULL AND driver_last_ping IS NOT NULL
-        WINDOW track AS (PARTITION BY driver_id ORDER BY driver_last_ping, record_id)
-        QUALIFY previous_record_id IS NOT NULL""",
+        WINDOW track AS (PARTITION BY driver_id ORDER BY driver_last_ping, record_id)""",
+    "lagged_records": """
+        SELECT topic, arrival_day, greatest(0, frontier - record_ts) AS lag_ms
+        FROM all_records JOIN (
+            SELECT topic, batch_ts, max(max(record_ts)) OVER (
+                PARTITION BY topic ORDER BY batch_ts
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            ) AS frontier
+            FROM all_records GROUP BY topic, batch_ts
+        ) USING (topic, batch_ts)""",
 }
 
 

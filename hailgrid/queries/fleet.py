@@ -26,6 +26,11 @@ def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.utilisation(Tables(spark, data_dir).pings())
 
 
+def driver_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's hires as the pings show them, since trip records name no driver."""
+    return drivers.hires(Tables(spark, data_dir).pings())
+
+
 def driver_position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible moves between a driver's consecutive pings."""
     return drivers.position_jumps(Tables(spark, data_dir).pings())

@@ -35,6 +35,11 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness_audit(Tables(spark, data_dir).records_of_topics())
 
 
+def topic_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lateness allowance that each topic needs to keep 95%, 99% or 99.9% of its records."""
+    return quality.lag_percentiles(Tables(spark, data_dir).records_of_topics())
+
+
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's twenty longest stretches without a record."""
     return quality.longest_silences(Tables(spark, data_dir).records_of_topics())

@@ -1,14 +1,5 @@
-WITH batches AS (
-    SELECT topic, batch_ts, max(max(record_ts)) OVER (
-        PARTITION BY topic ORDER BY batch_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS frontier
-    FROM all_records GROUP BY topic, batch_ts
-), lagged AS (
-    SELECT topic, arrival_day, greatest(0, frontier - record_ts) AS lag_ms
-    FROM all_records JOIN batches USING (topic, batch_ts)
-)
 SELECT topic, arrival_day, count(*) AS records, count(*) FILTER (lag_ms > 5000) AS late_5s,
     count(*) FILTER (lag_ms > 60000) AS late_1m, count(*) FILTER (lag_ms > 3600000) AS late_1h,
     max(lag_ms) AS max_lag_ms
-FROM lagged
+FROM lagged_records
 GROUP BY ALL

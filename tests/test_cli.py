@@ -51,6 +51,11 @@ def test_chosen_streams_run_together(spark, csv_files, tmp_path, capsys):
     assert "|g20000|2|2.5|10.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_mistyped_topics_folder_is_refused(tmp_path):
+    with pytest.raises(SystemExit, match="there is no folder"):
+        cli.main(["analyse", f"{tmp_path}/out", "--catch-up", f"--topics={tmp_path}/nowhere"])
+
+
 def test_only_the_named_days_are_loaded_and_each_once(spark, tmp_path):
     records = [record(day, 0, trip(), arrival=day * 86_400) for day in range(3)]
     write_rows(tmp_path / "trip_topic.parquet", "trip_topic", records)

@@ -14,6 +14,7 @@ from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.exports import split_trip_lines
 from hailgrid.sources.lines import read_numbered_lines
 from hailgrid.sources.tables import Tables
+from hailgrid.sources.topics import TRIPS
 from tests.building import MIDNIGHT, exported, trip, write_data
 from tests.comparing import rows_of, select_rows
 
@@ -102,7 +103,7 @@ def test_copies_of_a_trip_get_their_own_repeatable_draws(
 
 
 def test_the_export_is_in_one_order_across_its_files(spark, many_partitions, data_dir, tmp_path):
-    positions = replay.export_in_pickup_order(Tables(spark, data_dir).trips(), str(tmp_path))
+    positions = replay.export_in_pickup_order(Tables(spark, data_dir).records(TRIPS), str(tmp_path))
     records = select_rows("SELECT pickup_epoch, record_id, payload FROM live_trips", data_dir)
     records.sort(key=lambda row: (row[0] is not None, *row[:2]))
     lines = lines_in(tmp_path)
