@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.geo import EARTH_RADIUS_M, distance_m, position_of, whole_metres
+from hailgrid.operators.ordered import ordered_scan, sum_before
 from hailgrid.operators.spatial import nearest_points
 from hailgrid.workspace import materialize
 
+# Members on one spot are chosen one per pass, so more than this many are served as a queue.
+_SHORT_QUEUE = 8
+
 
 def match_closest_first(
     members: DataFrame, keys: Sequence[str], task_limit: int = 20_000
@@ -38,8 +42,8 @@ def match_closest_first(
         results.append(_match_in_tasks(members.join(crowded, keys, "left_anti"), keys))
         one_sided = members.join(crowded.where("NOT two_sided"), keys, "left_semi")
         results.append(_left_over(one_sided, keys))
-        members = members.join(crowded.where("two_sided"), keys, "left_semi")
-        pairs = materialize(_mutually_nearest(members, keys), "pairs")
+        members = materialize(members.join(crowded.where("two_sided"), keys, "left_semi"), "crowds")
+        pairs = materialize(_certain_pairs(members, keys), "pairs")
         results.append(pairs)
         paired = pairs.selectExpr(*keys, "stack(2, true, id, false, partner) AS (is_seeker, id)")
         members = members.join(paired, [*keys, "is_seeker", "id"], "left_anti")
@@ -56,17 +60,38 @@ def _left_over(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return members.where("is_seeker").selectExpr(*keys, "id", *nulls)
 
 
-def _mutually_nearest(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pairs whose members are each other's nearest; every two-sided group has at least one."""
-    timeless = materialize(members, "crowds").withColumn("time", F.lit(0))
-    probes = timeless.withColumns(
-        {"probe": F.struct(*keys, "is_seeker", "id"), "side": ~F.col("is_seeker")}
+def _certain_pairs(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Some of the final pairs; at least one of every two-sided group."""
+    spot = ("is_seeker", "latitude", "longitude")
+    fullest = (
+        members.groupBy(*keys, *spot)
+        .count()
+        .where(F.col("count") > _SHORT_QUEUE)
+        .groupBy(*keys)
+        .agg(F.max(F.struct("count", *spot)).alias("spot"))
+    )
+    pairs = _mutually_nearest(members, keys)
+    if fullest.isEmpty():
+        return pairs
+    around_spots = members.join(materialize(fullest, "fullest-spots"), keys)
+    return pairs.union(_served_in_turn(around_spots, keys)).distinct()
+
+
+def _choices(choosers: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each chooser's nearest member of the opposite side: its id `chosen`, and `distance_m`."""
+    probes = choosers.withColumns(
+        {"probe": F.struct(*keys, "is_seeker", "id"), "side": ~F.col("is_seeker"), "time": F.lit(0)}
     )
-    points = timeless.withColumns({"point": F.col("id"), "side": F.col("is_seeker")})
-    choices = nearest_points(probes, points, [*keys, "side"]).selectExpr(
-        *(f"probe.{key}" for key in keys),
-        "IF(probe.is_seeker, probe.id, point) AS id",
-        "IF(probe.is_seeker, point, probe.id) AS partner",
+    points = others.selectExpr("*", "id AS point", "is_seeker AS side", "0 AS time")
+    nearest = nearest_points(probes, points, [*keys, "side"])
+    return nearest.selectExpr("probe.*", "point AS chosen", "distance_m")
+
+
+def _mutually_nearest(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    choices = _choices(members, members, keys).selectExpr(
+        *keys,
+        "IF(is_seeker, id, chosen) AS id",
+        "IF(is_seeker, chosen, id) AS partner",
         "distance_m",
     )
     return (
@@ -77,6 +102,38 @@ def _mutually_nearest(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _served_in_turn(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair those on their group's `spot`, by id, with the other side, by distance from it.
+
+    Each such pair is mutually nearest once those before it are gone. That holds up to the first
+    member of the other side that is at least as near to someone off the spot.
+    """
+    same_side = F.col("is_seeker") == F.col("spot.is_seeker")
+    is_rival = same_side & F.expr("latitude != spot.latitude OR longitude != spot.longitude")
+    to_spot = whole_metres(distance_m("latitude", "longitude", *position_of("spot")))
+    to_rival = _choices(members.where(~same_side), members.where(is_rival), keys)
+    tempted = F.when(F.col("distance_m") <= to_spot, 1).otherwise(0).alias("tempted")
+    side = [*keys, "is_seeker"]
+    queues = (
+        members.where(~is_rival)
+        .join(to_rival, [*side, "id"], "left")
+        .select(*side, "id", to_spot.alias("to_spot"), tempted, F.lit(1).alias("one"))
+    )
+    counts = {"turn": sum_before("one"), "tempted_before": sum_before("tempted")}
+    return (
+        ordered_scan(queues, side, ["to_spot", "id"], **counts)
+        .where("tempted + tempted_before = 0")
+        .groupBy(*keys, "turn")
+        .agg(
+            F.max(F.when(F.col("is_seeker"), F.col("id"))).alias("id"),
+            F.max(F.when(~F.col("is_seeker"), F.col("id"))).alias("partner"),
+            F.max("to_spot").alias("distance_m"),
+        )
+        .dropna()
+        .drop("turn")
+    )
+
+
 def _match_in_tasks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     member = F.struct("is_seeker", "id", "latitude", "longitude")
     groups = (

@@ -90,17 +90,17 @@ def reject_report(trips: DataFrame, quarantine_path: str) -> DataFrame:
     )
     is_dropped = ~F.col("outcome").startswith("kept")
     dropped = F.when(is_dropped, F.struct("record_id", "record_ts", "payload"))
-    judged = materialize(
+    outcomes = materialize(
         trips.withColumn("outcome", outcome).select(
             utc_date("record_ts").alias("record_day"), "outcome", dropped.alias("dropped")
         ),
         "outcomes",
     )
-    rejects = judged.where(is_dropped).selectExpr("dropped.*", "outcome AS reason")
+    rejects = outcomes.where(is_dropped).selectExpr("dropped.*", "outcome AS reason")
     write_table(rejects, quarantine_path)
     day_total = F.sum("records").over(Window.partitionBy("record_day"))
     return (
-        judged.groupBy("record_day", "outcome")
+        outcomes.groupBy("record_day", "outcome")
         .agg(F.count("*").alias("records"))
         .withColumn("share", F.col("records") / day_total)
     )

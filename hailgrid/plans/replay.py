@@ -137,7 +137,7 @@ def replay_dataset(
     messages = read_numbered_lines(spark, path, as_messages)
     _quarantine(messages, quarantine_path)
     start_ms = _now_ms() if start_ms is None else start_ms
-    if wait is None:
+    if wait is None or not pace.pause_seconds:
         broker.publish(route.topic, to_records(messages, pace, start_ms))
         return
     # With the line numbers stored, Parquet statistics let each burst skip the others.

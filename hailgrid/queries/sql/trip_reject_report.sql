@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
     SELECT record_day, CASE
         WHEN doc IS NULL THEN 'malformed'
         WHEN (dropoff_epoch > pickup_epoch) IS NOT TRUE THEN 'bad_duration'
@@ -10,5 +10,5 @@ WITH judged AS (
 )
 SELECT record_day, outcome, count(*) AS records,
     records / sum(records) OVER (PARTITION BY record_day) AS share
-FROM judged
+FROM outcomes
 GROUP BY record_day, outcome

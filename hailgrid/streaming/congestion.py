@@ -50,7 +50,7 @@ class FinalCongestionStream(WatermarkedJob):
         )
 
     def settings(self) -> Mapping[str, str]:
-        # If operators may be chained, Spark judges lateness by the watermark of the batch before.
+        # If operators may be chained, Spark decides lateness by the watermark of the batch before.
         return {**super().settings(), "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
     def writer(self, broker: Broker) -> DataStreamWriter:
@@ -126,14 +126,14 @@ class CongestionAlertStream(StreamJob):
         with cached(added):
             self._totals.upsert(added, batch_id)
             raised = self.alerts.read_keys_of(added).select(*_KEYS, F.lit(True).alias("was_raised"))
-            judged = (
+            rated = (
                 self._totals.read_keys_of(added)
                 .where(F.col("trips") >= ALERT_FEWEST_TRIPS)
                 .join(self._baselines, "dropoff_geohash")
                 .withColumn("speed_mph", F.col("total_distance") / F.col("total_duration"))
                 .withColumn("is_slow", F.expr(f"speed_mph < {ALERT_SPEED_SHARE}D * baseline_mph"))
             )
-            news = judged.join(raised, _KEYS, "left").where("is_slow OR was_raised")
+            news = rated.join(raised, _KEYS, "left").where("is_slow OR was_raised")
             self.alerts.upsert(news, batch_id)
 
     def result(self) -> DataFrame:

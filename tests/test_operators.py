@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hailgrid.operators import matching
 from hailgrid.operators.asof import asof_join
 from hailgrid.operators.graph import components_of_small_graph, shortest_paths
 from hailgrid.operators.intervals import merge_spans
@@ -19,6 +21,8 @@ from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+MEMBERS = "team int, is_seeker boolean, id string, latitude double, longitude double"
+
 
 @pytest.fixture
 def draw():
@@ -151,9 +155,34 @@ def test_matching_equals_sorting_all_pairs(spark, draw, task_limit):
         members += [(group, True, name, *spot) for name, spot in seekers.items()]
         members += [(group, False, name, *spot) for name, spot in partners.items()]
         expected += [(group, s, *match) for s, match in closest_first(seekers, partners).items()]
-    schema = "team int, is_seeker boolean, id string, latitude double, longitude double"
-    matched = match_closest_first(spark.createDataFrame(members, schema), ["team"], task_limit)
+    matched = match_closest_first(spark.createDataFrame(members, MEMBERS), ["team"], task_limit)
+    assert rows_of(matched) == sorted(expected)
+
+
+def test_a_crowd_on_one_spot_is_matched_in_a_few_passes(spark, draw, monkeypatch):
+    def side(on_spot: int, spot: tuple[float, float], scattered: int) -> dict:
+        around = [(45 + draw.random() / 500, -33.7 + draw.random() / 500) for _ in range(scattered)]
+        places = draw.sample([spot] * on_spot + around, on_spot + scattered)
+        return {f"m{n}": place for n, place in enumerate(places)}
+
+    stand, car_park = (45.001, -33.699), (45.0011, -33.699)
+    groups = [
+        (side(150, stand, 0), side(120, stand, 0)),
+        (side(150, stand, 4), side(120, car_park, 4)),
+        (side(150, stand, 4), side(0, stand, 170)),
+        (side(0, stand, 120), side(150, stand, 4)),
+    ]
+    members, expected = [], []
+    for group, (seekers, partners) in enumerate(groups):
+        members += [(group, True, name, *place) for name, place in seekers.items()]
+        members += [(group, False, name, *place) for name, place in partners.items()]
+        expected += [(group, s, *match) for s, match in closest_first(seekers, partners).items()]
+    one_pass = Mock(wraps=matching._certain_pairs)
+    monkeypatch.setattr(matching, "_certain_pairs", one_pass)
+    matched = match_closest_first(spark.createDataFrame(members, MEMBERS), ["team"], task_limit=20)
     assert rows_of(matched) == sorted(expected)
+    # Each of the four members scattered around a spot can hold up its queue once.
+    assert one_pass.call_count <= 1 + 4
 
 
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
