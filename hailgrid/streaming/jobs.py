@@ -26,8 +26,8 @@ LATENESS_SECONDS = 5
 # For streams that gain nothing from an extra batch whenever the watermark moves.
 ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# Spark turns adaptive execution off in streams with state. What a job does with a finished batch
-# has no state, and relies on it to split hot keys.
+# Spark may turn adaptive execution off for a stream. What a job does with a finished batch has no
+# state, and relies on it to split hot keys.
 _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 # On a mounted disk Hadoop keeps checksums already, and the default way to rename starts processes.
 _MOUNTED_DISK_SETTINGS = {
