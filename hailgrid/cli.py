@@ -3,9 +3,8 @@
 import logging
 import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +28,7 @@ from hailgrid.streaming.matching import (
     SurgeFeedStream,
     UnmatchedBookingsStream,
 )
-from hailgrid.streaming.progress import ProgressLog
+from hailgrid.streaming.progress import logging_progress
 from hailgrid.streaming.raw import ArchiveStream, TripDedupStream
 from hailgrid.streaming.sessions import DriverSessionStream
 from hailgrid.workspace import SharedPath, materialize
@@ -145,7 +144,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
     period_ms = args.period_minutes * MINUTE
     analysis = Analysis(spark, args.output, period_ms, **{n: mirrors(n) for n in Analysis.kinds})
-    with _logging_progress(spark):
+    with logging_progress(spark):
         analysis.run(_source_broker(spark, args), live=not args.catch_up)
     analysis.report().orderBy("table_name", "report_day").show(args.rows)
 
@@ -175,7 +174,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return STREAMS[name](spark, f"{args.output}/{name}", **arguments)
 
     jobs = {name: open_job(name) for name in args.jobs}
-    with _logging_progress(spark):
+    with logging_progress(spark):
         run_together(jobs.values(), broker, live=not args.catch_up)
     for name, job in jobs.items():
         print(name)
@@ -187,10 +186,18 @@ def _load_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("topics", help="a folder of Parquet topic logs")
     parser.add_argument("table")
     parser.add_argument(
-        "days", nargs="+", type=date.fromisoformat, metavar="day", help="a UTC day that is over"
+        "days", nargs="+", type=_finished_day, metavar="day", help="a UTC day that is over"
     )
 
 
+def _finished_day(text: str) -> date:
+    """A day counts once, so loading it early would lose the records still to come."""
+    day = date.fromisoformat(text)
+    if day >= datetime.now(UTC).date():
+        raise ArgumentTypeError(f"{day} is not over yet")
+    return day
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge the records that arrived on some days into a table; each day counts once."""
     topic, open_table, apply_loads = LOADED_TABLES[args.kind]
@@ -225,16 +232,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows)
 
 
-@contextmanager
-def _logging_progress(spark: SparkSession) -> Iterator[None]:
-    listener = ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
-
-
 def _trip_history(spark: SparkSession, path: str) -> DataFrame:
     return with_trip_columns(type_trips(read_trip_export(spark, path)))
 

@@ -1,7 +1,12 @@
 """A log line for every batch, so that an operator sees streams keep up or drop late records."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Condition
+from uuid import UUID
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -11,12 +16,20 @@ from pyspark.sql.streaming.listener import (
 
 _log = logging.getLogger(__name__)
 
+_LAST_EVENTS_TIMEOUT_SECONDS = 10
+
 
 class ProgressLog(StreamingQueryListener):
-    """Add it with `spark.streams.addListener`. Streams are named after their folders."""
+    """Streams are named after their folders."""
+
+    def __init__(self):
+        self._running: set[UUID] = set()
+        self._changed = Condition()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         _log.info("%s started as stream %s", event.name, event.id)
+        with self._changed:
+            self._running.add(event.runId)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
@@ -28,3 +41,23 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         _log.info("stream %s %s", event.id, "failed" if event.exception else "stopped")
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()
+
+    def wait_for_last_events(self) -> None:
+        """Events are delivered in the background, a little after their stream has ended."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, _LAST_EVENTS_TIMEOUT_SECONDS)
+
+
+@contextmanager
+def logging_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the streams that run within a block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        listener.wait_for_last_events()
+        spark.streams.removeListener(listener)

@@ -56,6 +56,12 @@ def test_a_mistyped_topics_folder_is_refused(tmp_path):
         cli.main(["analyse", f"{tmp_path}/out", "--catch-up", f"--topics={tmp_path}/nowhere"])
 
 
+def test_a_day_that_is_not_over_cannot_be_loaded(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["load", "latest-surge", str(tmp_path), f"{tmp_path}/table", "9999-01-01"])
+    assert "9999-01-01 is not over yet" in capsys.readouterr().err
+
+
 def test_only_the_named_days_are_loaded_and_each_once(spark, tmp_path):
     records = [record(day, 0, trip(), arrival=day * 86_400) for day in range(3)]
     write_rows(tmp_path / "trip_topic.parquet", "trip_topic", records)
