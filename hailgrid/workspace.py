@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailgrid.session import using_settings
 from hailgrid.sinks.parquet import write_and_read
@@ -13,6 +14,8 @@ from hailgrid.sinks.parquet import write_and_read
 # Without this, a cached aggregate keeps all its shuffle partitions, however small they are.
 _SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+BROADCAST_BYTES = 32 << 20
+
 
 class SharedPath:
     """A file or folder on any file system that the session can reach."""
@@ -32,6 +35,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def is_on_mounted_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
@@ -102,6 +109,49 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
+class ScratchTables:
+    """The intermediate tables of one job. They are removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, SharedPath] = {}
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard(*self._folders)
+
+    def folder(self, label: str) -> str:
+        """The folder with this label, made on first use."""
+        if label not in self._folders:
+            self._folders[label] = SharedPath(self._spark, scratch_folder(self._spark, label))
+        return str(self._folders[label])
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`. An earlier table of this label, which `rows` may read, then goes."""
+        stored = write_and_read(rows, self.folder(f"{label}-next"))
+        self.discard(label)
+        self._folders[label] = self._folders.pop(f"{label}-next")
+        return stored
+
+    def discard(self, *labels: str) -> None:
+        """Remove tables that nothing will read again."""
+        for folder in [self._folders.pop(label) for label in labels if label in self._folders]:
+            folder._fs.cancelDeleteOnExit(folder._path)
+            folder._fs.delete(folder._path, True)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, measured as JSON, fit `BROADCAST_BYTES`.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 32
+    fits = (overall(stored, F.sum(row_bytes)) or 0) <= BROADCAST_BYTES
+    return F.broadcast(stored) if fits else stored.hint("merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a block, unless a caller already does."""
