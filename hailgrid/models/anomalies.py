@@ -7,12 +7,14 @@ Four signals are measured on every trip, each on a logarithmic scale:
 - `fare`: the fare over what the learned tariff asks. High is overcharging.
 - `extras`: the total over the fare, for fees and tips that do not fit.
 
-History gives each signal a median and a spread per context. Quartiles are used because the
-history holds the very faults that are being looked for.
+History gives each signal a median and a spread per context, which lean towards those of all trips
+as far as the context has few. Quartiles are used because the history holds the very faults that
+are being looked for.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ REASONS = {
     "extras": ("total_too_low", "total_too_high"),
 }
 
-# A context with fewer trips than this borrows the norm of all trips.
-_FEWEST_TRIPS = 50
+# The number of trips at which a context's own norm counts as much as that of all trips.
+_PRIOR_TRIPS = 25
 _ANY_CONTEXT = -1
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -81,10 +83,12 @@ def learn_norms(history: DataFrame) -> TripNorms:
         .groupBy("signal", "context")
         .agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 1000), F.count("*"))
     )
+    learned = {(signal, context): rest for signal, context, *rest in quartiles.collect()}
     norms = {signal: {} for signal in REASONS}
-    for signal, context, (lower, median, upper), trips in quartiles.collect():
-        if trips >= _FEWEST_TRIPS or context == _ANY_CONTEXT:
-            norms[signal][context] = (median, max((upper - lower) / _NORMAL_IQR, _SMALLEST_SPREAD))
+    for (signal, context), (own, trips) in learned.items():
+        of_all, _ = learned[signal, _ANY_CONTEXT]
+        lower, median, upper = np.average([own, of_all], 0, [trips, _PRIOR_TRIPS]).tolist()
+        norms[signal][context] = (median, max((upper - lower) / _NORMAL_IQR, _SMALLEST_SPREAD))
     return TripNorms(tariff, norms)
 
 

@@ -3,22 +3,26 @@
 Most cells see too few pickups to show a rhythm of their own. The forecast is therefore the city's
 usual pickups for that kind of hour times the cell's share of them. The share starts from the
 cell's overall one and moves towards that of the kind of hour as the evidence grows.
+
+All history counts. A day weighs less the older it is, and the emptier it is beside a typical day,
+since a nearly empty one holds only misdated trips. Its weight applies both to its pickups and to
+the day itself, so it never inflates an average.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, WEEK, bucket_start, is_weekend
 from hailgrid.functions.geo import in_range
 from hailgrid.functions.trips import PICKUP, is_valid
 from hailgrid.models.features import hour_class
-from hailgrid.workspace import materialize
+from hailgrid.workspace import materialize, overall
 
-HISTORY_MS = 4 * WEEK
 HORIZON_MS = WEEK
 
-# A day with less than this share of the median pickup's day holds only misdated trips.
-_RECORDED_DAY_SHARE = 0.05
+# A day weighs half at this age, and half with this share of a typical day's pickups.
+_HALF_WEIGHT_AGE_MS = 4 * WEEK
+_HALF_WEIGHT_SHARE = 0.05
 # The expected pickups at which a cell's own record counts as much as the city's rhythm.
 _PRIOR_PICKUPS = 200.0
 
@@ -38,46 +42,49 @@ def forecast_pickups(trips: DataFrame, cutoff_ms: int) -> DataFrame:
         "hourly-pickups",
     )
     training = hourly.where(F.col("hour_ts") < cutoff_ms)
-    recent = training.where(F.col("hour_ts") >= cutoff_ms - HISTORY_MS)
-    by_class = recent.groupBy("geohash", hour_class("hour_ts").alias("hour_class")).agg(
-        F.sum("pickups").alias("seen")
+    training = training.withColumn("day", bucket_start("hour_ts", DAY))
+    days = materialize(_day_weights(training, cutoff_ms), "day-weights")
+    by_class = materialize(
+        training.join(days, "day")
+        .groupBy("geohash", "weekend", hour_class("hour_ts").alias("hour_class"))
+        .agg(F.expr("double(sum(pickups * weight)) AS seen")),
+        "weighted-pickups",
     )
-    recent_pickups = F.sum(F.when(F.col("hour_ts") >= cutoff_ms - HISTORY_MS, F.col("pickups")))
     hours = F.sequence(F.lit(cutoff_ms), F.lit(cutoff_ms + HORIZON_MS - HOUR), F.lit(HOUR))
-    expected = F.zeroifnull("cell_pickups") * F.col("class_share")
+    expected = F.col("cell_pickups") * F.col("class_share")
     affinity = (F.zeroifnull("seen") + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
     return (
-        training.groupBy("geohash")
-        .agg(recent_pickups.alias("cell_pickups"))
+        by_class.groupBy("geohash")
+        .agg(F.sum("seen").alias("cell_pickups"))
         .withColumn("hour_ts", F.explode(hours))
         .withColumn("hour_class", hour_class("hour_ts"))
-        .join(F.broadcast(_city_rhythm(recent)), "hour_class", "left")
+        .join(F.broadcast(_city_rhythm(by_class, days)), "hour_class", "left")
         .join(by_class, ["geohash", "hour_class"], "left")
         .join(hourly.where(F.col("hour_ts") >= cutoff_ms), ["geohash", "hour_ts"], "left")
         .select(
             "geohash",
             F.col("hour_ts").cast("bigint"),
             F.zeroifnull("pickups").alias("actual_pickups"),
-            F.zeroifnull(expected * affinity / F.col("days")).alias("predicted_pickups"),
+            F.zeroifnull(F.try_divide(expected * affinity, "days")).alias("predicted_pickups"),
         )
     )
 
 
-def _city_rhythm(recent: DataFrame) -> DataFrame:
+def _day_weights(training: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Each `day` with its `weight`, as a decimal so that sums do not depend on their order."""
+    days = training.groupBy("day").agg(F.sum("pickups").cast("double").alias("size"))
+    typical = overall(days, F.expr("sum(size * size) / sum(size)")) or 0
+    fullness = F.col("size") / (F.col("size") + _HALF_WEIGHT_SHARE * typical)
+    age = (float(cutoff_ms) - F.col("day")) / _HALF_WEIGHT_AGE_MS
+    weight = (fullness / (1 + age * age)).cast("decimal(16, 15)")
+    return days.select("day", is_weekend("day").alias("weekend"), weight.alias("weight"))
+
+
+def _city_rhythm(by_class: DataFrame, days: DataFrame) -> DataFrame:
     """Per `hour_class` (48 at most): its share of all pickups, and the `days` it was observed."""
-    # The history is four weeks long, so this collects at most 28 rows.
-    days = (
-        recent.groupBy(bucket_start("hour_ts", DAY).alias("day"))
-        .agg(F.sum("pickups").alias("pickups"))
-        .select("pickups", is_weekend("day").alias("weekend"))
-        .collect()
-    )
-    counts = sorted(day.pickups for day in days)
-    total = sum(counts)
-    typical = next((n for i, n in enumerate(counts) if 2 * sum(counts[: i + 1]) >= total), 0)
-    recorded = [day.weekend for day in days if day.pickups >= typical * _RECORDED_DAY_SHARE]
-    weekend_days, working_days = (max(recorded.count(kind), 1) for kind in (True, False))
-    observed = F.when(is_weekend("hour_ts"), weekend_days).otherwise(working_days)
-    return recent.groupBy(hour_class("hour_ts").alias("hour_class"), observed.alias("days")).agg(
-        (F.sum("pickups") / max(total, 1)).alias("class_share")
+    classes = by_class.groupBy("hour_class", "weekend").agg(F.sum("seen").alias("seen"))
+    share = F.try_divide("seen", F.sum("seen").over(Window.partitionBy()))
+    observed = days.groupBy("weekend").agg(F.sum("weight").cast("double").alias("days"))
+    return classes.join(observed, "weekend").select(
+        "hour_class", "days", share.alias("class_share")
     )

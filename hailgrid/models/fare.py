@@ -35,6 +35,7 @@ def fit_tariff(history: DataFrame) -> tuple[Tariff | None, int]:
         paid_trips(history)
         .agg(
             F.count("*").alias("trips"),
+            ((F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))).alias("both_vary"),
             F.avg(miles).alias("miles"),
             F.avg(minutes).alias("minutes"),
             F.avg(fare).alias("fare"),
@@ -46,8 +47,9 @@ def fit_tariff(history: DataFrame) -> tuple[Tariff | None, int]:
         )
         .collect()
     )
-    if not fit.trips:
-        return None, 0
+    # The variance of a constant is rounding noise, not 0, once partitions have been merged.
+    if not fit.both_vary:
+        return None, fit.trips
     spread = fit.miles_miles * fit.minutes_minutes
     determinant = spread - fit.miles_minutes**2
     if determinant <= spread * _COLLINEAR:

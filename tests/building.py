@@ -4,6 +4,7 @@ import json
 import random
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,9 +42,12 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
 
 
 def write_data(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """A data folder with the given rows; the tables that are not named are empty."""
+    """A data folder with the given rows, each table in three uneven files. The others are empty."""
     for table in SCHEMAS:
-        write_rows(folder / f"{table}.parquet", table, tables.get(table, ()))
+        rows = list(tables.get(table, ()))
+        cuts = [0, len(rows) * 4 // 7, len(rows) * 6 // 7, len(rows)] if rows else [0, 0]
+        for number, (start, end) in enumerate(pairwise(cuts)):
+            write_rows(folder / f"{table}.parquet" / f"{number}.parquet", table, rows[start:end])
     return str(folder)
 
 
@@ -194,7 +198,8 @@ class _Awkward:
             {},
         ]
         text = json.dumps(self.sometimes(spoiled, fields), ensure_ascii=self.pick([True, False]))
-        return self.sometimes([*self.MALFORMED, text[:-1]], text, chance=0.05)
+        broken_late = [text[:-1] + end for end in ("", ', "a": "\\q"}', ', "a": {"b":}}')]
+        return self.sometimes([*self.MALFORMED, *broken_late], text, chance=0.05)
 
     def topic(self, topic: str, size: int) -> list[tuple]:
         rows = []

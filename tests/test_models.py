@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from hailgrid.functions.clock import DAY, HOUR, midnight_ms
 from hailgrid.functions.trips import DROPOFF, PICKUP, is_usable
 from hailgrid.models import anomalies, demand, duration, surge_risk
 from hailgrid.queries import models
+from hailgrid.sources.events import with_trip_columns
 from hailgrid.sources.tables import Tables
-from tests.building import exported, pair, record, trip, write_data
+from tests.building import MIDNIGHT, exported, pair, record, trip, write_data
 from tests.comparing import rows_of, select_rows
 
 FORECAST_START = midnight_ms(date(2024, 3, 11))
@@ -41,6 +43,13 @@ def test_no_tariff_is_reported_when_several_fit_equally(spark, tmp_path, rides):
     assert rows_of(models.fare_model(spark, data_dir)) == [(None, None, None, 3, 1, None)]
 
 
+@pytest.mark.parametrize("constant", [{"trip_distance": 1.7}, {"minutes": 1.7}])
+def test_a_constant_spread_over_several_files_gives_no_tariff(spark, tmp_path, constant):
+    rides = [{"trip_distance": n / 9, "minutes": 3 + n, "fare_amount": n} for n in range(1, 36)]
+    data_dir = write_data(tmp_path, trip_csv=[exported(trip(**r | constant)) for r in rides])
+    assert rows_of(models.fare_model(spark, data_dir)) == [(None, None, None, 35, 0, None)]
+
+
 def test_predicted_durations_beat_the_median_by_far(spark, sample_data):
     select = "SELECT median(hours * 60) FROM exported_trips WHERE is_usable"
     ((median,),) = select_rows(select, sample_data)
@@ -95,6 +104,55 @@ def test_later_pickups_do_not_change_the_forecast(spark, awkward_data):
     assert with_later == without != []
 
 
+def pickups_at(spark, times, cells):
+    """Trips that start at these times, in cells that are numbered from south to north."""
+    starts = spark.createDataFrame(pa.table({"time": times, "cell": cells}))
+    fixed = {name: F.lit(value) for name, value in trip().items()}
+    changing = {
+        "pickup_epoch": F.col("time"),
+        "dropoff_epoch": F.col("time") + 1,
+        "pickup_latitude": 45 + F.col("cell") / 100,
+    }
+    return with_trip_columns(starts.withColumns(fixed | changing))
+
+
+def weekly_totals(forecast) -> list[float]:
+    return [total for _, total in rows_of(forecast.groupBy("geohash").sum("predicted_pickups"))]
+
+
+def test_pickups_of_any_age_move_the_forecast(spark):
+    week = np.arange(-168, 0) * HOUR + FORECAST_START
+    old = pickups_at(spark, week - 700 * DAY, [0] * 168)
+    assert weekly_totals(demand.forecast_pickups(old, FORECAST_START)) == [pytest.approx(168)]
+    both = old.union(pickups_at(spark, week, [1] * 168))
+    faded, recent = weekly_totals(demand.forecast_pickups(both, FORECAST_START))
+    assert 0 < faded < recent / 10 and faded + recent == pytest.approx(168)
+
+
+def test_nearly_empty_days_neither_inflate_nor_sink_the_forecast(spark):
+    weeks = np.repeat(np.arange(-504, 0) * HOUR + FORECAST_START, 20)
+    misdated = FORECAST_START - np.arange(22, 90) * DAY
+    times = np.concatenate((weeks, misdated))
+    forecast = demand.forecast_pickups(pickups_at(spark, times, times * 0), FORECAST_START)
+    assert 0.95 * 168 * 20 < weekly_totals(forecast)[0] < 168 * 20
+
+
+def test_with_many_pickups_the_forecast_beats_a_flat_average_by_far(spark):
+    chance, hours = np.random.default_rng(5), np.arange(-504, 168)
+    peaks, sizes = chance.choice([8, 13, 18], (100, 1)), chance.lognormal(0, 1, (100, 1))
+    rhythm = 1 + 0.7 * np.cos((hours - peaks) * np.pi / 12)
+    rates = sizes * rhythm * chance.gamma(10, 0.1, rhythm.shape)
+    counts = chance.poisson(rates * 205_000 / rates[:, :504].sum())
+    cells, places = (np.repeat(index.ravel(), counts.ravel()) for index in np.indices(counts.shape))
+    trips = pickups_at(spark, FORECAST_START + hours[places] * HOUR, cells)
+    errors = demand.forecast_pickups(trips, FORECAST_START).selectExpr(
+        "sum(pow(predicted_pickups - actual_pickups, 2))"
+    )
+    flat = counts[:, :504].mean(axis=1, keepdims=True)
+    assert counts[:, :504].sum() >= 200_000
+    assert errors.first()[0] < 0.7 * np.square(counts[:, 504:] - flat).sum()
+
+
 def test_short_buckets_get_the_higher_risk(spark, large_data):
     scored = models.surge_risk_model(spark, large_data).toArrow().to_pandas()
     select = f"""SELECT reporting_ts, geohash, num_requests > num_drivers FROM cell_surge
@@ -139,6 +197,20 @@ def test_planted_faults_are_found_and_named(spark, sample_data):
         assert np.mean([row.reason == reason for row in scored]) > 0.9, reason
 
 
+def test_one_more_trip_moves_a_contexts_norm_only_a_little(spark, tmp_path):
+    usual = [trip(minutes=5 + n % 3) for n in range(400)]
+    slow = [trip(minutes=20, pickup_epoch=MIDNIGHT + HOUR + n * 1000) for n in range(50)]
+    data_dir = write_data(tmp_path, trip_csv=map(exported, usual + slow))
+
+    def median_after(slow_trips: int) -> float:
+        is_known = F.col("pickup_epoch") < MIDNIGHT + HOUR + slow_trips * 1000
+        norms = anomalies.learn_norms(Tables(spark, data_dir).trip_history().where(is_known))
+        return norms.norms["speed"][1][0]
+
+    few, fewer_by_one, many = map(median_after, (2, 49, 50))
+    assert 0 < fewer_by_one - many < 0.02 * (few - many)
+
+
 def test_every_record_gets_a_finite_score_or_none(spark, awkward_data):
     scored = models.trip_anomaly_scores(spark, awkward_data).collect()
     assert len(scored) == len(select_rows("SELECT record_id FROM trip_topic", awkward_data))
