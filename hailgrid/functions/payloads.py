@@ -10,16 +10,37 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 # No JSON number, literal, object or array starts with this letter.
 _STRING_TAG = "s"
+# Spark copies a payload into this field if it has a wrongly typed field or a syntax error.
+_SUSPECT = "_suspect"
+_FLAGGING_JSON = {**_STRICT_JSON, "columnNameOfCorruptRecord": _SUSPECT}
 
 
 def parse_fields(payload: str, schema: str) -> Column:
-    """The declared fields as a struct. A wrongly typed field is null and spares the others."""
+    """The declared fields of a well-formed payload. A wrongly typed one alone is null."""
     return F.from_json(payload, schema, _STRICT_JSON)
 
 
 def is_malformed(payload: str) -> Column:
     """The payload is null or anything but one JSON object."""
-    return F.from_json(payload, "map<string, string>", _STRICT_JSON).isNull()
+    # With no field to convert, only syntax can make a payload suspect.
+    skimmed = F.from_json(payload, f"{_SUSPECT} string", _FLAGGING_JSON)
+    return ~skimmed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(_SUSPECT)))
+
+
+def with_fields(rows: DataFrame, payload: str, schema: str) -> DataFrame:
+    """Add the declared fields and `malformed`. All fields of a malformed payload are null.
+
+    Spark keeps the fields that it read before a syntax error, and flags that error like a wrong
+    type. Only flagged payloads are parsed a second time, to tell which it was.
+    """
+    parsed = rows.withColumn(
+        "_parsed", F.from_json(payload, f"{schema}, {_SUSPECT} string", _FLAGGING_JSON)
+    )
+    fields = F.col("_parsed")
+    is_suspect = fields.isNull() | fields[_SUSPECT].isNotNull()
+    kept = fields.withField("malformed", F.lit(False)).dropFields(_SUSPECT)
+    checked = expand_once(F.when(~(is_suspect & is_malformed(payload)), kept))
+    return parsed.select(*rows.columns, checked).withColumn("malformed", F.isnull("malformed"))
 
 
 def with_members(rows: DataFrame, payload: str) -> DataFrame:
@@ -30,7 +51,8 @@ def with_members(rows: DataFrame, payload: str) -> DataFrame:
     reads the tag and `untagged` removes it.
     """
     tagged_payload = F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_TAG}$1')
-    parsed = F.from_json(tagged_payload, "map<string, string>", _STRICT_JSON).alias("members")
+    members = F.from_json(tagged_payload, "map<string, string>", _STRICT_JSON)
+    parsed = F.when(~is_malformed(payload), members).alias("members")
     last_of_each_name = F.expr("""
         IF(size(array_distinct(map_keys(members))) = size(members), members,
            map_from_entries(filter(map_entries(members), (member, i) ->

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.clock import HOUR, MINUTE, SECOND, bucket_start, utc_date
 from hailgrid.functions.geo import has_fix, in_range
 from hailgrid.functions.parsing import read_epoch_ms, read_number
-from hailgrid.functions.payloads import is_malformed, json_type, untagged, with_members
+from hailgrid.functions.payloads import json_type, untagged, with_members
 from hailgrid.functions.trips import DROPOFF, PICKUP, has_duration
 from hailgrid.operators.ordered import max_before, ordered_scan
 from hailgrid.operators.percentiles import exact_percentiles
@@ -51,17 +51,12 @@ def _profile(export: DataFrame, table: str, values: Mapping[str, Column]) -> Dat
     )
 
 
-def _is_malformed_trip() -> Column:
-    # A payload with any readable field is well-formed, which spares nearly all a second parse.
-    return F.coalesce(*TRIPS.field_names).isNull() & is_malformed("payload")
-
-
 def decode_trips(trips: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the typed trip table, copy malformed records to the quarantine, and return the table.
 
     The stored table keeps the raw payload of malformed records only, so one pass serves both.
     """
-    typed = trips.withColumn("malformed", _is_malformed_trip()).select(
+    typed = trips.select(
         "record_id",
         "record_ts",
         "malformed",
@@ -81,7 +76,7 @@ def reject_report(trips: DataFrame, quarantine_path: str) -> DataFrame:
         return ~rule.eqNullSafe(True)
 
     outcome = (
-        F.when(_is_malformed_trip(), "malformed")
+        F.when(F.col("malformed"), "malformed")
         .when(fails(has_duration()), "bad_duration")
         .when(fails(has_fix(*PICKUP)), "no_pickup_fix")
         .when(fails(has_fix(*DROPOFF)), "no_dropoff_fix")

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.columns import expand_once
-from hailgrid.functions.payloads import parse_fields
+from hailgrid.functions.clock import DAY, bucket_number
+from hailgrid.functions.payloads import with_fields
 
 # record_time is stamped by the sender and is every job's event time.
 RECORD_SCHEMA = (
@@ -53,6 +53,11 @@ WEATHER = Topic(
 ALL_TOPICS = (BOOKINGS, PINGS, TRIPS, SURGE, WEATHER)
 
 
+def arrival_day() -> Column:
+    """The UTC day on which a record reached its topic, numbered from the epoch."""
+    return bucket_number(F.unix_millis("arrival_time"), DAY)
+
+
 def with_epoch_times(records: DataFrame) -> DataFrame:
     """Add `record_ts` and `arrival_ts` in epoch milliseconds, and unrounded `record_us`."""
     return records.selectExpr(
@@ -64,9 +69,8 @@ def with_epoch_times(records: DataFrame) -> DataFrame:
 
 
 def decode(records: DataFrame, topic: Topic) -> DataFrame:
-    """Add the declared payload fields and the epoch times to a batch or stream of records."""
-    fields = expand_once(parse_fields("payload", topic.payload_schema))
-    return with_epoch_times(records.select("*", fields))
+    """Add the payload's fields, `malformed` and the epoch times to a batch or stream of records."""
+    return with_epoch_times(with_fields(records, "payload", topic.payload_schema))
 
 
 def union_topics(records: Mapping[Topic, DataFrame]) -> DataFrame:

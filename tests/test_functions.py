@@ -1,6 +1,7 @@
 """Column expressions on hand-picked and random values."""
 
 import hashlib
+import json
 import math
 import random
 from datetime import date
@@ -143,9 +144,32 @@ def test_a_wrongly_typed_field_is_null_and_spares_the_others(spark):
         "{}": (None, None, None, False),
     }
     cases |= dict.fromkeys(['{"n": 1, "x": 2', '[{"n": 1}]', "42", "", None], (None,) * 3 + (True,))
-    fields = payloads.parse_fields("payload", "n bigint, x double, s string")
-    decoded = F.struct(fields["n"], fields["x"], fields["s"], payloads.is_malformed("payload"))
-    assert_maps(spark, decoded, "payload string", cases)
+    rows = spark.createDataFrame([(payload,) for payload in cases], "payload string")
+    decoded = payloads.with_fields(rows, "payload", "n bigint, x double, s string").collect()
+    assert {row[0]: row[1:] for row in decoded} == cases
+
+
+def test_all_readers_agree_with_a_strict_parser_on_what_is_malformed(spark):
+    # A made-up payload, corrupted on purpose at one place after another.
+    whole = '{"n": 1, "s": {"a": "b"}, "x": "9", "other": ["c\\n", {"d": null}], "t": "e"}'
+    texts = {
+        whole[:place] + new + whole[place + dropped :]
+        for place in range(len(whole))
+        for new in ("", "\\q", '"', ":", ",", "[", "{", "x")
+        for dropped in (0, 1)
+    }
+
+    def is_broken(text: str) -> bool:
+        try:
+            return not isinstance(json.JSONDecoder().raw_decode(text)[0], dict)
+        except ValueError:
+            return True
+
+    rows = spark.createDataFrame([(text,) for text in texts], "payload string")
+    decoded = payloads.with_fields(rows, "payload", "n bigint, x double, s string, t string")
+    for row in payloads.with_members(decoded, "payload").collect():
+        assert row.malformed == (row.members is None) == is_broken(row.payload), row.payload
+        assert not row.malformed or (row.n, row.x, row.s, row.t) == (None,) * 4
 
 
 def test_members_keep_their_json_type_and_the_last_of_a_name_counts(spark):
