@@ -1,5 +1,6 @@
 """The command line: `python -m hailgrid <command>`."""
 
+import inspect
 import logging
 import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.functions.clock import DAY, MINUTE, midnight_ms
 from hailgrid.plans import congestion, datasets, loads, replay
+from hailgrid.plans.index import CongestionIndex
 from hailgrid.queries import all_queries
 from hailgrid.session import build_session, local_settings
 from hailgrid.sinks.connectors import elasticsearch_index, phoenix_table
 from hailgrid.sources.brokers import Broker, FolderBroker, KafkaBroker
 from hailgrid.sources.events import with_trip_columns
 from hailgrid.sources.exports import read_trip_export, type_trips
-from hailgrid.sources.topics import SURGE, TRIPS
-from hailgrid.streaming.analysis import Analysis, Mirrors
+from hailgrid.sources.topics import TRIPS
+from hailgrid.streaming.analysis import Analysis, Mirrors, TwoStoreJob, WeatherStream
 from hailgrid.streaming.congestion import CongestionAlertStream, FinalCongestionStream
 from hailgrid.streaming.demand import ApproximateSurgeStream, SlidingDemandStream
 from hailgrid.streaming.jobs import StreamJob, run_together
@@ -50,11 +52,12 @@ STREAMS = {
     "archive": ArchiveStream,
 }
 
-# Per table: the topic that fills it, how to open it, and how to apply loads to it.
+# Per keyed table: how to open it, and how to apply loads to it.
 LOADED_TABLES = {
-    "hourly-congestion": (TRIPS, loads.hourly_congestion_table, loads.merge_congestion_loads),
-    "latest-surge": (SURGE, loads.latest_surge_table, loads.upsert_surge_loads),
+    "hourly-congestion": (loads.hourly_congestion_table, loads.merge_congestion_loads),
+    "latest-surge": (loads.latest_surge_table, loads.upsert_surge_loads),
 }
+INDEX = "congestion-index"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -78,9 +81,10 @@ def _parser() -> ArgumentParser:
     for name, add_arguments, run in [
         ("generate", _generate_arguments, _generate),
         ("replay", _replay_arguments, _replay),
-        ("analyse", _analyse_arguments, _analyse),
+        ("analyse", _add_streaming_arguments, _analyse),
         ("stream", _stream_arguments, _stream),
         ("load", _load_arguments, _load),
+        ("compact", _compact_arguments, _compact),
         ("backfill", _backfill_arguments, _backfill),
         ("query", _query_arguments, _query),
     ]:
@@ -112,77 +116,78 @@ def _replay_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("key_fields", help="the fields of the message key, separated by commas")
     parser.add_argument("--quarantine", required=True, help="overwritten with the bad lines")
     parser.add_argument("--no-wait", action="store_true", help="pace only the records' timestamps")
+    parser.add_argument(
+        "--linger", type=float, default=0, metavar="SECONDS", help="gather due bursts this long"
+    )
     _add_broker_arguments(parser)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Send a JSON-lines dataset to a topic in bursts."""
-    replay.replay_dataset(
-        spark,
-        args.dataset,
-        _broker(spark, args),
-        replay.Route(args.topic, tuple(args.key_fields.split(","))),
-        replay.Pace(args.burst_size, args.pause_seconds),
-        args.quarantine,
-        wait=None if args.no_wait else time.sleep,
-    )
-
-
-def _analyse_arguments(parser: ArgumentParser) -> None:
-    _add_streaming_arguments(parser)
-    parser.add_argument("--elasticsearch", metavar="NODES", help="copy the indexes there")
-    parser.add_argument("--phoenix", metavar="ZOOKEEPER", help="copy the tables there")
-    parser.add_argument("--prefix", default="", help="for the names of those copies")
+    pace = replay.Pace(args.burst_size, args.pause_seconds)
+    route = replay.Route(args.topic, tuple(args.key_fields.split(",")))
+    sending = replay.Replay(_broker(spark, args), pace, args.quarantine)
+    sending.send_dataset(args.dataset, route, None if args.no_wait else time, args.linger)
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Run the congestion, surge and weather streams."""
-
-    def mirrors(name: str) -> Mirrors:
-        index = args.elasticsearch and elasticsearch_index(args.elasticsearch, args.prefix + name)
-        return Mirrors(index, args.phoenix and phoenix_table(args.phoenix, args.prefix + name))
-
-    period_ms = args.period_minutes * MINUTE
-    analysis = Analysis(spark, args.output, period_ms, **{n: mirrors(n) for n in Analysis.kinds})
-    with logging_progress(spark):
+    analysis = Analysis(spark, args.output, **{n: _mirrors(args, n) for n in Analysis.kinds})
+    with logging_progress(analysis.jobs.values()):
         analysis.run(_source_broker(spark, args), live=not args.catch_up)
     analysis.report().orderBy("table_name", "report_day").show(args.rows)
 
 
+def _mirrors(args: Namespace, job: str) -> Mirrors:
+    name, nodes, zookeeper = args.prefix + job.replace("-", "_"), args.elasticsearch, args.phoenix
+    return Mirrors(
+        nodes and elasticsearch_index(nodes, name, dict(args.elasticsearch_option)),
+        zookeeper and phoenix_table(zookeeper, name, dict(args.phoenix_option)),
+    )
+
+
 def _stream_arguments(parser: ArgumentParser) -> None:
     _add_streaming_arguments(parser)
     parser.add_argument("jobs", nargs="+", choices=STREAMS, metavar="job", help=", ".join(STREAMS))
     parser.add_argument("--history", metavar="TRIP_CSV", help="usual speeds for congestion-alerts")
-    _add_assignments(parser, "--salt", "a crowded cell, and over how many tasks to spread its join")
+    parser.add_argument(
+        "--finish", action="store_true", help="the topics are complete: close all windows for good"
+    )
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run any of the streaming jobs side by side."""
+    """Run any of the streaming jobs side by side, or with --finish one after another."""
     broker = _source_broker(spark, args)
 
     def open_job(name: str) -> StreamJob:
-        arguments = {"period_ms": args.period_minutes * MINUTE}
-        if issubclass(STREAMS[name], MatchStream):
-            arguments["salts"] = {cell: int(ways) for cell, ways in args.salt}
-        if STREAMS[name] is SurgeFeedStream:
+        kind, arguments = STREAMS[name], {}
+        if issubclass(kind, (TwoStoreJob, WeatherStream)):
+            arguments["mirrors"] = _mirrors(args, name)
+        if kind is SurgeFeedStream:
             arguments["target"] = broker
-        if STREAMS[name] is CongestionAlertStream:
+        if kind is CongestionAlertStream:
             if not args.history:
                 raise SystemExit(f"{name} needs --history")
             speeds = congestion.baseline_speeds(_trip_history(spark, args.history))
             arguments["baselines"] = materialize(speeds, "baselines")
-        return STREAMS[name](spark, f"{args.output}/{name}", **arguments)
+        return kind(spark, f"{args.output}/{name}", **arguments)
 
     jobs = {name: open_job(name) for name in args.jobs}
-    with logging_progress(spark):
-        run_together(jobs.values(), broker, live=not args.catch_up)
+    with logging_progress(jobs.values()):
+        if args.finish:
+            for job in jobs.values():
+                job.run_to_end(broker)
+        else:
+            run_together(jobs.values(), broker, live=not args.catch_up)
     for name, job in jobs.items():
         print(name)
         job.result().show(args.rows)
+        if isinstance(job, FinalCongestionStream):
+            job.write_late_report(broker.read(TRIPS.name)).show()
 
 
 def _load_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("kind", choices=LOADED_TABLES)
+    parser.add_argument("kind", choices=[*LOADED_TABLES, INDEX])
     parser.add_argument("topics", help="a folder of Parquet topic logs")
     parser.add_argument("table")
     parser.add_argument(
@@ -200,10 +205,24 @@ def _finished_day(text: str) -> date:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge the records that arrived on some days into a table; each day counts once."""
-    topic, open_table, apply_loads = LOADED_TABLES[args.kind]
-    records = FolderBroker(spark, args.topics).read(topic.name)
+    broker = FolderBroker(spark, args.topics)
     numbers = [midnight_ms(day) // DAY for day in args.days]
-    apply_loads(open_table(spark, args.table), records, numbers)
+    if args.kind == INDEX:
+        for number in numbers:
+            CongestionIndex(spark, args.table).append(broker.read(TRIPS.name, [number]), number)
+    else:
+        open_table, apply_loads = LOADED_TABLES[args.kind]
+        apply_loads(open_table(spark, args.table), broker, numbers)
+
+
+def _compact_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("index", help=f"a table that `load {INDEX}` fills")
+    parser.add_argument("last_old_day", type=date.fromisoformat, help="kept by hour up to this day")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the partial rows of a congestion index together, and coarsen its old days."""
+    CongestionIndex(spark, args.index).compact(args.last_old_day)
 
 
 def _backfill_arguments(parser: ArgumentParser) -> None:
@@ -221,11 +240,19 @@ def _query_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="name")
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="a new folder for the result as Parquet")
+    parser.add_argument("--keep", metavar="FOLDER", help="a new folder for the job's own tables")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    query, arguments = all_queries()[args.name], {}
+    if args.keep:
+        if "keep" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} writes no tables; --output keeps its result")
+        if SharedPath(spark, args.keep).names():
+            raise SystemExit(f"{args.keep} is not empty")
+        arguments["keep"] = args.keep
+    result = query(spark, args.data_dir, **arguments)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -239,9 +266,11 @@ def _trip_history(spark: SparkSession, path: str) -> DataFrame:
 def _add_streaming_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="holds checkpoints and tables; reuse it to resume")
     parser.add_argument("--catch-up", action="store_true", help="stop at the end of the topics")
-    parser.add_argument(
-        "--period-minutes", type=int, default=60, help="event time per table folder (default: 60)"
-    )
+    parser.add_argument("--elasticsearch", metavar="NODES", help="copy the indexes there")
+    parser.add_argument("--phoenix", metavar="ZOOKEEPER", help="copy the tables there")
+    parser.add_argument("--prefix", default="", help="for the names of those copies")
+    _add_assignments(parser, "--elasticsearch-option", "an option of the Elasticsearch connector")
+    _add_assignments(parser, "--phoenix-option", "an option of the Phoenix connector")
     _add_broker_arguments(parser)
 
 

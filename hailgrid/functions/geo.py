@@ -80,6 +80,16 @@ def cell_number_of(text: str, precision: int = CELL_PRECISION) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def cell_centre(cell: str, precision: int = CELL_PRECISION) -> tuple[Column, Column]:
+    """The `latitude` and `longitude` of the middle of a cell number."""
+    column_bits, row_bits = _grid_bits(precision)
+    row, column = F.shiftright(cell, column_bits), F.col(cell) % 2**column_bits
+    return (
+        ((row + 0.5) * (180 / 2**row_bits) - 90).alias("latitude"),
+        ((column + 0.5) * (360 / 2**column_bits) - 180).alias("longitude"),
+    )
+
+
 def shifted_cell(cell: str, east: str, north: str, precision: int = CELL_PRECISION) -> Column:
     """The cell some steps away. Longitude wraps around; beyond a pole the result is null."""
     column_bits, row_bits = _grid_bits(precision)
@@ -90,14 +100,19 @@ def shifted_cell(cell: str, east: str, north: str, precision: int = CELL_PRECISI
 
 
 def distance_m(from_latitude: str, from_longitude: str, latitude: str, longitude: str) -> Column:
-    """Great-circle distance in metres, by the haversine formula."""
+    """Great-circle distance in metres."""
+    return F.expr(distance_sql(from_latitude, from_longitude, latitude, longitude))
+
+
+def distance_sql(from_latitude: str, from_longitude: str, latitude: str, longitude: str) -> str:
+    """SQL for `distance_m`, by the haversine formula."""
     haversine = (
         f"pow(sin(radians({latitude} - {from_latitude}) / 2), 2)"
         f" + cos(radians({from_latitude})) * cos(radians({latitude}))"
         f" * pow(sin(radians({longitude} - {from_longitude}) / 2), 2)"
     )
     # Rounding can push antipodal points just past 1, where the arcsine is undefined.
-    return F.expr(f"{2 * EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2)")
+    return f"{2 * EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2)"
 
 
 def whole_metres(distance: Column) -> Column:

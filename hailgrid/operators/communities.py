@@ -1,22 +1,18 @@
 """Communities of an undirected weighted graph, found by raising modularity step by step.
 
 Modularity is the share of edge weight inside communities, less the share expected by chance. A
-step either moves many nodes at once or merges communities. Merging two gains at most twice the
-lighter one's *reach*, its share of all edge ends. So only the heaviest 2 / tolerance communities
-can matter to it, and their summary, the only thing collected, has a size that no graph can exceed.
+step either moves many nodes at once, or merges all communities that are each other's best partner.
+Both are joins and aggregates over the whole graph; only their total gains are collected.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.columns import looked_up
 from hailgrid.workspace import materialize, overall
 
 # Modularities closer than this differ only by the order in which their terms were added.
@@ -65,12 +61,13 @@ class _Graph:
     tolerance: float
 
     def improve(self, members: DataFrame) -> _Grouping:
-        grouping = self.assess(_renamed(members, self._merges(members)))
+        merged = self._merged(members)
+        grouping = self.assess(members if merged is None else merged)
         for attempt in count():
             if grouping.gain_of_moves > self.tolerance:
                 grouping = self._after_moves(grouping, attempt)
-            elif merges := self._merges(grouping.members):
-                grouping = self.assess(_renamed(grouping.members, merges))
+            elif (merged := self._merged(grouping.members)) is not None:
+                grouping = self.assess(merged)
             else:
                 return grouping
 
@@ -120,31 +117,36 @@ class _Graph:
         best_node = overall(grouping.members, F.max_by("node", F.struct("gain", "node")))
         return moving(F.col("node") == best_node)
 
-    def _merges(self, members: DataFrame) -> dict[str, str]:
-        """Which communities should join which; none if together they gain too little."""
-        heaviest = F.broadcast(
-            _community_degrees(members)
-            .orderBy(F.desc("other_degree"), "other")
-            .limit(math.ceil(2 / self.tolerance))
-        )
-        summary = (
-            self._ties(members)
-            .join(heaviest.selectExpr("other AS community"), "community")
-            .join(heaviest, "other")
-            .groupBy("community", "other", "other_degree")
-            .sum("weight")
-            .collect()
+    def _merged(self, members: DataFrame) -> DataFrame | None:
+        """The members after rounds of merges; None if even the first would gain too little."""
+        bonds, merged = self._ties(members), None
+        while True:
+            summed = bonds.groupBy("community", "other").agg(F.sum("weight").alias("weight"))
+            bonds = materialize(summed, "bonds")
+            merges = materialize(self._mutually_best(bonds), "merges")
+            if (overall(merges, F.sum("gain")) or 0) <= self.tolerance:
+                return merged
+            members = merged = materialize(_renamed(members, "community", merges), "members")
+            bonds = _renamed(_renamed(bonds, "community", merges), "other", merges)
+
+    def _mutually_best(self, bonds: DataFrame) -> DataFrame:
+        """Merges of a community that is `gone` into one that is `kept`. Their gains add up."""
+        reach = (F.sum("weight") / self.total_degree).alias("reach")
+        reaches = bonds.groupBy("community").agg(reach)
+        gain = 2 * (F.col("weight") / self.total_degree - F.col("reach") * F.col("other_reach"))
+        kept, gone = F.least("community", "other"), F.greatest("community", "other")
+        # Ties go by a hash. By name, a chain of equal gains would yield a single merge per round.
+        ranking = gain.alias("gain"), F.xxhash64(kept, gone), kept.alias("kept"), gone.alias("gone")
+        return (
+            bonds.where("community != other")
+            .join(reaches.toDF("other", "other_reach"), "other")
+            .join(reaches, "community")
+            .groupBy("community")
+            .agg(F.max(F.struct(*ranking)).alias("best"))
+            .groupBy("best.gone", "best.kept", "best.gain")
+            .count()
+            .where("count = 2 AND gain > 0")
         )
-        names = sorted({row.community for row in summary})
-        place = {name: index for index, name in enumerate(names)}
-        weights, reaches = np.zeros((len(names), len(names))), np.zeros(len(names))
-        for community, other, degree, weight in summary:
-            weights[place[community], place[other]] = weight / self.total_degree
-            reaches[place[other]] = degree / self.total_degree
-        labels, gain = _merge_greedily(2 * (weights - np.outer(reaches, reaches)))
-        if gain <= self.tolerance:
-            return {}
-        return {name: names[label] for name, label in zip(names, labels)}
 
 
 def _community_degrees(members: DataFrame) -> DataFrame:
@@ -152,19 +154,7 @@ def _community_degrees(members: DataFrame) -> DataFrame:
     return communities.agg(F.sum("degree").alias("other_degree"))
 
 
-def _merge_greedily(gains: np.ndarray) -> tuple[np.ndarray, float]:
-    """Keep merging the pair that gains most. Returns everyone's new label and the total gain."""
-    labels, total = np.arange(len(gains)), 0.0
-    np.fill_diagonal(gains, -np.inf)
-    while gains.max() > 0:
-        kept, gone = np.unravel_index(gains.argmax(), gains.shape)
-        total += gains[kept, gone]
-        labels[labels == gone] = kept
-        gains[kept, :] = gains[:, kept] = gains[kept] + gains[gone]
-        gains[gone, :] = gains[:, gone] = -np.inf
-    return labels, total
-
-
-def _renamed(members: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
-    new_name = looked_up("community", new_names, "string")
-    return members.withColumn("community", F.coalesce(new_name, "community"))
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    renames = merges.select(F.col("gone").alias(column), "kept")
+    renamed = rows.join(renames, column, "left").withColumn(column, F.coalesce("kept", column))
+    return renamed.drop("kept")

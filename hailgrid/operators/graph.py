@@ -7,13 +7,12 @@ weight, so even the busiest node brings no more rows to a join than there are no
 """
 
 import math
-from contextlib import AbstractContextManager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.session import SHARED_CODE_SETTINGS, shuffle_partitions, using_settings
+from hailgrid.session import SHARED_CODE_SETTINGS, private_session, shuffle_partitions
 from hailgrid.workspace import materialize, overall
 
 _STEPS_PER_PLAN = 12
@@ -34,7 +33,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     node_count = nodes.count()
     if not node_count:
         return nodes.withColumnRenamed("outflow", "score")
-    moves = materialize(_walk_moves(edges, nodes, node_count, damping), "moves")
+    moves = _stored_for_steps(_walk_moves(edges, nodes, node_count, damping))
 
     def walk(shares: DataFrame, steps: int) -> DataFrame:
         arriving = F.sum(F.col("share") * F.col("chance")).alias("share")
@@ -50,12 +49,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         start.withColumn("share", F.lit(1 - scale))
     )
     shrink = damping**_STEPS_PER_PLAN
-    with _fixed_plans(moves):
-        shares = materialize(walk(shares, _STEPS_PER_PLAN), "shares")
-        while True:
-            earlier, shares = shares, materialize(walk(shares, _STEPS_PER_PLAN), "shares")
-            if _total_change(earlier, shares) * shrink / (1 - shrink) <= tolerance:
-                break
+    shares = materialize(walk(shares, _STEPS_PER_PLAN), "shares")
+    while True:
+        earlier, shares = shares, materialize(walk(shares, _STEPS_PER_PLAN), "shares")
+        if _total_change(earlier, shares) * shrink / (1 - shrink) <= tolerance:
+            break
     jumping = overall(shares.where(F.col("node") == _ANYWHERE), F.sum("share"))
     score = F.zeroifnull("share") + jumping / node_count
     return nodes.join(shares, "node", "left").select("node", score.alias("score"))
@@ -95,7 +93,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         .selectExpr("target AS source", "target", "0L AS weight", "0 AS hop")
     )
     moves = edges.selectExpr("source", "target", "weight", "1 AS hop").union(stays)
-    moves = materialize(moves, "moves")
+    moves = _stored_for_steps(moves)
     # Only a node whose path improved in the last step has anything new to offer.
     is_offer = F.expr("hop = 0 OR best.improved")
     offer = "struct(best.cost + weight AS cost, best.hops + hop AS hops, hop = 1 AS improved)"
@@ -103,13 +101,12 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     paths = origins.selectExpr(
         "node", "named_struct('cost', 0L, 'hops', 0, 'improved', true) AS best"
     )
-    with _fixed_plans(moves):
-        while True:
-            for _ in range(_STEPS_PER_PLAN // 2):
-                paths = _step(paths, moves, best, is_offer)
-            paths = materialize(paths, "paths")
-            if paths.where("best.improved").isEmpty():
-                return paths.select("node", "best.cost", "best.hops")
+    while True:
+        for _ in range(_STEPS_PER_PLAN // 2):
+            paths = _step(paths, moves, best, is_offer)
+        paths = materialize(paths, "paths")
+        if paths.where("best.improved").isEmpty():
+            return _opened_in(edges.sparkSession, paths).select("node", "best.cost", "best.hops")
 
 
 def _step(
@@ -121,16 +118,23 @@ def _step(
     return sent.groupBy(F.col("target").alias("node")).agg(arriving)
 
 
-def _fixed_plans(moves: DataFrame) -> AbstractContextManager:
-    """Size the shuffles once. All steps are alike, so replanning after each only costs time."""
-    spark = moves.sparkSession
+def _stored_for_steps(moves: DataFrame) -> DataFrame:
+    """Store the moves, and open them in a session of their own in which the steps will run.
+
+    It sizes the shuffles once. All steps are alike, so replanning after each only costs time.
+    """
+    spark, moves = moves.sparkSession, materialize(moves, "moves")
     tasks = min(math.ceil(moves.count() / _EDGES_PER_TASK), shuffle_partitions(spark))
     settings = {
         **SHARED_CODE_SETTINGS,
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(max(tasks, 1)),
     }
-    return using_settings(spark, settings)
+    return _opened_in(private_session(spark, settings), moves)
+
+
+def _opened_in(session: SparkSession, stored: DataFrame) -> DataFrame:
+    return session.read.schema(stored.schema).parquet(*stored.inputFiles())
 
 
 def components_of_small_graph(edges: DataFrame) -> DataFrame:

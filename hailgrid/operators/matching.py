@@ -1,35 +1,45 @@
-"""Closest-first one-to-one matching of two kinds of located members within groups.
+"""Closest-first matching of two kinds of located members within groups.
 
 Repeatedly pairing the closest two unpaired members gives the same result as repeatedly pairing
-any two that are each other's nearest. That needs no list of all pairs, and works both inside a
-task, for groups of bounded size, and as Spark jobs, for larger ones.
+any two that are each other's nearest, which needs no list of all pairs. A task does so for a group
+of bounded size. A larger group is thinned out in passes, each of which settles two kinds of pairs:
+
+- All that are each other's nearest. These are many where the two sides mingle.
+- Those at the group's front, where the members nearest to the other side fill one task. These are
+  many where two crowds face each other, or where everyone is equally near.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.geo import EARTH_RADIUS_M, distance_m, position_of, whole_metres
+from hailgrid.functions.geo import (
+    EARTH_RADIUS_M,
+    distance_m,
+    distance_sql,
+    position_of,
+    whole_metres,
+)
 from hailgrid.operators.ordered import ordered_scan, sum_before
 from hailgrid.operators.spatial import nearest_points
 from hailgrid.workspace import materialize
 
-# Members on one spot are chosen one per pass, so more than this many are served as a queue.
-_SHORT_QUEUE = 8
-
 
 def match_closest_first(
     members: DataFrame, keys: Sequence[str], task_limit: int = 20_000
 ) -> DataFrame:
-    """One row per seeker: the `keys`, `id`, and `partner` and `distance_m` or nulls.
+    """What each seeker gets: the `keys`, its `id`, a `partner`, `units` and `distance_m`.
 
     `members` has the non-null `keys`, `is_seeker`, an `id` that is unique per group and side,
-    `latitude` and `longitude`. Pairs are formed by ascending distance in whole metres, then by
-    seeker id, then by partner id. No task gets more than `task_limit` members of a group.
+    `latitude`, `longitude`, and the positive number of `units` that it seeks or offers. Pairs are
+    formed by ascending distance in whole metres, then by seeker id, then by partner id, and each
+    takes as many units as both still have. Units that a seeker does not get have a row with a null
+    partner. No task gets more than `task_limit` members of a group.
     """
     results = []
     while True:
@@ -43,10 +53,9 @@ def match_closest_first(
         one_sided = members.join(crowded.where("NOT two_sided"), keys, "left_semi")
         results.append(_left_over(one_sided, keys))
         members = materialize(members.join(crowded.where("two_sided"), keys, "left_semi"), "crowds")
-        pairs = materialize(_certain_pairs(members, keys), "pairs")
+        pairs = materialize(_certain_pairs(members, keys, task_limit), "pairs")
         results.append(pairs)
-        paired = pairs.selectExpr(*keys, "stack(2, true, id, false, partner) AS (is_seeker, id)")
-        members = members.join(paired, [*keys, "is_seeker", "id"], "left_anti")
+        members = _still_unmatched(members, pairs, keys)
 
 
 def _crowded_groups(members: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
@@ -56,147 +65,154 @@ def _crowded_groups(members: DataFrame, keys: Sequence[str], task_limit: int) ->
 
 
 def _left_over(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    nulls = ("NULL AS partner", "bigint(NULL) AS distance_m")
-    return members.where("is_seeker").selectExpr(*keys, "id", *nulls)
+    unserved = ("id", "NULL AS partner", "units", "bigint(NULL) AS distance_m")
+    return members.where("is_seeker").selectExpr(*keys, *unserved)
 
 
-def _certain_pairs(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Some of the final pairs; at least one of every two-sided group."""
-    spot = ("is_seeker", "latitude", "longitude")
-    fullest = (
-        members.groupBy(*keys, *spot)
-        .count()
-        .where(F.col("count") > _SHORT_QUEUE)
-        .groupBy(*keys)
-        .agg(F.max(F.struct("count", *spot)).alias("spot"))
+def _still_unmatched(members: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    member = [*keys, "is_seeker", "id"]
+    ends = pairs.selectExpr(*keys, "units", "stack(2, true, id, false, partner) AS (is_seeker, id)")
+    used = ends.groupBy(*member).agg(F.sum("units").alias("used"))
+    return (
+        members.join(used, member, "left")
+        .withColumn("units", F.col("units") - F.zeroifnull("used"))
+        .where("units > 0")
+        .drop("used")
     )
-    pairs = _mutually_nearest(members, keys)
-    if fullest.isEmpty():
-        return pairs
-    around_spots = members.join(materialize(fullest, "fullest-spots"), keys)
-    return pairs.union(_served_in_turn(around_spots, keys)).distinct()
 
 
-def _choices(choosers: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each chooser's nearest member of the opposite side: its id `chosen`, and `distance_m`."""
-    probes = choosers.withColumns(
+def _certain_pairs(members: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
+    """Some of the final pairs; at least one of every two-sided group."""
+    probes = members.withColumns(
         {"probe": F.struct(*keys, "is_seeker", "id"), "side": ~F.col("is_seeker"), "time": F.lit(0)}
     )
-    points = others.selectExpr("*", "id AS point", "is_seeker AS side", "0 AS time")
+    points = members.selectExpr("*", "id AS point", "is_seeker AS side", "0 AS time")
     nearest = nearest_points(probes, points, [*keys, "side"])
-    return nearest.selectExpr("probe.*", "point AS chosen", "distance_m")
+    choices = nearest.selectExpr("probe.*", "point AS chosen", "distance_m")
+    choices = materialize(members.join(choices, [*keys, "is_seeker", "id"]), "choices")
+    at_front = _pairs_at_front(choices, keys, task_limit // 2)
+    return _mutually_nearest(choices, keys).unionByName(at_front).distinct()
 
 
-def _mutually_nearest(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    choices = _choices(members, members, keys).selectExpr(
-        *keys,
-        "IF(is_seeker, id, chosen) AS id",
-        "IF(is_seeker, chosen, id) AS partner",
-        "distance_m",
-    )
+def _mutually_nearest(choices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pair = ("IF(is_seeker, id, chosen) AS id", "IF(is_seeker, chosen, id) AS partner")
+    least = (F.min(name).alias(name) for name in ("units", "distance_m"))
     return (
-        choices.groupBy(*keys, "id", "partner")
-        .agg(F.min("distance_m").alias("distance_m"), F.count("*").alias("choosers"))
+        choices.groupBy(*keys, *map(F.expr, pair))
+        .agg(*least, F.count("*").alias("choosers"))
         .where(F.col("choosers") == 2)
         .drop("choosers")
     )
 
 
-def _served_in_turn(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair those on their group's `spot`, by id, with the other side, by distance from it.
+def _pairs_at_front(choices: DataFrame, keys: Sequence[str], side_limit: int) -> DataFrame:
+    """Match the first members of each side, in the order of distance to the other side and id.
 
-    Each such pair is mutually nearest once those before it are gone. That holds up to the first
-    member of the other side that is at least as near to someone off the spot.
+    Nobody behind the front can spoil a pair whose distance and ids come before those of the first
+    members that the two sides leave out.
     """
-    same_side = F.col("is_seeker") == F.col("spot.is_seeker")
-    is_rival = same_side & F.expr("latitude != spot.latitude OR longitude != spot.longitude")
-    to_spot = whole_metres(distance_m("latitude", "longitude", *position_of("spot")))
-    to_rival = _choices(members.where(~same_side), members.where(is_rival), keys)
-    tempted = F.when(F.col("distance_m") <= to_spot, 1).otherwise(0).alias("tempted")
-    side = [*keys, "is_seeker"]
-    queues = (
-        members.where(~is_rival)
-        .join(to_rival, [*side, "id"], "left")
-        .select(*side, "id", to_spot.alias("to_spot"), tempted, F.lit(1).alias("one"))
+    sides, counted = [*keys, "is_seeker"], choices.withColumn("one", F.lit(1))
+    ranked = ordered_scan(counted, sides, ["distance_m", "id"], rank=sum_before("one"))
+    front = materialize(ranked.where(F.col("rank") <= side_limit), "front")
+    left_out = front.where(F.col("rank") == side_limit).groupBy(*keys)
+    limits = left_out.agg(
+        F.expr("min(IF(is_seeker, struct(distance_m, id), NULL)) AS next_seeker"),
+        F.expr("min(IF(is_seeker, NULL, struct(distance_m, id))) AS next_partner"),
     )
-    counts = {"turn": sum_before("one"), "tempted_before": sum_before("tempted")}
     return (
-        ordered_scan(queues, side, ["to_spot", "id"], **counts)
-        .where("tempted + tempted_before = 0")
-        .groupBy(*keys, "turn")
-        .agg(
-            F.max(F.when(F.col("is_seeker"), F.col("id"))).alias("id"),
-            F.max(F.when(~F.col("is_seeker"), F.col("id"))).alias("partner"),
-            F.max("to_spot").alias("distance_m"),
-        )
-        .dropna()
-        .drop("turn")
+        _match_in_tasks(front.where(F.col("rank") < side_limit), keys)
+        .where("partner IS NOT NULL")
+        .join(limits, keys, "left")
+        .where("next_seeker IS NULL OR struct(distance_m, id) < next_seeker")
+        .where("next_partner IS NULL OR struct(distance_m, partner AS id) < next_partner")
+        .drop("next_seeker", "next_partner")
     )
 
 
 def _match_in_tasks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    member = F.struct("is_seeker", "id", "latitude", "longitude")
-    groups = (
-        members.groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(member)).alias("members"),
-            F.count_if(~F.col("is_seeker")).alias("first_seeker"),
-        )
-        .where(F.col("first_seeker") < F.size("members"))
+    """Most groups can form one pair at most, and never leave the JVM."""
+    member, is_seeker = F.struct("id", "latitude", "longitude", "units"), F.col("is_seeker")
+    groups = members.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(is_seeker, member))).alias("seekers"),
+        F.sort_array(F.collect_list(F.when(~is_seeker, member))).alias("partners"),
+        F.expr("least(sum(IF(is_seeker, units, 0)), sum(IF(is_seeker, 0, units))) AS dealt"),
     )
-    choose = _partner_chooser()
-    seekers = groups.withColumn(
-        "choices", choose("members.latitude", "members.longitude", "first_seeker")
-    ).selectExpr(
+    simple = groups.where("dealt <= 1").withColumn("deals", _single_deal())
+    others = groups.where("dealt > 1").withColumn("deals", _dealer()("seekers", "partners"))
+    dealt = simple.union(others).selectExpr(
         *keys,
-        "inline(transform(choices, (choice, i) ->"
-        " named_struct('seeker', members[int(first_seeker) + i], 'chosen', get(members, choice))))",
+        """inline(transform(deals, deal -> named_struct('seeker', seekers[deal.seeker],
+            'partner', get(partners, deal.partner), 'units', deal.units)))""",
     )
-    distance = distance_m(*position_of("seeker"), *position_of("chosen"))
-    return seekers.select(
-        *keys,
-        "seeker.id",
-        F.col("chosen.id").alias("partner"),
-        whole_metres(distance).alias("distance_m"),
+    distance = whole_metres(distance_m(*position_of("seeker"), *position_of("partner")))
+    return dealt.where("units > 0").select(
+        *keys, "seeker.id", F.expr("partner.id AS partner"), "units", distance.alias("distance_m")
     )
 
 
-def _partner_chooser() -> Callable[..., Column]:
-    """A UDF from a group's coordinates, seekers last, to each seeker's partner's index or -1.
+def _single_deal() -> Column:
+    """Like `_dealer`, for groups in which one side has a single unit or none."""
+    distance = distance_sql(*position_of("s"), *position_of("p"))
+    return F.expr(f"""transform(
+        array(array_min(flatten(transform(seekers, (s, i) -> transform(partners, (p, j) ->
+            named_struct('metres', floor({distance} + 0.5), 'seeker', i, 'partner', j)))))),
+        closest -> flatten(transform(seekers, (s, i) -> array(
+            named_struct('seeker', i, 'partner', closest.partner,
+                         'units', bigint(i <=> closest.seeker)),
+            named_struct('seeker', i, 'partner', -1,
+                         'units', s.units - bigint(i <=> closest.seeker))))))[0]""")
+
+
+def _dealer() -> Callable[..., Column]:
+    """A UDF from a group's seekers and partners to its deals, by index; -1 is "no partner".
 
     The functions are local so that they travel with the task and executors need no install.
     """
-
-    def choose(latitudes: np.ndarray, longitudes: np.ndarray, first_seeker: int) -> np.ndarray:
-        size = len(latitudes)
-        choices = np.full(size - first_seeker, -1, dtype=np.int32)
-        if first_seeker == 0:
-            return choices
-        north, east = np.radians(latitudes), np.radians(longitudes)
-        flat = np.cos(north)
-        on_sphere = np.array([flat * np.cos(east), flat * np.sin(east), np.sin(north)])
-        # Added to a distance before it is floored: rounds it, or rules out a paired member.
-        offsets = np.full(size, 0.5)
-
-        def nearest(member: int) -> int:
-            side = slice(0, first_seeker) if member >= first_seeker else slice(first_seeker, size)
-            chords = np.sqrt(np.square(on_sphere[:, side] - on_sphere[:, member, None]).sum(0))
-            metres = np.arcsin(np.minimum(chords / 2, 1)) * (2 * EARTH_RADIUS_M)
-            return side.start + int(np.floor(metres + offsets[side]).argmin())
-
-        # Follow nearest members until two point at each other; the chain before them stays valid.
+    diameter = 2 * EARTH_RADIUS_M
+    deal_type = pa.struct({"seeker": pa.int32(), "partner": pa.int32(), "units": pa.int64()})
+
+    def on_sphere(side: pa.StructArray) -> np.ndarray:
+        north, east = (np.radians(side.field(axis)) for axis in ("latitude", "longitude"))
+        return np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+    def nearest(places: np.ndarray, origin: np.ndarray) -> int:
+        """The first place that lies as few whole metres from the origin as any."""
+        offsets = places - origin[:, None]
+        squares = np.einsum("ij,ij->j", offsets, offsets)
+        least = float(squares.min())
+        metres = math.floor(diameter * math.asin(min(math.sqrt(least) / 2, 1)) + 0.5)
+        next_metre = (2 * math.sin((metres + 0.5) / diameter)) ** 2
+        return int((squares <= max(next_metre, least)).argmax())
+
+    def deal(*sides: pa.StructArray) -> list[tuple[int, int, int]]:
+        places = [on_sphere(side) for side in sides]
+        units = [side.field("units").to_pylist() for side in sides]
+        deals, left, waiting = [], min(map(sum, units)), 0
+        # Follow nearest members, a seeker first, until two point at each other. The chain before
+        # these two stays valid.
         chain: list[int] = []
-        waiting = (seeker for seeker in range(first_seeker, size) if offsets[seeker] < np.inf)
-        for _ in range(min(first_seeker, len(choices))):
-            chain = chain or [next(waiting)]
-            while (following := nearest(chain[-1])) not in chain[-2:-1]:
+        while left:
+            while not units[0][waiting]:
+                waiting += 1
+            chain = chain or [waiting]
+            other = len(chain) % 2
+            following = nearest(places[other], places[1 - other][:, chain[-1]])
+            if following not in chain[-2:-1]:
                 chain.append(following)
-            partner, seeker = sorted((chain.pop(), chain.pop()))
-            choices[seeker - first_seeker] = partner
-            offsets[partner] = offsets[seeker] = np.inf
-        return choices
-
-    def choose_all(latitudes: pd.Series, longitudes: pd.Series, firsts: pd.Series) -> pd.Series:
-        return pd.Series(map(choose, latitudes, longitudes, firsts), dtype=object)
-
-    return F.pandas_udf(choose_all, "array<int>")
+                continue
+            last, before = chain.pop(), chain.pop()
+            pair = (last, before) if other else (before, last)
+            moved = min(units[0][pair[0]], units[1][pair[1]])
+            deals.append((*pair, moved))
+            left -= moved
+            for side, member in enumerate(pair):
+                units[side][member] -= moved
+                if not units[side][member]:
+                    places[side][:, member] = np.inf
+        return deals + [(seeker, -1, unmet) for seeker, unmet in enumerate(units[0]) if unmet]
+
+    def deal_all(seekers: pa.Array, partners: pa.Array) -> pa.Array:
+        deals = [deal(ours.values, theirs.values) for ours, theirs in zip(seekers, partners)]
+        return pa.array(deals, pa.list_(deal_type))
+
+    return F.arrow_udf(deal_all, "array<struct<seeker: int, partner: int, units: bigint>>")

@@ -52,6 +52,11 @@ def max_before(column: str) -> Measure:
     return Measure(column, _BEFORE, F.max, F.max(column), F.greatest)
 
 
+def min_before(column: str) -> Measure:
+    """The least value on the key's earlier rows."""
+    return Measure(column, _BEFORE, F.min, F.min(column), F.least)
+
+
 def last_before(column: str) -> Measure:
     """The last non-null value on the key's earlier rows."""
     summary = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_place")))

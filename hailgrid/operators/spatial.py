@@ -10,16 +10,17 @@ from hailgrid.functions.geo import (
     CELL_PRECISION,
     EARTH_RADIUS_M,
     distance_m,
-    grid_square,
+    position_of,
     shifted_cell,
     whole_metres,
 )
+from hailgrid.operators.ordered import min_before, ordered_scan
 from hailgrid.workspace import materialize
 
-# Bits per axis of the search grids: from a 6-character cell down, 4 x 4 at a time, to about 20 cm.
-_GRID_LEVELS = (15, 17, 19, 21, 23, 25, 27)
-# Distances are rounded to metres, so a point this much farther than the nearest can still tie.
-_TIE_MARGIN_M = 1.001
+# Squares per axis of the grids laid over a key's points. The last cuts a cell into micrometres.
+_GRID_SIZES = [4**level for level in range(1, 16)]
+# Widens a square's radius by more than rounding can narrow it.
+_RADIUS_MARGIN = 1.001
 
 
 def with_neighbours(
@@ -51,33 +52,72 @@ def nearest_points(
     not after the probe's. A probe may have several rows, to search several keys. Distances are
     whole metres, and the smallest `point` wins a tie. Probes with no open point are absent.
 
-    The search walks down ever finer grids. At each level a probe keeps only the squares that can
-    still hold its winner, and is compared with the points of those that hold few.
+    The search walks down ever finer grids. Nothing in a square can beat the square's least distance
+    together with its smallest open `point`, so a probe goes on only into the squares where that
+    beats its best so far. Squares with up to `leaf_size` points are compared in full.
     """
-    # No grid separates points on the same spot, but of those with one time only the first can win.
-    spot = (F.col(name).alias(f"point_{name}") for name in ("latitude", "longitude", "time"))
-    firsts = points.groupBy(*keys, *spot).agg(F.min("point").alias("point"))
-    points = materialize(firsts, "search-points").withColumn("parent", F.lit(0))
+    spots = materialize(_spots(points, keys), "search-points").withColumn("parent", F.lit(0))
     probe_columns = [*keys, "probe", "latitude", "longitude", "time"]
-    searching = probes.select(*probe_columns, F.lit(0).alias("parent"))
-    compared = []
-    for bits in _GRID_LEVELS:
-        square = grid_square("point_latitude", "point_longitude", bits, bits)
-        points = points.withColumn("square", square)
-        kept = _promising_squares(searching, points, keys)
-        kept = materialize(kept.select(*probe_columns, "square", "points"), "search-squares")
-        is_leaf = (F.col("points") <= leaf_size) | F.lit(bits == _GRID_LEVELS[-1])
-        compared.append(_compare(kept.where(is_leaf), points, keys))
-        searching = kept.where(~is_leaf).select(*probe_columns, F.col("square").alias("parent"))
-        if searching.isEmpty():
+    searching = probes.select(*probe_columns, F.lit(0).alias("parent"), F.lit(None).alias("best"))
+    offers = []
+    for size in _GRID_SIZES:
+        square = F.expr(f"floor(north * {size}) * {size + 1} + floor(east * {size})")
+        spots = spots.withColumn("square", square)
+        is_leaf = (F.col("points") <= leaf_size) | F.lit(size == _GRID_SIZES[-1])
+        can_win = _bound() < F.col("best")
+        # Where only ids can decide, a point that is not open must not keep the search going.
+        is_unsure = ~is_leaf & F.expr("least_m = best.distance_m AND smallest.time > time")
+        visits = _promising(_visits(searching, spots, keys))
+        unsure, unfinished = visits.agg(*map(F.count_if, (is_unsure, can_win & ~is_leaf))).first()
+        if unsure:
+            sure = _with_smallest_open(visits.where(is_unsure), spots, keys)
+            visits = _promising(visits.where(~is_unsure).unionByName(sure))
+        offers += [visits, _compare(visits.where(can_win & is_leaf), spots, keys)]
+        if not unfinished:
             break
-        points = points.withColumn("parent", F.col("square"))
-    best = F.min(F.struct("distance_m", "point")).alias("best")
-    return reduce(DataFrame.union, compared).groupBy("probe").agg(best).select("probe", "best.*")
+        deeper = visits.where(can_win & ~is_leaf)
+        searching = deeper.selectExpr(*probe_columns, "square AS parent", "best")
+        spots = spots.withColumn("parent", F.col("square"))
+    offered = reduce(DataFrame.union, (each.select("probe", "best") for each in offers))
+    return offered.groupBy("probe").agg(F.min("best").alias("best")).select("probe", "best.*")
 
 
-def _promising_squares(searching: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair probes with the squares inside their `parent`s, without those that cannot win."""
+def _spots(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each point as a `spot`, and how far `north` and `east`, from 0 to 1, among its key's it lies.
+
+    No grid separates points on the same spot, but of those with one time only the first can win.
+    """
+    spans = (F.max(axis) - F.min(axis) for axis in ("latitude", "longitude"))
+    boxes = points.groupBy(*keys).agg(
+        F.min("latitude").alias("south"),
+        F.min("longitude").alias("west"),
+        F.greatest(*spans).alias("span"),
+    )
+    firsts = points.groupBy(*keys, "latitude", "longitude", "time")
+    return (
+        firsts.agg(F.min("point").alias("point"))
+        .join(materialize(boxes, "search-boxes"), list(keys))
+        .selectExpr(
+            *keys,
+            "struct(point, latitude, longitude, time) AS spot",
+            "zeroifnull(try_divide(latitude - south, span)) AS north",
+            "zeroifnull(try_divide(longitude - west, span)) AS east",
+        )
+    )
+
+
+def _offer(spot: str) -> Column:
+    distance = distance_m("latitude", "longitude", *position_of(spot))
+    return F.struct(whole_metres(distance).alias("distance_m"), F.col(f"{spot}.point"))
+
+
+def _bound() -> Column:
+    """The best offer that a visited square could make."""
+    return F.struct(F.col("least_m").alias("distance_m"), F.col("smallest.point"))
+
+
+def _visits(searching: DataFrame, spots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair probes with the squares inside their `parent`s that hold an open point."""
 
     def middle(axis: str) -> Column:
         return (F.min(axis) + F.max(axis)) / 2
@@ -85,29 +125,45 @@ def _promising_squares(searching: DataFrame, points: DataFrame, keys: Sequence[s
     def half_span(axis: str) -> Column:
         return F.radians(F.max(axis) - F.min(axis)) / 2
 
-    radius = EARTH_RADIUS_M * F.hypot(half_span("point_latitude"), half_span("point_longitude"))
-    squares = points.groupBy(*keys, "parent", "square").agg(
+    latitude, longitude = position_of("spot")
+    widest = F.cos(F.radians(F.greatest(F.min(latitude), -F.max(latitude), F.lit(0))))
+    radius = EARTH_RADIUS_M * F.hypot(half_span(latitude), half_span(longitude) * widest)
+    squares = spots.groupBy(*keys, "parent", "square").agg(
         F.count("*").alias("points"),
-        F.min("point_time").alias("opens"),
-        middle("point_latitude").alias("middle_latitude"),
-        middle("point_longitude").alias("middle_longitude"),
-        radius.alias("radius"),
+        F.min("spot").alias("smallest"),
+        F.min_by("spot", "spot.time").alias("earliest"),
+        middle(latitude).alias("middle_latitude"),
+        middle(longitude).alias("middle_longitude"),
+        (radius * _RADIUS_MARGIN).alias("radius"),
     )
     to_middle = distance_m("latitude", "longitude", "middle_latitude", "middle_longitude")
-    guaranteed = F.min(F.col("to_middle") + F.col("radius")).over(Window.partitionBy("probe"))
     return (
         searching.join(squares, [*keys, "parent"])
-        .where(F.col("opens") <= F.col("time"))
-        .withColumn("to_middle", to_middle)
-        .withColumn("guaranteed", guaranteed)
-        .where(F.col("to_middle") - F.col("radius") <= F.col("guaranteed") + _TIE_MARGIN_M)
+        .where("earliest.time <= time")
+        .withColumn("least_m", whole_metres(F.greatest(to_middle - F.col("radius"), F.lit(0))))
+        .drop("parent", "middle_latitude", "middle_longitude", "radius")
     )
 
 
-def _compare(leaves: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    distance = distance_m("latitude", "longitude", "point_latitude", "point_longitude")
-    return (
-        leaves.join(points, [*keys, "square"])
-        .where(F.col("point_time") <= F.col("time"))
-        .select("probe", whole_metres(distance).alias("distance_m"), "point")
-    )
+def _promising(visits: DataFrame) -> DataFrame:
+    """Try one open point of each square, and store the visits that hold or may beat the `best`."""
+    tried = visits.withColumn("tried", F.expr("IF(smallest.time <= time, smallest, earliest)"))
+    best = F.min(F.least("best", _offer("tried"))).over(Window.partitionBy("probe"))
+    rated = tried.withColumn("best", best).drop("tried")
+    return materialize(rated.where(_bound() <= F.col("best")), "search-squares")
+
+
+def _with_smallest_open(visits: DataFrame, spots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each visit's `smallest` point by the smallest one that is open to its probe."""
+    square = [*keys, "square"]
+    visited = spots.join(visits, square, "left_semi").select(*square, "spot", "spot.time")
+    # Points have a null probe, which puts them before visits of the same instant.
+    timeline = visits.unionByName(visited, allowMissingColumns=True)
+    scanned = ordered_scan(timeline, square, ["time", "probe", "spot"], open=min_before("spot"))
+    answered = scanned.where("spot IS NULL").withColumn("smallest", F.col("open"))
+    return answered.select(*visits.columns)
+
+
+def _compare(leaves: DataFrame, spots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    met = leaves.join(spots, [*keys, "square"]).where("spot.time <= time")
+    return met.select("probe", _offer("spot").alias("best"))

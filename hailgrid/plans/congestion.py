@@ -24,7 +24,7 @@ from hailgrid.functions.trips import (
 )
 from hailgrid.operators.percentiles import exact_percentiles
 from hailgrid.plans.weather import with_hourly_weather
-from hailgrid.sinks.parquet import read_like, replace_partitions
+from hailgrid.sinks.parquet import read_like, replace_named_partitions, replace_partitions
 
 BUCKET_MS = 5 * SECOND
 FREE_FLOW_PERCENTILE = 0.85
@@ -47,8 +47,8 @@ def totals(trips: DataFrame, time: str = "record_ts", within: Sequence[Column] =
 def backfill(history: DataFrame, path: str, days: Sequence[date] | None = None) -> DataFrame:
     """Rebuild the given days, or all that `history` covers, of a table with a folder per day.
 
-    Exported trips have no record time, so the dropoff time stands in. Days without trips in
-    `history` keep what they hold. Returns the whole table.
+    Exported trips have no record time, so the dropoff time stands in. A given day without valid
+    trips in `history` becomes empty. Returns the whole table.
     """
     rows = totals(history, "dropoff_epoch").select(
         "reporting_ts",
@@ -57,9 +57,10 @@ def backfill(history: DataFrame, path: str, days: Sequence[date] | None = None)
         "total_distance",
         "total_duration",
     )
-    if days is not None:
-        rows = rows.where(F.col("report_day").isin(list(days)))
-    replace_partitions(rows, path, "report_day")
+    if days is None:
+        replace_partitions(rows, path, "report_day")
+    else:
+        replace_named_partitions(rows, path, "report_day", days)
     return read_like(rows, path)
 
 

@@ -9,19 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import (
-    DAY,
-    HOUR,
-    SECOND,
-    bucket_end,
-    bucket_number,
-    bucket_start,
-    utc_date,
-)
+from hailgrid.functions.clock import HOUR, SECOND, bucket_end, bucket_start, utc_date
 from hailgrid.functions.trips import is_valid, traffic_totals
-from hailgrid.plans import congestion, surge
-from hailgrid.sinks.tables import AppendTable, KeyedTable, latest_by, per_column
+from hailgrid.plans import surge
+from hailgrid.sinks.tables import KeyedTable, latest_by, per_column
 from hailgrid.sources import events
+from hailgrid.sources.brokers import FolderBroker
+from hailgrid.sources.topics import SURGE, TRIPS, Topic, arrival_day
 
 BATCH_MS = 30 * SECOND
 
@@ -30,37 +24,9 @@ def batch_ts() -> Column:
     return bucket_end("arrival_ts", BATCH_MS).alias("batch_ts")
 
 
-def load_number() -> Column:
-    return bucket_number(F.unix_millis("arrival_time"), DAY)
-
-
 def loads_in(records: DataFrame) -> list[int]:
     """The loads that the records belong to, ascending; there is at most one a day."""
-    return sorted(load for (load,) in records.select(load_number()).distinct().collect())
-
-
-def records_of(records: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """The records of these loads, by a time range that reaches the scan."""
-    if not loads:
-        return records.limit(0)
-    start, end = (F.timestamp_millis(F.lit(day * DAY)) for day in (min(loads), max(loads) + 1))
-    arrival = F.col("arrival_time")
-    return records.where((arrival >= start) & (arrival < end) & load_number().isin(list(loads)))
-
-
-def congestion_index(spark: SparkSession, path: str) -> AppendTable:
-    """Partial congestion totals per batch; a bucket's rows add up to its full totals."""
-    schema = (
-        "batch_ts bigint, reporting_ts bigint, dropoff_geohash string,"
-        " total_distance double, total_duration double"
-    )
-    return AppendTable(spark, path, schema, "batch_ts")
-
-
-def append_congestion_batches(index: AppendTable, trip_records: DataFrame, delivery: int) -> None:
-    """Append whole batches as one numbered delivery; a batch that is already stored is skipped."""
-    partials = congestion.totals(events.trips(trip_records), within=[batch_ts()])
-    index.append_unseen(partials, delivery, keys=["batch_ts"])
+    return sorted(load for (load,) in records.select(arrival_day()).distinct().collect())
 
 
 def latest_surge_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -73,14 +39,14 @@ def latest_surge_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, keys, latest_by("batch_ts"), "reporting_ts")
 
 
-def upsert_surge_loads(table: KeyedTable, surge_records: DataFrame, loads: Sequence[int]) -> None:
+def upsert_surge_loads(table: KeyedTable, broker: FolderBroker, loads: Sequence[int]) -> None:
     """Upsert those of the given, complete loads that the table does not hold yet."""
 
     def per_batch(records: DataFrame) -> DataFrame:
         batches = events.surge_pairs(records).groupBy(surge.reporting_ts(), "geohash", batch_ts())
         return batches.agg(*surge.demand_and_supply())
 
-    _apply_new_loads(table, surge_records, loads, per_batch)
+    _apply_new_loads(table, broker, SURGE, loads, per_batch)
 
 
 def hourly_congestion_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -93,9 +59,7 @@ def hourly_congestion_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, keys, per_column({"last_load": F.max}), "hour_ts")
 
 
-def merge_congestion_loads(
-    table: KeyedTable, trip_records: DataFrame, loads: Sequence[int]
-) -> None:
+def merge_congestion_loads(table: KeyedTable, broker: FolderBroker, loads: Sequence[int]) -> None:
     """Add those of the given, complete loads that the table does not hold yet."""
 
     def per_load(records: DataFrame) -> DataFrame:
@@ -110,18 +74,18 @@ def merge_congestion_loads(
             .agg(F.count("*").alias("trips"), *traffic_totals(), F.lit(1).alias("loads"))
         )
 
-    _apply_new_loads(table, trip_records, loads, per_load)
+    _apply_new_loads(table, broker, TRIPS, loads, per_load)
 
 
 def _apply_new_loads(
     table: KeyedTable,
-    records: DataFrame,
+    broker: FolderBroker,
+    topic: Topic,
     loads: Sequence[int],
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    new_loads = sorted(set(loads) - set(table.applied_loads()))
-    if new_loads:
-        table.upsert(table.reduce(summarise(records_of(records, new_loads))), *new_loads)
+    if new_loads := table.missing_loads(sorted(set(loads))):
+        table.upsert(table.reduce(summarise(broker.read(topic.name, new_loads))), *new_loads)
 
 
 def reconcile_surge_stores(pairs: DataFrame) -> DataFrame:

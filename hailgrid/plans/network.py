@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, MINUTE, bucket_start
-from hailgrid.functions.geo import cell_number_of, geohash, in_range
+from hailgrid.functions.geo import cell_centre, cell_number_of, geohash, in_range
 from hailgrid.functions.trips import PICKUP, ROUTE, has_both_cells, is_usable, is_valid
 from hailgrid.operators.communities import find_communities
 from hailgrid.operators.graph import components_of_small_graph, page_rank, shortest_paths
+from hailgrid.operators.matching import match_closest_first
 from hailgrid.operators.percentiles import exact_percentiles
 from hailgrid.operators.spatial import with_neighbours
 from hailgrid.workspace import materialize, overall
@@ -19,9 +20,6 @@ DURATION_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A quantile's rank is off by at most one in this many of the cell's trips.
 _QUANTILE_ACCURACY = 1000
 
-# Cars are sent only within a geohash square of this precision, which holds 1024 cells.
-REBALANCING_PRECISION = 4
-
 TILE_PRECISION = 7
 # A dense tile has at least this many pickups, and at least one in this many of all.
 DENSE_TILE_PICKUPS = 2
@@ -101,32 +99,19 @@ def net_flow(trips: DataFrame) -> DataFrame:
 def rebalancing_moves(trips: DataFrame) -> DataFrame:
     """Per hour, how many `cars` to send from cells that gained some to cells that lost some.
 
-    Within a map square, spare and missing cars each queue up in geohash order, which tends to keep
-    near cells together, and the n-th spare car fills the n-th gap. A move ends wherever the
-    running total of either queue does, so there are fewer moves than cells.
+    The closest spare cars and gaps are paired first, by `distance_m` between the cells' centres and
+    anywhere on the map, until either run out. Gaps that stay open have no `from_geohash`.
     """
-    square = ["hour_ts", "square"]
-    has_spare = F.col("net_flow") > 0
-    queue = Window.partitionBy(*square, has_spare).orderBy("geohash")
-    last_first = Window.partitionBy(*square).orderBy(F.desc("queued"))
-    return (
-        net_flow(trips)
-        .where(F.col("net_flow") != 0)
-        .withColumn("square", F.substring("geohash", 1, REBALANCING_PRECISION))
-        .repartition(*square)
-        .withColumn("queued", F.sum(F.abs("net_flow")).over(queue))
-        .groupBy(*square, "queued")
-        .agg(
-            F.max(F.when(has_spare, F.col("geohash"))).alias("giver"),
-            F.max(F.when(~has_spare, F.col("geohash"))).alias("taker"),
-        )
-        .select(
-            "hour_ts",
-            F.last("giver", ignorenulls=True).over(last_first).alias("from_geohash"),
-            F.last("taker", ignorenulls=True).over(last_first).alias("to_geohash"),
-            (F.col("queued") - F.lead("queued", default=0).over(last_first)).alias("cars"),
-        )
-        .dropna()
+    cells = net_flow(trips).where("net_flow != 0").withColumn("cell", cell_number_of("geohash"))
+    members = cells.select(
+        "hour_ts",
+        (F.col("net_flow") < 0).alias("is_seeker"),
+        F.col("geohash").alias("id"),
+        *cell_centre("cell"),
+        F.abs("net_flow").alias("units"),
+    )
+    return match_closest_first(members, ["hour_ts"]).selectExpr(
+        "hour_ts", "partner AS from_geohash", "id AS to_geohash", "units AS cars", "distance_m"
     )
 
 

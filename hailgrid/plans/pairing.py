@@ -3,100 +3,113 @@
 Time is cut into 5-second slots, so a booking can only pair with pings of its own slot or the one
 before. Only `pairs` forms the pairs, because they are its output. Whether a record has a partner
 at all follows from the first and last times in a slot, which keeps that question linear however
-crowded a cell is. The functions serve batches and streams alike.
+crowded a cell is.
 """
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import MICROS_PER_MS, SECOND, bucket_number
-from hailgrid.functions.columns import looked_up
 from hailgrid.functions.geo import in_range
 from hailgrid.plans import surge
+from hailgrid.session import shuffle_partitions
 from hailgrid.sources import events
-from hailgrid.workspace import materialize
+from hailgrid.workspace import broadcast_if_small
+
+SLOT_US = 5 * SECOND * MICROS_PER_MS
+BOTH_SIDES_SCHEMA = (
+    "is_booking boolean, record_id bigint, record_us bigint, geohash string, id string"
+)
+
+_SLOT = ["geohash", "slot"]
 
-SLOT_SECONDS = 5
 
-_SLOT_MS = SLOT_SECONDS * SECOND
-_SLOT_US = _SLOT_MS * MICROS_PER_MS
-_SLOT_INTERVAL = f"INTERVAL {SLOT_SECONDS} SECONDS"
+def both_sides(bookings: DataFrame, pings: DataFrame) -> DataFrame:
+    """All bookings and the pings that have a cell, as the `records` that this module works on.
 
-# Every salt costs a copy of a cell's bookings, and every salted cell a comparison per record.
-_MOST_SALTS = 32
-_MOST_SALTED_CELLS = 100
-# A slot that needs a second salt shows up with about this many pings in the sample.
-_SAMPLED_PER_SALT = 50
+    Busy drivers, null ids and (0, 0) positions can pair like any others.
+    """
+    shared = ("true AS is_new", "record_id", "record_us", "geohash")
+    located = pings.where(in_range("latitude", "longitude"))
+    return bookings.selectExpr("true AS is_booking", *shared, "booking_id AS id").union(
+        located.selectExpr("false", *shared, "driver_id")
+    )
 
 
-def with_cell(located: DataFrame) -> DataFrame:
-    """The events that can pair at all. Busy drivers, null ids and (0, 0) positions can."""
-    return located.where(in_range("latitude", "longitude"))
+def _filed(records: DataFrame) -> DataFrame:
+    """Bookings under their `slot`, and pings under their own and the next."""
+    slot = bucket_number("record_us", SLOT_US)
+    slots = F.when(F.col("is_booking"), F.array(slot)).otherwise(F.array(slot, slot + 1))
+    return records.withColumn("slot", F.explode(slots))
 
 
-def salts_for_crowds(ping_records: DataFrame, pings_per_salt: int = 5000) -> dict[str, int]:
-    """How many ways `pairs` should divide the cells whose fullest slot is too much for one task.
+def crowded_slots(records: DataFrame, tile_side: int = 1000) -> DataFrame:
+    """For every slot with too many pairs for one task: into how many parts each side is cut.
 
-    An estimate from a sample is enough, as the salts change only where pairs are formed.
+    A part of the bookings and a part of the pings make a tile of about `tile_side`² pairs at most.
     """
-    share = min(_SAMPLED_PER_SALT / pings_per_salt, 1.0)
-    fullest = (
-        _with_slot(with_cell(events.pings(ping_records.sample(share, seed=0))))
-        .groupBy("geohash", "slot")
-        .count()
-        .groupBy("geohash")
-        .agg((F.max("count") / (share * pings_per_salt)).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), "geohash")
-        .take(_MOST_SALTED_CELLS)
+    is_booking = F.col("is_booking")
+    return (
+        _filed(records)
+        .groupBy(*_SLOT)
+        .agg(
+            F.ceil(F.count_if(is_booking) / tile_side).alias("booking_parts"),
+            F.ceil(F.count_if(~is_booking) / tile_side).alias("ping_parts"),
+        )
+        .where("booking_parts * ping_parts > 1")
     )
-    return {cell: min(math.ceil(salts), _MOST_SALTS) for cell, salts in fullest}
 
 
-def pairs(
-    bookings: DataFrame, pings: DataFrame, salts: Mapping[str, int] | None = None
-) -> DataFrame:
-    """One row per booking record and ping record that pair.
+def pairs(records: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row per booking record and ping record that pair, if either of them `is_new`.
 
-    The slot is part of the join key, which spreads a busy cell over time. A batch join also
-    splits a skewed slot by itself. A stream cannot, so `salts` names cells whose pings are
-    divided that many ways, at the price of copying their bookings.
+    The slot is part of the join key, which spreads a busy cell over time. `crowded`, a stored or
+    cached result of `crowded_slots`, spreads a busy slot over its tiles.
     """
-    slot = bucket_number("record_us", _SLOT_US)
-    ways = F.coalesce(looked_up("geohash", salts or {}, "int"), F.lit(1))
-    salt = F.pmod(F.hash("record_id"), ways)
-    shared = ("record_id", "record_time", "geohash")
-    asking = bookings.select(
-        *shared, "booking_id", F.explode(F.array(slot, slot - 1)).alias("slot")
-    ).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    seen = pings.select(*shared, "driver_id", slot.alias("slot"), salt.alias("salt"))
-    is_pair = F.expr(f"""
-        booking.geohash = ping.geohash AND booking.slot = ping.slot AND booking.salt = ping.salt
-        AND booking.record_time >= ping.record_time
-        AND booking.record_time <= ping.record_time + {_SLOT_INTERVAL}""")
+    filed, keys = _filed(records), _SLOT
+    if not crowded.isEmpty():
+        filed, keys = _tiled(filed, crowded), [*_SLOT, "tile"]
+        # Spark would put many tiles into one task, as it sizes tasks by their input.
+        filed = filed.repartition(shuffle_partitions(records.sparkSession), *keys)
+    bookings, pings = filed.where("is_booking"), filed.where("NOT is_booking")
     return (
-        asking.alias("booking")
-        .join(seen.alias("ping"), is_pair)
-        .selectExpr(
-            "booking.record_id AS booking_record_id",
-            "ping.record_id AS ping_record_id",
-            "booking.geohash",
-            "booking_id",
-            "driver_id",
-            "unix_millis(booking.record_time) AS booking_ts",
-            "unix_millis(ping.record_time) AS ping_ts",
+        bookings.alias("booking")
+        .join(pings.alias("ping"), keys)
+        .where(f"booking.record_us - ping.record_us BETWEEN 0 AND {SLOT_US}")
+        .where("booking.is_new OR ping.is_new")
+        .select(
+            F.col("booking.record_id").alias("booking_record_id"),
+            F.col("ping.record_id").alias("ping_record_id"),
+            "geohash",
+            F.col("booking.id").alias("booking_id"),
+            F.col("ping.id").alias("driver_id"),
+            bucket_number("booking.record_us", MICROS_PER_MS).alias("booking_ts"),
+            bucket_number("ping.record_us", MICROS_PER_MS).alias("ping_ts"),
         )
     )
 
 
+def _tiled(filed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each record falls into one part of its side, and is copied for every part of the other."""
+    tiles = F.expr("""
+        CASE WHEN ping_parts IS NULL THEN array(0L)
+             WHEN is_booking THEN transform(sequence(0, ping_parts - 1),
+                 other -> pmod(xxhash64(record_id), booking_parts) * ping_parts + other)
+             ELSE transform(sequence(0, booking_parts - 1),
+                 other -> other * ping_parts + pmod(xxhash64(record_id), ping_parts)) END""")
+    return filed.join(broadcast_if_small(crowded), _SLOT, "left").withColumn(
+        "tile", F.explode(tiles)
+    )
+
+
 def surge_records(matched: DataFrame) -> DataFrame:
-    """The result of `pairs` as records of the surge topic, stamped with the booking's time."""
+    """The result of `pairs` as records for the surge topic, stamped with the booking's time."""
     fields = (F.col(column).alias(field) for field, column in events.SURGE_COLUMNS.items())
-    return matched.select(
-        F.xxhash64("booking_record_id", "ping_record_id").alias("record_id"),
+    # The tasks take turns in numbering, which leaves few gaps and needs no shuffle.
+    tasks = shuffle_partitions(matched.sparkSession)
+    place = F.monotonically_increasing_id() % 2**33 * tasks + F.spark_partition_id()
+    return matched.coalesce(tasks).select(
+        place.alias("record_id"),
         F.timestamp_millis("booking_ts").alias("record_time"),
         F.current_timestamp().alias("arrival_time"),
         F.col("geohash").alias("record_key"),
@@ -104,35 +117,58 @@ def surge_records(matched: DataFrame) -> DataFrame:
     )
 
 
-def asks(bookings: DataFrame, *keep: str) -> DataFrame:
-    """Bookings filed under their `slot`, at the instant `first_ask` = `last_ask`."""
-    asked = bookings.selectExpr(
-        *keep, "geohash", "record_time", "record_us AS first_ask", "record_us AS last_ask"
+def unpaired_bookings(records: DataFrame) -> DataFrame:
+    """The bookings that no ping pairs with, those without a cell included."""
+    timed = _with_times(records)
+    covered = timed.where("NOT is_booking").groupBy(*_SLOT).agg(*_extremes()).alias("cover")
+    is_covered = F.expr(f"{_same_slot('ask', 'cover')} AND {_meets('ask', 'cover')}")
+    return (
+        timed.where("is_booking")
+        .alias("ask")
+        .join(covered, is_covered, "left_anti")
+        .select(
+            "record_id",
+            F.col("id").alias("booking_id"),
+            "geohash",
+            bucket_number("record_us", MICROS_PER_MS).alias("booking_ts"),
+        )
     )
-    return _with_slot(asked)
-
 
-def covers(pings: DataFrame, *keep: str) -> DataFrame:
-    """Pings filed twice, with `record_time` moved into the `slot` concerned.
 
-    A ping covers its own slot from `covers_from` on, and the next up to `covers_until`.
-    """
-    covering = pings.selectExpr(
-        *keep,
-        "geohash",
-        f"""stack(2,
-            record_time, record_us, NULL,
-            timestamp_micros(record_us + {_SLOT_US}), NULL, record_us + {_SLOT_US}
-        ) AS (record_time, covers_from, covers_until)""",
+def surge_counts(records: DataFrame) -> DataFrame:
+    """Distinct paired requests and drivers per 10-second bucket of the booking and cell."""
+    timed = _with_times(records.where("geohash IS NOT NULL")).selectExpr(
+        "*", "IF(is_booking, id, NULL) AS booking_id", "IF(is_booking, NULL, id) AS driver_id"
     )
-    return _with_slot(covering)
+    slots = timed.groupBy(*_SLOT).agg(*_extremes()).alias("whole")
+    has_partner = F.expr(
+        f"{_same_slot('one', 'whole')} AND ({_meets('one', 'whole')} OR {_meets('whole', 'one')})"
+    )
+    return (
+        timed.alias("one")
+        .join(slots.where(_meets("whole", "whole")), has_partner, "left_semi")
+        .groupBy(surge.reporting_ts(F.col("slot") * (SLOT_US // MICROS_PER_MS)), "geohash")
+        .agg(*surge.demand_and_supply())
+    )
+
 
+def _with_times(records: DataFrame) -> DataFrame:
+    """Filed records with the instants at which they ask for a partner or offer to be one.
 
-def _with_slot(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slot", bucket_number(F.unix_micros("record_time"), _SLOT_US))
+    A booking asks at `first_ask` = `last_ask`. A ping covers its own slot from `covers_from` on,
+    and the next up to `covers_until`.
+    """
+    is_own_slot = f"record_us >= slot * {SLOT_US}"
+    return _filed(records).selectExpr(
+        "*",
+        "IF(is_booking, record_us, NULL) AS first_ask",
+        "IF(is_booking, record_us, NULL) AS last_ask",
+        f"IF(NOT is_booking AND {is_own_slot}, record_us, NULL) AS covers_from",
+        f"IF({is_own_slot}, NULL, record_us + {SLOT_US}) AS covers_until",
+    )
 
 
-def extremes() -> list[Column]:
+def _extremes() -> list[Column]:
     """Aggregates that merge asks and covers of one slot without losing who has a partner."""
     return [
         F.min("first_ask").alias("first_ask"),
@@ -142,41 +178,6 @@ def extremes() -> list[Column]:
     ]
 
 
-def unpaired_bookings(filed: DataFrame) -> DataFrame:
-    """The asks that no ping covers, from the asks and covers of whole slots."""
-    asked = filed.where(F.col("first_ask").isNotNull()).alias("ask")
-    covered = filed.where(F.col("first_ask").isNull()).groupBy("geohash", "slot").agg(*extremes())
-    is_covered = F.expr(f"{_same_slot('ask', 'cover')} AND {_meets('ask', 'cover')}")
-    return asked.join(covered.alias("cover"), is_covered, "left_anti").select(
-        "record_id",
-        "booking_id",
-        "geohash",
-        bucket_number("first_ask", MICROS_PER_MS).alias("booking_ts"),
-    )
-
-
-def paired_counts(filed: DataFrame) -> DataFrame:
-    """Surge counts over the records that pair, from the asks and covers of whole buckets."""
-    slots = filed.groupBy("geohash", "slot").agg(*extremes()).alias("whole")
-    has_partner = F.expr(
-        f"{_same_slot('one', 'whole')} AND ({_meets('one', 'whole')} OR {_meets('whole', 'one')})"
-    )
-    return (
-        filed.alias("one")
-        .join(slots.where(_meets("whole", "whole")), has_partner, "left_semi")
-        .groupBy(surge.reporting_ts(F.col("slot") * _SLOT_MS), "geohash")
-        .agg(*surge.demand_and_supply())
-    )
-
-
-def surge_counts(bookings: DataFrame, pings: DataFrame) -> DataFrame:
-    """Distinct paired requests and drivers per 10-second bucket of the booking and cell."""
-    filed = asks(with_cell(bookings), "booking_id").unionByName(
-        covers(with_cell(pings), "driver_id"), allowMissingColumns=True
-    )
-    return paired_counts(materialize(filed.drop("record_time"), "filed"))
-
-
 def _same_slot(left: str, right: str) -> str:
     """Compared as one value, both sides are shuffled for the join itself.
 

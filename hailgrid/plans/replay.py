@@ -1,9 +1,10 @@
 """Replay JSON-lines datasets into topics as keyed messages, in bursts with pauses between them."""
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +66,16 @@ def to_messages(lines: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
         )
     )
     status = (
-        F.when(F.col("message_key").isNotNull(), "sent")
-        .when(is_malformed("line_text"), "bad_json")
-        .otherwise("bad_key")
+        F.when(F.col("malformed"), "bad_json")
+        .when(F.col("message_key").isNull(), "bad_key")
+        .otherwise("sent")
     )
     value = F.expr("trim(TRAILING ' \t\r\n' FROM line_text)")
     return (
-        lines.withColumn("message_key", key)
+        lines.withColumn("malformed", is_malformed("line_text"))
+        .withColumn("message_key", F.when(~F.col("malformed"), key))
         .withColumns({"status": status, "message_value": value})
-        .drop("line_text")
+        .drop("line_text", "malformed")
     )
 
 
@@ -103,83 +105,102 @@ def _message_key(key_fields: Sequence[str]) -> Column:
     return F.transform(F.array(read_as("variant")), joined)[0]
 
 
-def to_records(messages: DataFrame, pace: Pace, start_ms: int) -> DataFrame:
-    """The sent messages as topic records, each stamped with the time at which it is due."""
-    due = F.timestamp_millis(pace.send_second() * SECOND + start_ms)
-    return messages.where(F.col("status") == "sent").select(
-        F.col("line_number").alias("record_id"),
-        due.alias("record_time"),
-        due.alias("arrival_time"),
-        F.col("message_key").alias("record_key"),
-        F.col("message_value").alias("payload"),
-    )
+class Clock(Protocol):
+    """What pacing needs of the module `time`."""
 
+    def monotonic(self) -> float: ...
 
-def replay_dataset(
-    spark: SparkSession,
-    path: str,
-    broker: Broker,
-    route: Route,
-    pace: Pace,
-    quarantine_path: str,
-    start_ms: int | None = None,
-    wait: Callable[[float], None] | None = time.sleep,
-) -> None:
-    """Send a JSON-lines file or folder to a topic and write its bad lines to the quarantine.
-
-    Bursts are published one after another, with a call to `wait` between them. With `wait=None`
-    everything is published at once, and the pace shows only in the records' timestamps.
-    """
+    def sleep(self, seconds: float, /) -> None: ...
+
+
+@dataclass(frozen=True)
+class Replay:
+    """Sends lines to `broker` in their order, and overwrites the quarantine with the bad ones.
 
-    def as_messages(lines: DataFrame) -> DataFrame:
-        return to_messages(lines.withColumn("dataset", F.lit(path)), {path: route})
-
-    messages = read_numbered_lines(spark, path, as_messages)
-    _quarantine(messages, quarantine_path)
-    start_ms = _now_ms() if start_ms is None else start_ms
-    if wait is None or not pace.pause_seconds:
-        broker.publish(route.topic, to_records(messages, pace, start_ms))
-        return
-    # With the line numbers stored, Parquet statistics let each burst skip the others.
-    messages = materialize(messages, "messages")
-    for first in range(0, messages.count(), pace.burst_size):
-        if first:
-            wait(pace.pause_seconds)
-        burst = messages.where(F.col("line_number").between(first, first + pace.burst_size - 1))
-        broker.publish(route.topic, to_records(burst, pace, start_ms))
-
-
-def replay_line_table(
-    lines: DataFrame,
-    broker: Broker,
-    pace: Pace,
-    quarantine_path: str,
-    routes: Mapping[str, Route] = ROUTES,
-) -> DataFrame:
-    """Send a table of several datasets' lines (`dataset`, `line_id`, `line_text`) without waiting.
-
-    Returns every line's message, status and `send_second`. Each dataset is paced on its own.
+    Records are stamped with the time at which they are due after `start_ms`, by default now. With
+    a `token`, lines that are sent without waiting reach a folder topic once however often they are.
     """
-    unnumbered = to_messages(lines, routes).withColumn("one", F.lit(1))
-    numbered = ordered_scan(unnumbered, ["dataset"], ["line_id"], line_number=sum_before("one"))
-    messages = materialize(numbered.drop("one"), "messages")
-    start_ms = _now_ms()
-
-    def send(topic: str) -> None:
-        datasets = [dataset for dataset, route in routes.items() if route.topic == topic]
-        for_topic = messages.where(F.col("dataset").isin(datasets))
-        broker.publish(topic, to_records(for_topic, pace, start_ms))
-
-    sends = (partial(send, topic) for topic in {route.topic for route in routes.values()})
-    side_by_side(lines.sparkSession, partial(_quarantine, messages, quarantine_path), *sends)
-    return messages.select(
-        "line_id",
-        "dataset",
-        "status",
-        "message_key",
-        "message_value",
-        pace.send_second().alias("send_second"),
-    )
+
+    broker: Broker
+    pace: Pace
+    quarantine_path: str
+    start_ms: int | None = None
+    token: str | None = None
+
+    def send_dataset(
+        self, path: str, route: Route, clock: Clock | None = time, linger_seconds: float = 0
+    ) -> None:
+        """Send a JSON-lines file or folder. Without a `clock`, only the timestamps show the pace.
+
+        All bursts that are due go out together, so a slow job never makes the replay fall behind.
+        Holding due bursts for up to `linger_seconds` makes for fewer jobs and larger files.
+        """
+
+        def as_messages(lines: DataFrame) -> DataFrame:
+            return to_messages(lines.withColumn("dataset", F.lit(path)), {path: route})
+
+        messages = read_numbered_lines(self.broker.spark, path, as_messages)
+        self._quarantine(messages)
+        messages = messages.repartitionByRange("line_number")
+        size, pause = self.pace.burst_size, self.pace.pause_seconds
+        if clock is None or not pause:
+            self.broker.publish(route.topic, self._records(messages, self._start()), self.token)
+            return
+        # Stored in line order, Parquet statistics let each job skip the lines of the others.
+        messages = materialize(messages.sortWithinPartitions("line_number"), "messages")
+        lines, start_ms, began, sent = messages.count(), self._start(), clock.monotonic(), 0
+        while sent < lines:
+            next_due = began + sent // size * pause + (linger_seconds if sent else 0)
+            if (early := next_due - clock.monotonic()) > 0:
+                clock.sleep(early)
+            due = max(int((clock.monotonic() - began) // pause + 1) * size, sent + size)
+            bursts = messages.where(F.col("line_number").between(sent, due - 1))
+            in_order = bursts.repartitionByRange("line_number")
+            self.broker.publish(route.topic, self._records(in_order, start_ms, first_line=sent))
+            sent = due
+
+    def send_line_table(self, lines: DataFrame, routes: Mapping[str, Route] = ROUTES) -> DataFrame:
+        """Send a table of several datasets' lines (`dataset`, `line_id`, `line_text`) at once.
+
+        Returns every line's message, status and `send_second`. Each dataset is paced on its own.
+        """
+        unnumbered = to_messages(lines, routes).withColumn("one", F.lit(1))
+        numbered = ordered_scan(unnumbered, ["dataset"], ["line_id"], line_number=sum_before("one"))
+        messages, start_ms = materialize(numbered.drop("one"), "messages"), self._start()
+
+        def send(topic: str) -> None:
+            datasets = [dataset for dataset, route in routes.items() if route.topic == topic]
+            for number, dataset in enumerate(datasets):
+                records = self._records(messages.where(F.col("dataset") == dataset), start_ms)
+                self.broker.publish(topic, records, self.token and f"{self.token}.{number}")
+
+        sends = (partial(send, topic) for topic in {route.topic for route in routes.values()})
+        side_by_side(lines.sparkSession, partial(self._quarantine, messages), *sends)
+        return messages.select(
+            "line_id",
+            "dataset",
+            "status",
+            "message_key",
+            "message_value",
+            self.pace.send_second().alias("send_second"),
+        )
+
+    def _start(self) -> int:
+        return time.time_ns() // 1_000_000 if self.start_ms is None else self.start_ms
+
+    def _records(self, messages: DataFrame, start_ms: int, first_line: int = 0) -> DataFrame:
+        due = F.timestamp_millis(self.pace.send_second() * SECOND + start_ms)
+        return messages.where(F.col("status") == "sent").select(
+            (F.col("line_number") - first_line).alias("record_id"),
+            due.alias("record_time"),
+            due.alias("arrival_time"),
+            F.col("message_key").alias("record_key"),
+            F.col("message_value").alias("payload"),
+        )
+
+    def _quarantine(self, messages: DataFrame) -> None:
+        bad = messages.where(F.col("status") != "sent").drop("message_key")
+        write_table(bad.withColumnRenamed("status", "reason"), self.quarantine_path)
 
 
 def export_in_pickup_order(trip_records: DataFrame, path: str) -> DataFrame:
@@ -203,12 +224,3 @@ def export_in_pickup_order(trip_records: DataFrame, path: str) -> DataFrame:
     return read_numbered_lines(records.sparkSession, path, heads).select(
         "head.*", (F.col("line_number") + 1).alias("row_position")
     )
-
-
-def _quarantine(messages: DataFrame, path: str) -> None:
-    bad = messages.where(F.col("status") != "sent").drop("message_key")
-    write_table(bad.withColumnRenamed("status", "reason"), path)
-
-
-def _now_ms() -> int:
-    return time.time_ns() // 1_000_000

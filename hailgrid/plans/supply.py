@@ -109,6 +109,7 @@ def dispatch(bookings: DataFrame, pings: DataFrame) -> DataFrame:
         _both_sides(bookings, pings)
         .groupBy(surge.reporting_ts(), "geohash", F.col("is_request").alias("is_seeker"), "id")
         .agg(*(F.min_by(axis, "record_id").alias(axis) for axis in ("latitude", "longitude")))
+        .withColumn("units", F.lit(1))
     )
     return match_closest_first(members, group).selectExpr(
         *group, "id AS booking_id", "partner AS driver_id", "distance_m"

@@ -20,6 +20,12 @@ FENCE_WIDTH = 3
 _POOLING_BLOCK_MS = 30 * MINUTE
 
 
+def without_resends(trips: DataFrame, *columns: str) -> DataFrame:
+    """One row per different payload: its smallest `record_id`, and `columns` read from it."""
+    same_trip = trips.groupBy(F.unhex(F.sha2("payload", 256)), *columns)
+    return same_trip.agg(F.min("record_id").alias("record_id")).select("record_id", *columns)
+
+
 def valid_with_cells(trips: DataFrame) -> DataFrame:
     """The valid trips with their duration and the cells of both ends."""
     valid = trips.where(is_valid())

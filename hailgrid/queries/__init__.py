@@ -1,7 +1,7 @@
 """Every job as a function of a session and a data folder that returns its result.
 
-Jobs that write do so in a scratch folder of the session's shared storage, which lasts until the
-application ends. To write to a place of your own, call the job in `plans` or `streaming`.
+A job that writes tables also takes `keep`, the folder to write them to. Without it, they go to a
+scratch folder of the session's shared storage, which lasts until the application ends.
 """
 
 import inspect

@@ -10,44 +10,46 @@ from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.exports import split_trip_lines
 from hailgrid.sources.tables import Tables
 from hailgrid.sources.topics import TRIPS
-from hailgrid.streaming.congestion import congestion_from_export
-from hailgrid.workspace import scratch_folder
+from hailgrid.streaming.chains import congestion_from_export, surge_from_lines
+from hailgrid.workspace import output_folder
 
 DATASET_PACE = replay.Pace(burst_size=20, pause_seconds=2)
 EXPORT_PACE = replay.Pace(burst_size=100, pause_seconds=2)
-EXPORT_REPLAY_DAY = date(2024, 4, 1)
+REPLAY_DAY = date(2024, 4, 1)
 
 
-def generate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_datasets(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Write all four JSON-lines datasets and report their sizes."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "datasets")
+    tables, output = Tables(spark, data_dir), output_folder(spark, keep, "datasets")
     return datasets.generate_datasets(
         spark, tables.path("trip_csv"), tables.path("weather_csv"), output, file_format="parquet"
     )
 
 
-def trips_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_dataset(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The trip export, typed and written in pickup order."""
     trips = datasets.dataset_trips(Tables(spark, data_dir).trip_export())
-    return datasets.write_trips(trips, scratch_folder(spark, "datasets"))
+    return datasets.write_trips(trips, output_folder(spark, keep, "datasets"))
 
 
-def booking_requests_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_requests_dataset(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Booking requests sampled from the times and places of exported trips."""
     trips = datasets.dataset_trips(Tables(spark, data_dir).trip_export())
-    return datasets.write_booking_requests(trips, scratch_folder(spark, "datasets"))
+    return datasets.write_booking_requests(trips, output_folder(spark, keep, "datasets"))
 
 
-def driver_pings_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_pings_dataset(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Pings of free drivers sampled from the times and places of exported trips."""
     trips = datasets.dataset_trips(Tables(spark, data_dir).trip_export())
-    return datasets.write_driver_pings(trips, scratch_folder(spark, "datasets"))
+    return datasets.write_driver_pings(trips, output_folder(spark, keep, "datasets"))
 
 
-def weather_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_dataset(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The weather export, typed and written in hour order."""
     export = Tables(spark, data_dir).weather_export()
-    return datasets.write_weather(export, scratch_folder(spark, "datasets"))
+    return datasets.write_weather(export, output_folder(spark, keep, "datasets"))
 
 
 def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +57,28 @@ def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_trip_lines(Tables(spark, data_dir).trip_lines())
 
 
-def replay_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_keyed_messages(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Send the waiting dataset lines to their topics; list each line's message and status."""
-    lines, folder = Tables(spark, data_dir).replay_lines(), scratch_folder(spark, "replay")
+    lines, folder = Tables(spark, data_dir).replay_lines(), output_folder(spark, keep, "replay")
     broker = FolderBroker(spark, f"{folder}/topics")
-    return replay.replay_line_table(lines, broker, DATASET_PACE, f"{folder}/quarantine")
+    return replay.Replay(broker, DATASET_PACE, f"{folder}/quarantine").send_line_table(lines)
 
 
-def trips_time_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_time_ordered_export(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Export the trip topic in pickup order; list where each record ended up."""
     records = Tables(spark, data_dir).records(TRIPS)
-    return replay.export_in_pickup_order(records, scratch_folder(spark, "export"))
+    return replay.export_in_pickup_order(records, output_folder(spark, keep, "export"))
 
 
-def csv_to_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_congestion(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Congestion from the trip export, by way of a dataset, a replay and the stream."""
-    export, folder = Tables(spark, data_dir).trip_export(), scratch_folder(spark, "chain")
-    return congestion_from_export(export, folder, EXPORT_PACE, midnight_ms(EXPORT_REPLAY_DAY))
+    export, folder = Tables(spark, data_dir).trip_export(), output_folder(spark, keep, "chain")
+    return congestion_from_export(export, folder, EXPORT_PACE, midnight_ms(REPLAY_DAY))
+
+
+def replay_to_surge(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
+    """Surge counts in both stores, from booking and ping lines by way of a replay and the match."""
+    lines, folder = Tables(spark, data_dir).replay_lines(), output_folder(spark, keep, "chain")
+    return surge_from_lines(lines, folder, DATASET_PACE, midnight_ms(REPLAY_DAY))

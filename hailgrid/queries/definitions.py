@@ -110,18 +110,35 @@ _TYPED_WEATHER_EXPORT = rf"""
         conditions AS condition
     FROM weather_csv"""
 
-_PING_FIELDS = _decoded(
-    "ping_topic",
-    VARCHAR="driver_id",
-    BIGINT="driver_last_ping driver_available",
-    DOUBLE="driver_latitude driver_longitude",
-)
-_BOOKING_FIELDS = _decoded(
-    "booking_topic",
-    VARCHAR="booking_id",
-    BIGINT="booking_time_epoch",
-    DOUBLE="booking_latitude booking_longitude",
-)
+_SQL_FOLDER = files(__package__) / "sql"
+
+
+def _pings(table: str) -> str:
+    fields = _decoded(
+        table,
+        VARCHAR="driver_id",
+        BIGINT="driver_last_ping driver_available",
+        DOUBLE="driver_latitude driver_longitude",
+    )
+    return _located(fields, "driver")
+
+
+def _bookings(table: str) -> str:
+    fields = _decoded(
+        table,
+        VARCHAR="booking_id",
+        BIGINT="booking_time_epoch",
+        DOUBLE="booking_latitude booking_longitude",
+    )
+    return _located(fields, "booking")
+
+
+def _replayed(dataset: str) -> str:
+    return f"""
+        SELECT TIMESTAMP '2024-04-01' + to_seconds(send_second) AS record_time,
+            record_time AS arrival_time, message_value AS payload
+        FROM keyed_messages WHERE dataset = '{dataset}' AND status = 'sent'"""
+
 
 # Each relation may use those before it.
 SHARED_RELATIONS = {
@@ -133,8 +150,13 @@ SHARED_RELATIONS = {
     ),
     "exported_trips": _as_trips(_TYPED_TRIP_EXPORT),
     "exported_weather": _TYPED_WEATHER_EXPORT,
-    "live_pings": _located(_PING_FIELDS, "driver"),
-    "live_bookings": _located(_BOOKING_FIELDS, "booking"),
+    "live_pings": _pings("ping_topic"),
+    "live_bookings": _bookings("booking_topic"),
+    "keyed_messages": (_SQL_FOLDER / "replay_keyed_messages.sql").read_text(encoding="utf-8"),
+    "sent_pings": _replayed("driver-ping"),
+    "sent_bookings": _replayed("booking-requests"),
+    "replayed_pings": _pings("sent_pings"),
+    "replayed_bookings": _bookings("sent_bookings"),
     "live_weather": _decoded(
         "weather_topic", VARCHAR="condition", DOUBLE="dew_point humidity temperature wind_speed"
     ),
@@ -187,7 +209,7 @@ def sql_definitions() -> dict[str, str]:
     """Complete statements by query name, over views named like the tables."""
     statements = {
         path.name.removesuffix(".sql"): with_shared_relations(path.read_text(encoding="utf-8"))
-        for path in (files(__package__) / "sql").iterdir()
+        for path in _SQL_FOLDER.iterdir()
     }
     statements |= {name: statements[other] for name, other in SAME_RESULT_AS.items()}
     return dict(sorted(statements.items()))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.plans import drivers, nearest, supply
+from hailgrid.plans import drivers, fulfilment, nearest, shifts, supply
 from hailgrid.sources.tables import Tables
-from hailgrid.workspace import scratch_folder
+from hailgrid.workspace import output_folder
 
 SERVICE_AREA = supply.ServiceArea(
     south=44.8, north=45.2, west=-34.05, east=-33.45, longitude_weight=0.5
@@ -65,13 +65,26 @@ def dispatch_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.dispatch(tables.bookings(), tables.pings())
 
 
+def booking_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking with the trip that served it, if any: the demand that was met and lost."""
+    tables = Tables(spark, data_dir)
+    return fulfilment.fulfilment(tables.bookings(), tables.trips())
+
+
+def fleet_shift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trips chained into few shifts, to show how small a fleet could have served them."""
+    return shifts.shift_plan(Tables(spark, data_dir).trips())
+
+
 def driver_staging_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty waiting points for idle drivers, close to where requests arise."""
     tables = Tables(spark, data_dir)
     return supply.staging_points(tables.bookings(), SERVICE_AREA)
 
 
-def driver_reach_rolling_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_reach_rolling_approx(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Each cell's estimated distinct drivers per day and rolling week, from stored sketches."""
     pings = Tables(spark, data_dir).pings()
-    return drivers.rolling_reach(drivers.store_daily_reach(pings, scratch_folder(spark, "reach")))
+    return drivers.rolling_reach(drivers.store_daily_reach(pings, output_folder(spark, keep, "reach")))

@@ -1,11 +1,20 @@
 """Stored tables that are filled by scheduled loads."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hailgrid.functions.clock import utc_date
 from hailgrid.plans import congestion, loads, overview
+from hailgrid.plans.index import CongestionIndex
 from hailgrid.sources.tables import Tables
 from hailgrid.sources.topics import SURGE, TRIPS
-from hailgrid.workspace import scratch_folder
+from hailgrid.workspace import output_folder, overall
+
+COARSE_AFTER = timedelta(days=7)
+
+_TOTALS = ("total_distance", "total_duration")
 
 
 def _backlog_then_latest(records: DataFrame) -> list[list[int]]:
@@ -14,28 +23,45 @@ def _backlog_then_latest(records: DataFrame) -> list[list[int]]:
     return [days[:-1], days[-1:]]
 
 
-def congestion_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_index_append(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """The append-only congestion index, with partial totals for every 30-second batch."""
-    index = loads.congestion_index(spark, scratch_folder(spark, "index"))
-    loads.append_congestion_batches(index, Tables(spark, data_dir).records(TRIPS), delivery=0)
-    return index.read()
+    index = CongestionIndex(spark, output_folder(spark, keep, "index"))
+    index.append(Tables(spark, data_dir).records(TRIPS), delivery=0)
+    return index.read().select("batch_ts", "reporting_ts", "dropoff_geohash", *_TOTALS)
 
 
-def surge_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_index_compaction(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
+    """The congestion index folded to a row per bucket, and per hour on days that are a week old."""
+    records = Tables(spark, data_dir).records(TRIPS)
+    index = CongestionIndex(spark, output_folder(spark, keep, "index"))
+    index.append(records, delivery=0)
+    if newest_day := overall(records, F.max(utc_date(F.unix_millis("arrival_time")))):
+        index.compact(last_old_day=newest_day - COARSE_AFTER)
+    bucket = ("report_day", "bucket_seconds", "reporting_ts", "dropoff_geohash")
+    return index.read().select(*bucket, "partial_rows", *_TOTALS)
+
+
+def surge_table_upsert(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The surge table in which each key's latest 30-second batch wins."""
-    records = Tables(spark, data_dir).records(SURGE)
-    table = loads.latest_surge_table(spark, scratch_folder(spark, "table"))
-    for days in _backlog_then_latest(records):
-        loads.upsert_surge_loads(table, records, days)
+    tables = Tables(spark, data_dir)
+    table = loads.latest_surge_table(spark, output_folder(spark, keep, "table"))
+    for days in _backlog_then_latest(tables.records(SURGE)):
+        loads.upsert_surge_loads(table, tables.broker, days)
     return table.read()
 
 
-def congestion_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_incremental_merge(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Hourly congestion merged from daily loads, so that late trips correct stored hours."""
-    records = Tables(spark, data_dir).records(TRIPS)
-    table = loads.hourly_congestion_table(spark, scratch_folder(spark, "table"))
-    for days in _backlog_then_latest(records):
-        loads.merge_congestion_loads(table, records, days)
+    tables = Tables(spark, data_dir)
+    table = loads.hourly_congestion_table(spark, output_folder(spark, keep, "table"))
+    for days in _backlog_then_latest(tables.records(TRIPS)):
+        loads.merge_congestion_loads(table, tables.broker, days)
     return table.read()
 
 
@@ -44,15 +70,15 @@ def surge_sink_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reconcile_surge_stores(Tables(spark, data_dir).surge_pairs())
 
 
-def congestion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_backfill(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The congestion table for the days of the trip export."""
     history = Tables(spark, data_dir).trip_history()
-    return congestion.backfill(history, scratch_folder(spark, "table"))
+    return congestion.backfill(history, output_folder(spark, keep, "table"))
 
 
-def cell_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_dashboard(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The serving table of congestion, surge and weather per minute and cell."""
-    tables, path = Tables(spark, data_dir), scratch_folder(spark, "table")
+    tables, path = Tables(spark, data_dir), output_folder(spark, keep, "table")
     return overview.write_cell_dashboard(
         tables.trips(), tables.surge_pairs(), tables.weather_readings(), path
     )

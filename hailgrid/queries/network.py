@@ -17,7 +17,7 @@ def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cars to send each hour from cells where they piled up to cells that drained."""
+    """The cars to send each hour, nearest first, from cells that gained some to cells that lost."""
     return network.rebalancing_moves(Tables(spark, data_dir).trips())
 
 

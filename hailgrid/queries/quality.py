@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.plans import quality
 from hailgrid.sources.tables import Tables
-from hailgrid.workspace import scratch_folder
+from hailgrid.workspace import output_folder
 
 
 def csv_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,16 +13,16 @@ def csv_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cast_report(tables.trip_export(), tables.weather_export())
 
 
-def trip_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_payload_decode(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Trip records as a typed table, with malformed payloads copied to a quarantine."""
-    trips, folder = Tables(spark, data_dir).trips(), scratch_folder(spark, "decoded")
+    trips, folder = Tables(spark, data_dir).trips(), output_folder(spark, keep, "decoded")
     return quality.decode_trips(trips, f"{folder}/table", f"{folder}/quarantine")
 
 
-def trip_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_reject_report(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Each day's trip records by the validity rule that keeps or drops them."""
     trips = Tables(spark, data_dir).trips()
-    return quality.reject_report(trips, scratch_folder(spark, "quarantine"))
+    return quality.reject_report(trips, output_folder(spark, keep, "quarantine"))
 
 
 def topic_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:

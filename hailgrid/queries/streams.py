@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.plans.congestion import baseline_speeds
-from hailgrid.plans.pairing import salts_for_crowds
 from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.tables import Tables
-from hailgrid.sources.topics import PINGS, SURGE, TRIPS, with_epoch_times
+from hailgrid.sources.topics import TRIPS, with_epoch_times
 from hailgrid.streaming.analysis import Analysis, CongestionStream, SurgeStream, WeatherStream
 from hailgrid.streaming.congestion import CongestionAlertStream, FinalCongestionStream
 from hailgrid.streaming.demand import ApproximateSurgeStream, SlidingDemandStream
@@ -22,32 +21,34 @@ from hailgrid.streaming.matching import (
 )
 from hailgrid.streaming.raw import ArchiveStream, TripDedupStream, archive_manifest
 from hailgrid.streaming.sessions import DriverSessionStream
-from hailgrid.workspace import materialize, overall, scratch_folder
+from hailgrid.workspace import materialize, output_folder, overall
 
 
-def _run(job: type[StreamJob], spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
+def _run(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, keep: str | None, **arguments
+) -> DataFrame:
     broker = Tables(spark, data_dir).broker
-    return job(spark, scratch_folder(spark, "stream"), **arguments).run_to_end(broker)
+    return job(spark, output_folder(spark, keep, "stream"), **arguments).run_to_end(broker)
 
 
-def congestion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Distance and duration per 5 seconds and dropoff cell, streamed to an index and a table."""
-    return _run(CongestionStream, spark, data_dir)
+    return _run(CongestionStream, spark, data_dir, keep)
 
 
-def surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Distinct requests and drivers per 10 seconds and cell, streamed to an index and a table."""
-    return _run(SurgeStream, spark, data_dir)
+    return _run(SurgeStream, spark, data_dir, keep)
 
 
-def weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Weather readings streamed into a table of hour intervals."""
-    return _run(WeatherStream, spark, data_dir)
+    return _run(WeatherStream, spark, data_dir, keep)
 
 
-def run_analysis_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_analysis_streams(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Run the three analysis streams, stop them halfway, resume, and report on their tables."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "analysis")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, keep, "analysis")
     records = tables.records_of_topics(Analysis.topics)
     arrival = F.unix_millis("arrival_time")
     halves = Instalments(spark, f"{folder}/topics")
@@ -57,72 +58,83 @@ def run_analysis_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return Analysis(spark, folder).report()
 
 
-def booking_ping_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_ping_match_stream(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Bookings joined to the pings seen in their cell in the five seconds before."""
-    salts = salts_for_crowds(Tables(spark, data_dir).records(PINGS))
-    return _run(MatchStream, spark, data_dir, salts=salts)
+    return _run(MatchStream, spark, data_dir, keep)
 
 
-def surge_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_feed_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Publish matched bookings and drivers as a surge topic, and list its messages."""
-    feed = FolderBroker(spark, scratch_folder(spark, "topics"))
-    salts = salts_for_crowds(Tables(spark, data_dir).records(PINGS))
-    _run(SurgeFeedStream, spark, data_dir, target=feed, salts=salts)
-    return with_epoch_times(feed.read(SURGE.name)).select("record_ts", "record_key", "payload")
+    folder = output_folder(spark, keep, "stream")
+    feed = SurgeFeedStream(spark, folder, target=FolderBroker(spark, f"{folder}/topics"))
+    messages = feed.run_to_end(Tables(spark, data_dir).broker)
+    return with_epoch_times(messages).select("record_ts", "record_key", "payload")
 
 
-def surge_from_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_from_raw_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Surge counts streamed straight from bookings and pings."""
-    return _run(RawSurgeStream, spark, data_dir)
+    return _run(RawSurgeStream, spark, data_dir, keep)
 
 
-def unmatched_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_bookings_stream(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """The bookings that no ping matches: demand that surge counts miss."""
-    return _run(UnmatchedBookingsStream, spark, data_dir)
+    return _run(UnmatchedBookingsStream, spark, data_dir, keep)
 
 
-def weather_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_table_upsert(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """One current weather row per hour."""
-    return _run(CurrentWeatherStream, spark, data_dir)
+    return _run(CurrentWeatherStream, spark, data_dir, keep)
 
 
-def congestion_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_watermarked(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Congestion in daily batches under a watermark, dropping trips for closed buckets."""
-    job = FinalCongestionStream(spark, scratch_folder(spark, "stream"))
+    job = FinalCongestionStream(spark, output_folder(spark, keep, "stream"))
     return job.replay_by_day(Tables(spark, data_dir).records(TRIPS))
 
 
-def congestion_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_alert_stream(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Five-minute buckets in which a cell's live traffic is much slower than its history."""
     baselines = materialize(baseline_speeds(Tables(spark, data_dir).trip_history()), "baselines")
-    return _run(CongestionAlertStream, spark, data_dir, baselines=baselines)
+    return _run(CongestionAlertStream, spark, data_dir, keep, baselines=baselines)
 
 
-def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_archive_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Archive all topics into dated folders and return the archive's manifest."""
-    return archive_manifest(_run(ArchiveStream, spark, data_dir))
+    return archive_manifest(_run(ArchiveStream, spark, data_dir, keep))
 
 
-def trip_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_dedup_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """The trip topic without resent records."""
-    return _run(TripDedupStream, spark, data_dir)
+    return _run(TripDedupStream, spark, data_dir, keep)
 
 
-def demand_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_sliding_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Each cell's distinct requests over five minutes, at every minute."""
-    return _run(SlidingDemandStream, spark, data_dir)
+    return _run(SlidingDemandStream, spark, data_dir, keep)
 
 
-def surge_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_approx_stream(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Estimated hourly requests and drivers per cell, in bounded memory."""
-    return _run(ApproximateSurgeStream, spark, data_dir)
+    return _run(ApproximateSurgeStream, spark, data_dir, keep)
 
 
-def driver_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_latest_state_stream(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Every driver's last known position and availability."""
-    return _run(DriverStateStream, spark, data_dir)
+    return _run(DriverStateStream, spark, data_dir, keep)
 
 
-def driver_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_sessions_stream(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Drivers' online sessions, separated by more than five minutes of silence."""
-    return _run(DriverSessionStream, spark, data_dir)
+    return _run(DriverSessionStream, spark, data_dir, keep)

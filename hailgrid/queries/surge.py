@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.plans import overview, pairing, surge, trips
 from hailgrid.sources.tables import Tables
+from hailgrid.workspace import materialize
+
+
+def _bookings_and_pings(tables: Tables) -> DataFrame:
+    return materialize(pairing.both_sides(tables.bookings(), tables.pings()), "both-sides")
 
 
 def surge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,15 +17,14 @@ def surge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_ping_match_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored bookings joined to the pings just before them in one batch, without stream state."""
-    tables = Tables(spark, data_dir)
-    return pairing.pairs(pairing.with_cell(tables.bookings()), pairing.with_cell(tables.pings()))
+    """Stored bookings joined to the pings just before them in one batch, for reruns."""
+    records = _bookings_and_pings(Tables(spark, data_dir))
+    return pairing.pairs(records, materialize(pairing.crowded_slots(records), "crowded-slots"))
 
 
 def surge_from_raw_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surge counts from stored bookings and pings in one batch, without stream state."""
-    tables = Tables(spark, data_dir)
-    return pairing.surge_counts(tables.bookings(), tables.pings())
+    """Surge counts from stored bookings and pings in one batch, for reruns."""
+    return pairing.surge_counts(_bookings_and_pings(Tables(spark, data_dir)))
 
 
 def surge_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Session setup. The library also works in any session that it is handed."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a cached aggregate keeps all its shuffle partitions, however small they are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # No filter reaches the files for timestamps of the default type, INT96.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -45,6 +48,12 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
         ),
+        # For the same reason, checkpoints are renamed directly. Hadoop keeps their checksums.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
 
@@ -53,20 +62,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some SQL settings, which no other query gets to see."""
+    session = spark.newSession()
+    inherited = {k: v for k, v in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:

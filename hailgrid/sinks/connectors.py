@@ -20,17 +20,24 @@ class ConnectorSink:
     mode: str = "append"
     id_column: str | None = None
 
-    def write(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def write(self, rows: DataFrame, keys: Sequence[str], omit: Sequence[str] = ()) -> None:
+        """Send the rows. Columns in `omit` may be part of the key, but are not sent."""
         if self.id_column:
             rows = rows.withColumn(self.id_column, F.sha2(F.to_json(F.struct(*keys)), 256))
-        rows.write.format(self.data_source).options(**self.options).mode(self.mode).save()
+        rows.drop(*omit).write.save(format=self.data_source, mode=self.mode, **self.options)
 
 
-def elasticsearch_index(nodes: str, index: str) -> ConnectorSink:
-    options = {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "document_id"}
-    return ConnectorSink("org.elasticsearch.spark.sql", options, id_column="document_id")
+def elasticsearch_index(
+    nodes: str, index: str, options: Mapping[str, str] | None = None
+) -> ConnectorSink:
+    """`options` are further settings of the connector, such as `es.port` or credentials."""
+    target = {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "document_id"}
+    settings = {**target, **(options or {})}
+    return ConnectorSink("org.elasticsearch.spark.sql", settings, id_column="document_id")
 
 
-def phoenix_table(zookeeper: str, table: str) -> ConnectorSink:
+def phoenix_table(
+    zookeeper: str, table: str, options: Mapping[str, str] | None = None
+) -> ConnectorSink:
     """Phoenix upserts by the table's primary key, which must be the job's key."""
-    return ConnectorSink("phoenix", {"zkUrl": zookeeper, "table": table})
+    return ConnectorSink("phoenix", {"zkUrl": zookeeper, "table": table, **(options or {})})

@@ -1,6 +1,10 @@
 """Plain Parquet tables, overwritten whole or partition by partition."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -13,6 +17,20 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     copy_partitions(_gathered(rows, partition_by), path, *partition_by)
 
 
+def replace_named_partitions(
+    rows: DataFrame, path: str, column: str, days: Collection[date]
+) -> None:
+    """Overwrite exactly these days with their share of `rows`, even where that share is empty."""
+    rows = rows.where(F.col(column).isin(list(days))).persist()
+    try:
+        replace_partitions(rows, path, column)
+        filled = {day for (day,) in rows.select(column).distinct().collect()}
+    finally:
+        rows.unpersist()
+    for day in set(days) - filled:
+        write_table(rows.drop(column).limit(0), f"{path}/{column}={day}")
+
+
 def copy_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Like `replace_partitions`, without a shuffle, for rows read from a table of this layout."""
     _overwrite(rows, path, partition_by, "dynamic")

@@ -1,26 +1,25 @@
 """Parquet tables that are filled load by load, where a load delivered twice counts once.
 
-A load is a micro-batch or a scheduled delivery, named by an integer. Tables have one folder per
-period of event time, and a load reads and writes only the periods that it touches. A table takes
-one writer at a time and, like a stream checkpoint, needs a file system with atomic renames.
+A load is a micro-batch or a scheduled delivery, named by an integer. It is written as a part of its
+own, so it costs its own size whatever the table holds. Now and then small parts are joined into
+one. A part counts once it has a note of the table's contents, and the newest note holds. Parts that
+it does not name are overwritten by later ones. A table takes one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import DAY, bucket_start
-from hailgrid.functions.columns import same_keys
-from hailgrid.sinks.parquet import copy_partitions, replace_partitions, write_table
+from hailgrid.operators.lookups import stored_with_keys, without_stored_keys
+from hailgrid.sinks.parquet import write_table
 from hailgrid.workspace import SharedPath, cached
 
-# Bookkeeping beside the rows; Spark's readers skip names that start with an underscore.
-_LOADS = "_loads"
-_STAGED = "_staged"
-
-# A load of up to this many rows has its key hashes, 8 bytes each, sent to every executor.
-MOST_BROADCAST_KEYS = 2_000_000
+_PARTS_PER_JOIN = 8
+# Larger parts are left alone, which bounds the work that can fall on one load.
+_MOST_JOINED_BYTES = 16 << 30
 
 Merge = Callable[[str], Column]
 """Given a column's name, the aggregate that joins its stored value with an incoming one."""
@@ -36,90 +35,97 @@ def per_column(rules: Mapping[str, Merge], default: Merge = F.sum) -> Merge:
     return lambda column: rules.get(column, default)(column)
 
 
-class _PeriodTable:
-    """What both kinds of table share: a schema, and folders named by their period's start."""
-
-    _partition_schema = "period bigint"
+class AppendTable:
+    """Keeps every row. Files are sorted by `time_column`, so that lookups skip most of them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        time_column: str | None,
-        period_ms: int = DAY,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str | None):
         self.columns = [field.split()[0] for field in schema.split(",")]
-        self._spark = spark
-        self._schema = f"{schema}, {self._partition_schema}"
+        self._spark, self._schema, self._time = spark, schema, time_column
         self._root = SharedPath(spark, path)
-        self._rows = self._root / "rows"
-        self._period = bucket_start(time_column, period_ms) if time_column else F.lit(0)
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, self._period.cast("bigint").alias("period"))
-
-    def _scan(self, folder: SharedPath, periods: Iterable[int] | None = None) -> DataFrame:
-        found = set(folder.numbers("period"))
-        wanted = found if periods is None else found.intersection(periods)
-        reader = self._spark.read.schema(self._schema)
-        if wanted:
-            reader = reader.option("basePath", str(folder))
-        return reader.parquet(*(f"{folder}/period={period}" for period in sorted(wanted)))
-
-    def _count_by_period(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self._period.alias("period")).count().collect())
-
-    def _stored_like(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that may share their keys with `rows`.
-
-        A live batch is far smaller than its periods, so most rows can go before any shuffle.
-        """
-        counts = self._count_by_period(rows)
-        stored = self._scan(self._rows, counts)
-        if sum(counts.values()) > MOST_BROADCAST_KEYS:
-            return stored
-        key_hash = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
-        wanted = F.broadcast(rows.select(key_hash.alias("_key_hash")))
-        return stored.join(wanted, key_hash == F.col("_key_hash"), "left_semi")
 
+    def read(self) -> DataFrame:
+        return self._scan(self._note()["parts"])
 
-class AppendTable(_PeriodTable):
-    """An append-only table. Every load has folders of its own, which a repeat overwrites."""
+    def read_last_load(self) -> DataFrame:
+        """The rows that the most recent load added."""
+        return self._scan(list(self._note()["parts"])[-1:])
 
-    _partition_schema = "period bigint, load bigint"
+    def missing_loads(self, loads: Iterable[int]) -> list[int]:
+        """Those of the loads that the table does not hold yet."""
+        held = self._note()["loads"]
+        return [load for load in loads if not any(first <= load <= last for first, last in held)]
 
-    def append(self, rows: DataFrame, load: int) -> None:
-        placed = self._with_period(rows).withColumn("load", F.lit(load))
-        replace_partitions(placed, str(self._rows), "period", "load")
+    def append(self, rows: DataFrame, *loads: int) -> None:
+        """Add `rows`, which stand for the given loads."""
+        if self._are_new(loads):
+            self._join_small_parts()
+            self._write_part(rows, loads)
 
     def append_unseen(self, rows: DataFrame, load: int, keys: Sequence[str] | None = None) -> None:
-        """Append the rows whose keys (by default all columns) no other load has stored."""
-        if not self._rows.numbers("period"):
-            self.append(rows, load)
-            return
-        keys = keys or self.columns
-        with cached(rows):
-            seen = self._stored_like(rows, keys).where(F.col("load") != load).alias("seen")
-            match = same_keys("incoming", "seen", keys)
-            self.append(rows.alias("incoming").join(seen, match, "left_anti"), load)
-
-    def read(self) -> DataFrame:
-        return self._scan(self._rows).select(*self.columns)
-
-    def read_load(self, load: int) -> DataFrame:
-        """The rows that one load added."""
-        folders = self._rows.matching(f"period=*/load={load}")
-        return self._spark.read.schema(self._schema).parquet(*folders).select(*self.columns)
+        """Append the rows whose keys (by default all columns) no earlier load has stored."""
+        if not self._note()["parts"]:
+            self._write_part(rows, [load])
+        elif self._are_new([load]):
+            self._join_small_parts()
+            with cached(rows):
+                unseen = without_stored_keys(rows, self.read(), keys or self.columns, self._time)
+                self._write_part(unseen, [load])
 
+    def replace(self, rows: DataFrame, load: int) -> None:
+        """Make `rows`, which may be computed from this table, all that it holds."""
+        if self._are_new([load]):
+            self._write_part(rows, [load], replacing=self._note()["parts"])
 
-class KeyedTable(_PeriodTable):
-    """A table with one row per key; null is a key value like any other.
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """What stands for these rows when parts are joined."""
+        return rows
 
-    An upsert first writes the new contents of the periods it touches to a staging folder, then
-    copies them over the table and records its loads. Stopped before staging is complete, it has
-    changed nothing; stopped later, it is finished by whichever call comes next.
-    """
+    def _are_new(self, loads: Sequence[int]) -> bool:
+        missing = self.missing_loads(loads)
+        if 0 < len(missing) < len(loads):
+            raise ValueError("rows must not mix loads that are already applied with new ones")
+        return bool(missing)
+
+    def _note(self) -> dict:
+        """The `version`, the sizes of the `parts` from oldest to newest, and ranges of `loads`."""
+        notes = self._root.matching("part-*/_note-*.json")
+        if not notes:
+            return {"version": 0, "parts": {}, "loads": []}
+        newest = max(notes, key=lambda path: path.rpartition("/")[2])
+        return json.loads(SharedPath(self._spark, newest).text())
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{p}" for p in parts))
+
+    def _write_part(self, rows: DataFrame, loads: Sequence[int], replacing: Iterable = ()) -> None:
+        note = self._note()
+        # Names are used in turn, which gives readers of a superseded part time to finish.
+        version, ring = note["version"] + 1, 32 * (len(note["parts"]) // 16 + 1)
+        names = (f"part-{number % ring}" for number in count(version))
+        name = next(name for name in names if name not in note["parts"])
+        folder, rows = self._root / name, rows.to(self._scan([]).schema)
+        write_table(rows.sortWithinPartitions(self._time) if self._time else rows, str(folder))
+        parts = {part: size for part, size in note["parts"].items() if part not in replacing}
+        parts[name] = folder.size()
+        note = {"version": version, "parts": parts, "loads": _with_loads(note["loads"], loads)}
+        (folder / f"_note-{version:012}.json").write_new(json.dumps(note))
+
+    def _join_small_parts(self) -> None:
+        """No part is joined unless it doubles, so a row is rewritten only a few times."""
+        sizes = self._note()["parts"]
+        by_size, small = sorted(sizes, key=sizes.get), []
+        for number, total in enumerate(accumulate(map(sizes.get, by_size))):
+            if 2 * sizes[by_size[number]] <= total <= _MOST_JOINED_BYTES:
+                small = by_size[: number + 1]
+        if len(small) >= _PARTS_PER_JOIN:
+            joined = self.reduce(self._scan(small))
+            # The hash spreads an instant that holds very many rows.
+            order = [self._time or F.lit(0), F.xxhash64(*self.columns)]
+            self._write_part(joined.repartitionByRange(*order), [], replacing=small)
+
+
+class KeyedTable(AppendTable):
+    """Has one row per key, which reading merges from the parts. Null is a key like any other."""
 
     def __init__(
         self,
@@ -129,14 +135,11 @@ class KeyedTable(_PeriodTable):
         keys: Sequence[str],
         merge: Merge,
         time_column: str | None,
-        period_ms: int = DAY,
     ):
         if time_column is not None and time_column not in keys:
             raise ValueError(f"the time column {time_column} must be one of the keys")
-        super().__init__(spark, path, schema, time_column, period_ms)
-        self.keys = list(keys)
-        self._merge = merge
-        self._staging = self._root / "staging"
+        super().__init__(spark, path, schema, time_column)
+        self.keys, self._merge = list(keys), merge
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """Merge rows down to one per key, by the table's own rule."""
@@ -145,53 +148,21 @@ class KeyedTable(_PeriodTable):
 
     def upsert(self, rows: DataFrame, *loads: int) -> None:
         """Merge in `rows`, at most one per key, which stand for the given loads."""
-        self._publish_staged()
-        new_loads = [load for load in loads if not self._is_applied(load)]
-        if not new_loads:
-            return
-        if len(new_loads) < len(loads):
-            raise ValueError("rows must not mix loads that are already applied with new ones")
-        if self._rows.exists():
-            with cached(rows):
-                stored = self._scan(self._rows, self._count_by_period(rows)).select(*self.columns)
-                self._stage(self.reduce(stored.union(rows.select(*self.columns))), loads)
-        else:
-            self._stage(rows, loads)
-        self._publish_staged()
-
-    def applied_loads(self) -> list[int]:
-        self._publish_staged()
-        return (self._rows / _LOADS).numbers("load")
+        self.append(rows, *loads)
 
     def read(self) -> DataFrame:
-        return self._scan(self._rows).select(*self.columns)
+        parts = self._note()["parts"]
+        return self.reduce(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in `rows`."""
-        wanted = rows.select(*self.keys).alias("wanted")
-        stored = self._stored_like(rows, self.keys).select(*self.columns).alias("stored")
-        return stored.join(wanted, same_keys("stored", "wanted", self.keys), "left_semi")
-
-    def _is_applied(self, load: int) -> bool:
-        return (self._rows / f"{_LOADS}/load={load}").exists()
-
-    def _stage(self, contents: DataFrame, loads: Sequence[int]) -> None:
-        write_table(self._with_period(contents), str(self._staging), "period")
-        _record_loads(self._staging, loads)
-        (self._staging / _STAGED).touch()
-
-    def _publish_staged(self) -> None:
-        if not (self._staging / _STAGED).exists():
-            return
-        if not self._rows.exists():
-            self._staging.move_to(self._rows)
-            return
-        loads = (self._staging / _LOADS).numbers("load")
-        if not all(map(self._is_applied, loads)):
-            copy_partitions(self._scan(self._staging), str(self._rows), "period")
-            _record_loads(self._rows, loads)
-
-
-def _record_loads(folder: SharedPath, loads: Iterable[int]) -> None:
-    for load in loads:
-        (folder / f"{_LOADS}/load={load}").touch()
+        return self.reduce(stored_with_keys(rows, super().read(), self.keys, self._time))
+
+
+def _with_loads(ranges: Iterable[Sequence[int]], loads: Iterable[int]) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for first, last in sorted([*map(tuple, ranges), *((load, load) for load in set(loads))]):
+        if joined and first == joined[-1][1] + 1:
+            first = joined.pop()[0]
+        joined.append([first, last])
+    return joined

@@ -3,34 +3,71 @@
 Both give streams in the same record layout, so a job never knows which one feeds it.
 """
 
-from collections.abc import Mapping
+import re
+import time
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.sources.topics import RECORD_SCHEMA
+from hailgrid.sources.topics import RECORD_SCHEMA, arrival_day
+from hailgrid.workspace import SharedPath
 
 # A Kafka record's id is its offset followed by this many bits of partition number.
 _PARTITION_BITS = 16
 
+# Empty files named like a topic's publications, which stay when these expire.
+_RECEIPTS = "_receipts"
+_PUBLICATION_NAME = re.compile(r"(\d{10})-files(\d+)-end(\d+)-(.+)")
+
 
 class Broker(Protocol):
+    spark: SparkSession
+
     @property
     def is_rate_limited(self) -> bool:
         """Whether a batch may hold less than all that is waiting in a topic."""
 
+    def read(self, topic: str) -> DataFrame:
+        """Everything that the topic holds now, as a batch."""
+
     def subscribe(self, topic: str) -> DataFrame:
         """Stream a topic from its earliest record; the stream fails if unread records are lost."""
 
-    def publish(self, topic: str, records: DataFrame) -> None:
-        """Append records to a topic."""
+    def publish(self, topic: str, records: DataFrame, token: str | None = None) -> None:
+        """Append records to a topic, which gives them ids beyond all that it has given before.
+
+        Here `record_id` is a record's place in the sending order: unique, and from 0 up. Records
+        of one key keep that order. A topic that can do so ignores a `token` that it has seen.
+        """
+
+
+class Publication(NamedTuple):
+    """One call of `FolderBroker.publish`: a folder of `files` files with ids below `end_id`."""
+
+    number: int
+    files: int
+    end_id: int
+    token: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010}-files{self.files}-end{self.end_id}-{self.token}"
+
+
+def _next_number(publications: list[Publication]) -> int:
+    return publications[-1].number + 1 if publications else 0
 
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Each topic is `<folder>/<topic>.parquet`: one file, or a folder that files are added to."""
+    """Each topic is `<folder>/<topic>.parquet`: one file, or a folder that files are added to.
+
+    A topic takes one publisher at a time. Other writers may add files, with ids of their own.
+    """
 
     spark: SparkSession
     folder: str
@@ -43,10 +80,15 @@ class FolderBroker:
     def path(self, topic: str) -> str:
         return f"{self.folder}/{topic}.parquet"
 
-    def read(self, topic: str) -> DataFrame:
-        """Everything that the topic holds now, as a batch."""
+    def read(self, topic: str, days: Collection[int] | None = None) -> DataFrame:
+        """With `days`, the records of these arrival days. Other days' published files stay shut."""
         reader = self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(self.path(topic))
+        records = reader.parquet(self.path(topic))
+        if days is None:
+            return records
+        filed_under = F.regexp_extract("_metadata.file_path", r"/arrival_day=(-?\d+)/[^/]+$", 1)
+        may_hold_them = filed_under.isin("", *map(str, days))
+        return records.where(may_hold_them & arrival_day().isin(list(days)))
 
     def subscribe(self, topic: str) -> DataFrame:
         # By default a file that is moved in with a week-old modification time would be skipped.
@@ -58,8 +100,47 @@ class FolderBroker:
         # A stream accepts a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{topic}.parquet}}")
 
-    def publish(self, topic: str, records: DataFrame) -> None:
-        records.write.mode("append").parquet(self.path(topic))
+    def publish(self, topic: str, records: DataFrame, token: str | None = None) -> None:
+        """The records appear all at once, as a numbered folder with a subfolder per arrival day."""
+        root, earlier = SharedPath(self.spark, self.path(topic)), self.publications(topic)
+        if earlier:
+            # The last publisher may have been stopped just before its receipt.
+            (root / f"{_RECEIPTS}/{earlier[-1].name}").touch()
+        if any(publication.token == token for publication in earlier):
+            return
+        first_id = earlier[-1].end_id if earlier else self._first_free_id(topic)
+        started_ms, sent = time.time_ns() // 1_000_000, Observation()
+        draft = root / f"_draft-{uuid.uuid4().hex}"
+        placed = records.withColumns(
+            {"record_id": F.col("record_id") + first_id, "arrival_day": arrival_day()}
+        ).observe(sent, F.max(F.col("record_id") + 1).alias("end_id"))
+        in_order = placed.sortWithinPartitions("arrival_day", "record_id")
+        in_order.write.parquet(str(draft), partitionBy="arrival_day")
+
+        files = sorted(draft.matching("*/*.parquet"))
+        # Under a rate limit, a stream takes files in the order of these times.
+        for place, file in enumerate(files):
+            SharedPath(self.spark, file).set_modified(started_ms + place)
+        number, end_id = _next_number(earlier), sent.get["end_id"] if files else first_id
+        publication = Publication(number, len(files), end_id, token or uuid.uuid4().hex)
+        draft.move_to(root / publication.name)
+        (root / f"{_RECEIPTS}/{publication.name}").touch()
+
+    def publications(self, topic: str) -> list[Publication]:
+        """All that was ever published to a topic, in order, whether or not it is still there."""
+        root = SharedPath(self.spark, self.path(topic))
+        names = map(_PUBLICATION_NAME.fullmatch, {*root.names(), *(root / _RECEIPTS).names()})
+        return sorted(Publication(*map(int, name.groups()[:3]), name[4]) for name in names if name)
+
+    def earliest_publication(self, topic: str) -> int:
+        """The number of the first publication that has not expired, or else of the next one."""
+        kept, sent = set(SharedPath(self.spark, self.path(topic)).names()), self.publications(topic)
+        return next((each.number for each in sent if each.name in kept), _next_number(sent))
+
+    def _first_free_id(self, topic: str) -> int:
+        if not SharedPath(self.spark, self.path(topic)).exists():
+            return 0
+        return self.read(topic).agg(F.zeroifnull(F.max("record_id") + 1)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -84,17 +165,22 @@ class KafkaBroker:
             **self.options,
         }
 
+    def read(self, topic: str) -> DataFrame:
+        options = self.source_options(topic)
+        return records_from_kafka(self.spark.read.load(format="kafka", **options))
+
     def subscribe(self, topic: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.source_options(topic))
-        return records_from_kafka(reader.load())
+        options = self.source_options(topic)
+        return records_from_kafka(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, topic: str, records: DataFrame) -> None:
+    def publish(self, topic: str, records: DataFrame, token: str | None = None) -> None:
+        """Spark's Kafka writer delivers at least once, so a repeated `token` is sent again."""
         target = {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.topic_names.get(topic, topic),
             **self.options,
         }
-        records_to_kafka(records).write.format("kafka").options(**target).save()
+        records_to_kafka(records).write.save(format="kafka", **target)
 
 
 def records_from_kafka(messages: DataFrame) -> DataFrame:
@@ -109,4 +195,7 @@ def records_from_kafka(messages: DataFrame) -> DataFrame:
 
 
 def records_to_kafka(records: DataFrame) -> DataFrame:
-    return records.selectExpr("record_key AS key", "payload AS value", "record_time AS timestamp")
+    """Kafka keeps the order of one producer only, so each key is sent by a single task."""
+    sender = F.coalesce("record_key", F.col("record_id").cast("string"))
+    in_order = records.repartition(sender).sortWithinPartitions("record_id")
+    return in_order.selectExpr("record_key AS key", "payload AS value", "record_time AS timestamp")

@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import DAY, utc_date
+from hailgrid.functions.clock import utc_date
 from hailgrid.plans import congestion, surge, weather
 from hailgrid.session import side_by_side
 from hailgrid.sinks.connectors import ConnectorSink
 from hailgrid.sources import events
 from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import SURGE, TRIPS, WEATHER
-from hailgrid.streaming.jobs import StreamJob, run_together
+from hailgrid.streaming.jobs import TableJob, run_together
 from hailgrid.workspace import cached
 
 WEATHER_SCHEMA = (
@@ -30,16 +30,14 @@ class Mirrors:
     table: ConnectorSink | None = None
 
 
-class _TwoStoreJob(StreamJob):
+class TwoStoreJob(TableJob):
     """Appends what each batch adds to an index, and keeps the sums in a keyed table."""
 
     schema: str
     keys: list[str]
 
-    def __init__(
-        self, spark: SparkSession, folder: str, period_ms: int = DAY, mirrors: Mirrors = Mirrors()
-    ):
-        super().__init__(spark, folder, period_ms)
+    def __init__(self, spark: SparkSession, folder: str, mirrors: Mirrors = Mirrors()):
+        super().__init__(spark, folder)
         self.index = self.append_table("index", f"{self.schema}, batch_id bigint", "reporting_ts")
         self.table = self.keyed_table("table", self.schema, self.keys, F.sum, "reporting_ts")
         self._mirrors = mirrors
@@ -61,34 +59,30 @@ class _TwoStoreJob(StreamJob):
         return self.table.read()
 
 
-class CongestionStream(_TwoStoreJob):
+class CongestionStream(TwoStoreJob):
     """Distance and duration of valid trips per 5 seconds and dropoff cell."""
 
+    topics = (TRIPS,)
     schema = (
         "reporting_ts bigint, dropoff_geohash string, total_distance double, total_duration double"
     )
     keys = ["reporting_ts", "dropoff_geohash"]
 
-    def source(self, broker: Broker) -> DataFrame:
-        return broker.subscribe(TRIPS.name)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.deliver(congestion.totals(events.trips(batch)), batch_id)
 
 
-class SurgeStream(_TwoStoreJob):
+class SurgeStream(TwoStoreJob):
     """Exact distinct requests and drivers per 10 seconds and cell.
 
     Distinct counts of separate batches cannot be added. So the ids seen under each key are
     stored, and a batch adds only those that it is the first to see.
     """
 
+    topics = (SURGE,)
     schema = "reporting_ts bigint, geohash string, num_requests bigint, num_drivers bigint"
     keys = ["reporting_ts", "geohash"]
 
-    def source(self, broker: Broker) -> DataFrame:
-        return broker.subscribe(SURGE.name)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.append_table(
             "seen",
@@ -97,33 +91,32 @@ class SurgeStream(_TwoStoreJob):
         )
         ids = surge.one_id_per_row(events.surge_pairs(batch), surge.reporting_ts(), "geohash")
         seen.append_unseen(ids.distinct(), batch_id)
-        new_ids = seen.read_load(batch_id).groupBy(*self.keys)
+        new_ids = seen.read_last_load().groupBy(*self.keys)
         increments = new_ids.agg(
             F.count("booking_id").alias("num_requests"), F.count("driver_id").alias("num_drivers")
         )
         self.deliver(increments, batch_id)
 
 
-class WeatherStream(StreamJob):
+class WeatherStream(TableJob):
     """Every weather reading under the hour in which it was stamped."""
 
+    topics = (WEATHER,)
     trigger_seconds = 60
 
-    def __init__(
-        self, spark: SparkSession, folder: str, period_ms: int = DAY, mirrors: Mirrors = Mirrors()
-    ):
-        super().__init__(spark, folder, period_ms)
+    def __init__(self, spark: SparkSession, folder: str, mirrors: Mirrors = Mirrors()):
+        super().__init__(spark, folder)
         self.table = self.append_table("table", WEATHER_SCHEMA, "start_ts")
         self._mirrors = mirrors
 
-    def source(self, broker: Broker) -> DataFrame:
-        readings = events.weather_readings(broker.subscribe(WEATHER.name))
-        return weather.hour_intervals(readings, "record_id")
+    def source(self, records: DataFrame) -> DataFrame:
+        return weather.hour_intervals(events.weather_readings(records), "record_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
         if self._mirrors.table:
-            self._mirrors.table.write(self.table.read_load(batch_id), ["record_id"])
+            key = ["record_id"]
+            self._mirrors.table.write(self.table.read_last_load(), key, omit=key)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("record_id")
@@ -135,9 +128,9 @@ class Analysis:
     kinds = {"congestion": CongestionStream, "surge": SurgeStream, "weather": WeatherStream}
     topics = (TRIPS, SURGE, WEATHER)
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY, **mirrors: Mirrors):
-        self.jobs: dict[str, StreamJob] = {
-            name: kind(spark, f"{folder}/{name}", period_ms, mirrors.get(name, Mirrors()))
+    def __init__(self, spark: SparkSession, folder: str, **mirrors: Mirrors):
+        self.jobs: dict[str, TableJob] = {
+            name: kind(spark, f"{folder}/{name}", mirrors.get(name, Mirrors()))
             for name, kind in self.kinds.items()
         }
 

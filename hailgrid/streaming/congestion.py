@@ -1,32 +1,28 @@
-"""Further congestion streams: final buckets under a watermark, alerts, and a replay of exports."""
-
-from collections.abc import Mapping
+"""Further congestion streams: final buckets under a watermark, and alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hailgrid.functions.clock import DAY, MINUTE, bucket_end
-from hailgrid.functions.trips import DROPOFF, PICKUP, is_usable, is_valid, traffic_totals
-from hailgrid.plans import congestion, loads, replay
-from hailgrid.session import using_settings
-from hailgrid.sinks.json_lines import write_ordered_json
+from hailgrid.functions.clock import MINUTE, bucket_end
+from hailgrid.functions.trips import is_usable, is_valid, traffic_totals
+from hailgrid.plans import congestion
 from hailgrid.sinks.parquet import write_and_read
 from hailgrid.sinks.tables import latest_by
 from hailgrid.sources import events
-from hailgrid.sources.brokers import Broker, FolderBroker
-from hailgrid.sources.exports import type_trips
-from hailgrid.sources.topics import TRIPS, union_topics
+from hailgrid.sources.brokers import Broker
+from hailgrid.sources.topics import TRIPS, arrival_day, union_topics
 from hailgrid.streaming.analysis import CongestionStream
 from hailgrid.streaming.instalments import Instalments
-from hailgrid.streaming.jobs import ONLY_BATCHES_WITH_DATA, StreamJob, WatermarkedJob
-from hailgrid.workspace import cached
+from hailgrid.streaming.jobs import TableJob, WatermarkedJob
+from hailgrid.workspace import cached, overall
 
 ALERT_BUCKET_MS = 5 * MINUTE
 ALERT_FEWEST_TRIPS = 2
 # Traffic is alarming below this share of the cell's usual speed.
 ALERT_SPEED_SHARE = 0.7
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _KEYS = CongestionStream.keys
 _TOTALS_SCHEMA = (
     "reporting_ts bigint, dropoff_geohash string, trips bigint,"
@@ -37,8 +33,10 @@ _TOTALS_SCHEMA = (
 class FinalCongestionStream(WatermarkedJob):
     """Congestion rows appended once, when their bucket closes; later trips for it are dropped."""
 
-    def source(self, broker: Broker) -> DataFrame:
-        valid = events.trips(broker.subscribe(TRIPS.name)).where(is_valid())
+    topics = (TRIPS,)
+
+    def source(self, records: DataFrame) -> DataFrame:
+        valid = events.trips(records).where(is_valid())
         needed = ("dropoff_geohash", "trip_distance", "pickup_epoch", "dropoff_epoch")
         bucket = F.window("record_time", f"{congestion.BUCKET_MS} milliseconds")
         return (
@@ -49,13 +47,8 @@ class FinalCongestionStream(WatermarkedJob):
             .drop("window")
         )
 
-    def settings(self) -> Mapping[str, str]:
-        # If operators may be chained, Spark decides lateness by the watermark of the batch before.
-        return {**super().settings(), "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
-    def writer(self, broker: Broker) -> DataStreamWriter:
-        writer = self.source(broker).writeStream.format("parquet")
-        return writer.option("path", f"{self.folder}/table")
+    def writer(self, stream: DataFrame, broker: Broker) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_TOTALS_SCHEMA).parquet(f"{self.folder}/table")
@@ -63,10 +56,11 @@ class FinalCongestionStream(WatermarkedJob):
     def replay_by_day(self, trip_records: DataFrame) -> DataFrame:
         """Run a complete log through the job, one batch per arrival day, and return the result."""
         days = Instalments(self.spark, f"{self.folder}/days")
-        days.prepare(union_topics({TRIPS: trip_records}), loads.load_number())
+        days.prepare(union_topics({TRIPS: trip_records}), arrival_day())
         # The next day's batch closes the same buckets that a batch without data would.
-        with using_settings(self.spark, ONLY_BATCHES_WITH_DATA):
-            query = self.start_with(days.broker, processingTime="0 seconds")
+        self.stream_session.conf.set(_BATCHES_WITHOUT_DATA, False)
+        query = self.start_with(days.broker, processingTime="0 seconds")
+        self.stream_session.conf.set(_BATCHES_WITHOUT_DATA, True)
         try:
             query.processAllAvailable()
             for _ in days.deliveries():
@@ -78,11 +72,12 @@ class FinalCongestionStream(WatermarkedJob):
         return result
 
     def write_late_report(self, trip_records: DataFrame) -> DataFrame:
-        """After the end, write and return `valid_trips`, `counted_trips` and `late_trips`.
+        """Write and return `valid_trips`, `counted_trips` and `late_trips` of the closed buckets.
 
         Spark's own metric counts dropped partial aggregates rather than trips.
         """
-        valid = events.trips(trip_records).where(is_valid())
+        closed_until = F.lit(overall(self.result(), F.max("reporting_ts")))
+        valid = events.trips(trip_records).where(is_valid() & (F.col("record_ts") < closed_until))
         read = valid.selectExpr("1L AS valid", "0L AS counted")
         report = read.union(self.result().selectExpr("0L", "trips")).selectExpr(
             "zeroifnull(sum(valid)) AS valid_trips",
@@ -92,18 +87,18 @@ class FinalCongestionStream(WatermarkedJob):
         return write_and_read(report, f"{self.folder}/late-report")
 
 
-class CongestionAlertStream(StreamJob):
+class CongestionAlertStream(TableJob):
     """Alerts for five-minute buckets in which a cell is much slower than its history.
 
     An alert has one row, however many batches bring trips for it. Late trips update that row, and
     withdraw the alert if they show that traffic was not slow after all.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, baselines: DataFrame, period_ms: int = DAY
-    ):
+    topics = (TRIPS,)
+
+    def __init__(self, spark: SparkSession, folder: str, baselines: DataFrame):
         """`baselines` has each `dropoff_geohash` with its `baseline_mph`; it is read per batch."""
-        super().__init__(spark, folder, period_ms)
+        super().__init__(spark, folder)
         self._baselines = baselines
         self._totals = self.keyed_table("totals", _TOTALS_SCHEMA, _KEYS, F.sum, "reporting_ts")
         schema = (
@@ -112,9 +107,6 @@ class CongestionAlertStream(StreamJob):
         )
         self.alerts = self.keyed_table("alerts", schema, _KEYS, latest_by("trips"), "reporting_ts")
 
-    def source(self, broker: Broker) -> DataFrame:
-        return broker.subscribe(TRIPS.name)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         bucket = bucket_end("record_ts", ALERT_BUCKET_MS).alias("reporting_ts")
         added = (
@@ -138,23 +130,3 @@ class CongestionAlertStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("is_slow").drop("is_slow")
-
-
-def congestion_from_export(
-    trip_export: DataFrame, folder: str, pace: replay.Pace, start_ms: int
-) -> DataFrame:
-    """The whole chain: type an export, write it as JSON lines, replay them, and stream congestion.
-
-    Nothing waits; the pace only sets the records' timestamps. `folder` must be new.
-    """
-    spark = trip_export.sparkSession
-    # Ordered by everything that congestion reads, so the result does not depend on file layout.
-    order = ["pickup_epoch", "dropoff_epoch", *PICKUP, *DROPOFF, "trip_distance"]
-    dataset = f"{folder}/trips"
-    write_ordered_json(type_trips(trip_export), dataset, order)
-    broker = FolderBroker(spark, f"{folder}/topics")
-    route = replay.ROUTES["trips"]
-    replay.replay_dataset(
-        spark, dataset, broker, route, pace, f"{folder}/quarantine", start_ms, wait=None
-    )
-    return CongestionStream(spark, f"{folder}/congestion").run_to_end(broker)

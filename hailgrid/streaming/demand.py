@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import DAY, HOUR, MINUTE, bucket_start
+from hailgrid.functions.clock import HOUR, MINUTE, bucket_start
 from hailgrid.functions.sketches import distinct_sketch, estimate, merged_sketch
 from hailgrid.plans import supply
 from hailgrid.sinks.tables import per_column
 from hailgrid.sources import events
-from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import BOOKINGS, SURGE
-from hailgrid.streaming.jobs import StreamJob
+from hailgrid.streaming.jobs import TableJob
 from hailgrid.workspace import cached
 
 WINDOW_MS = 5 * MINUTE
 SLIDE_MS = MINUTE
 
 
-class SlidingDemandStream(StreamJob):
+class SlidingDemandStream(TableJob):
     """Each cell's records and exact distinct requests over five minutes, at every minute.
 
     The ids seen in each window are stored, and a batch adds only those it is the first to see.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
+    topics = (BOOKINGS,)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._seen = self.append_table(
             "seen", "start_ts bigint, geohash string, booking_id string", "start_ts"
         )
         schema = "start_ts bigint, geohash string, records bigint, num_requests bigint"
         self.table = self.keyed_table("table", schema, ["start_ts", "geohash"], F.sum, "start_ts")
 
-    def source(self, broker: Broker) -> DataFrame:
-        requests = supply.requests(events.bookings(broker.subscribe(BOOKINGS.name)))
+    def source(self, records: DataFrame) -> DataFrame:
+        requests = supply.requests(events.bookings(records))
         minute = bucket_start("record_ts", SLIDE_MS)
         starts = F.sequence(minute - (WINDOW_MS - SLIDE_MS), minute, F.lit(SLIDE_MS))
         return requests.select(F.explode(starts).alias("start_ts"), "geohash", "booking_id")
@@ -42,7 +43,7 @@ class SlidingDemandStream(StreamJob):
         with cached(batch.groupBy(*keys, "booking_id").count()) as ids:
             self._seen.append_unseen(ids, batch_id)
             records = ids.selectExpr(*keys, "count AS records", "0L AS num_requests")
-            new_ids = self._seen.read_load(batch_id).selectExpr(*keys, "0L", "1L")
+            new_ids = self._seen.read_last_load().selectExpr(*keys, "0L", "1L")
             self.table.upsert(self.table.reduce(records.union(new_ids)), batch_id)
 
     def result(self) -> DataFrame:
@@ -51,17 +52,19 @@ class SlidingDemandStream(StreamJob):
         )
 
 
-class ApproximateSurgeStream(StreamJob):
+class ApproximateSurgeStream(TableJob):
     """Hourly requests and drivers per cell, from two sketches of bounded size per hour and cell."""
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
+    topics = (SURGE,)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "hour_ts bigint, geohash string, records bigint, requests binary, drivers binary"
         merge = per_column({"requests": merged_sketch, "drivers": merged_sketch})
         self.table = self.keyed_table("table", schema, ["hour_ts", "geohash"], merge, "hour_ts")
 
-    def source(self, broker: Broker) -> DataFrame:
-        return events.surge_pairs(broker.subscribe(SURGE.name)).select(
+    def source(self, records: DataFrame) -> DataFrame:
+        return events.surge_pairs(records).select(
             bucket_start("record_ts", HOUR).alias("hour_ts"), "geohash", "booking_id", "driver_id"
         )
 

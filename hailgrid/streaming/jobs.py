@@ -1,47 +1,32 @@
 """What all streaming jobs share: a folder, a checkpoint, a trigger, and how they end.
 
 Most jobs must count records however late they come. Spark's state would then grow without end, so
-they keep none and merge every batch into stored tables. A `WatermarkedJob` may give up on late
+they keep none and add every batch to stored tables. A `WatermarkedJob` may give up on late
 records, so it uses Spark's state and the watermark keeps that state bounded.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hailgrid.functions.clock import DAY
-from hailgrid.session import SHARED_CODE_SETTINGS, shuffle_partitions, using_settings
+from hailgrid.session import SHARED_CODE_SETTINGS, private_session, shuffle_partitions
 from hailgrid.sinks.tables import AppendTable, KeyedTable, Merge
-from hailgrid.sources.brokers import Broker
-from hailgrid.streaming.losses import fail_if_files_lost
+from hailgrid.sources.brokers import Broker, FolderBroker
+from hailgrid.sources.topics import Topic
+from hailgrid.streaming.losses import fail_if_records_lost
 from hailgrid.workspace import SharedPath
 
 LATENESS_SECONDS = 5
 
-# For streams that gain nothing from an extra batch whenever the watermark moves.
-ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-# Spark may turn adaptive execution off for a stream. What a job does with a finished batch has no
-# state, and relies on it to split hot keys.
-_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
-# On a mounted disk Hadoop keeps checksums already, and the default way to rename starts processes.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # One store per partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -52,39 +37,23 @@ _Choice = TypeVar("_Choice")
 
 
 class StreamJob(ABC):
-    """A stream and the tables that it fills. Checkpoint and tables share `folder` and one fate.
-
-    `period_ms` is the span of event time per table folder. A batch rewrites the periods that it
-    touches, so a busy deployment should choose an hour or less. It is fixed by the first start.
-    """
+    """A stream and the tables that it fills. Checkpoint and tables share `folder` and one fate."""
 
+    topics: tuple[Topic, ...]
     trigger_seconds = 30
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = self.stream_session = spark
         self.folder = folder
-        self.period_ms = period_ms
         self._checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
-    def source(self, broker: Broker) -> DataFrame:
-        """The streaming part of the job."""
-
-    def writer(self, broker: Broker) -> DataStreamWriter:
-        """Where `source` goes: to `store`, unless the job uses one of Spark's own sinks."""
+    def source(self, *records: DataFrame) -> DataFrame:
+        """The streaming part of the job, from the records of each of its `topics`."""
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Under a rate limit, a file may wait for many batches after it was listed.
-            if broker.is_rate_limited:
-                fail_if_files_lost(self.spark, self._checkpoint)
-            with using_settings(batch.sparkSession, _BATCH_SETTINGS):
-                self.store(batch, batch_id)
-
-        return self.source(broker).writeStream.foreachBatch(handle)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of `source`. Writing the same batch again changes nothing."""
-        raise NotImplementedError
+    @abstractmethod
+    def writer(self, stream: DataFrame, broker: Broker) -> DataStreamWriter:
+        """Where the result of `source` goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -97,12 +66,11 @@ class StreamJob(ABC):
         return self.start_with(broker, availableNow=True)
 
     def start_with(self, broker: Broker, **trigger: str | bool) -> StreamingQuery:
-        self._fix_period()
-        fail_if_files_lost(self.spark, self._checkpoint)
-        writer = self.writer(broker).queryName(self.folder).outputMode("append").trigger(**trigger)
-        # A stream copies the session's settings when it starts.
-        with using_settings(self.spark, self.settings()):
-            return writer.option("checkpointLocation", self._checkpoint).start()
+        self.check_for_losses(broker)
+        subscriber = replace(broker, spark=self.stream_session)
+        stream = self.source(*(subscriber.subscribe(topic.name) for topic in self.topics))
+        writer = self.writer(stream, broker).queryName(self.folder).outputMode("append")
+        return writer.trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, broker: Broker) -> None:
         """Process what the topics hold now; more may follow."""
@@ -113,60 +81,78 @@ class StreamJob(ABC):
         self.catch_up(broker)
         return self.result()
 
-    def settings(self) -> Mapping[str, str]:
-        """What this stream sets differently from the session that starts it."""
-        if SharedPath(self.spark, self.folder).is_on_mounted_disk():
-            return {**SHARED_CODE_SETTINGS, **_MOUNTED_DISK_SETTINGS}
-        return SHARED_CODE_SETTINGS
-
-    def append_table(self, name: str, schema: str, time_column: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema, time_column, self.period_ms)
-
-    def keyed_table(
-        self, name: str, schema: str, keys: list[str], merge: Merge, time_column: str | None
-    ) -> KeyedTable:
-        path = f"{self.folder}/{name}"
-        return KeyedTable(self.spark, path, schema, keys, merge, time_column, self.period_ms)
+    def check_for_losses(self, broker: Broker) -> None:
+        """Fail if unread records are gone. What expired before the first start does not count."""
+        if isinstance(broker, FolderBroker):
+            names = [topic.name for topic in self.topics]
+            firsts = self.first_choice(
+                "publications", lambda: {name: broker.earliest_publication(name) for name in names}
+            )
+            fail_if_records_lost(broker, self._checkpoint, firsts)
 
-    def first_choice(self, name: str, value: _Choice) -> _Choice:
-        """The value first given under this name, for choices that stored data depends on."""
+    def first_choice(self, name: str, choose: Callable[[], _Choice]) -> _Choice:
+        """What was chosen under this name at the first start, for choices that must last."""
         file = SharedPath(self.spark, f"{self.folder}/_{name}.json")
         if not file.exists():
-            file.write_new(json.dumps(value))
+            file.write_new(json.dumps(choose()))
         return json.loads(file.text())
 
-    def _fix_period(self) -> None:
-        """Under another period, stored keys would be looked for in the wrong folders."""
-        first = self.first_choice("period_ms", self.period_ms)
-        if first != self.period_ms:
-            raise ValueError(f"{self.folder} was started with periods of {first} ms")
+
+class TableJob(StreamJob):
+    """A job that hands every batch to `store`."""
+
+    def source(self, records: DataFrame) -> DataFrame:
+        return records
+
+    def writer(self, stream: DataFrame, broker: Broker) -> DataStreamWriter:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.check_for_losses(broker)
+            self.store(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(handle)
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch of `source`. Writing the same batch again changes nothing."""
+
+    def append_table(self, name: str, schema: str, time_column: str | None) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, time_column)
+
+    def keyed_table(
+        self, name: str, schema: str, keys: list[str], merge: Merge, time_column: str | None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, merge, time_column)
 
 
 class WatermarkedJob(StreamJob):
-    """A job that holds rows in Spark's state until the watermark says nothing more can come."""
+    """A job that holds rows in Spark's state until the watermark says nothing more can come.
+
+    Its stream has a session of its own, in which state goes to RocksDB, off the heap, unless the
+    caller's session has chosen a place for it.
+    """
 
-    def settings(self) -> Mapping[str, str]:
-        """State goes to RocksDB, off the heap, unless the session has chosen a place for it."""
-        settings = dict(super().settings())
-        if self.spark.conf.get(_STATE_PROVIDER, None) is None:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        # If operators may be chained, Spark decides lateness by the watermark of the batch before.
+        settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+        if spark.conf.get(_STATE_PROVIDER, None) is None:
             settings |= _ROCKSDB_SETTINGS
-        context = self.spark.sparkContext
-        if context.master.startswith("local"):
+        if spark.sparkContext.master.startswith("local"):
             # On one machine, more state stores than cores only add commits.
-            stores = min(shuffle_partitions(self.spark), context.defaultParallelism)
+            stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
             settings["spark.sql.shuffle.partitions"] = str(stores)
-        return settings
+        self.stream_session = private_session(spark, SHARED_CODE_SETTINGS | settings)
 
-    def with_watermark(self, events: DataFrame, seconds: int = LATENESS_SECONDS) -> DataFrame:
+    def with_watermark(self, events: DataFrame) -> DataFrame:
         """Watermark `record_time`, such that `end_input` moves the watermark past every record.
 
         The marker row is never emitted by a windowed aggregate, as its own window never closes.
         """
-        marker = self.spark.readStream.schema("record_time timestamp_ltz").parquet(
+        marker = self.stream_session.readStream.schema("record_time timestamp_ltz").parquet(
             f"{self.folder}/end-of-input/*.parquet"
         )
         marked = events.unionByName(marker, allowMissingColumns=True)
-        return marked.withWatermark("record_time", f"{seconds} seconds")
+        return marked.withWatermark("record_time", f"{LATENESS_SECONDS} seconds")
 
     def end_input(self) -> None:
         """Declare that no record will follow, so that all windows close. This cannot be undone."""

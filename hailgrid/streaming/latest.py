@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.functions.clock import DAY
 from hailgrid.plans import drivers, weather
 from hailgrid.sinks.tables import KeyedTable, latest_by
 from hailgrid.sources import events
-from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import PINGS, WEATHER
 from hailgrid.streaming.analysis import WEATHER_SCHEMA
-from hailgrid.streaming.jobs import StreamJob
+from hailgrid.streaming.jobs import TableJob
 
 
-class _LatestPerKeyJob(StreamJob):
+class _LatestPerKeyJob(TableJob):
     table: KeyedTable
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -25,24 +23,26 @@ class _LatestPerKeyJob(StreamJob):
 class CurrentWeatherStream(_LatestPerKeyJob):
     """One row per hour: the hour's last logged reading, from whichever station."""
 
+    topics = (WEATHER,)
     trigger_seconds = 60
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.table = self.keyed_table(
             "table", WEATHER_SCHEMA, ["start_ts"], latest_by("record_id"), "start_ts"
         )
 
-    def source(self, broker: Broker) -> DataFrame:
-        readings = events.weather_readings(broker.subscribe(WEATHER.name))
-        return weather.hour_intervals(readings, "record_id")
+    def source(self, records: DataFrame) -> DataFrame:
+        return weather.hour_intervals(events.weather_readings(records), "record_id")
 
 
 class DriverStateStream(_LatestPerKeyJob):
     """Every driver's last known position and availability. Drivers never expire."""
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
+    topics = (PINGS,)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = (
             "driver_id string, record_id bigint, driver_last_ping bigint, driver_available bigint,"
             " driver_latitude double, driver_longitude double, geohash string"
@@ -50,6 +50,5 @@ class DriverStateStream(_LatestPerKeyJob):
         newest = latest_by("driver_last_ping", "record_id")
         self.table = self.keyed_table("table", schema, ["driver_id"], newest, time_column=None)
 
-    def source(self, broker: Broker) -> DataFrame:
-        pings = events.pings(broker.subscribe(PINGS.name))
-        return pings.where(drivers.is_tracked()).select(*self.table.columns)
+    def source(self, records: DataFrame) -> DataFrame:
+        return events.pings(records).where(drivers.is_tracked()).select(*self.table.columns)

@@ -1,54 +1,54 @@
-"""Noticing that files of a topic were lost before a stream could read them.
+"""Noticing that files of a folder topic were lost before a stream could read them.
 
-Kafka's source fails on such a loss by itself. Spark's file source passes silently over a file that
-it planned for a batch and no longer finds, so the plan is looked up in the checkpoint.
+Kafka's source fails on such a loss by itself, while Spark's file source passes over it. Its
+checkpoint tells which files it has seen, and a topic's receipts tell which were published.
 """
 
 import json
-from collections.abc import Iterator
-from itertools import zip_longest
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-
+from hailgrid.sources.brokers import FolderBroker
 from hailgrid.workspace import SharedPath
 
 
 class RecordsLostError(OSError):
-    """Records that a stream knows of are gone, and it has not finished with them."""
-
-
-def fail_if_files_lost(spark: SparkSession, checkpoint: str) -> None:
-    """Raise unless every file of the checkpoint's unfinished batch, if any, still exists."""
-    planned = list(_unfinished_files(SharedPath(spark, checkpoint)))
-    if not planned:
-        return
-    try:
-        spark.read.format("binaryFile").load(planned)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        missing = error.getMessageParameters()["path"]
-        raise RecordsLostError(f"unread records were lost with {missing}") from None
-
-
-def _unfinished_files(checkpoint: SharedPath) -> Iterator[str]:
-    batches = [int(name) for name in (checkpoint / "offsets").names() if name.isdigit()]
-    if not batches or (checkpoint / f"commits/{max(batches)}").exists():
-        return
-    ends, starts = (_positions(checkpoint, max(batches) - back) for back in (0, 1))
-    for source, (start, end) in enumerate(zip_longest(starts, ends)):
-        if end == start or "logOffset" not in end:
-            continue
-        position = json.loads(end)["logOffset"]
-        log = checkpoint / f"sources/{source}/{position}"
-        if not log.exists():
-            log = checkpoint / f"sources/{source}/{position}.compact"
-        entries = map(json.loads, log.text().splitlines()[1:])
-        yield from (unquote(entry["path"]) for entry in entries if entry["batchId"] == position)
-
-
-def _positions(checkpoint: SharedPath, batch: int) -> list[str]:
-    """Where a batch ends in each source; two header lines come first."""
-    return (checkpoint / f"offsets/{batch}").text().splitlines()[2:] if batch >= 0 else []
+    """Records are gone that a stream has not finished with."""
+
+
+def fail_if_records_lost(broker: FolderBroker, checkpoint: str, firsts: Mapping[str, int]) -> None:
+    """`firsts` has, for each topic, the number of the first publication that the stream needs."""
+    finished = defaultdict(set)
+    for path, is_finished in _seen_files(SharedPath(broker.spark, checkpoint)):
+        if is_finished:
+            finished[path.split("/")[-3]].add(_day_and_name(path))
+        elif not SharedPath(broker.spark, path).exists():
+            raise RecordsLostError(f"unread records were lost with {path}")
+    for topic, first in firsts.items():
+        for sent in broker.publications(topic):
+            if sent.number >= first and len(finished[sent.name]) < sent.files:
+                folder = SharedPath(broker.spark, broker.path(topic)) / sent.name
+                waiting = map(_day_and_name, folder.matching("*/*.parquet"))
+                if len(finished[sent.name].union(waiting)) < sent.files:
+                    raise RecordsLostError(f"unread records were lost from {folder}")
+
+
+def _day_and_name(path: str) -> tuple[str, ...]:
+    return tuple(path.split("/")[-2:])
+
+
+def _seen_files(checkpoint: SharedPath) -> Iterator[tuple[str, bool]]:
+    """Every file that the stream has planned for a batch, and whether it committed that batch."""
+    done = [int(name) for name in (checkpoint / "commits").names() if name.isdigit()]
+    # Two header lines come before the batch's end in each source.
+    ends = (checkpoint / f"offsets/{max(done)}").text().splitlines()[2:] if done else []
+    for source in map(int, (checkpoint / "sources").names()):
+        end = json.loads(ends[source])["logOffset"] if ends and ends[source] != "-" else -1
+        folder = checkpoint / f"sources/{source}"
+        logs = [name for name in folder.names() if name.removesuffix(".compact").isdigit()]
+        for log in sorted(logs, key=lambda name: -int(name.removesuffix(".compact"))):
+            for entry in map(json.loads, (folder / log).text().splitlines()[1:]):
+                yield unquote(entry["path"]), entry["batchId"] <= end
+            if log.endswith(".compact"):
+                break

@@ -1,155 +1,166 @@
-"""Streams that match the booking topic with the ping topic, allowing five seconds of lateness."""
+"""Streams that match the booking topic with the ping topic, allowing five seconds of lateness.
 
+The watermark trails the slower topic by that allowance, and records behind it are dropped. Every
+batch is matched by the batch plans, together with the few seconds of records that are still open.
+Only these are kept for the next batch. So a backlog of any length never sits in state, and crowded
+slots are split by what each batch holds, neither of which a stream-stream join can offer.
+"""
+
+import logging
+import uuid
 from abc import abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import DAY, SECOND
+from hailgrid.functions.clock import MICROS_PER_MS, SECOND
 from hailgrid.plans import pairing, surge
+from hailgrid.sinks.tables import AppendTable
 from hailgrid.sources import events
 from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import BOOKINGS, PINGS, SURGE
-from hailgrid.streaming.analysis import SurgeStream
-from hailgrid.streaming.jobs import LATENESS_SECONDS, ONLY_BATCHES_WITH_DATA, WatermarkedJob
+from hailgrid.streaming.analysis import SurgeStream, TwoStoreJob
+from hailgrid.streaming.jobs import LATENESS_SECONDS, TableJob
 from hailgrid.workspace import cached
 
+_log = logging.getLogger(__name__)
 
-def _bookings(broker: Broker) -> DataFrame:
-    return events.bookings(broker.subscribe(BOOKINGS.name))
+_LATENESS_US = LATENESS_SECONDS * SECOND * MICROS_PER_MS
+_BEGINNING, _END = -(2**62), 2**62
+# The load that decides what was still open when the input ended. Batches count from 0.
+_LAST_LOAD = -1
 
 
-def _pings(broker: Broker) -> DataFrame:
-    return pairing.with_cell(events.pings(broker.subscribe(PINGS.name)))
+def _watermark(records: DataFrame) -> int:
+    newest = [time for _, time in records.groupBy("is_booking").max("record_us").collect()]
+    return min(newest) - _LATENESS_US if len(newest) == 2 else _BEGINNING
 
 
-class MatchStream(WatermarkedJob):
-    """Every pair of a booking and a ping, by a stream-stream join."""
+class _MatchingJob(TableJob):
+    topics = (BOOKINGS, PINGS)
+    # Bookings are closed in whole buckets of this length.
+    bucket_us = 1
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        period_ms: int = DAY,
-        salts: Mapping[str, int] | None = None,
-    ):
-        """`salts` spreads crowded cells; the join's state keeps those of the first start."""
-        super().__init__(spark, folder, period_ms)
-        self._salts = salts
-        schema = (
-            "booking_record_id bigint, ping_record_id bigint, geohash string, booking_id string,"
-            " driver_id string, booking_ts bigint, ping_ts bigint"
-        )
-        self.table = self.append_table("table", schema, "booking_ts")
+    @property
+    def open_records(self) -> AppendTable:
+        return self.append_table("open", pairing.BOTH_SIDES_SCHEMA, time_column=None)
 
-    def source(self, broker: Broker) -> DataFrame:
-        bookings, pings = (
-            side.withWatermark("record_time", f"{LATENESS_SECONDS} seconds")
-            for side in (pairing.with_cell(_bookings(broker)), _pings(broker))
-        )
-        return pairing.pairs(bookings, pings, self.first_choice("salts", self._salts))
+    def source(self, bookings: DataFrame, pings: DataFrame) -> DataFrame:
+        return pairing.both_sides(events.bookings(bookings), events.pings(pings))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
+        # The open records are written last, so a batch that they know of is complete.
+        if not self.open_records.missing_loads([batch_id]):
+            return
+        held, watermark = self._held(), _BEGINNING
+        with cached(batch):
+            if batch_id:
+                watermark = _END if self._has_ended() else _watermark(held)
+                if late := batch.where(F.col("record_us") < watermark).count():
+                    message = "%s batch %d dropped %d rows behind the watermark"
+                    _log.warning(message, self.folder, batch_id, late)
+            records = batch.where(F.col("record_us") >= watermark).unionByName(held)
+            self._advance(records, max(watermark, _watermark(records)), batch_id)
+
+    @abstractmethod
+    def decide(self, records: DataFrame, border_us: int, load: int) -> None:
+        """Write what follows from the records; none will come before the border any more."""
+
+    def _held(self) -> DataFrame:
+        return self.open_records.read().withColumn("is_new", F.lit(False))
+
+    def _has_ended(self) -> bool:
+        return not self.open_records.missing_loads([_LAST_LOAD])
+
+    def _advance(self, records: DataFrame, watermark: int, load: int) -> None:
+        time, border = F.col("record_us"), watermark - watermark % self.bucket_us
+        self.decide(records, border, load)
+        reach = F.when(F.col("is_booking"), time).otherwise(time + pairing.SLOT_US)
+        self.open_records.replace(records.where(reach >= border).hint("rebalance"), load)
+
+
+class _PairJob(_MatchingJob):
+    """Emits a pair as soon as both its records have come."""
+
+    def decide(self, records: DataFrame, border_us: int, load: int) -> None:
+        with cached(pairing.crowded_slots(records)) as crowded:
+            self.emit(pairing.pairs(records, crowded), load)
+
+    @abstractmethod
+    def emit(self, pairs: DataFrame, load: int) -> None:
+        """Write a batch's pairs. Writing them again changes nothing."""
+
+
+class _ClosingJob(_MatchingJob):
+    """Judges a booking only once all its pings have come."""
 
-    def settings(self) -> Mapping[str, str]:
-        """Records that can no longer match are forgotten by the next batch that has data."""
-        return {**super().settings(), **ONLY_BATCHES_WITH_DATA}
+    def run_to_end(self, broker: Broker) -> DataFrame:
+        """Also judges the newest bookings. Any record that follows is late."""
+        self.catch_up(broker)
+        if not self._has_ended():
+            self._advance(self._held(), _END, _LAST_LOAD)
+        return self.result()
 
-    def end_input(self) -> None:
-        """Pairs are emitted as soon as they meet, so nothing waits for the end."""
+
+class MatchStream(_PairJob):
+    """Every pair of a booking and a ping."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = (
+            "booking_record_id bigint, ping_record_id bigint, geohash string, booking_id string,"
+            " driver_id string, booking_ts bigint, ping_ts bigint"
+        )
+        self.table = self.append_table("table", schema, time_column=None)
+
+    def emit(self, pairs: DataFrame, load: int) -> None:
+        self.table.append(pairs, load)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class SurgeFeedStream(MatchStream):
-    """Also publishes the pairs to the surge topic, for deployments without an outside feed.
+class SurgeFeedStream(_PairJob):
+    """Publishes the pairs to the surge topic, for deployments without an outside feed.
 
-    After a restart a batch may be published twice, which distinct counts do not notice.
+    A folder topic takes a batch once, however often it is sent. Kafka may get the last batch again
+    after a restart, which distinct counts do not notice.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        target: Broker,
-        period_ms: int = DAY,
-        salts: Mapping[str, int] | None = None,
-    ):
-        super().__init__(spark, folder, period_ms, salts)
+    def __init__(self, spark: SparkSession, folder: str, target: Broker):
+        super().__init__(spark, folder)
         self._target = target
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
-        self._target.publish(SURGE.name, pairing.surge_records(self.table.read_load(batch_id)))
-
-
-class _ClosedWindowJob(WatermarkedJob):
-    """Holds bookings and pings until their window closes, so that one batch can decide it."""
-
-    def closed_windows(
-        self, asks: DataFrame, covers: DataFrame, seconds: int, *identity: str
-    ) -> DataFrame:
-        # Covers run one slot ahead of their pings, which must not shorten the allowance.
-        covers = self.with_watermark(covers, LATENESS_SECONDS + pairing.SLOT_SECONDS)
-        return (
-            self.with_watermark(asks)
-            .unionByName(covers, allowMissingColumns=True)
-            .groupBy(F.window("record_time", f"{seconds} seconds"), "geohash", "slot", *identity)
-            .agg(*pairing.extremes())
-            .drop("window")
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting reads every partition to its end, which is what commits the batch's state.
-        with cached(batch):
-            if batch.count():
-                self.decide(batch, batch_id)
+    def emit(self, pairs: DataFrame, load: int) -> None:
+        sender = self.first_choice("sender", lambda: uuid.uuid4().hex)
+        self._target.publish(SURGE.name, pairing.surge_records(pairs), f"{sender}.{load}")
 
-    @abstractmethod
-    def decide(self, closed: DataFrame, batch_id: int) -> None:
-        """Write the outcome of the windows that this batch closed."""
+    def result(self) -> DataFrame:
+        return self._target.read(SURGE.name)
 
 
-class UnmatchedBookingsStream(_ClosedWindowJob):
+class UnmatchedBookingsStream(_ClosingJob):
     """The booking records that no ping matches, each emitted once no match can still come."""
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "record_id bigint, booking_id string, geohash string, booking_ts bigint"
         self.table = self.append_table("table", schema, "booking_ts")
 
-    def source(self, broker: Broker) -> DataFrame:
-        identity = ("record_id", "booking_id")
-        asks, covers = pairing.asks(_bookings(broker), *identity), pairing.covers(_pings(broker))
-        return self.closed_windows(asks, covers, pairing.SLOT_SECONDS, *identity)
-
-    def decide(self, closed: DataFrame, batch_id: int) -> None:
-        self.table.append(pairing.unpaired_bookings(closed), batch_id)
+    def decide(self, records: DataFrame, border_us: int, load: int) -> None:
+        closed = records.where(F.col("record_us") < border_us)
+        self.table.append(pairing.unpaired_bookings(closed), load)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class RawSurgeStream(_ClosedWindowJob):
-    """Surge counts straight from bookings and pings, without a feed of ready-made pairs."""
+class RawSurgeStream(_ClosingJob, TwoStoreJob):
+    """Surge counts straight from bookings and pings, for both stores. No pairs are formed."""
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
-        self.table = self.keyed_table(
-            "table", SurgeStream.schema, SurgeStream.keys, F.max, "reporting_ts"
-        )
-
-    def source(self, broker: Broker) -> DataFrame:
-        asks = pairing.asks(pairing.with_cell(_bookings(broker)), "booking_id")
-        covers = pairing.covers(_pings(broker), "driver_id")
-        seconds = surge.BUCKET_MS // SECOND
-        return self.closed_windows(asks, covers, seconds, "booking_id", "driver_id")
-
-    def decide(self, closed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(pairing.paired_counts(closed), batch_id)
+    schema, keys = SurgeStream.schema, SurgeStream.keys
+    bucket_us = surge.BUCKET_MS * MICROS_PER_MS
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def decide(self, records: DataFrame, border_us: int, load: int) -> None:
+        closed = records.where(F.col("record_us") < border_us)
+        self.deliver(pairing.surge_counts(closed), load)

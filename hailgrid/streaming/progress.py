@@ -1,12 +1,11 @@
 """A log line for every batch, so that an operator sees streams keep up or drop late records."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from threading import Condition
 from uuid import UUID
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -14,6 +13,8 @@ from pyspark.sql.streaming.listener import (
     QueryTerminatedEvent,
 )
 
+from hailgrid.streaming.jobs import StreamJob
+
 _log = logging.getLogger(__name__)
 
 _LAST_EVENTS_TIMEOUT_SECONDS = 10
@@ -52,12 +53,14 @@ class ProgressLog(StreamingQueryListener):
 
 
 @contextmanager
-def logging_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the streams that run within a block."""
-    listener = ProgressLog()
-    spark.streams.addListener(listener)
+def logging_progress(jobs: Iterable[StreamJob]) -> Iterator[None]:
+    """Log the batches that these jobs run within a block."""
+    listener, sessions = ProgressLog(), {job.stream_session for job in jobs}
+    for session in sessions:
+        session.streams.addListener(listener)
     try:
         yield
     finally:
         listener.wait_for_last_events()
-        spark.streams.removeListener(listener)
+        for session in sessions:
+            session.streams.removeListener(listener)

@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hailgrid.functions.clock import DAY, utc_date
+from hailgrid.functions.clock import utc_date
 from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import ALL_TOPICS, RECORD_SCHEMA, TRIPS, union_topics, with_epoch_times
-from hailgrid.streaming.jobs import StreamJob
+from hailgrid.streaming.jobs import StreamJob, TableJob
 
 
 class ArchiveStream(StreamJob):
     """Every record of all topics, unchanged and exactly once, in a folder per topic and day."""
 
-    def source(self, broker: Broker) -> DataFrame:
-        records = union_topics({topic: broker.subscribe(topic.name) for topic in ALL_TOPICS})
-        return records.withColumn("record_day", utc_date(F.unix_millis("record_time")))
+    topics = ALL_TOPICS
 
-    def writer(self, broker: Broker) -> DataStreamWriter:
-        writer = self.source(broker).writeStream.format("parquet")
+    def source(self, *records: DataFrame) -> DataFrame:
+        named = union_topics(dict(zip(self.topics, records)))
+        return named.withColumn("record_day", utc_date(F.unix_millis("record_time")))
+
+    def writer(self, stream: DataFrame, broker: Broker) -> DataStreamWriter:
+        writer = stream.writeStream.format("parquet")
         return writer.partitionBy("topic", "record_day").option("path", f"{self.folder}/archive")
 
     def result(self) -> DataFrame:
@@ -37,22 +39,26 @@ def archive_manifest(archive: DataFrame) -> DataFrame:
     )
 
 
-class TripDedupStream(StreamJob):
+class TripDedupStream(TableJob):
     """Trip records without their resends, however much later a resend arrives.
 
-    Copies share their record time, so a batch is checked only against its own stored periods.
+    Copies share their record time, so a batch reads only the stored digests of its own times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
-        schema = "record_ts bigint, record_us bigint, record_key string, payload string"
+    topics = (TRIPS,)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "record_ts bigint, digest binary, record_key string, payload string"
         self.table = self.append_table("table", schema, "record_ts")
 
-    def source(self, broker: Broker) -> DataFrame:
-        return with_epoch_times(broker.subscribe(TRIPS.name)).select(*self.table.columns)
+    def source(self, records: DataFrame) -> DataFrame:
+        content = F.to_json(F.struct("record_us", "record_key", "payload"))
+        digested = with_epoch_times(records).withColumn("digest", F.unhex(F.sha2(content, 256)))
+        return digested.select(*self.table.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_unseen(batch.distinct(), batch_id)
+        self.table.append_unseen(batch.distinct(), batch_id, keys=["record_ts", "digest"])
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("record_us")
+        return self.table.read().drop("digest")

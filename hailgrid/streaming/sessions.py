@@ -8,15 +8,14 @@ from hailgrid.operators.intervals import merge_spans
 from hailgrid.plans.drivers import is_free
 from hailgrid.sinks.tables import per_column
 from hailgrid.sources import events
-from hailgrid.sources.brokers import Broker
 from hailgrid.sources.topics import PINGS
-from hailgrid.streaming.jobs import StreamJob
+from hailgrid.streaming.jobs import TableJob
 
 # A longer silence ends a session; one of exactly this length does not.
 SESSION_GAP_MS = 5 * MINUTE
 
 
-class DriverSessionStream(StreamJob):
+class DriverSessionStream(TableJob):
     """Sessions that a ping can still extend or join, however late it comes.
 
     Pings within one five-minute slot always belong to the same session, so the table keeps one
@@ -24,8 +23,10 @@ class DriverSessionStream(StreamJob):
     shares, and a late ping only ever updates a row. Reading chains the spans into sessions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_ms: int = DAY):
-        super().__init__(spark, folder, period_ms)
+    topics = (PINGS,)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = (
             "driver_id string, slot_ts bigint, span_start bigint, span_end bigint,"
             " pings bigint, free_pings bigint"
@@ -33,8 +34,8 @@ class DriverSessionStream(StreamJob):
         merge = per_column({"span_start": F.min, "span_end": F.max})
         self.spans = self.keyed_table("spans", schema, ["driver_id", "slot_ts"], merge, "slot_ts")
 
-    def source(self, broker: Broker) -> DataFrame:
-        pings = events.pings(broker.subscribe(PINGS.name))
+    def source(self, records: DataFrame) -> DataFrame:
+        pings = events.pings(records)
         return pings.where(F.col("driver_id").isNotNull()).select(
             "driver_id",
             bucket_start("record_ts", SESSION_GAP_MS).alias("slot_ts"),

@@ -8,12 +8,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.session import using_settings
 from hailgrid.sinks.parquet import write_and_read
 
-# Without this, a cached aggregate keeps all its shuffle partitions, however small they are.
-_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-
 BROADCAST_BYTES = 32 << 20
 
 
@@ -36,11 +32,8 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        """The bytes of a file."""
-        return self._fs.getFileStatus(self._path).getLen()
-
-    def is_on_mounted_disk(self) -> bool:
-        return self._fs.getUri().getScheme() == "file"
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder does not exist."""
@@ -73,6 +66,9 @@ class SharedPath:
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 
+    def set_modified(self, epoch_ms: int) -> None:
+        self._fs.setTimes(self._path, epoch_ms, -1)
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that does not exist yet."""
         self._fs.mkdirs(target._path.getParent())
@@ -104,6 +100,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(SharedPath(spark, shared_root(spark)).new_temporary_folder(label))
 
 
+def output_folder(spark: SparkSession, folder: str | None, label: str) -> str:
+    """Where a job writes: the folder that its caller wants to keep, or else a scratch folder."""
+    return folder or scratch_folder(spark, label)
+
+
+@contextmanager
+def recovery_folder(parent: SharedPath, label: str) -> Iterator[SharedPath]:
+    """A new folder that is removed if the block succeeds, and left to recover from if it fails."""
+    folder = parent / f"{label}-{uuid.uuid4().hex}"
+    folder._fs.mkdirs(folder._path)
+    yield folder
+    folder._fs.delete(folder._path, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage, cutting their lineage."""
     return write_and_read(rows, scratch_folder(rows.sparkSession, label))
@@ -158,8 +168,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    with using_settings(rows.sparkSession, _SIZED_CACHE):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:

@@ -24,6 +24,13 @@ def metres_between(start: tuple[float, float], end: tuple[float, float]) -> int:
     return math.floor(2 * 6_371_000 * math.asin(math.sqrt(haversine)) + 0.5)
 
 
+def geohash_centre(cell: str) -> tuple[float, float]:
+    bounds = [[-180.0, 180.0], [-90.0, 90.0]]
+    for place, bit in enumerate("".join(f"{ALPHABET.index(digit):05b}" for digit in cell)):
+        bounds[place % 2][bit == "0"] = sum(bounds[place % 2]) / 2
+    return sum(bounds[1]) / 2, sum(bounds[0]) / 2
+
+
 def closest_first(seekers: dict, partners: dict) -> dict:
     """Each seeker's (partner, metres), by walking through all pairs from the closest."""
     pairs = sorted(
@@ -37,3 +44,22 @@ def closest_first(seekers: dict, partners: dict) -> dict:
             matched[seeker] = (partner, metres)
             taken.add(partner)
     return {seeker: matched.get(seeker, (None, None)) for seeker in seekers}
+
+
+def largest_matching(options: dict) -> int:
+    """The most pairs of a key and one of its options that share no member, by augmenting paths."""
+    owners, chosen = {}, {}
+    for root in options:
+        reached_from, queue, free = {}, [root], None
+        while queue and free is None:
+            holder = queue.pop()
+            for option in options[holder] - reached_from.keys():
+                reached_from[option] = holder
+                if option in owners:
+                    queue.append(owners[option])
+                else:
+                    free = option
+        while free is not None:
+            holder = owners[free] = reached_from[free]
+            chosen[holder], free = free, chosen.get(holder)
+    return len(owners)

@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from hailgrid.session import build_session, local_settings, using_settings
+from hailgrid.session import build_session, local_settings
 from hailgrid.sources.exports import TRIP_COLUMNS
 from tests.building import MIDNIGHT, exported, trip, write_awkward_data
+from tests.observing import using_settings
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import pytest
 
 from hailgrid import cli
 from hailgrid.plans import loads
+from hailgrid.plans.index import CongestionIndex
 from hailgrid.sources.brokers import FolderBroker
 from hailgrid.streaming.analysis import Analysis
 from tests.building import booking, ping, record, trip, write_rows
@@ -69,3 +70,30 @@ def test_only_the_named_days_are_loaded_and_each_once(spark, tmp_path):
         cli.main(["load", "hourly-congestion", str(tmp_path), f"{tmp_path}/table", *days])
     table = loads.hourly_congestion_table(spark, f"{tmp_path}/table").read()
     assert rows_of(table.select("trips", "loads")) == [(2, 2)]
+
+
+def test_an_index_is_loaded_by_day_and_compacted(spark, tmp_path):
+    records = [record(day, 0, trip(), arrival=day * 86_400) for day in range(3)]
+    write_rows(tmp_path / "trip_topic.parquet", "trip_topic", records)
+    index = f"{tmp_path}/index"
+    cli.main(["load", "congestion-index", str(tmp_path), index, "2024-03-25", "2024-03-26"])
+    cli.main(["compact", index, "2024-03-25"])
+    rows = CongestionIndex(spark, index).read().select("bucket_seconds", "partial_rows")
+    assert rows_of(rows) == [(3600, 2)]
+
+
+def test_a_finished_stream_closes_its_windows_and_reports_late_trips(spark, tmp_path):
+    write_rows(tmp_path / "trip_topic.parquet", "trip_topic", [record(1, 0, trip())])
+    cli.main(["stream", f"{tmp_path}/out", "final-congestion", "--finish", f"--topics={tmp_path}"])
+    report = spark.read.parquet(f"{tmp_path}/out/final-congestion/late-report")
+    assert rows_of(report) == [(1, 1, 0)]
+
+
+def test_a_querys_own_tables_can_be_kept(spark, awkward_data, tmp_path):
+    keep = f"--keep={tmp_path}/kept"
+    cli.main(["query", "trip_payload_decode", awkward_data, keep])
+    malformed = spark.read.parquet(f"{tmp_path}/kept/table").where("malformed")
+    assert malformed.count() == spark.read.parquet(f"{tmp_path}/kept/quarantine").count() > 0
+    for name, refusal in [("cell_dashboard", "is not empty"), ("surge_ratio", "writes no tables")]:
+        with pytest.raises(SystemExit, match=refusal):
+            cli.main(["query", name, awkward_data, keep])

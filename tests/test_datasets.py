@@ -1,15 +1,16 @@
-"""Dataset generation from CSV files, ordered export, replay, and the command line."""
+"""Dataset generation from CSV files, ordered export, and replay."""
 
 import json
 import math
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from hailgrid.functions.clock import DAY
 from hailgrid.plans import datasets, replay
 from hailgrid.queries import datasets as queries
-from hailgrid.session import using_settings
 from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.exports import split_trip_lines
 from hailgrid.sources.lines import read_numbered_lines
@@ -17,6 +18,7 @@ from hailgrid.sources.tables import Tables
 from hailgrid.sources.topics import TRIPS
 from tests.building import MIDNIGHT, exported, trip, write_data
 from tests.comparing import rows_of, select_rows
+from tests.observing import data_files, files_scanned, using_settings
 
 
 def lines_in(folder: Path) -> list[dict]:
@@ -61,6 +63,26 @@ def test_datasets_are_complete_ordered_and_replaced(spark, many_partitions, csv_
     ]
 
 
+def test_typed_trips_are_cached_while_datasets_are_written_and_released_after(
+    spark, csv_files, tmp_path, monkeypatch
+):
+    seen, write_trips = [], datasets.write_trips
+
+    def watched(trips, folder):
+        seen.extend((trips, trips.storageLevel))
+        write_trips(trips, folder)
+
+    monkeypatch.setattr(datasets, "write_trips", watched)
+    datasets.generate_datasets(spark, *csv_files, str(tmp_path / "datasets"))
+    trips, while_writing = seen
+    assert while_writing.useMemory and not trips.storageLevel.useMemory
+
+
+def test_every_sampled_ping_is_of_a_free_driver(spark, sample_data):
+    flags = queries.driver_pings_dataset(spark, sample_data).select("driver_available")
+    assert rows_of(flags.distinct()) == [(1,)]
+
+
 SAMPLED = [
     (queries.booking_requests_dataset, "B", 0.4, ["pp", "dp", "pd", "dd"]),
     (queries.driver_pings_dataset, "D", 0.5, ["pp", "dd", "pd"]),
@@ -128,6 +150,20 @@ def test_no_line_is_too_long_or_too_wide_to_split(spark):
     assert rows_of(split) == [(None, True), (None, True), (60_000, False)]
 
 
+class PretendClock:
+    """Time passes only in sleeps, each of which overruns by `delay` and is told to `on_sleep`."""
+
+    def __init__(self, on_sleep=lambda seconds: None, delay: float = 0):
+        self._now, self._on_sleep, self._delay = 0.0, on_sleep, delay
+
+    def monotonic(self) -> float:
+        return self._now
+
+    def sleep(self, seconds: float) -> None:
+        self._on_sleep(seconds)
+        self._now += seconds + self._delay
+
+
 def test_replay_sends_burst_after_burst_and_sets_bad_lines_aside(spark, tmp_path):
     # Made-up lines, some broken on purpose.
     lines = [
@@ -140,16 +176,9 @@ def test_replay_sends_burst_after_burst_and_sets_bad_lines_aside(spark, tmp_path
     (tmp_path / "data.json").write_text("\n".join(lines), newline="")
     broker, quarantine = FolderBroker(spark, str(tmp_path)), str(tmp_path / "quarantine")
     pauses = []
-    replay.replay_dataset(
-        spark,
-        str(tmp_path / "data.json"),
-        broker,
-        replay.Route("topic", ("a", "b")),
-        replay.Pace(burst_size=2, pause_seconds=3),
-        quarantine,
-        start_ms=0,
-        wait=lambda seconds: pauses.append((seconds, broker.read("topic").count())),
-    )
+    clock = PretendClock(lambda seconds: pauses.append((seconds, broker.read("topic").count())))
+    sending = replay.Replay(broker, replay.Pace(burst_size=2, pause_seconds=3), quarantine, 0)
+    sending.send_dataset(str(tmp_path / "data.json"), replay.Route("topic", ("a", "b")), clock)
     assert pauses == [(3, 1), (3, 2)]
     sent = broker.read("topic").selectExpr("unix_seconds(record_time)", "record_key", "payload")
     assert rows_of(sent) == [
@@ -159,3 +188,39 @@ def test_replay_sends_burst_after_burst_and_sets_bad_lines_aside(spark, tmp_path
     ]
     set_aside = spark.read.parquet(quarantine).select("line_number", "reason")
     assert rows_of(set_aside) == [(1, "bad_json"), (3, "bad_key")]
+
+
+def replay_numbers(spark, folder: Path, pace: replay.Pace, **timing) -> FolderBroker:
+    """Send the numbers below 300, under three keys, from two files of which the later is larger."""
+    (folder / "data").mkdir(exist_ok=True)
+    for name, numbers in (("a", range(40)), ("b", range(40, 300))):
+        lines = (json.dumps({"key": n % 3, "n": n}) for n in numbers)
+        (folder / "data" / f"{name}.json").write_text("\n".join(lines))
+    broker = FolderBroker(spark, str(folder))
+    sending = replay.Replay(broker, pace, str(folder / "quarantine"), MIDNIGHT)
+    sending.send_dataset(str(folder / "data"), replay.Route("topic", ("key",)), **timing)
+    return broker
+
+
+def test_two_replays_keep_line_order_under_unique_rising_ids(spark, tmp_path, many_partitions):
+    for clock in (None, PretendClock()):
+        broker = replay_numbers(spark, tmp_path, replay.Pace(200, 1), clock=clock)
+    files = sorted(data_files(broker.path("topic")))
+    records = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert [row["record_id"] for row in records] == list(range(600))
+    assert [json.loads(row["payload"])["n"] for row in records] == list(range(300)) * 2
+    assert files == sorted(files, key=lambda file: file.stat().st_mtime_ns)
+
+
+@pytest.mark.parametrize("delay, linger_seconds", [(99, 0), (0, 99)])
+def test_bursts_that_are_due_go_out_together(spark, tmp_path, delay, linger_seconds):
+    timing = {"clock": PretendClock(delay=delay), "linger_seconds": linger_seconds}
+    broker = replay_numbers(spark, tmp_path, replay.Pace(1, 1), **timing)
+    assert [sent.end_id for sent in broker.publications("topic")] == [1, 101, 201, 300]
+
+
+def test_one_day_of_a_published_topic_is_read_from_that_days_files(spark, tmp_path):
+    broker = replay_numbers(spark, tmp_path, replay.Pace(100, 86_400), clock=None)
+    second_day = broker.read("topic", days=[MIDNIGHT // DAY + 1])
+    assert (files_scanned(broker.read("topic")), files_scanned(second_day)) == (3, 1)
+    assert rows_of(second_day.select("record_id")) == [(n,) for n in range(100, 200)]

@@ -2,7 +2,7 @@
 
 import heapq
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,10 @@ from hailgrid.functions.sketches import distinct_sketch, estimate, merged_sketch
 from hailgrid.operators.communities import find_communities
 from hailgrid.operators.graph import page_rank
 from hailgrid.queries import fleet, network
-from tests.comparing import rows_of, select_rows
+from hailgrid.queries.definitions import sql_definitions
+from tests.brute_force import closest_first, geohash_centre
+from tests.building import MIDNIGHT, record, trip, write_data
+from tests.comparing import rows_of, run_sql, select_rows
 
 ROUTES = """
     SELECT pickup_geohash, dropoff_geohash, count(*) FROM live_trips
@@ -97,6 +100,37 @@ def test_communities_recover_planted_groups(spark):
     assert rows_of(found.select("node", "community")) == [(n, g[0]) for g in groups for n in g]
 
 
+def test_thousands_of_light_communities_all_merge(spark):
+    """Each group is two halves that belong together, and that no single node gains by leaving."""
+    bonds = [("a0", "a1", 3), ("b0", "b1", 3), ("a0", "b0", 1), ("a1", "b1", 1)]
+    edges = [(f"{n:04}{a}", f"{n:04}{b}", weight) for n in range(1500) for a, b, weight in bonds]
+    found = find_communities(spark.createDataFrame(edges, EDGE_SCHEMA), [F.left("node", F.lit(5))])
+    assert all(row.community == f"{row.node[:4]}a0" for row in found.collect())
+
+
+def test_spare_cars_fill_the_nearest_gaps_until_either_run_out(spark, data_dir):
+    hours = defaultdict(lambda: ({}, {}))
+    for row in run_sql(sql_definitions()["cell_net_flow"], data_dir).to_pylist():
+        cell, flow = row["geohash"], row["net_flow"]
+        cars = {(cell, number): geohash_centre(cell) for number in range(abs(flow))}
+        hours[row["hour_ts"]][flow > 0].update(cars)
+    expected = Counter(
+        (hour, car and car[0], gap[0], metres)
+        for hour, sides in hours.items()
+        for gap, (car, metres) in closest_first(*sides).items()
+    )
+    moves = network.fleet_rebalancing_moves(spark, data_dir).collect()
+    assert len(moves) == len(expected)
+    assert {(*move[:3], move.distance_m): move.cars for move in moves} == expected
+
+
+def test_cars_cross_the_corner_where_four_map_squares_meet(spark, tmp_path):
+    crossing = trip(pickup=(44.9999, -33.7501), dropoff=(45.0001, -33.7499))
+    data_dir = write_data(tmp_path, trip_topic=[record(n, 0, crossing) for n in range(10)])
+    moves = network.fleet_rebalancing_moves(spark, data_dir)
+    assert rows_of(moves) == [(MIDNIGHT, "g20000", "epzzzz", 10, 1058)]
+
+
 def test_duration_quantiles_hold_their_rank(spark, data_dir):
     select = "SELECT pickup_geohash, list(duration_ms) FROM live_trips WHERE is_valid GROUP BY 1"
     durations = {cell: sorted(values) for cell, values in select_rows(select, data_dir)}

@@ -1,14 +1,14 @@
 """The general operators against plain Python, on inputs whose keys span several partitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hailgrid.operators import matching
+from hailgrid.operators import matching, spatial
 from hailgrid.operators.asof import asof_join
 from hailgrid.operators.graph import components_of_small_graph, shortest_paths
 from hailgrid.operators.intervals import merge_spans
@@ -21,7 +21,8 @@ from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-MEMBERS = "team int, is_seeker boolean, id string, latitude double, longitude double"
+MEMBERS = "team int, is_seeker boolean, id string, latitude double, longitude double, units int"
+LOCATED = "key int, {} int, latitude double, longitude double, time int"
 
 
 @pytest.fixture
@@ -122,67 +123,120 @@ def clustered_place(draw):
     return 45.002 + draw.uniform(-spread, spread), -33.745 + draw.uniform(-spread, spread)
 
 
-def test_nearest_points_equal_a_comparison_with_every_point(spark, draw):
-    points = [(n % 2, n, *clustered_place(draw), draw.randrange(3, 99)) for n in range(800)]
-    probes = [(n % 3, n, *clustered_place(draw), draw.randrange(99)) for n in range(150)]
-    probes.append((0, 150, -45.0, 146.0, 99))
+def places_in_square(draw, count: int, corner: tuple[float, float], degrees: float) -> list[tuple]:
+    return [tuple(edge + draw.random() * degrees for edge in corner) for _ in range(count)]
+
+
+def assert_finds_nearest(spark, probes: list[tuple], points: list[tuple], leaf_size: int) -> None:
     expected = []
     for key, probe, *here, time in probes:
         near = [(metres_between(here, p), n) for k, n, *p, t in points if k == key and t <= time]
         if near:
             expected.append((probe, *min(near)))
-    schema = "key int, {} int, latitude double, longitude double, time int"
     found = nearest_points(
-        spark.createDataFrame(probes, schema.format("probe")),
-        spark.createDataFrame(points, schema.format("point")),
+        spark.createDataFrame(probes, LOCATED.format("probe")),
+        spark.createDataFrame(points, LOCATED.format("point")),
         ["key"],
-        leaf_size=4,
+        leaf_size,
     )
     assert rows_of(found) == expected
 
 
-@pytest.mark.parametrize("task_limit", [1000, 70])
-def test_matching_equals_sorting_all_pairs(spark, draw, task_limit):
-    def place():
-        """On a coarse lattice, so that many distances tie."""
-        return 45 + draw.randrange(25) / 1e4, -33.75 + draw.randrange(25) / 1e4
+def test_nearest_points_equal_a_comparison_with_every_point(spark, draw):
+    points = [(n % 2, n, *clustered_place(draw), draw.randrange(3, 99)) for n in range(800)]
+    probes = [(n % 3, n, *clustered_place(draw), draw.randrange(99)) for n in range(150)]
+    assert_finds_nearest(spark, [*probes, (0, 150, -45.0, 146.0, 99)], points, leaf_size=4)
+
+
+def test_twice_the_crowd_within_a_metre_takes_about_twice_the_comparisons(spark, draw, monkeypatch):
+    def crowd(size: int) -> list[tuple]:
+        """The smaller its id, the later a point opens, so no square's smallest id is of any use."""
+        places = places_in_square(draw, size, (45.002, -33.745), degrees=1e-5)
+        return [(0, n, *place, size - n) for n, place in enumerate(places)]
+
+    def counting(step):
+        def counted(*arguments):
+            comparisons[-1] += (rows := step(*arguments)).count()
+            return rows
+
+        return counted
 
-    sizes = [(1, 0), (0, 1), (1, 1), (5, 2), (2, 5), (60, 50), (80, 0), (0, 80), (1, 80)]
+    comparisons = []
+    for name in ("_visits", "_compare"):
+        monkeypatch.setattr(spatial, name, counting(getattr(spatial, name)))
+    for size in (600, 1200):
+        comparisons.append(0)
+        assert_finds_nearest(spark, crowd(size), crowd(size), leaf_size=32)
+    assert comparisons[1] < min(2.6 * comparisons[0], 1200 * 1200 / 20)
+
+
+def assert_matches_closest_first(spark, groups: list[tuple[dict, dict]], task_limit: int) -> None:
+    """Both sides use the same ids, which must not confuse them."""
     members, expected = [], []
-    for group, counts in enumerate(sizes):
-        # Both sides use the same ids, which must not confuse them.
-        seekers, partners = ({f"m{n}": place() for n in range(count)} for count in counts)
-        members += [(group, True, name, *spot) for name, spot in seekers.items()]
-        members += [(group, False, name, *spot) for name, spot in partners.items()]
+    for group, (seekers, partners) in enumerate(groups):
+        members += [(group, True, name, *place, 1) for name, place in seekers.items()]
+        members += [(group, False, name, *place, 1) for name, place in partners.items()]
         expected += [(group, s, *match) for s, match in closest_first(seekers, partners).items()]
     matched = match_closest_first(spark.createDataFrame(members, MEMBERS), ["team"], task_limit)
-    assert rows_of(matched) == sorted(expected)
+    assert rows_of(matched.drop("units")) == sorted(expected)
 
 
-def test_a_crowd_on_one_spot_is_matched_in_a_few_passes(spark, draw, monkeypatch):
-    def side(on_spot: int, spot: tuple[float, float], scattered: int) -> dict:
-        around = [(45 + draw.random() / 500, -33.7 + draw.random() / 500) for _ in range(scattered)]
+@pytest.fixture
+def one_pass(monkeypatch) -> Mock:
+    counted = Mock(wraps=matching._certain_pairs)
+    monkeypatch.setattr(matching, "_certain_pairs", counted)
+    return counted
+
+
+def lattice_place(draw):
+    """On a coarse lattice, so that many distances tie."""
+    return 45 + draw.randrange(25) / 1e4, -33.75 + draw.randrange(25) / 1e4
+
+
+@pytest.mark.parametrize("task_limit", [1000, 70])
+def test_matching_equals_sorting_all_pairs(spark, draw, task_limit):
+    sizes = [(1, 0), (0, 1), (1, 1), (5, 1), (5, 2), (2, 5), (60, 50), (80, 0), (0, 80), (1, 80)]
+    groups = [[{f"m{n}": lattice_place(draw) for n in range(c)} for c in pair] for pair in sizes]
+    assert_matches_closest_first(spark, groups, task_limit)
+
+
+@pytest.mark.parametrize("task_limit", [1000, 40])
+def test_a_member_with_several_units_is_matched_like_as_many_members(spark, draw, task_limit):
+    members = [
+        (0, is_seeker, f"m{n}", *lattice_place(draw), draw.randrange(1, 5 + is_seeker))
+        for is_seeker in (True, False)
+        for n in range(30)
+    ]
+    singles = (
+        {(m[2], unit): m[3:5] for m in members if m[1] == side for unit in range(m[5])}
+        for side in (True, False)
+    )
+    expected = Counter(
+        (seeker[0], partner and partner[0], metres)
+        for seeker, (partner, metres) in closest_first(*singles).items()
+    )
+    matched = match_closest_first(spark.createDataFrame(members, MEMBERS), ["team"], task_limit)
+    found = [((row.id, row.partner, row.distance_m), row.units) for row in matched.collect()]
+    assert sorted(found, key=str) == sorted(expected.items(), key=str)
+
+
+def test_crowds_on_one_spot_or_facing_each_other_take_few_passes(spark, draw, one_pass):
+    def side(on_spot: int, spot: tuple[float, float], scattered: int, north: float = 45) -> dict:
+        around = places_in_square(draw, scattered, (north, -33.7), degrees=1e-3)
         places = draw.sample([spot] * on_spot + around, on_spot + scattered)
         return {f"m{n}": place for n, place in enumerate(places)}
 
-    stand, car_park = (45.001, -33.699), (45.0011, -33.699)
+    stand, car_park = (45.0005, -33.6995), (45.0006, -33.6995)
     groups = [
-        (side(150, stand, 0), side(120, stand, 0)),
-        (side(150, stand, 4), side(120, car_park, 4)),
-        (side(150, stand, 4), side(0, stand, 170)),
-        (side(0, stand, 120), side(150, stand, 4)),
+        (side(300, stand, 0), side(240, stand, 0)),
+        (side(300, stand, 8), side(240, car_park, 8)),
+        (side(300, stand, 8), side(0, stand, 300)),
+        (side(0, stand, 240), side(300, stand, 8)),
+        (side(0, stand, 300), side(0, stand, 300, north=45.003)),
     ]
-    members, expected = [], []
-    for group, (seekers, partners) in enumerate(groups):
-        members += [(group, True, name, *place) for name, place in seekers.items()]
-        members += [(group, False, name, *place) for name, place in partners.items()]
-        expected += [(group, s, *match) for s, match in closest_first(seekers, partners).items()]
-    one_pass = Mock(wraps=matching._certain_pairs)
-    monkeypatch.setattr(matching, "_certain_pairs", one_pass)
-    matched = match_closest_first(spark.createDataFrame(members, MEMBERS), ["team"], task_limit=20)
-    assert rows_of(matched) == sorted(expected)
-    # Each of the four members scattered around a spot can hold up its queue once.
-    assert one_pass.call_count <= 1 + 4
+    assert_matches_closest_first(spark, groups, task_limit=240)
+    # A pass matches about half the members at the front, and the last 240 need no pass.
+    assert one_pass.call_count <= 4
 
 
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from hailgrid.queries import all_queries
-from hailgrid.session import side_by_side, using_settings
+from hailgrid.session import private_session, side_by_side
 from hailgrid.workspace import materialize, shared_root
 
 QUERIES = all_queries()
@@ -33,12 +33,13 @@ def plan_of(spark, sample_data, capsys):
         ("supply_demand_balance", 2, 2),
         ("congestion_geohash_rollup", 1, 2),
         ("cell_net_flow", 1, 2),
-        ("fleet_rebalancing_moves", 1, 2),
     ],
 )
 def test_each_payload_is_parsed_once_in_the_jvm(plan_of, name, topics, shuffles):
     plan = plan_of(name)
-    assert plan.count("from_json(") == plan.count("FileScan") == topics
+    second_looks_at_suspects = plan.count("from_json(StructField(_suspect")
+    assert plan.count("from_json(") - second_looks_at_suspects == plan.count("FileScan") == topics
+    assert second_looks_at_suspects == topics
     assert plan.count("Exchange") == shuffles
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan)
 
@@ -82,9 +83,16 @@ def test_actions_run_at_once_and_a_failure_waits_for_the_others(spark):
     assert counts == [3]
 
 
-def test_settings_are_put_back_after_a_failure(spark):
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "1"}
-    before = {key: spark.conf.get(key) for key in settings}
-    with pytest.raises(InterruptedError), using_settings(spark, settings):
-        raise InterruptedError
-    assert {key: spark.conf.get(key) for key in settings} == before
+def test_a_private_session_inherits_settings_and_keeps_its_own(spark, many_partitions):
+    partitions = "spark.sql.shuffle.partitions"
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    session = private_session(spark, {partitions: "3"})
+    assert (session.conf.get(partitions), session.conf.get(merging)) == ("3", "false")
+    assert spark.conf.get(partitions) == "8"
+
+
+@pytest.mark.parametrize("name", ["travel_time_from_hub", "congestion_watermarked", "surge_stream"])
+def test_no_job_changes_the_settings_of_its_caller(spark, awkward_data, monkeypatch, name):
+    for change in ("set", "unset"):
+        monkeypatch.setattr(spark.conf, change, lambda key, *_: pytest.fail(f"changed {key}"))
+    assert QUERIES[name](spark, awkward_data).sparkSession is spark

@@ -1,19 +1,23 @@
-"""Stored tables: repeated loads, interrupted writes, and periods that must stay untouched."""
+"""Stored tables: repeated loads, interrupted writes, and what a load may cost."""
 
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import DAY
-from hailgrid.plans import congestion, loads
+from hailgrid.functions.clock import DAY, HOUR
+from hailgrid.operators import lookups
+from hailgrid.plans import congestion, index, loads
+from hailgrid.plans.index import CongestionIndex
 from hailgrid.queries.definitions import sql_definitions
-from hailgrid.sinks import tables
 from hailgrid.sinks.tables import AppendTable, KeyedTable
 from hailgrid.sources.tables import Tables
 from hailgrid.sources.topics import SURGE, TRIPS
+from hailgrid.workspace import SharedPath
 from tests.building import MIDNIGHT, exported, trip, write_data
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.observing import data_files, rows_in
 
 SCHEMA = "ts bigint, cell string, total bigint"
 
@@ -24,55 +28,72 @@ def totals(spark, tmp_path):
 
 
 def frame(spark, *rows):
-    return spark.createDataFrame(rows, SCHEMA)
+    values = ", ".join(str(row).replace("None", "NULL") for row in rows)
+    return spark.sql(f"VALUES {values} AS rows(ts, cell, total)").coalesce(1)
 
 
-def test_upsert_merges_by_key_and_rewrites_only_its_own_periods(spark, totals, tmp_path):
+def stop(*_):
+    raise InterruptedError
+
+
+def test_upsert_merges_by_key_and_rewrites_nothing(spark, totals, tmp_path):
     assert rows_of(totals.read()) == []
     totals.upsert(frame(spark, (0, None, 1), (0, "a", None), (DAY, "a", 5)), 0)
-    other_day = set(tmp_path.glob(f"rows/period={DAY}/*"))
+    earlier = data_files(tmp_path)
     for _ in range(2):
         totals.upsert(frame(spark, (0, None, 2), (0, "b", 3)), 1)
     assert rows_of(totals.read()) == [(0, None, 3), (0, "a", None), (0, "b", 3), (DAY, "a", 5)]
-    assert other_day == set(tmp_path.glob(f"rows/period={DAY}/*")) != set()
-    assert totals.applied_loads() == [0, 1]
+    assert earlier < data_files(tmp_path) and rows_in(data_files(tmp_path) - earlier) == 2
+    assert totals.missing_loads(range(-1, 3)) == [-1, 2]
     with pytest.raises(ValueError, match="already applied"):
         totals.upsert(frame(spark, (0, "b", 3)), 1, 2)
 
 
-@pytest.mark.parametrize("calls_that_succeed", [0, 1])
+@pytest.mark.parametrize("earlier_loads", [1, 8])
 @pytest.mark.parametrize("next_loads", [(1, 2), (2, 1)])
-def test_an_interrupted_upsert_counts_once(
-    spark, totals, monkeypatch, calls_that_succeed, next_loads
-):
-    """Loads are recorded once after staging and once after publishing; stop before either."""
-    totals.upsert(frame(spark, (0, "a", 1)), 0)
-    remaining = iter([tables._record_loads] * calls_that_succeed)
-
-    def record_or_stop(*arguments):
-        record = next(remaining, None)
-        if record is None:
-            raise InterruptedError
-        record(*arguments)
-
+def test_an_interrupted_upsert_counts_once(spark, totals, monkeypatch, earlier_loads, next_loads):
+    """After eight loads, what is interrupted is the joining of their parts."""
+    for load in range(earlier_loads):
+        totals.upsert(frame(spark, (0, "a", 1)), -load)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "_record_loads", record_or_stop)
+        patch.setattr(SharedPath, "write_new", stop)
         totals.upsert(frame(spark, (0, "a", 10)), 1)
+    assert rows_of(totals.read()) == [(0, "a", earlier_loads)]
     for load in next_loads:
         totals.upsert(frame(spark, (0, "a", 10**load)), load)
-    assert rows_of(totals.read()) == [(0, "a", 111)]
+    assert rows_of(totals.read()) == [(0, "a", 110 + earlier_loads)]
+
+
+def test_many_small_loads_leave_few_files_and_spare_the_large_part(spark, totals, tmp_path):
+    many = spark.range(50_000, numPartitions=1)
+    totals.upsert(many.selectExpr("id AS ts", "uuid() AS cell", "0 AS total"), 0)
+    large = data_files(tmp_path)
+    for load in range(1, 101):
+        late = ((load * HOUR - hours * HOUR, "a", 1) for hours in range(25))
+        totals.upsert(frame(spark, *late), load)
+    assert large < data_files(tmp_path) and len(data_files(tmp_path)) <= 32
+    assert len(totals.read().inputFiles()) <= 10
+    assert rows_of(totals.read().selectExpr("count(*)", "sum(total)")) == [(50_124, 2500)]
+
+
+def test_a_lookup_asks_the_files_for_its_own_times_only(spark, totals, capsys):
+    totals.upsert(frame(spark, (5, "a", 1), (HOUR, "a", 2), (DAY, "a", 3), (None, "a", 4)), 0)
+    found = totals.read_keys_of(frame(spark, (5, "a", 0), (DAY, "a", 0), (None, "a", 0)))
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(ts,5),LessThanOrEqual(ts,5))" in capsys.readouterr().out
+    assert rows_of(found) == [(None, "a", 4), (5, "a", 1), (DAY, "a", 3)]
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_append_unseen_skips_other_loads_rows_but_repeats_its_own(
     spark, tmp_path, monkeypatch, broadcast_keys
 ):
-    monkeypatch.setattr(tables, "MOST_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(lookups, "MOST_BROADCAST_KEYS", broadcast_keys)
     table = AppendTable(spark, str(tmp_path), SCHEMA, "ts")
     table.append_unseen(frame(spark, (0, None, 1)), 0)
     for _ in range(2):
         table.append_unseen(frame(spark, (0, None, 1), (0, "a", 1), (-1, None, 1)), 1)
-        assert rows_of(table.read_load(1)) == [(-1, None, 1), (0, "a", 1)]
+        assert rows_of(table.read_last_load()) == [(-1, None, 1), (0, "a", 1)]
     assert rows_of(table.read()) == [(-1, None, 1), (0, None, 1), (0, "a", 1)]
 
 
@@ -91,22 +112,57 @@ def test_append_unseen_skips_other_loads_rows_but_repeats_its_own(
 def test_daily_loads_may_overlap_and_come_in_any_order(
     spark, awkward_data, tmp_path, name, topic, open_table, apply
 ):
-    records = Tables(spark, awkward_data).records(topic)
-    days = loads.loads_in(records)
+    tables = Tables(spark, awkward_data)
+    days = loads.loads_in(tables.records(topic))
     for chosen in (days[1::2], days[:2], days, days):
-        apply(open_table(spark, str(tmp_path)), records, chosen)
+        apply(open_table(spark, str(tmp_path)), tables.broker, chosen)
     expected = run_sql(sql_definitions()[name], awkward_data)
     assert_same_table(open_table(spark, str(tmp_path)).read(), expected)
 
 
 def test_the_index_stores_a_batch_once_whichever_delivery_brings_it(spark, awkward_data, tmp_path):
     records = Tables(spark, awkward_data).records(TRIPS)
-    index = loads.congestion_index(spark, str(tmp_path))
+    stored = CongestionIndex(spark, str(tmp_path))
     early = records.where(F.unix_millis("arrival_time") < MIDNIGHT + 30_000)
     for delivery, delivered in [(0, early), (1, records), (1, records)]:
-        loads.append_congestion_batches(index, delivered, delivery)
+        stored.append(delivered, delivery)
     expected = run_sql(sql_definitions()["congestion_index_append"], awkward_data)
-    assert_same_table(index.read(), expected)
+    assert_same_table(stored.read().select(*expected.column_names), expected)
+
+
+def test_compactions_may_come_between_deliveries_and_be_stopped(
+    spark, sample_data, tmp_path, monkeypatch
+):
+    expected = run_sql(sql_definitions()["congestion_index_compaction"], sample_data)
+    old = expected.filter(pc.field("bucket_seconds") == 3600)
+    last_old_day = max(old["report_day"].to_pylist())
+    records = Tables(spark, sample_data).records(TRIPS)
+    stored = CongestionIndex(spark, str(tmp_path))
+
+    def lose_a_day_and_stop(folded, path, column):
+        day = folded.first().report_day
+        folded.limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
+        stop()
+
+    stored.append(records.where(F.unix_millis("arrival_time") % 60_000 < 30_000), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "write_new", stop)
+        stored.append(records, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(index, "copy_partitions", lose_a_day_and_stop)
+        stored.compact(last_old_day - timedelta(days=2))
+    assert set(stored.read().toArrow()["report_day"]) >= set(old["report_day"])
+    for delivery in (1, 0, 2):
+        stored.append(records, delivery)
+    stored.compact(last_old_day)
+    assert_same_table(stored.read().select(*expected.column_names), expected)
+
+    files = data_files(tmp_path / "days")
+    assert rows_in(files) == expected.num_rows
+    next_day = last_old_day + timedelta(days=1)
+    stored.compact(next_day)
+    rewritten = {file.parent.name for file in files ^ data_files(tmp_path / "days")}
+    assert rewritten == {f"report_day={next_day}"}
 
 
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path):
@@ -123,3 +179,5 @@ def test_backfill_replaces_only_the_chosen_days(spark, tmp_path):
         (date(2024, 3, 25), 1.0),
         (date(2024, 3, 26), 2.0),
     ]
+    emptied = congestion.backfill(history(3).limit(0), path, [date(2024, 3, 25)])
+    assert rows_of(emptied.select("report_day", "total_distance")) == [(date(2024, 3, 26), 2.0)]
