@@ -157,15 +157,13 @@ def _window(cut: Column) -> Column:
 
     def piece(turn: Column, place: Column) -> Column:
         is_target = (turn["role"] == "assistant") & (place >= repeated)
-        return F.struct(
-            format_turn(turn["role"], turn["text"]).alias("text"), is_target.alias("target")
-        )
+        text = format_turn(turn["role"], turn["text"])
+        return F.struct(text.alias("text"), is_target.alias("target"))
 
     def loss_span(turn: Column, end: Column) -> Column:
         start = end - F.length(turn["text"]) + F.instr(turn["text"], BODY) - 1 + len(BODY)
-        return F.when(
-            turn["target"], F.struct(start.alias("start"), (end - len(CLOSE)).alias("end"))
-        )
+        span = F.struct(start.alias("start"), (end - len(CLOSE)).alias("end"))
+        return F.when(turn["target"], span)
 
     def joined(pieces: Column) -> Column:
         ends = running_totals(F.transform(pieces["text"], lambda text: F.length(text)))

@@ -40,9 +40,7 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
-            raise ValueError(
-                f"templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all"
-            )
+            raise ValueError(f"templates must total 1 to {MAX_TEMPLATE_CHARACTERS} characters")
         words = Words(pa.array([template.text for template in templates]), NOT_ALPHANUMERIC, True)
         if words.counts.min() < _GRAM:
             raise ValueError(f"a template needs at least {_GRAM} words")

@@ -106,9 +106,8 @@ def _read_phone(phone: Column) -> Column:
 
 def _write_phone(phone: Column, values: Column) -> Column:
     digits = _digits(phone)
-    return _with_digits(
-        phone, F.concat(F.slice(digits, 1, F.size(digits) - F.size(values)), values)
-    )
+    country = F.slice(digits, 1, F.size(digits) - F.size(values))
+    return _with_digits(phone, F.concat(country, values))
 
 
 def _read_ssn(ssn: Column) -> Column:
@@ -127,9 +126,8 @@ def _read_ipv4(address: Column) -> Column:
     """An octet stays among those of its length: 0 to 9, 10 to 99, or 100 to 255."""
 
     def read(octet: Column) -> Column:
-        return symbol(
-            octet.cast("int") - _least_octet(octet), F.lit([10, 90, 156])[F.length(octet) - 1]
-        )
+        of_its_length = F.lit([10, 90, 156])[F.length(octet) - 1]
+        return symbol(octet.cast("int") - _least_octet(octet), of_its_length)
 
     return F.transform(F.split(address, r"\."), read)
 
@@ -154,15 +152,12 @@ def _read_date(date: Column) -> Column:
             for field in ("yyyy", "MM", "dd")
         )
         first = F.make_date(year, month, F.lit(1))
-        return F.when(
-            day <= F.day(F.last_day(first)), F.date_diff(first, F.lit(_FIRST_DAY)) + day - 1
-        )
+        exists = day <= F.day(F.last_day(first))
+        return F.when(exists, F.date_diff(first, F.lit(_FIRST_DAY)) + day - 1)
 
     def symbols(days: Column) -> Column:
-        halves = symbol(F.floor(days / _DAYS_PER_ERA), _ERAS), symbol(
-            days % _DAYS_PER_ERA, _DAYS_PER_ERA
-        )
-        return F.when(days.isNotNull(), F.array(*halves))
+        era = symbol(F.floor(days / _DAYS_PER_ERA), _ERAS)
+        return F.when(days.isNotNull(), F.array(era, symbol(days % _DAYS_PER_ERA, _DAYS_PER_ERA)))
 
     return let(_by_layout(date, parse), symbols)
 
@@ -232,12 +227,7 @@ FORMATS = (
     ),
     Format("ssn", _number(r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}"), _read_ssn, _write_ssn),
     Format("ipv4", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _read_ipv4, _write_ipv4),
-    Format(
-        "date",
-        rf"{_NUMBER_STARTS}(?:{_DATE})(?!\.?\d)",
-        _read_date,
-        _write_date,
-    ),
+    Format("date", rf"{_NUMBER_STARTS}(?:{_DATE})(?!\.?\d)", _read_date, _write_date),
 )
 
 
@@ -305,10 +295,9 @@ def pseudonymize(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
 def pseudonym_report(docs: DataFrame, key: str) -> DataFrame:
     """For every row of `pseudonymize`: `doc_id`, `text`, and `n_<kind>` for each of `FORMATS`."""
     replaced = docs.select("doc_id", expand_once(pseudonymized(F.col("text"), key)))
-    counts = (
-        (
-            F.size("kinds") - F.size(F.array_remove("kinds", form.name))
-        ).cast("long").alias(f"n_{form.name}")
-        for form in FORMATS
-    )
-    return replaced.select("doc_id", "text", *counts)
+
+    def counted(kind: str) -> Column:
+        others = F.size(F.array_remove("kinds", kind))
+        return (F.size("kinds") - others).cast("long").alias(f"n_{kind}")
+
+    return replaced.select("doc_id", "text", *(counted(form.name) for form in FORMATS))

@@ -71,9 +71,8 @@ def _matches(text: Column, kind: Kind) -> Column:
         return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, ends, described)))
 
     def described(match: Column, end: Column) -> Column:
-        value = F.regexp_extract(
-            match, kind.pattern, kind.value_group
-        ) if kind.value_group else match
+        group = kind.value_group
+        value = F.regexp_extract(match, kind.pattern, group) if group else match
         candidate = F.struct(
             (end - F.length(match)).alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
