@@ -76,7 +76,8 @@ def fit_references(docs: DataFrame, max_languages: int = 200, min_documents: int
     """Learn a reference from all documents of each `lang`; null counts as a language.
 
     Only the `max_languages` largest languages with `min_documents` or more get one, which bounds
-    the model. Shares are medians over documents, so a minority of junk does not bend them.
+    the model. Shares are medians, so a minority of junk does not bend them. A family of copies or
+    near copies has a single vote, so neither does a text that floods the corpus.
     """
     texts = docs.select(F.col("lang").cast("string"), "text")
     sizes = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
@@ -95,7 +96,7 @@ def fit_references(docs: DataFrame, max_languages: int = 200, min_documents: int
 
 
 def _common_words(texts: DataFrame, languages: int) -> np.ndarray:
-    """Per language, the words that recur within the most documents; 0 fills any empty places."""
+    """Per language, the words that recur within the most families; 0 fills any empty places."""
 
     def recurring(batches):
         for chunk in text_chunks(batches):
@@ -105,10 +106,18 @@ def _common_words(texts: DataFrame, languages: int) -> np.ndarray:
             order = np.argsort(keys)
             is_first = run_starts(keys[order])
             chosen = order[:-1][is_first[:-1] & ~is_first[1:]]
-            language = chunk["language"].take(owners[chosen])
-            yield pa.record_batch({"language": language, "word": hashes[chosen].view(np.int64)})
-
-    counts = texts.mapInArrow(recurring, "language long, word long").groupBy("language", "word")
+            lengths = np.bincount(owners[chosen], minlength=len(chunk))
+            yield pa.record_batch(
+                {
+                    "language": chunk["language"],
+                    "family": measures.families(words, hashes),
+                    "words": as_lists(hashes[np.sort(chosen)].view(np.int64), lengths),
+                }
+            )
+
+    found = texts.mapInArrow(recurring, "language long, family long, words array<long>")
+    votes = _one_per_family(found.withColumn("words", F.sort_array("words")))
+    counts = votes.select("language", F.explode("words").alias("word")).groupBy("language", "word")
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
     best = counts.count().withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
     vocabularies = np.zeros((languages, COMMON_WORDS), np.int64)
@@ -123,18 +132,21 @@ def _median_shares(texts: DataFrame, vocabularies: np.ndarray) -> np.ndarray:
 
     def describe(batches):
         for chunk in text_chunks(batches):
-            class_counts, word_counts = _histograms(chunk["text"], vocabularies)
+            words = Words(chunk["text"], NOT_ALPHANUMERIC, lower=True)
+            class_counts, word_counts = _histograms(words, vocabularies)
             own = word_counts[np.arange(len(chunk)), chunk["language"].to_numpy()]
             # Rounding bounds the number of values that the exact median has to count.
             shares = np.hstack((_shares(class_counts), _shares(own))).round(4)
             columns = {
                 "language": chunk["language"],
+                "family": measures.families(words, words.hashes()),
                 "weight": np.minimum(class_counts.sum(axis=1), _FULL_WEIGHT_CHARACTERS),
                 "shares": as_lists(shares.ravel(), np.full(len(chunk), bins)),
             }
             yield pa.record_batch(columns).filter(own.any(axis=1))
 
-    described = texts.mapInArrow(describe, "language long, weight long, shares array<double>")
+    schema = "language long, family long, weight long, shares array<double>"
+    described = _one_per_family(texts.mapInArrow(describe, schema))
     by_bin = described.select("language", "weight", F.posexplode("shares").alias("bin", "share"))
     median = F.percentile("share", 0.5, F.col("weight"))
     medians = np.zeros((len(vocabularies), bins))
@@ -143,14 +155,19 @@ def _median_shares(texts: DataFrame, vocabularies: np.ndarray) -> np.ndarray:
     return medians
 
 
-def _histograms(texts: pa.Array, vocabularies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _one_per_family(described: DataFrame) -> DataFrame:
+    """The greatest description of each `language` and `family`, the two leading columns."""
+    greatest = F.max(F.struct(*described.columns[2:])).alias("vote")
+    return described.groupBy("language", "family").agg(greatest).select("language", "vote.*")
+
+
+def _histograms(words: Words, vocabularies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts by text and character class, and by text, language and common word or "other"."""
-    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     known, hashes = np.union1d(vocabularies, [np.uint64(0)]), words.hashes()
     places = known.searchsorted(hashes, "right") - 1
     found = known[places] == hashes
     cells = words.owners()[found] * len(known) + places[found]
-    counts = np.bincount(cells, minlength=len(texts) * len(known)).reshape(len(texts), -1)
+    counts = np.bincount(cells, minlength=len(words.counts) * len(known)).reshape(-1, len(known))
     common = counts[:, known.searchsorted(vocabularies)]
     other = words.counts[:, None, None] - common.sum(axis=2, keepdims=True)
     return measures.class_counts(words), np.concatenate((common, other), axis=2)
@@ -179,7 +196,8 @@ def _judge(texts: pa.Array, references: References, rules: QualityRules) -> pa.A
         "word_distance": pa.nulls(len(texts), pa.float64()),
     }
     if references.languages:
-        class_counts, word_counts = _histograms(texts, references.vocabularies)
+        terms = Words(texts, NOT_ALPHANUMERIC, lower=True)
+        class_counts, word_counts = _histograms(terms, references.vocabularies)
         by_class = jensen_shannon_distance(_shares(class_counts[:, None]), references.class_shares)
         by_word = jensen_shannon_distance(_shares(word_counts), references.word_shares)
         excess = np.maximum(

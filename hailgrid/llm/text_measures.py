@@ -46,7 +46,7 @@ def _per_text(words: Words, offsets: np.ndarray) -> np.ndarray:
 def class_counts(words: Words) -> np.ndarray:
     """For each text, how many of its code points fall in each of `CHARACTER_CLASSES`."""
     data = np.frombuffer(words.data, np.uint8)
-    classes = np.frombuffer(words.data.translate(_CLASS_OF_BYTE), np.uint8).copy()
+    classes = np.frombuffer(words.original.translate(_CLASS_OF_BYTE), np.uint8).copy()
     leads = np.flatnonzero(data >= 0xC0)
     lengths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     encodings, which = np.unique(words.leading_bytes(leads, lengths), return_inverse=True)
@@ -98,6 +98,14 @@ def repeated_words(words: Words) -> np.ndarray:
     return _per_text(words, words.starts[covered])
 
 
+def families(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Each text's least hash of five words in a row, which nearly all its near copies share."""
+    least, worded = np.zeros(len(words.counts), np.int64), words.counts > 0
+    windows = window_hashes(hashes, words.counts, _REPEAT_WINDOW).view(np.int64)
+    least[worded] = np.minimum.reduceat(windows, words.bounds[:-1][worded])
+    return least
+
+
 def within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Hashes that are equal only for equal things of the same text."""
     return hashes ^ mix(owners.astype(np.uint64))

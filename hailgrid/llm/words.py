@@ -46,15 +46,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 class Words:
     """The words of several texts: runs of bytes other than `separators`. Null has no words.
 
-    `data` holds the texts in UTF-8 with a line feed around each, and with A-Z lower-cased if asked.
-    `starts` and `ends` are the words' byte offsets in it and `text_starts` those of the texts.
-    Text `i` has the words `bounds[i]` up to `bounds[i + 1]`.
+    `original` holds the texts in UTF-8 with a line feed around each, and `data` the same with A-Z
+    lower-cased if asked. `starts` and `ends` are the words' byte offsets in it and `text_starts`
+    those of the texts. Text `i` has the words `bounds[i]` up to `bounds[i + 1]`.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False):
         encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
-        data = b"\n".join([b"", *encoded, b"\n" * 8])
-        self.data = data.lower() if lower else data
+        self.original = b"\n".join([b"", *encoded, b"\n" * 8])
+        self.data = self.original.lower() if lower else self.original
         self.text_starts = 1 + bounds_of(np.fromiter(map(len, encoded), np.int64) + 1)
         in_word = bytes(code not in separators for code in range(256))
         self._inside = np.frombuffer(self.data.translate(in_word), bool)

@@ -12,7 +12,7 @@ from hailgrid.llm.quality import (
     score_quality,
 )
 from tests.comparing import rows_of
-from tests.llm.corpus import FUNCTION_WORDS, documents, in_order, odd_rows, prose, words_of
+from tests.llm.corpus import FUNCTION_WORDS, documents, edited, in_order, odd_rows, prose, words_of
 
 CLEAN = [(n, prose(n, 40 + 9 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
 
@@ -70,6 +70,14 @@ def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(60), 300, 301, 302]
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_flood_of_copies_does_not_become_its_languages_reference(spark, edits):
+    shouted = prose(100, 600).upper().replace(" THE ", " ")
+    flood = [(1000 + n, edited(shouted, edits, seed=n)) for n in range(200)]
+    kept = drop_low_quality(documents(spark, [*CLEAN, *flood]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
+
+
 def test_references_from_one_corpus_judge_another(spark, sample_data, large_data):
     references = fit_references(queries.read_table(spark, sample_data, "documents"))
     scored = score_quality(queries.read_table(spark, large_data, "documents"), references)
