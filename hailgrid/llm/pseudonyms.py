@@ -203,7 +203,7 @@ FORMATS = (
     ),
     Format(
         "card",
-        _number(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{5}"),
+        _number(r"\d{16}|[2-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{5}"),
         _read_card,
         _write_card,
     ),

@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, odd_rows, prose, runs_python
 KEY = "test key"
 VALUES = {
     "email": ["jo.doe_7+x@mail.example.com", "JO.DOE_7+X@MAIL.EXAMPLE.COM"],
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "9792000000000003"],
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
     "phone": ["+1 (017) 555-0123", "017.555.0123", "+49 30 5550123"],
     "ssn": ["667-45-6789", "001-01-0001"],
