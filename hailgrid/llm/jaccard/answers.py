@@ -5,14 +5,15 @@ in exactly one of the two. The delta sizes are the pivot's answers. For any othe
 
     distance(a, b) = distance(pivot, b) + |delta(a)| - 2 * |delta(a) & delta(b)|
 
-so its answers follow from the pivot's by looking up just the few tokens of its own delta.
+so its answers follow from the pivot's by looking up just the few tokens of its own delta. Where two
+deltas are small enough, even that is skipped: their sets link whatever the deltas hold.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.components import Forest
@@ -35,24 +36,58 @@ def linked_sets(
 ) -> DataFrame:
     """Rows of `set_id`, a set that it `reaches` by links, and a share of its `links` to documents.
 
-    Without `count_links` the counts mean nothing, and members that link with their pivot are not
-    compared with each other, as the pivot already connects them.
+    Members of a circle that are `settled` are not compared with each other, so a family of near
+    copies costs in proportion to its size. Without `count_links` the counts mean nothing.
     """
     similarity = shingler.similarity
     members = _deltas(circles, _tokens(docs, circles, shingler, scratch), scratch)
-    links_pivot = similarity.links(F.col("size"), F.col("pivot_size"), F.size("delta").cast("long"))
     members = members.join(sets.select("set_id", "size", "copies"), "set_id")
-    settled = F.lit(False) if count_links else links_pivot
-    members = scratch.store(members.withColumn("settled", settled), "deltas")
+    settle = _settle_cores if count_links else _settle_around_pivots
+    members, among_settled = settle(members, similarity, scratch)
     derive = partial(_derive_answers, similarity)
     schema = "set_id long, reaches long, links long"
     found = compare_in_tiles(members, F.size("delta"), derive, schema, scratch)
-    through_pivot = members.where("settled").select("set_id", "pivot", F.lit(0))
-    answers = scratch.store(found.union(through_pivot), "answers")
-    scratch.discard("tokens", "pivots", "deltas")
+    answers = scratch.store(found.union(among_settled), "answers")
+    scratch.discard("tokens", "pivots", "deltas", "centres", "cores")
     return answers
 
 
+def _settle_around_pivots(
+    members: DataFrame, similarity: Similarity, scratch: ScratchTables
+) -> tuple[DataFrame, DataFrame]:
+    """Settle the members that link with their pivot, which connects them all."""
+    settled = similarity.links(F.col("size"), F.col("pivot_size"), F.size("delta").cast("long"))
+    members = scratch.store(members.withColumn("settled", settled), "deltas")
+    return members, members.where("settled").select("set_id", "pivot", F.lit(0))
+
+
+def _settle_cores(
+    members: DataFrame, similarity: Similarity, scratch: ScratchTables
+) -> tuple[DataFrame, DataFrame]:
+    """Settle members whose links with each other can be counted without comparing them.
+
+    The pivot is moved to its circle's centre, the set of tokens that most members hold. Members
+    within half the allowed distance of it form the core, where all link with all. If most members
+    have met in an earlier circle, these are settled instead, and have no more links to count.
+    """
+    members = scratch.store(members, "deltas")
+    votes = members.select("group", "n", F.explode("delta").alias("token"))
+    outvoted = votes.groupBy("group", "n", "token").count().where("2 * count > n")
+    centres = outvoted.groupBy("group").agg(F.collect_list("token").alias("shift"))
+    centred = members.join(scratch.store(centres, "centres"), "group", "left").withColumn(
+        "delta", F.coalesce(_in_just_one("delta", "shift"), "delta")
+    )
+    is_near = similarity.links(F.col("size"), F.col("size"), 2 * F.size("delta").cast("long"))
+    in_core = is_near & F.expr("met_in = group AND size(earlier) = 0")
+    settled = in_core | F.expr("array_contains(earlier, met_in)")
+    members = scratch.store(centred.withColumn("settled", settled).drop("shift"), "deltas")
+
+    core = members.where("settled AND met_in = group")
+    cores = core.groupBy("group").agg(F.min("set_id").alias("hub"), F.sum("copies").alias("all"))
+    counted = core.join(scratch.store(cores, "cores"), "group")
+    return members, counted.selectExpr("set_id", "hub", "all - copies")
+
+
 def _tokens(
     docs: DataFrame, circles: DataFrame, shingler: Shingler, scratch: ScratchTables
 ) -> DataFrame:
@@ -71,18 +106,31 @@ def _tokens(
 
 
 def _deltas(circles: DataFrame, tokens: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """One row per circle (`group`) and member, with its `delta` and its `earlier` circles."""
+    """One row per circle (`group`) and member, with its `delta` and its `earlier` circles.
+
+    A circle has `n` members, and `met_in` is the circle that comes first for most of them.
+    """
     members = circles.selectExpr("set_id", "circles", "posexplode(circles) AS (place, group)")
     members = members.selectExpr("set_id", "group", "slice(circles, 1, place) AS earlier")
-    pivots = members.groupBy("group").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n"))
+    pivots = (
+        members.groupBy("group", F.expr("coalesce(get(earlier, 0), group) AS met_in"))
+        .agg(F.min("set_id").alias("pivot"), F.count("*").alias("n"))
+        .groupBy("group")
+        .agg(
+            F.min("pivot").alias("pivot"),
+            F.sum("n").alias("n"),
+            F.max_by("met_in", "n").alias("met_in"),
+        )
+    )
     pivots = pivots.where("n > 1").join(tokens.toDF("pivot", "base"), "pivot")
     paired = members.join(tokens, "set_id").join(scratch.store(pivots, "pivots"), "group")
-    return paired.selectExpr(
-        *members.columns,
-        "pivot",
-        "size(base) AS pivot_size",
-        "concat(array_except(tokens, base), array_except(base, tokens)) AS delta",
-    )
+    return paired.withColumns(
+        {"pivot_size": F.size("base"), "delta": _in_just_one("tokens", "base")}
+    ).drop("tokens", "base")
+
+
+def _in_just_one(tokens: str, others: str) -> Column:
+    return F.concat(F.array_except(tokens, others), F.array_except(others, tokens))
 
 
 class _Lists:
@@ -114,6 +162,7 @@ def _derive_answers(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordB
         tiles[name].to_numpy() for name in ("set_id", "size", "copies", "part", "high")
     )
     deltas, earlier = _Lists(tiles["delta"]), _Lists(tiles["earlier"])
+    settled = tiles["settled"].to_numpy(zero_copy_only=False)
     links, reaches = np.zeros(len(ids), np.int64), ids.copy()
     starts = np.flatnonzero(tile_starts(tiles))
     for start, end in zip(starts, [*starts[1:], len(ids)]):
@@ -124,11 +173,11 @@ def _derive_answers(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordB
         pivot_answers = deltas.lengths[others]
         linked = np.zeros((rows.stop - start, end - middle), bool)
         for row in range(start, rows.stop):
-            first_met = earlier.shared_with(row) == 0
-            if first_met.any():
+            is_due = (earlier.shared_with(row) == 0) & ~(settled[row] & settled[others])
+            if is_due.any():
                 answers = pivot_answers + deltas.lengths[row] - 2 * deltas.shared_with(row)
                 is_link = similarity.links(sizes[row], sizes[others], answers)
-                linked[row - start] = first_met & is_link
+                linked[row - start] = is_due & is_link
         if middle == start:
             linked = np.triu(linked, 1)
         links[rows] += linked @ copies[others]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.llm.components import connected_components
-from hailgrid.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
+from hailgrid.llm.jaccard import Similarity, answers, drop_near_duplicates, similarity_groups
 from hailgrid.llm.jaccard.candidates import unskipped_pairs
 from hailgrid.llm.jaccard.tiles import compare_in_tiles
 from hailgrid.workspace import ScratchTables
@@ -71,6 +71,21 @@ def test_one_whole_row_of_each_group_stays(spark):
         assert any(rows[n][:2] in stayed for n in group if rows[n][0] == smallest)
 
 
+def test_the_links_of_a_large_family_are_counted_without_comparing_its_members(spark, monkeypatch):
+    words = prose(1, 200).split()
+    family = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(6000)]
+    compared, derive = spark.sparkContext.accumulator(0), answers._derive_answers
+
+    def counting(similarity, tiles):
+        compared.add(len(tiles))
+        return derive(similarity, tiles)
+
+    monkeypatch.setattr(answers, "_derive_answers", counting)
+    groups = similarity_groups(documents(spark, enumerate(family)), Similarity(3, 90))
+    assert rows_of(groups.groupBy("component_id", "n_links").count()) == [(0, 5999, 6000)]
+    assert compared.value < 6000
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
 
