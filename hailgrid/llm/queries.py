@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.llm import warc
+from hailgrid.llm.chat import format_windows
 from hailgrid.llm.decontamination import contamination_report
 from hailgrid.llm.jaccard import Similarity, similarity_groups
 from hailgrid.llm.licenses import scan_licenses
@@ -115,6 +116,11 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonym_report(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as formatted training windows, with the spans that count for the loss."""
+    return format_windows(read_table(spark, data_dir, "conversations"))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
