@@ -38,7 +38,8 @@ def copy_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a table, even an empty one, that has the columns of `rows`."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
