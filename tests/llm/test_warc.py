@@ -90,7 +90,8 @@ def test_captures_are_assembled_across_files_in_either_direction(spark, tmp_path
     (tmp_path / "first.warc.gz").write_bytes(gzip.compress(b"".join(first)))
     (tmp_path / "second.warc").write_bytes(b"".join(second))
     captures = assemble_captures(read_records(spark, str(tmp_path)))
-    assert rows_of(captures.select("response.record_id", "requests.record_id", "metadata.record_id")) == [
+    ids = captures.select("response.record_id", "requests.record_id", "metadata.record_id")
+    assert rows_of(ids) == [
         (None, [], []),
         (None, [], ["m3"]),
         ("r1", ["q1"], ["m1", "m2"]),
