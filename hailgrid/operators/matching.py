@@ -31,7 +31,7 @@ from hailgrid.workspace import materialize
 
 
 def match_closest_first(
-    members: DataFrame, keys: Sequence[str], task_limit: int = 20_000
+    members: DataFrame, keys: Sequence[str], task_limit: int = 50_000
 ) -> DataFrame:
     """What each seeker gets: the `keys`, its `id`, a `partner`, `units` and `distance_m`.
 

@@ -15,6 +15,7 @@ from hailgrid.functions.geo import (
     whole_metres,
 )
 from hailgrid.operators.ordered import min_before, ordered_scan
+from hailgrid.session import shuffle_partitions
 from hailgrid.workspace import materialize
 
 # Squares per axis of the grids laid over a key's points. The last cuts a cell into micrometres.
@@ -137,8 +138,10 @@ def _visits(searching: DataFrame, spots: DataFrame, keys: Sequence[str]) -> Data
         (radius * _RADIUS_MARGIN).alias("radius"),
     )
     to_middle = distance_m("latitude", "longitude", "middle_latitude", "middle_longitude")
+    # Every probe row leads to many visits, so its size says little about the work ahead.
     return (
-        searching.join(squares, [*keys, "parent"])
+        searching.repartition(shuffle_partitions(spots.sparkSession), "probe")
+        .join(squares, [*keys, "parent"])
         .where("earliest.time <= time")
         .withColumn("least_m", whole_metres(F.greatest(to_middle - F.col("radius"), F.lit(0))))
         .drop("parent", "middle_latitude", "middle_longitude", "radius")
@@ -166,4 +169,4 @@ def _with_smallest_open(visits: DataFrame, spots: DataFrame, keys: Sequence[str]
 
 def _compare(leaves: DataFrame, spots: DataFrame, keys: Sequence[str]) -> DataFrame:
     met = leaves.join(spots, [*keys, "square"]).where("spot.time <= time")
-    return met.select("probe", _offer("spot").alias("best"))
+    return met.where(_offer("spot") < F.col("best")).select("probe", _offer("spot").alias("best"))
