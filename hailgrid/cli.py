@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.functions.clock import DAY, MINUTE, midnight_ms
+from hailgrid.functions.clock import DAY, midnight_ms
 from hailgrid.plans import congestion, datasets, loads, replay
 from hailgrid.plans.index import CongestionIndex
 from hailgrid.queries import all_queries

@@ -86,5 +86,5 @@ def driver_reach_rolling_approx(
     spark: SparkSession, data_dir: str, keep: str | None = None
 ) -> DataFrame:
     """Each cell's estimated distinct drivers per day and rolling week, from stored sketches."""
-    pings = Tables(spark, data_dir).pings()
-    return drivers.rolling_reach(drivers.store_daily_reach(pings, output_folder(spark, keep, "reach")))
+    pings, folder = Tables(spark, data_dir).pings(), output_folder(spark, keep, "reach")
+    return drivers.rolling_reach(drivers.store_daily_reach(pings, folder))

@@ -4,8 +4,6 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
-import pytest
-
 from hailgrid.plans.fulfilment import fulfilment
 from hailgrid.plans.shifts import shift_plan
 from hailgrid.sources.tables import Tables
