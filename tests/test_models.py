@@ -106,7 +106,7 @@ def test_later_pickups_do_not_change_the_forecast(spark, awkward_data):
 
 def pickups_at(spark, times, cells):
     """Trips that start at these times, in cells that are numbered from south to north."""
-    starts = spark.createDataFrame(pa.table({"time": times, "cell": cells}))
+    starts = spark.createDataFrame(pa.table({"time": times, "cell": cells})).repartition(4)
     fixed = {name: F.lit(value) for name, value in trip().items()}
     changing = {
         "pickup_epoch": F.col("time"),
