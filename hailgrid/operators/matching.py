@@ -83,15 +83,20 @@ def _still_unmatched(members: DataFrame, pairs: DataFrame, keys: Sequence[str])
 
 def _certain_pairs(members: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
     """Some of the final pairs; at least one of every two-sided group."""
-    probes = members.withColumns(
+    choices = members.join(_choices(members, members, keys), [*keys, "is_seeker", "id"])
+    choices = materialize(choices, "choices")
+    at_front = _pairs_at_front(choices, keys, task_limit // 2)
+    return _mutually_nearest(choices, keys).unionByName(at_front).distinct()
+
+
+def _choices(choosers: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each chooser's nearest member of the opposite side: its id `chosen`, and `distance_m`."""
+    probes = choosers.withColumns(
         {"probe": F.struct(*keys, "is_seeker", "id"), "side": ~F.col("is_seeker"), "time": F.lit(0)}
     )
-    points = members.selectExpr("*", "id AS point", "is_seeker AS side", "0 AS time")
+    points = others.selectExpr("*", "id AS point", "is_seeker AS side", "0 AS time")
     nearest = nearest_points(probes, points, [*keys, "side"])
-    choices = nearest.selectExpr("probe.*", "point AS chosen", "distance_m")
-    choices = materialize(members.join(choices, [*keys, "is_seeker", "id"]), "choices")
-    at_front = _pairs_at_front(choices, keys, task_limit // 2)
-    return _mutually_nearest(choices, keys).unionByName(at_front).distinct()
+    return nearest.selectExpr("probe.*", "point AS chosen", "distance_m")
 
 
 def _mutually_nearest(choices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,25 +113,29 @@ def _mutually_nearest(choices: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _pairs_at_front(choices: DataFrame, keys: Sequence[str], side_limit: int) -> DataFrame:
     """Match the first members of each side, in the order of distance to the other side and id.
 
-    Nobody behind the front can spoil a pair whose distance and ids come before those of the first
-    members that the two sides leave out.
+    Each of their pairs is mutually nearest once those before it are gone. That holds up to the
+    first pair in which somebody prefers a member behind the front.
     """
-    sides, counted = [*keys, "is_seeker"], choices.withColumn("one", F.lit(1))
-    ranked = ordered_scan(counted, sides, ["distance_m", "id"], rank=sum_before("one"))
-    front = materialize(ranked.where(F.col("rank") <= side_limit), "front")
-    left_out = front.where(F.col("rank") == side_limit).groupBy(*keys)
-    limits = left_out.agg(
-        F.expr("min(IF(is_seeker, struct(distance_m, id), NULL)) AS next_seeker"),
-        F.expr("min(IF(is_seeker, NULL, struct(distance_m, id))) AS next_partner"),
+    side, counted = [*keys, "is_seeker"], choices.withColumn("one", F.lit(1))
+    ranked = ordered_scan(counted, side, ["distance_m", "id"], rank=sum_before("one"))
+    ranked, is_in_front = materialize(ranked, "ranked"), F.col("rank") < side_limit
+    front, behind = ranked.where(is_in_front), ranked.where(~is_in_front)
+    pairs = materialize(_match_in_tasks(front, keys).where("partner IS NOT NULL"), "front-pairs")
+    turn = F.struct("distance_m", "id", "partner")
+    ends = pairs.select(
+        *keys,
+        turn.alias("turn"),
+        F.expr("stack(2, true, id, partner, false, partner, id) AS (is_seeker, member, taken)"),
     )
-    return (
-        _match_in_tasks(front.where(F.col("rank") < side_limit), keys)
-        .where("partner IS NOT NULL")
-        .join(limits, keys, "left")
-        .where("next_seeker IS NULL OR struct(distance_m, id) < next_seeker")
-        .where("next_partner IS NULL OR struct(distance_m, partner AS id) < next_partner")
-        .drop("next_seeker", "next_partner")
+    spoiled = (
+        ends.withColumnRenamed("member", "id")
+        .join(_choices(front, behind, keys), [*side, "id"])
+        .where("struct(distance_m, chosen) < struct(turn.distance_m, taken AS chosen)")
+        .groupBy(*keys)
+        .agg(F.min("turn").alias("first_spoiled"))
     )
+    is_certain = F.col("first_spoiled").isNull() | (turn < F.col("first_spoiled"))
+    return pairs.join(spoiled, keys, "left").where(is_certain).drop("first_spoiled")
 
 
 def _match_in_tasks(members: DataFrame, keys: Sequence[str]) -> DataFrame:

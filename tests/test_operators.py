@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import numpy as np
 import pytest
@@ -234,9 +234,9 @@ def test_crowds_on_one_spot_or_facing_each_other_take_few_passes(spark, draw, on
         (side(0, stand, 240), side(300, stand, 8)),
         (side(0, stand, 300), side(0, stand, 300, north=45.003)),
     ]
-    assert_matches_closest_first(spark, groups, task_limit=240)
     # A pass matches about half the members at the front, and the last 240 need no pass.
-    assert one_pass.call_count <= 4
+    one_pass.side_effect = [DEFAULT] * 4 + [AssertionError("a fifth pass")]
+    assert_matches_closest_first(spark, groups, task_limit=240)
 
 
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_hops(spark):
