@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No filter reaches the files for timestamps of the default type, INT96.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task holds several copies of each batch that it hands to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     # Recording the Python call site of every expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
