@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, pseudonymise, mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. In
+every stage texts are read whole, further columns pass through whatever their names, a null id does
+no harm, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +16,42 @@ from hailgrid.workspace import ScratchTables, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike every language of the corpus."""
+    """Drop documents that are too short, too repetitive, or unlike every language of the corpus.
+
+    Null and empty texts go. A null language is one like any other. Repeated rows share their fate.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked at 80% similarity of five-word shingles."""
+    """Keep one document of each group that is linked at 80% similarity of five-word shingles.
+
+    The smallest id stays, null last, and of repeated rows one. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Texts keep their lengths, so `n_chars` holds."""
+    """Put pseudonyms in place of personal data. Texts keep their lengths, so `n_chars` holds.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows stay equal.
+    """
     return pseudonymize(docs, pseudonym_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight calls for: not at all, once or twice."""
+    """Take each document as often as its source's weight calls for: not at all, once or twice.
+
+    Null is the last source. Null and empty texts have size 0. Repeated rows are taken together.
+    """
     return standard_mix(docs).apply(docs, MIX_BUDGET)
 
 
