@@ -14,12 +14,24 @@ from hailgrid.llm.quality import drop_low_quality
 from hailgrid.llm.queries import MIX_BUDGET, pseudonym_key, read_table, standard_mix
 from hailgrid.workspace import ScratchTables, materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 3 MB at a time, unless the session has chosen a size.
+
+    Each task holds several copies of its batch outside the heap. No result depends on the size.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive, or unlike every language of the corpus.
 
     Null and empty texts go. A null language is one like any other. Repeated rows share their fate.
     """
+    _use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -28,6 +40,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The smallest id stays, null last, and of repeated rows one. Null and empty texts all stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
@@ -36,6 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and such items match nothing. Repeated rows share their fate.
     """
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
