@@ -27,9 +27,10 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike every language of the corpus.
+    """Drop texts that are too short, too repetitive, or unlike their own and all large languages.
 
     Null and empty texts go. A null language is one like any other. Repeated rows share their fate.
+    In a language with too little text to learn from, only length and repetition count.
     """
     _use_small_batches(spark)
     return drop_low_quality(docs)

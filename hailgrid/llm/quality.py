@@ -2,25 +2,31 @@
 
 Two histograms describe a text: its characters by class, and its words as one of a language's most
 common words or any other. Shouting, markup and tables of numbers bend the first; keyword lists,
-menus and spam bend the second. A text is rejected if no language's reference lies near it in
-Jensen-Shannon distance. References are learned from the corpus itself, or from trusted documents.
+menus and spam bend the second. A text is rejected if neither its own language's reference nor that
+of a large language lies near it in Jensen-Shannon distance. References are learned from the corpus
+itself, or from trusted documents. A language with too little text for one gets the base rules only.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.llm import text_measures as measures
-from hailgrid.llm.ragged import as_lists, run_starts
+from hailgrid.llm.ragged import as_lists, expand, from_lists, run_starts
 from hailgrid.llm.words import NOT_ALPHANUMERIC, Words, text_chunks, text_portions
+from hailgrid.workspace import ScratchTables, broadcast_if_small, materialize
 
 COMMON_WORDS = 16
 
 _CLASSES = len(measures.CHARACTER_CLASSES)
+_BINS = _CLASSES + COMMON_WORDS + 1
 _FULL_WEIGHT_CHARACTERS = 5000
+_LANGUAGES_AT_ONCE = 64
 _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, nearest_lang string, class_distance double,
     word_distance double"""
@@ -54,12 +60,14 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class References:
-    """Per language: its common words as hashes, and the usual shares of both histograms' bins."""
+    """A stored `table` with a row per language, and how many of the largest every text may match.
 
-    languages: list[str | None]
-    vocabularies: np.ndarray
-    class_shares: np.ndarray
-    word_shares: np.ndarray
+    A row has `lang`, its number of `votes`, its common words as hashes in `vocabulary`, and the
+    usual shares of both histograms' bins in `medians`.
+    """
+
+    table: DataFrame
+    max_languages: int
 
 
 def jensen_shannon_distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -75,28 +83,36 @@ def jensen_shannon_distance(shares: np.ndarray, reference: np.ndarray) -> np.nda
 def fit_references(docs: DataFrame, max_languages: int = 200, min_documents: int = 5) -> References:
     """Learn a reference from all documents of each `lang`; null counts as a language.
 
-    Only the `max_languages` largest languages with `min_documents` or more get one, which bounds
-    the model. Shares are medians, so a minority of junk does not bend them. A family of copies or
-    near copies has a single vote, so neither does a text that floods the corpus.
+    Shares are medians, so a minority of junk does not bend them. A family of copies or near copies
+    has a single vote, so neither does a text that floods the corpus. A text without words has none.
+    Every language with `min_documents` votes or more gets a reference. `max_languages` only bounds
+    how many a text is compared with besides its own.
     """
     texts = docs.select(F.col("lang").cast("string"), "text")
-    sizes = texts.groupBy("lang").count().where(F.col("count") >= min_documents)
-    languages = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages)]
-    named = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    number = F.coalesce(named, F.lit(languages.index(None) if None in languages else -1))
-    texts = texts.select(number.alias("language"), "text").where("language >= 0")
+    is_own = _is_own(F.col("lang"))
+    with ScratchTables(docs.sparkSession) as scratch:
+        vocabularies = _as_own(scratch.store(_common_words(texts), "common-words"))
+        worded = texts.join(vocabularies, is_own, "left").select("lang", "text", "own.vocabulary")
+        known = _median_shares(worded).where(
+            (F.col("votes") >= min_documents)
+            & (F.array_max(F.slice("medians", 1, _CLASSES)) > 0)
+            & (F.array_max(F.slice("medians", _CLASSES + 1, COMMON_WORDS + 1)) > 0)
+        )
+        table = known.join(vocabularies, is_own, "left").select(*known.columns, "own.vocabulary")
+        return References(materialize(table, "quality-references"), max_languages)
+
 
-    vocabularies = _common_words(texts, len(languages))
-    medians = _median_shares(texts, vocabularies)
-    class_shares, word_shares = _shares(medians[:, :_CLASSES]), _shares(medians[:, _CLASSES:])
-    known = np.flatnonzero(class_shares.any(axis=1) & word_shares.any(axis=1))
-    return References(
-        [languages[n] for n in known], vocabularies[known], class_shares[known], word_shares[known]
-    )
+def _as_own(stored: DataFrame) -> DataFrame:
+    """A stored table with a row per language, as the struct `own` that is joined by `_is_own`."""
+    return broadcast_if_small(stored.select(F.struct("*").alias("own")))
 
 
-def _common_words(texts: DataFrame, languages: int) -> np.ndarray:
-    """Per language, the words that recur within the most families; 0 fills any empty places."""
+def _is_own(language: Column) -> Column:
+    return language.cast("string").eqNullSafe(F.col("own.lang"))
+
+
+def _common_words(texts: DataFrame) -> DataFrame:
+    """Per `lang` that has any, the `vocabulary` of words that recur within the most families."""
 
     def recurring(batches):
         for chunk in text_chunks(batches):
@@ -109,68 +125,85 @@ def _common_words(texts: DataFrame, languages: int) -> np.ndarray:
             lengths = np.bincount(owners[chosen], minlength=len(chunk))
             yield pa.record_batch(
                 {
-                    "language": chunk["language"],
+                    "lang": chunk["lang"],
                     "family": measures.families(words, hashes),
                     "words": as_lists(hashes[np.sort(chosen)].view(np.int64), lengths),
                 }
             )
 
-    found = texts.mapInArrow(recurring, "language long, family long, words array<long>")
+    found = texts.mapInArrow(recurring, "lang string, family long, words array<long>")
     votes = _one_per_family(found.withColumn("words", F.sort_array("words")))
-    counts = votes.select("language", F.explode("words").alias("word")).groupBy("language", "word")
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    counts = votes.select("lang", F.explode("words").alias("word")).groupBy("lang", "word")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     best = counts.count().withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
-    vocabularies = np.zeros((languages, COMMON_WORDS), np.int64)
-    for row in best.collect():
-        vocabularies[row.language, row.rank - 1] = row.word
-    return vocabularies.view(np.uint64)
+    return best.groupBy("lang").agg(_listed("word", by="rank").alias("vocabulary"))
 
 
-def _median_shares(texts: DataFrame, vocabularies: np.ndarray) -> np.ndarray:
-    """Per language and bin of both histograms, the median share; short texts weigh less."""
-    bins = _CLASSES + COMMON_WORDS + 1
+def _median_shares(texts: DataFrame) -> DataFrame:
+    """Per `lang`, its `votes` and the `medians` of all bins' shares; short texts weigh less."""
 
     def describe(batches):
         for chunk in text_chunks(batches):
             words = Words(chunk["text"], NOT_ALPHANUMERIC, lower=True)
-            class_counts, word_counts = _histograms(words, vocabularies)
-            own = word_counts[np.arange(len(chunk)), chunk["language"].to_numpy()]
+            class_counts, hashes = measures.class_counts(words), words.hashes()
+            own = _own_word_counts(words, hashes, chunk["vocabulary"])
             # Rounding bounds the number of values that the exact median has to count.
             shares = np.hstack((_shares(class_counts), _shares(own))).round(4)
             columns = {
-                "language": chunk["language"],
-                "family": measures.families(words, words.hashes()),
+                "lang": chunk["lang"],
+                "family": measures.families(words, hashes),
                 "weight": np.minimum(class_counts.sum(axis=1), _FULL_WEIGHT_CHARACTERS),
-                "shares": as_lists(shares.ravel(), np.full(len(chunk), bins)),
+                "shares": as_lists(shares.ravel(), np.full(len(chunk), _BINS)),
             }
             yield pa.record_batch(columns).filter(own.any(axis=1))
 
-    schema = "language long, family long, weight long, shares array<double>"
+    schema = "lang string, family long, weight long, shares array<double>"
     described = _one_per_family(texts.mapInArrow(describe, schema))
-    by_bin = described.select("language", "weight", F.posexplode("shares").alias("bin", "share"))
-    median = F.percentile("share", 0.5, F.col("weight"))
-    medians = np.zeros((len(vocabularies), bins))
-    for language, place, share in by_bin.groupBy("language", "bin").agg(median).collect():
-        medians[language, place] = share
-    return medians
+    by_bin = described.select("lang", "weight", F.posexplode("shares").alias("bin", "share"))
+    median = F.percentile("share", 0.5, F.col("weight")).alias("median")
+    medians = by_bin.groupBy("lang", "bin").agg(median, F.count("*").alias("votes"))
+    return medians.groupBy("lang", "votes").agg(_listed("median", by="bin").alias("medians"))
 
 
 def _one_per_family(described: DataFrame) -> DataFrame:
-    """The greatest description of each `language` and `family`, the two leading columns."""
+    """The greatest description of each `lang` and `family`, the two leading columns."""
     greatest = F.max(F.struct(*described.columns[2:])).alias("vote")
-    return described.groupBy("language", "family").agg(greatest).select("language", "vote.*")
+    return described.groupBy("lang", "family").agg(greatest).select("lang", "vote.*")
+
 
+def _listed(column: str, by: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(by, column)))[column]
 
-def _histograms(words: Words, vocabularies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts by text and character class, and by text, language and common word or "other"."""
-    known, hashes = np.union1d(vocabularies, [np.uint64(0)]), words.hashes()
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """A row per list; 0 fills any empty places, and the whole row of a null."""
+    values, lengths = from_lists(lists.fill_null([]))
+    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix[expand(0, lengths)] = values
+    return matrix
+
+
+def _word_counts(words: Words, hashes: np.ndarray, vocabularies: pa.Array) -> np.ndarray:
+    """Counts by text, vocabulary and common word or "other"."""
+    wanted = _matrix(vocabularies, COMMON_WORDS).view(np.uint64)
+    known = np.union1d(wanted, [np.uint64(0)])
     places = known.searchsorted(hashes, "right") - 1
     found = known[places] == hashes
     cells = words.owners()[found] * len(known) + places[found]
     counts = np.bincount(cells, minlength=len(words.counts) * len(known)).reshape(-1, len(known))
-    common = counts[:, known.searchsorted(vocabularies)]
+    common = counts[:, known.searchsorted(wanted)]
     other = words.counts[:, None, None] - common.sum(axis=2, keepdims=True)
-    return measures.class_counts(words), np.concatenate((common, other), axis=2)
+    return np.concatenate((common, other), axis=2)
+
+
+def _own_word_counts(words: Words, hashes: np.ndarray, vocabularies: pa.Array) -> np.ndarray:
+    """Counts by text and common word or "other", where each text has a vocabulary of its own."""
+    owners = words.owners()
+    common = [
+        np.bincount(owners[hashes == np.repeat(wanted, words.counts)], minlength=len(wanted))
+        for wanted in _matrix(vocabularies, COMMON_WORDS).view(np.uint64).T
+    ]
+    return np.column_stack((*common, words.counts - sum(common)))
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -178,11 +211,59 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.where(totals > 0, totals, 1)
 
 
-def _judge(texts: pa.Array, references: References, rules: QualityRules) -> pa.Array:
+def _candidates(words: Words, own: pa.Array, others: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Names, word counts and medians by text and language: blocks of `others`, and then `own`."""
+
+    def unpacked(references: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        names = references.field("lang").to_numpy(zero_copy_only=False)
+        return names, _matrix(pc.struct_field(references, "medians"), _BINS)
+
+    hashes = words.hashes()
+    for start in range(0, len(others), _LANGUAGES_AT_ONCE):
+        block = others[start : start + _LANGUAGES_AT_ONCE]
+        names, medians = unpacked(block)
+        yield names[None], _word_counts(words, hashes, block.field("vocabulary")), medians[None]
+    names, medians = unpacked(own)
+    counts = _own_word_counts(words, hashes, pc.struct_field(own, "vocabulary"))
+    yield names[:, None], counts[:, None], medians[:, None]
+
+
+def _nearest(
+    texts: pa.Array, own: pa.Array, others: pa.Array, rules: QualityRules
+) -> list[np.ndarray]:
+    """Each text's best language, both distances (infinite if there is none) and their excess."""
+    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
+    class_counts = measures.class_counts(words)[:, None]
+
+    def distances(counts: np.ndarray, medians: np.ndarray) -> np.ndarray:
+        found = jensen_shannon_distance(_shares(counts), _shares(medians))
+        return np.where(medians.any(axis=2), found, np.inf)
+
+    best = [np.empty((len(texts), 0))] * 4
+    for names, word_counts, medians in _candidates(words, own, others):
+        by_class = distances(class_counts, medians[..., :_CLASSES])
+        by_word = distances(word_counts, medians[..., _CLASSES:])
+        excess = np.maximum(
+            rules.classes.excess(by_class, class_counts.sum(axis=2)),
+            rules.common_words.excess(by_word, word_counts.sum(axis=2)),
+        )
+        block = np.broadcast_arrays(names, by_class, by_word, excess)
+        names, by_class, by_word, excess = map(np.hstack, zip(best, block))
+        place = np.lexsort((by_class + by_word, excess > 1))[:, :1]
+        best = [np.take_along_axis(each, place, 1) for each in (names, by_class, by_word, excess)]
+    return [each[:, 0] for each in best]
+
+
+def _judge(
+    texts: pa.Array, own: pa.Array, others: pa.Array, labelled: bool, rules: QualityRules
+) -> pa.Array:
     words = Words(texts)
     repeated = measures.repeated_words(words)
     too_repetitive = 100 * repeated > rules.repeated_percent * words.counts
     failed = (words.counts < rules.minimum_words) | too_repetitive
+    language, by_class, by_word, excess = _nearest(texts, own, others, rules)
+    no_reference = own.is_null().to_numpy(zero_copy_only=False) if labelled else np.isinf(by_class)
+    unmeasured = (words.counts == 0) | np.isinf(by_class)
     columns = {
         "n_words": words.counts,
         "word_chars": measures.word_characters(words),
@@ -190,68 +271,60 @@ def _judge(texts: pa.Array, references: References, rules: QualityRules) -> pa.A
         "n_dup_lines": measures.repeated_lines(words),
         "n_repeat_words": repeated,
         "base_failed": failed,
-        "kept": ~failed,
-        "nearest_lang": pa.nulls(len(texts), pa.string()),
-        "class_distance": pa.nulls(len(texts), pa.float64()),
-        "word_distance": pa.nulls(len(texts), pa.float64()),
+        "kept": ~failed & (no_reference | (excess <= 1)),
+        "nearest_lang": pa.array(language, pa.string(), mask=unmeasured),
+        "class_distance": pa.array(by_class, mask=unmeasured),
+        "word_distance": pa.array(by_word, mask=unmeasured),
     }
-    if references.languages:
-        terms = Words(texts, NOT_ALPHANUMERIC, lower=True)
-        class_counts, word_counts = _histograms(terms, references.vocabularies)
-        by_class = jensen_shannon_distance(_shares(class_counts[:, None]), references.class_shares)
-        by_word = jensen_shannon_distance(_shares(word_counts), references.word_shares)
-        excess = np.maximum(
-            rules.classes.excess(by_class, class_counts.sum(axis=1, keepdims=True)),
-            rules.common_words.excess(by_word, word_counts.sum(axis=2)),
-        )
-        nearest = np.arange(len(texts)), np.lexsort((by_class + by_word, excess > 1))[:, 0]
-        blank = words.counts == 0
-        columns |= {
-            "kept": ~failed & (excess[nearest] <= 1),
-            "nearest_lang": pa.array(references.languages, pa.string()).take(
-                pa.array(nearest[1], mask=blank)
-            ),
-            "class_distance": pa.array(by_class[nearest], mask=blank),
-            "word_distance": pa.array(by_word[nearest], mask=blank),
-        }
     return pa.record_batch(columns).to_struct_array()
 
 
-def quality_verdict(references: References, rules: QualityRules = QualityRules()) -> Column:
-    """A struct with the columns that `score_quality` describes, for the column `text`."""
+def _with_verdicts(docs: DataFrame, references: References, rules: QualityRules) -> DataFrame:
+    """Each row as the struct `doc`, beside a `verdict` with the columns of `score_quality`."""
+    rows = docs.select(F.struct("*").alias("doc"))
+    by_size = references.table.orderBy(F.desc("votes"), "lang").select(F.struct("*"))
+    if labelled := "lang" in map(str.lower, docs.columns):
+        rows = rows.join(_as_own(references.table), _is_own(F.col("doc.lang")), "left")
+        by_size = by_size.limit(references.max_languages)
+    else:
+        rows = rows.withColumn("own", F.lit(None).cast(references.table.schema))
+    others = by_size.toArrow()[0].combine_chunks()
 
     @F.arrow_udf(_VERDICT)
-    def judge_quality(texts: pa.Array) -> pa.Array:
-        verdicts = [_judge(texts[rows], references, rules) for rows in text_portions(texts)]
-        return pa.concat_arrays(verdicts)
+    def judge_quality(texts: pa.Array, own: pa.Array) -> pa.Array:
+        parts = text_portions(texts)
+        return pa.concat_arrays([_judge(texts[p], own[p], others, labelled, rules) for p in parts])
 
-    return judge_quality("text")
+    return rows.select("doc", judge_quality("doc.text", "own").alias("verdict"))
 
 
 def score_quality(
     docs: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """For every row, `doc_id` with its measures and verdict. No text is shuffled.
+    """For every row, `doc_id` with its measures and verdict.
 
     `n_words` counts runs between ASCII white space and `word_chars` their code points. `n_symbols`
     counts `#*$%&|<>`, `n_dup_lines` the lines that repeat an earlier one, and `n_repeat_words` the
     words inside repeated five-word windows. `base_failed` marks too few words or too much
-    repetition. Any other text is `kept` if it is within both tolerances of some language, whatever
-    its own label says. `nearest_lang`, `class_distance` and `word_distance` tell of the best such
-    language.
+    repetition. Any other text is `kept` if it is within both tolerances of its own `lang` or, as
+    labels may be wrong, of one of the largest languages. `nearest_lang`, `class_distance` and
+    `word_distance` tell of the best such language. If its own language has no reference, only the
+    base rules apply to it. No text is shuffled while the references are small enough to broadcast.
 
-    Without `references`, they are fitted on `docs`, which then needs a `lang` column. If there are
+    Without `references`, they are fitted on `docs`, which then needs a `lang` column. Without that
+    column, every task holds all the references and compares each text with them all. If there are
     none at all, distances are null and only the base rules apply. A null, empty or blank text has
     counts of 0 and null distances, and fails. Long texts are measured whole. Repeated rows each get
     the same verdict, a tie goes to the larger language, null ids pass through, further columns are
     ignored, and no rows give no rows.
     """
-    verdict = quality_verdict(references or fit_references(docs), rules)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judged = _with_verdicts(docs, references or fit_references(docs), rules)
+    return judged.select("doc.doc_id", "verdict.*")
 
 
 def drop_low_quality(
     docs: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `score_quality` keeps, with all their columns."""
-    return docs.where(quality_verdict(references or fit_references(docs), rules)["kept"])
+    judged = _with_verdicts(docs, references or fit_references(docs), rules)
+    return judged.where("verdict.kept").select("doc.*")

@@ -26,6 +26,11 @@ JUNK = [
 ]
 
 
+def caseless(text: str) -> str:
+    """A language made up for the tests: the text with Hebrew letters in place of a to z."""
+    return text.lower().translate({ord("a") + n: 0x5D0 + n for n in range(26)})
+
+
 def base_measures(text: str | None) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
@@ -78,6 +83,30 @@ def test_a_flood_of_copies_does_not_become_its_languages_reference(spark, edits)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
 
 
+def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark):
+    large = [(1000 + n, prose(n), f"lang{n % 200}") for n in range(1600)]
+    small = [(n, caseless(prose(n, 300)), "small") for n in range(6)]
+    docs = documents(spark, [*large, *small, (*JUNK[3], "small")])
+    references = fit_references(docs)
+    for judged in (docs, docs.drop("lang")):
+        scored = score_quality(judged, references).where("doc_id < 1000 AND kept")
+        assert rows_of(scored.select("doc_id", "nearest_lang")) == [(n, "small") for n in range(6)]
+
+
+@pytest.mark.parametrize("lang", ["rare", None])
+def test_a_language_with_too_little_text_gets_only_the_base_rules(spark, lang):
+    rare = [(200, caseless(prose(200, 300)), lang), (201, caseless(prose(201, 9)), lang)]
+    kept = drop_low_quality(documents(spark, [*CLEAN, *JUNK, *rare]))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(60), 200]
+
+
+def test_copies_and_blank_texts_do_not_add_up_to_a_reference(spark):
+    padding = [(300, None), (301, ""), (302, prose(302, 900)), (303, prose(302, 900))]
+    rare = [(*row, "rare") for row in [(200, caseless(prose(200))), *padding]]
+    kept = drop_low_quality(documents(spark, [*CLEAN, *rare]))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(60), 200, 302, 303]
+
+
 def test_references_from_one_corpus_judge_another(spark, sample_data, large_data):
     references = fit_references(queries.read_table(spark, sample_data, "documents"))
     scored = score_quality(queries.read_table(spark, large_data, "documents"), references)
