@@ -133,5 +133,5 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then read back each one's size, digest and whether it revisits another."""
     pages, folder = read_table(spark, data_dir, "pages"), f"{scratch_folder(spark, 'warc')}/pages"
     warc.write_pages(pages, folder, revisit_bytes=1000)
-    captures = warc.assemble_captures(warc.read_records(spark, folder, keep_payloads=False))
+    captures = warc.assemble_captures(warc.read_records(spark, folder))
     return warc.archived_pages(captures, pages.schema["page_id"].dataType)

@@ -4,10 +4,12 @@ import gzip
 import zlib
 from base64 import b32encode
 from hashlib import sha1
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from hailgrid.llm import queries, warc
 from hailgrid.llm.warc import archived_pages, assemble_captures, read_records, write_pages
 from tests.comparing import rows_of
 from tests.llm.corpus import in_order, prose, table
@@ -52,6 +54,14 @@ def test_pages_come_back_and_large_copies_revisit_the_largest_id(spark, tmp_path
     assert records.where("error IS NOT NULL").isEmpty()
 
 
+def test_the_round_trip_assembles_captures_that_carry_their_pages(spark, tmp_path):
+    pages(spark, [(1, URL, prose(1))]).write.parquet(f"{tmp_path}/pages.parquet")
+    with patch.object(warc, "archived_pages") as listing:
+        queries.warc_round_trip(spark, str(tmp_path))
+    captures = listing.call_args.args[0]
+    assert rows_of(captures.select("response.payload")) == [(prose(1).encode(),)]
+
+
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     write_pages(pages(spark, [(n, URL, prose(n)) for n in range(9)]), str(tmp_path / "archives"))
     members = []
