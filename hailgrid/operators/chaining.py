@@ -7,9 +7,12 @@ This is a maximum matching in a graph far too dense to list, so it is approached
    deal the lanes anew, keeping linked stops together, so the links can only grow in number.
 2. The stops that are left are packed into compact chunks, and chunks within reach of each other are
    matched, until no free end can reach a free start.
+
+Every pass shuffles and stores all stops, so they travel light: a linked end rides in the row of its
+start, and whatever follows from the coordinates is worked out where it is needed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -22,6 +25,7 @@ from hailgrid.functions.clock import HOUR, MINUTE, bucket_number
 from hailgrid.functions.geo import EARTH_RADIUS_M, geohash
 from hailgrid.workspace import ScratchTables, broadcast_if_small, materialize, overall
 
+_STOP = {"id": "bigint", "time": "bigint", "latitude": "double", "longitude": "double"}
 _AXES = ("x", "y", "z")
 _BLOCK = {"time": 6 * HOUR, **dict.fromkeys(_AXES, 100_000)}
 # Borders move by this share of a block, and so never come back to where they were.
@@ -43,35 +47,65 @@ class Reach:
 
 
 def link_stops(stops: DataFrame, reach: Reach, task_limit: int = 20_000) -> DataFrame:
-    """The `id` of every linked start, and the id of the end before it as `previous`.
+    """The `id` and `time` of every linked start, and the id of the end before it as `previous`.
 
     `stops` has `is_start`, an integer `id` that is unique per kind, `time` in milliseconds,
-    `latitude` and `longitude`. A task gets about `task_limit` stops at most.
+    `latitude` and `longitude`, and is read twice. A task gets about `task_limit` stops at most.
     """
-    north, east = F.radians("latitude"), F.radians("longitude")
-    on_sphere = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
-    stops = stops.select(
-        "is_start",
-        F.col("id").cast("bigint"),
-        "time",
-        geohash("latitude", "longitude", precision=8).alias("tile"),
-        *((part * EARTH_RADIUS_M).alias(axis) for axis, part in zip(_AXES, on_sphere)),
-        F.lit(None).cast("bigint").alias("partner"),
-    ).withColumn("anchor", F.struct("id", *_BLOCK))
-    with ScratchTables(stops.sparkSession) as scratch:
-        stops, linked = scratch.store(stops, "stops"), 0
+    facts = (F.col(name).cast(kind) for name, kind in _STOP.items())
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _STOP.items())
+    no_end = F.lit(None).cast(f"struct<{fields}>")
+    stops, linked = stops.select(*facts, "is_start", no_end.alias("previous")), 0
+    with ScratchTables(stops.sparkSession, compact=True) as scratch:
         for number in count(1):
             stops = scratch.store(_match_lanes(stops, reach, task_limit, number, scratch), "stops")
-            earlier, linked = linked, overall(stops, F.count("partner"))
+            earlier, linked = linked, overall(stops, F.count("previous.id"))
             if number >= _FEWEST_PASSES and linked - earlier <= _WORTHWHILE_GAIN * linked:
                 break
-        links = stops.where("is_start AND partner IS NOT NULL").select("id", "partner")
-        free = stops.where("partner IS NULL")
+        links = stops.selectExpr("id", "time", "previous.id AS previous").dropna(subset="previous")
+        free = stops.where("previous.id IS NULL").drop("previous")
         while not (more := _match_chunks(free, reach, task_limit // 8, scratch)).isEmpty():
-            links = links.union(more)
+            links = links.unionByName(more)
             taken = more.selectExpr("stack(2, true, id, false, previous) AS (is_start, id)")
             free = scratch.store(free.join(taken, ["is_start", "id"], "left_anti"), "free")
-        return materialize(links.toDF("id", "previous"), "links")
+        return materialize(links, "links")
+
+
+def with_heads(links: DataFrame, run_size: int = 1_000_000) -> DataFrame:
+    """The `id` and `previous` of every link of `link_stops`, with the `head` of its chain.
+
+    A chain moves on in time, so a run of about `run_size` successive links holds whole stretches of
+    it. Tasks shorten each stretch to one link, and only those go through `chain_heads`.
+    """
+
+    def shortened(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        run = pa.Table.from_batches(batches).sort_by("id")
+        ids, previous = run["id"].to_numpy(), run["previous"].to_numpy()
+        before = ids.searchsorted(previous).clip(max=len(ids) - 1)
+        is_inner = ids[before] == previous
+        first = np.where(is_inner, before, np.arange(len(ids)))
+        while not np.array_equal(further := first[first], first):
+            first = further
+        is_last = np.bincount(before[is_inner], minlength=len(ids)) == 0
+        columns = {"id": ids, "previous": previous, "entry": previous[first], "is_last": is_last}
+        return pa.table(columns).to_batches(len(batches[0]))
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
+        for batch in filter(len, batches):
+            run.append(batch)
+            if sum(map(len, run)) >= run_size:
+                yield from shortened(run)
+                run = []
+        if run:
+            yield from shortened(run)
+
+    in_time = links.repartitionByRange("time", "id").sortWithinPartitions("time").drop("time")
+    schema = "id bigint, previous bigint, entry bigint, is_last boolean"
+    stretches = materialize(in_time.mapInArrow(shorten, schema), "stretches")
+    heads = chain_heads(stretches.where("is_last").selectExpr("id", "entry AS previous"))
+    entered = stretches.join(heads.withColumnRenamed("id", "entry"), "entry", "left")
+    return entered.selectExpr("id", "previous", "nvl(head, entry) AS head")
 
 
 def chain_heads(links: DataFrame) -> DataFrame:
@@ -86,49 +120,57 @@ def chain_heads(links: DataFrame) -> DataFrame:
         return materialize(heads.drop("done"), "chain-heads")
 
 
+def _in_space() -> dict[str, Column]:
+    """A stop's place along each axis, in metres from the centre of the earth."""
+    north, east = F.radians("latitude"), F.radians("longitude")
+    on_sphere = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+    return {axis: part * EARTH_RADIUS_M for axis, part in zip(_AXES, on_sphere)}
+
+
 def _match_lanes(
     stops: DataFrame, reach: Reach, task_limit: int, number: int, scratch: ScratchTables
 ) -> DataFrame:
-    """Choose every stop's `partner` anew. A stop goes where its `anchor`, shared with it, lies."""
+    """Choose every start's `previous` end anew. Only a free end has a row of its own."""
     most_links = _matcher(reach)
 
     def match_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.drop_columns(["block", "lane"]).sort_by("id")
-        starts, ends = (np.flatnonzero(np.equal(lane["is_start"], kind)) for kind in (True, False))
+        riding = pa.Table.from_struct_array(lane["previous"].combine_chunks().drop_null())
+        own = lane.select([*riding.column_names, "is_start"])
+        lane = pa.concat_tables([own, riding], promote_options="default").sort_by("id")
+        is_start, lane = lane["is_start"].fill_null(False), lane.drop_columns("is_start")
+        starts, ends = (np.flatnonzero(np.equal(is_start, kind)) for kind in (True, False))
         before, after = most_links(lane.take(ends), lane.take(starts))
-        partners, anchors = np.full(len(lane), -1), np.arange(len(lane))
-        partners[starts[after]] = ends[before]
-        partners[ends[before]] = anchors[ends[before]] = starts[after]
-        own_anchors = lane.select(lane["anchor"].type.names).to_struct_array()
-        changed = {
-            "partner": lane["id"].take(pa.array(partners, mask=partners < 0)),
-            "anchor": own_anchors.take(anchors),
-        }
-        return pa.table(dict(zip(lane.column_names, lane.columns)) | changed)
-
-    offset = number * _BORDER_STEP
-    corner = (F.floor(F.col("anchor")[axis] / width + offset) for axis, width in _BLOCK.items())
+        chosen = np.full(len(lane), -1)
+        chosen[starts[after]] = ends[before]
+        previous = lane.to_struct_array().take(pa.array(chosen, mask=chosen < 0))
+        matched = lane.append_column("is_start", is_start).append_column("previous", previous)
+        return matched.take(np.delete(np.arange(len(lane)), ends[before]))
+
+    offset, position = number * _BORDER_STEP, {"time": F.col("time"), **_in_space()}
+    corner = (F.floor(position[axis] / width + offset) for axis, width in _BLOCK.items())
     blocks = stops.withColumn("block", F.xxhash64(*corner))
-    lanes = blocks.groupBy("block").agg(F.ceil(F.count("*") / task_limit).alias("lanes"))
+    size = F.count("*") + F.count("previous.id")
+    lanes = blocks.groupBy("block").agg(F.ceil(size / task_limit).alias("lanes"))
     crowded = broadcast_if_small(scratch.store(lanes.where("lanes > 1"), "crowded"))
-    lane = F.zeroifnull(F.pmod(F.xxhash64("anchor.id", F.lit(number)), "lanes"))
+    lane = F.zeroifnull(F.pmod(F.xxhash64("id", F.lit(number)), "lanes"))
     dealt = blocks.join(crowded, "block", "left").select(*blocks.columns, lane.alias("lane"))
     return dealt.groupBy("block", "lane").applyInArrow(match_lane, stops.schema)
 
 
 def _match_chunks(free: DataFrame, reach: Reach, size: int, scratch: ScratchTables) -> DataFrame:
-    """Some more links, as `id` and `previous`; none only if there can be no more."""
+    """Some more links, as `id`, `time` and `previous`; none only if there can be no more."""
     most_links = _matcher(reach)
+    link = pa.struct(dict.fromkeys(("id", "time", "previous"), pa.int64()))
 
-    @F.arrow_udf("array<struct<id: bigint, previous: bigint>>")
+    @F.arrow_udf("array<struct<id: bigint, time: bigint, previous: bigint>>")
     def propose(end_chunks: pa.Array, start_chunks: pa.Array) -> pa.Array:
         proposals = []
         for chunks in zip(end_chunks, start_chunks):
             ends, starts = (pa.Table.from_struct_array(chunk.values) for chunk in chunks)
             before, after = most_links(ends, starts)
-            ids = starts["id"].take(after).to_pylist(), ends["id"].take(before).to_pylist()
-            proposals.append(list(zip(*ids)))
-        return pa.array(proposals, pa.list_(pa.struct({"id": pa.int64(), "previous": pa.int64()})))
+            facts = starts["id"].take(after), starts["time"].take(after), ends["id"].take(before)
+            proposals.append(list(zip(*(column.to_pylist() for column in facts))))
+        return pa.array(proposals, pa.list_(link))
 
     chunks = scratch.store(_chunks(free, reach, size), "chunks")
     near = _chunks_in_reach(chunks.drop("stops"), reach)
@@ -136,8 +178,9 @@ def _match_chunks(free: DataFrame, reach: Reach, size: int, scratch: ScratchTabl
         near = near.join(chunks.selectExpr(f"chunk AS {side}", f"stops AS {side}s"), side)
     proposals = near.repartition("end", "start").select(F.inline(propose("ends", "starts")))
     luck = F.xxhash64("id", "previous")
-    for key, other in (("previous", "id"), ("id", "previous")):
-        proposals = proposals.groupBy(key).agg(F.min_by(other, luck).alias(other))
+    for key in ("previous", "id"):
+        chosen = F.min_by(F.struct(*link.names), luck).alias("link")
+        proposals = proposals.groupBy(key).agg(chosen).select("link.*")
     return materialize(proposals, "further-links")
 
 
@@ -145,7 +188,8 @@ def _chunks(free: DataFrame, reach: Reach, size: int) -> DataFrame:
     """Up to `size` neighbouring `stops` of one kind, minute and cube, with their bounds."""
     farthest = reach.metres_in(reach.longest_wait_ms)
     order = ["is_start", bucket_number("time", MINUTE), "tile", "id"]
-    placed = free.repartitionByRange(*order).sortWithinPartitions(*order)
+    tiled = free.withColumn("tile", geohash("latitude", "longitude", precision=8))
+    placed = tiled.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(_in_space())
     run = F.expr(f"monotonically_increasing_id() DIV {size}")
     cube = (F.floor(F.col(axis) / (2 * farthest)) for axis in _AXES)
     bounds = (
@@ -156,7 +200,7 @@ def _chunks(free: DataFrame, reach: Reach, size: int) -> DataFrame:
     gathered = placed.withColumn("run", run).groupBy(*order[:2], "run", *cube)
     return gathered.agg(
         F.min(F.struct("is_start", "id")).alias("chunk"),
-        F.sort_array(F.collect_list(F.struct("id", *_BLOCK))).alias("stops"),
+        F.sort_array(F.collect_list(F.struct(*_STOP))).alias("stops"),
         F.struct(*bounds).alias("box"),
     ).select("is_start", "chunk", "stops", "box")
 
@@ -198,15 +242,17 @@ def _matcher(reach: Reach) -> Callable[[pa.Table, pa.Table], tuple[np.ndarray, n
 
     def by_time(stops: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.argsort(stops["time"].to_numpy(), kind="stable")
-        places = np.column_stack([stops[axis].to_numpy() for axis in "xyz"])
-        return order, stops["time"].to_numpy()[order], places[order]
+        north, east = (np.radians(stops[c].to_numpy()[order]) for c in ("latitude", "longitude"))
+        on_sphere = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+        return order, stops["time"].to_numpy()[order], np.stack(on_sphere) * (diameter / 2)
 
     def reachable(end_times, end_places, times, places) -> list[int]:
         options = []
         for rows in (slice(first, first + 64) for first in range(0, len(end_times), 64)):
             low = int(times.searchsorted(end_times[rows][0]))
             high = (times - end_times[rows][-1]).searchsorted(wait, "right")
-            chords = np.linalg.norm(places[low:high] - end_places[rows, None], axis=2)
+            steps = (start[low:high] - end[rows, None] for start, end in zip(places, end_places))
+            chords = np.sqrt(sum(step * step for step in steps))
             metres = np.floor(diameter * np.arcsin(np.minimum(chords / diameter, 1)) + 0.5)
             waits = times[low:high] - end_times[rows, None]
             possible = (waits <= wait) & (metres * 1000 <= speed * waits)

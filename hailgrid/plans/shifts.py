@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hailgrid.functions.clock import MINUTE
 from hailgrid.functions.trips import DROPOFF, PICKUP, is_usable
-from hailgrid.operators.chaining import Reach, chain_heads, link_stops
+from hailgrid.operators.chaining import Reach, link_stops, with_heads
 from hailgrid.plans.trips import without_resends
 from hailgrid.workspace import materialize
 
@@ -28,7 +28,7 @@ def shift_plan(
         f"stack(2, true, {start}, false, {end}) AS (is_start, time, latitude, longitude)",
     )
     links = link_stops(stops, reach, task_limit)
-    followers = links.join(chain_heads(links), "id").withColumnRenamed("id", "record_id")
+    followers = with_heads(links).withColumnRenamed("id", "record_id")
     return usable.join(followers, "record_id", "left").selectExpr(
         "record_id", "previous AS previous_record_id", "nvl(head, record_id) AS shift_id"
     )

@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -29,6 +30,19 @@ def rows_in(files: set[Path]) -> int:
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
+@contextmanager
+def table_sizes() -> Iterator[list[int]]:
+    """The number of rows in each Parquet table that is written during a block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counted(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        sizes.append(rows_in(data_files(path)))
+
+    with patch.object(DataFrameWriter, "parquet", counted):
+        yield sizes
+
+
 def files_scanned(rows: DataFrame) -> int:
     """How many files it takes to collect a plan that is a single scan with filters."""
     rows.collect()

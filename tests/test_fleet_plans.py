@@ -4,12 +4,14 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+from hailgrid.operators.chaining import with_heads
 from hailgrid.plans.fulfilment import fulfilment
 from hailgrid.plans.shifts import shift_plan
 from hailgrid.sources.tables import Tables
 from tests.brute_force import largest_matching, metres_between
 from tests.building import MIDNIGHT, booking, record, trip, write_data
 from tests.comparing import rows_of, select_rows
+from tests.observing import table_sizes, using_settings
 
 
 def served_one_by_one(data_dir: str) -> list[tuple]:
@@ -98,3 +100,32 @@ def test_traffic_too_dense_for_one_task_is_chained_almost_as_well(spark, tmp_pat
     ]
     data_dir = write_data(tmp_path, trip_topic=[record(n, 0, t) for n, t in enumerate(trips)])
     assert_good_shifts(spark, data_dir, share_of_most=0.95, task_limit=600)
+
+
+def test_long_shifts_are_planned_without_rewriting_their_trips_many_times(spark, tmp_path):
+    """Ten cars, each in a town of its own, take 300 trips in a row."""
+    trips = [
+        trip((car, 5.0), (car, 5.0), 15, pickup_epoch=MIDNIGHT + turn * 1_200_000)
+        for turn in range(300)
+        for car in range(10)
+    ]
+    data_dir = write_data(tmp_path, trip_topic=[record(n, 0, t) for n, t in enumerate(trips)])
+    with table_sizes() as written:
+        plan = rows_of(shift_plan(Tables(spark, data_dir).trips()))
+    assert plan == [(n, n - 10 if n >= 10 else None, n % 10) for n in range(3000)]
+    assert sum(written) < 8 * len(trips)
+
+
+def test_chains_find_their_heads_across_runs_and_tasks(spark, many_partitions):
+    draw = random.Random(5)
+    links, expected, chains = [], [], defaultdict(list)
+    for time, name in enumerate(draw.sample(range(-1000, 1000), 1500)):
+        chain = chains[int(draw.expovariate(0.2))]
+        if chain:
+            links.append((name, time // 4, chain[-1]))
+            expected.append((name, chain[-1], chain[0]))
+        chain.append(name)
+    links = spark.createDataFrame(links, "id bigint, time bigint, previous bigint")
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        assert rows_of(with_heads(links, run_size=40)) == sorted(expected)
+    assert rows_of(with_heads(links.limit(0))) == []
