@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, MINUTE, SECOND, bucket_end, bucket_start
-from hailgrid.functions.geo import cell_number_of, is_geohash
+from hailgrid.functions.geo import PATCH_CELLS, cell_in_patch, cell_number_of, is_geohash, patch_of
 from hailgrid.operators.intervals import into_blocks, merge_spans
 from hailgrid.operators.spatial import with_neighbours
 from hailgrid.plans.weather import tidy_condition, with_hourly_weather
@@ -99,7 +99,11 @@ def episodes(pairs: DataFrame) -> DataFrame:
 
 
 def neighbourhood_counts(pairs: DataFrame) -> DataFrame:
-    """Quarter-hour counts for each cell alone and together with the eight cells touching it."""
+    """Quarter-hour counts for each cell alone and together with the eight cells touching it.
+
+    An id is held once per patch of cells, with a bit for each neighbourhood that it counts in.
+    Ids with the same bits are counted together, and only those counts are spread over the cells.
+    """
     located = pairs.where(is_geohash("geohash")).withColumns(
         {
             "start_ts": bucket_start("record_ts", NEIGHBOURHOOD_BUCKET_MS),
@@ -110,20 +114,31 @@ def neighbourhood_counts(pairs: DataFrame) -> DataFrame:
     members = located.selectExpr(
         "start_ts", "cell", "stack(3, 0, geohash, 1, booking_id, 2, driver_id) AS (kind, id)"
     ).where(F.col("id").isNotNull())
+    around = with_neighbours(members, "cell").select("*", *patch_of("neighbour"))
+    marked = around.groupBy("start_ts", "patch", "kind", "id").agg(
+        F.expr("bit_or(shiftleft(1L, place)) AS near"),
+        F.expr("bit_or(shiftleft(bigint(cell = neighbour), place)) AS own"),
+    )
     is_cell, is_request, is_driver = (F.col("kind") == kind for kind in range(3))
-    is_own = F.col("is_own")
+    is_own = F.expr("getbit(own, place) = 1")
+    name = F.when(is_cell, F.col("id")).alias("name")
+
+    def count_ids(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("ids"))))
+
     return (
-        with_neighbours(members.distinct(), "cell")
-        .groupBy("start_ts", "neighbour", "kind", "id")
-        .agg(F.max(F.col("cell") == F.col("neighbour")).alias("is_own"))
-        .groupBy("start_ts", "neighbour")
+        marked.groupBy("start_ts", "patch", "kind", name, "near", "own")
+        .agg(F.count("*").alias("ids"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PATCH_CELLS - 1))))
+        .where("getbit(near, place) = 1")
+        .groupBy("start_ts", cell_in_patch("patch", "place").alias("neighbour"))
         .agg(
-            F.max(F.when(is_cell & is_own, F.col("id"))).alias("geohash"),
-            F.count_if(is_request & is_own).alias("num_requests"),
-            F.count_if(is_driver & is_own).alias("num_drivers"),
-            F.count_if(is_request).alias("area_requests"),
-            F.count_if(is_driver).alias("area_drivers"),
-            F.count_if(is_cell).cast("int").alias("area_cells"),
+            F.max(F.when(is_own, F.col("name"))).alias("geohash"),
+            count_ids(is_request & is_own).alias("num_requests"),
+            count_ids(is_driver & is_own).alias("num_drivers"),
+            count_ids(is_request).alias("area_requests"),
+            count_ids(is_driver).alias("area_drivers"),
+            count_ids(is_cell).cast("int").alias("area_cells"),
         )
         .where(F.col("geohash").isNotNull())
         .drop("neighbour")

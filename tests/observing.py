@@ -48,3 +48,16 @@ def files_scanned(rows: DataFrame) -> int:
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numFiles").value()
+
+
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """One metric, such as `dataSize`, summed over the shuffles that it takes to collect a plan."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+        return total(rows._jdf.queryExecution().executedPlan())
