@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hailgrid.workspace import broadcast_if_small, materialize
+from hailgrid.sinks.parquet import write_compact
+from hailgrid.workspace import broadcast_if_small, materialize, scratch_folder
 
 _IS_RESPONSE = "record_type IN ('response', 'revisit', 'resource')"
 _IS_COMPANION = "record_type IN ('request', 'metadata')"
@@ -23,13 +24,10 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     twice if it is a companion, and once if it is a response. A capture with over
     `companions_per_row` companions goes on in further rows of about that many, numbered by `part`,
     and only part 0 has the response. No records give no rows.
+
+    Every response has its payload, but only a job that reads `response.payload` shuffles it.
     """
-    wanted = records.where(f"{_IS_RESPONSE} OR {_IS_COMPANION}").select(
-        F.struct("*").alias("record"),
-        F.expr("coalesce(record_id, concat('unnamed:', monotonically_increasing_id())) AS id"),
-        F.expr(f"{_IS_RESPONSE} AS is_response"),
-    )
-    stored = materialize(wanted, "warc-records")
+    stored = _stored(records)
     responses, companions = stored.where("is_response"), stored.where("NOT is_response")
 
     membership = materialize(_membership(responses, companions), "warc-membership")
@@ -43,13 +41,31 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
         "is_response",
         "record",
     )
-    members = placed.union(responses.selectExpr("id", "0L", "is_response", "record"))
-    intact_first = F.when(F.col("is_response"), F.struct("record.error", "record.date"))
-    return members.groupBy("capture_id", "part").agg(
+    own = responses.selectExpr("*", "id AS capture_id", "0L AS part")
+    members = placed.unionByName(own, allowMissingColumns=True)
+    # `row` breaks ties, so that a response and its payload come from the same record.
+    intact_first = F.when(F.col("is_response"), F.struct("record.error", "record.date", "row"))
+    captures = members.groupBy("capture_id", "part").agg(
         F.min_by("record", intact_first).alias("response"),
+        F.min_by("payload", intact_first).alias("payload"),
         _listed("request").alias("requests"),
         _listed("metadata").alias("metadata"),
     )
+    whole = F.col("response").withField("payload", F.col("payload"))
+    return captures.withColumn("response", whole).drop("payload")
+
+
+def _stored(records: DataFrame) -> DataFrame:
+    """Each `record` of a capture, read once. A response's `payload` lies in a column of its own."""
+    is_response, payload = F.expr(_IS_RESPONSE), F.col("payload")
+    wanted = records.where(f"{_IS_RESPONSE} OR {_IS_COMPANION}").select(
+        F.struct("*").withField("payload", F.when(~is_response, payload)).alias("record"),
+        F.when(is_response, payload).alias("payload"),
+        F.expr("coalesce(record_id, concat('unnamed:', monotonically_increasing_id())) AS id"),
+        F.monotonically_increasing_id().alias("row"),
+        is_response.alias("is_response"),
+    )
+    return write_compact(wanted, scratch_folder(records.sparkSession, "warc-records"))
 
 
 def _listed(record_type: str) -> Column:
@@ -83,7 +99,8 @@ def archived_pages(captures: DataFrame, id_type: DataType | str = "long") -> Dat
     revisit's size and reference are null.
     """
     facts = F.get("metadata", 0)["fields"]
-    pages = captures.where("response IS NOT NULL").select(
+    # Testing the whole response for null would read its payload.
+    pages = captures.where("response.record_type IS NOT NULL").select(
         F.url_decode(facts["page-id"]).cast(id_type).alias("page_id"),
         F.url_decode(facts["url"]).alias("url"),
         "capture_id",

@@ -13,6 +13,7 @@ from hailgrid.llm import queries, warc
 from hailgrid.llm.warc import archived_pages, assemble_captures, read_records, write_pages
 from tests.comparing import rows_of
 from tests.llm.corpus import in_order, prose, table
+from tests.observing import shuffled
 
 URL = "https://example.org/a?b=c"
 
@@ -62,6 +63,25 @@ def test_the_round_trip_assembles_captures_that_carry_their_pages(spark, tmp_pat
     assert rows_of(captures.select("response.payload")) == [(prose(1).encode(),)]
 
 
+def test_listing_pages_does_not_shuffle_their_payloads(spark, tmp_path):
+    page = b"x" * 100_000
+    responses = (record("response", f"r{n}", block=page) for n in range(5))
+    (tmp_path / "large.warc").write_bytes(b"".join(responses))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    with patch.object(warc.captures, "materialize", wraps=warc.captures.materialize) as storing:
+        assert rows_of(archived_pages(captures).select("payload_bytes")) == [(len(page),)] * 5
+    assert shuffled(storing.call_args.args[0], "dataSize") < len(page)
+    assert rows_of(captures.select("response.payload")) == [(page,)] * 5
+
+
+def test_every_record_of_a_capture_keeps_its_own_payload(spark, tmp_path):
+    twins = b"".join(record("response", "r", block=b"x" * n) for n in range(1, 9))
+    (tmp_path / "twins.warc").write_bytes(twins + record("request", "q", "r", block=b"asked"))
+    (capture,) = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    assert sha1(capture.response.payload).hexdigest() == capture.response.payload_digest
+    assert [request.payload for request in capture.requests] == [b"asked"]
+
+
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     write_pages(pages(spark, [(n, URL, prose(n)) for n in range(9)]), str(tmp_path / "archives"))
     members = []
