@@ -44,18 +44,19 @@ def forecast_pickups(trips: DataFrame, cutoff_ms: int) -> DataFrame:
     training = hourly.where(F.col("hour_ts") < cutoff_ms)
     training = training.withColumn("day", bucket_start("hour_ts", DAY))
     days = materialize(_day_weights(training, cutoff_ms), "day-weights")
+    # `seen` stays a decimal until it has been summed for the last time.
     by_class = materialize(
         training.join(days, "day")
         .groupBy("geohash", "weekend", hour_class("hour_ts").alias("hour_class"))
-        .agg(F.expr("double(sum(pickups * weight)) AS seen")),
+        .agg(F.expr("sum(pickups * weight) AS seen")),
         "weighted-pickups",
     )
     hours = F.sequence(F.lit(cutoff_ms), F.lit(cutoff_ms + HORIZON_MS - HOUR), F.lit(HOUR))
     expected = F.col("cell_pickups") * F.col("class_share")
-    affinity = (F.zeroifnull("seen") + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
+    affinity = (F.zeroifnull("seen").cast("double") + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
     return (
         by_class.groupBy("geohash")
-        .agg(F.sum("seen").alias("cell_pickups"))
+        .agg(F.sum("seen").cast("double").alias("cell_pickups"))
         .withColumn("hour_ts", F.explode(hours))
         .withColumn("hour_class", hour_class("hour_ts"))
         .join(F.broadcast(_city_rhythm(by_class, days)), "hour_class", "left")
@@ -83,7 +84,8 @@ def _day_weights(training: DataFrame, cutoff_ms: int) -> DataFrame:
 def _city_rhythm(by_class: DataFrame, days: DataFrame) -> DataFrame:
     """Per `hour_class` (48 at most): its share of all pickups, and the `days` it was observed."""
     classes = by_class.groupBy("hour_class", "weekend").agg(F.sum("seen").alias("seen"))
-    share = F.try_divide("seen", F.sum("seen").over(Window.partitionBy()))
+    total = F.sum("seen").over(Window.partitionBy())
+    share = F.try_divide(F.col("seen").cast("double"), total.cast("double"))
     observed = days.groupBy("weekend").agg(F.sum("weight").cast("double").alias("days"))
     return classes.join(observed, "weekend").select(
         "hour_class", "days", share.alias("class_share")
