@@ -1,5 +1,6 @@
-"""Dispatch, the crowded nearest-driver search and staging points, against plain versions."""
+"""Dispatch, the nearest-driver search and staging points, against plain versions."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,11 @@ from hailgrid.queries import fleet
 from hailgrid.queries.definitions import sql_definitions
 from hailgrid.sources.tables import Tables
 from tests.brute_force import closest_first
+from tests.building import booking, ping, record, write_data
 from tests.comparing import assert_same_table, rows_of, run_sql, select_rows
+from tests.observing import shuffled
+
+MID_PATCH = (45.02, -33.71)
 
 
 @pytest.mark.parametrize("crowd_size", [0, 8])
@@ -20,6 +25,69 @@ def test_the_search_for_crowds_finds_the_same_drivers(spark, awkward_data, crowd
     assert_same_table(nearest_drivers(tables.bookings(), tables.pings(), crowd_size), expected)
 
 
+def test_drivers_are_found_across_the_borders_of_blocks(spark, tmp_path):
+    draw = random.Random(7)
+
+    def scattered(record_id: int, payload, name: str) -> tuple:
+        """On both sides of the date line, at the equator or at a pole, and on borders of slots."""
+        latitude = draw.choice([-89.95, 0, 89.95]) + draw.uniform(-0.05, 0.05)
+        place = (latitude, draw.uniform(-0.1, 0.1) % 360 - 180)
+        seconds = draw.randrange(-14, 15) * 2.5 + draw.choice([0, 0, -1e-6, 1e-6])
+        return record(record_id, seconds, payload(name, place))
+
+    data_dir = write_data(
+        tmp_path,
+        booking_topic=[scattered(n, booking, f"B{n}") for n in range(3000)],
+        ping_topic=[scattered(n, ping, f"D{n % 9}") for n in range(5000)],
+    )
+    expected = run_sql(sql_definitions()["nearest_available_driver"], data_dir)
+    assert_same_table(fleet.nearest_available_driver(spark, data_dir), expected)
+
+
+def test_records_with_missing_times_and_missing_or_repeated_ids(spark, tmp_path):
+    elsewhere = (10, 10)
+    bookings = [
+        record(1, 2, booking("B1")),
+        record(1, 902, booking("B1", elsewhere)),
+        (2, None, *record(2, 2, booking("B2"))[2:]),
+        record(3, 62, booking(None)),
+        record(4, 122, booking("B4")),
+        record(5, 2, booking("B5", (None, 1))),
+        record(None, 2, booking("B6")),
+    ]
+    pings = [
+        *[record(11, 1, ping("D1"))] * 2,
+        record(12, 901, ping("D1", elsewhere)),
+        record(13, 901, ping("", elsewhere)),
+        record(None, 61, ping("D2")),
+        (9, None, *record(9, 1, ping("D3"))[2:]),
+        record(10, 1, ping(None)),
+    ]
+    data_dir = write_data(tmp_path, booking_topic=bookings, ping_topic=pings)
+    assert rows_of(fleet.nearest_available_driver(spark, data_dir)) == [
+        (None, 11, "D1", 0, 1),
+        (1, 11, "D1", 0, 2),
+        (2, None, None, None, 0),
+        (3, None, None, None, 1),
+        (4, None, None, None, 0),
+    ]
+
+
+def test_the_nearest_driver_with_an_empty_topic(spark, tmp_path):
+    no_pings = write_data(tmp_path / "no-pings", booking_topic=[record(1, 0, booking("B1"))])
+    no_bookings = write_data(tmp_path / "no-bookings", ping_topic=[record(1, 0, ping("D1"))])
+    assert rows_of(fleet.nearest_available_driver(spark, no_pings)) == [(1, None, None, None, 0)]
+    assert rows_of(fleet.nearest_available_driver(spark, no_bookings)) == []
+
+
+def test_records_inside_a_block_are_not_copied_to_their_neighbours(spark, tmp_path):
+    bookings = [record(n, 60 * n + 12, booking(f"B{n}", MID_PATCH)) for n in range(200)]
+    pings = [record(n, 60 * n + 9, ping(f"D{n}", MID_PATCH)) for n in range(1000)]
+    data_dir = write_data(tmp_path, booking_topic=bookings, ping_topic=pings)
+    nearest = fleet.nearest_available_driver(spark, data_dir)
+    assert shuffled(nearest, "shuffleRecordsWritten") <= len(pings) + 3 * len(bookings)
+
+
 def test_dispatch_pairs_the_closest_first(spark, data_dir):
     records = select_rows(
         """SELECT record_id, record_ts, geohash, 0, booking_id, booking_latitude, booking_longitude
