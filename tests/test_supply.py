@@ -13,11 +13,17 @@ from hailgrid.sources.tables import Tables
 from tests.brute_force import closest_first
 from tests.building import booking, ping, record, write_data
 from tests.comparing import assert_same_table, rows_of, run_sql, select_rows
-from tests.observing import shuffled
+from tests.observing import shuffled, using_settings
 
 MID_PATCH = (45.02, -33.71)
 
 
+def rows_shuffled(result) -> int:
+    """With every join a shuffle, as it would be for large tables."""
+    with using_settings(result.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return shuffled(result, "shuffleRecordsWritten")
+
+
 @pytest.mark.parametrize("crowd_size", [0, 8])
 def test_the_search_for_crowds_finds_the_same_drivers(spark, awkward_data, crowd_size):
     tables = Tables(spark, awkward_data)
@@ -85,7 +91,16 @@ def test_records_inside_a_block_are_not_copied_to_their_neighbours(spark, tmp_pa
     pings = [record(n, 60 * n + 9, ping(f"D{n}", MID_PATCH)) for n in range(1000)]
     data_dir = write_data(tmp_path, booking_topic=bookings, ping_topic=pings)
     nearest = fleet.nearest_available_driver(spark, data_dir)
-    assert shuffled(nearest, "shuffleRecordsWritten") <= len(pings) + 3 * len(bookings)
+    assert rows_shuffled(nearest) <= len(pings) + 3 * len(bookings)
+
+
+def test_the_candidates_of_a_request_are_shuffled_once(spark, tmp_path):
+    bookings = [record(n, 12, booking(f"B{n}", MID_PATCH)) for n in range(200)]
+    pings = [record(n, 9, ping(f"D{n}", MID_PATCH)) for n in range(50)]
+    data_dir = write_data(tmp_path, booking_topic=bookings, ping_topic=pings)
+    nearest = fleet.nearest_available_driver(spark, data_dir)
+    assert rows_of(nearest) == [(n, 0, "D0", 0, 50) for n in range(200)]
+    assert rows_shuffled(nearest) <= len(pings) + len(bookings) + len(pings) * len(bookings)
 
 
 def test_dispatch_pairs_the_closest_first(spark, data_dir):
