@@ -6,7 +6,7 @@ them, and a *load* is all records that arrived on the same UTC day, numbered fro
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import HOUR, SECOND, bucket_end, bucket_start, utc_date
@@ -16,9 +16,12 @@ from hailgrid.sinks.tables import KeyedTable, latest_by, per_column
 from hailgrid.sources import events
 from hailgrid.sources.brokers import FolderBroker
 from hailgrid.sources.topics import SURGE, TRIPS, Topic, arrival_day
+from hailgrid.workspace import materialize
 
 BATCH_MS = 30 * SECOND
 
+_SURGE_KEY = ["reporting_ts", "geohash"]
+
 
 def batch_ts() -> Column:
     return bucket_end("arrival_ts", BATCH_MS).alias("batch_ts")
@@ -88,32 +91,58 @@ def _apply_new_loads(
         table.upsert(table.reduce(summarise(broker.read(topic.name, new_loads))), *new_loads)
 
 
-def reconcile_surge_stores(pairs: DataFrame) -> DataFrame:
+def reconcile_surge_stores(pairs: DataFrame, crowd_size: int = 10_000) -> DataFrame:
     """The surge keys whose distinct counts go wrong when every batch is counted alone.
 
     Adding the batches up, as an append index does, counts some ids twice. Keeping the last batch,
     as an overwritten table does, misses some.
+
+    A key with more than `crowd_size` pairs is crowded, and its ids are spread over all tasks.
+    Any other is counted within one task. That only decides the method.
     """
-    key = ["reporting_ts", "geohash"]
+    pairs = pairs.select(surge.reporting_ts(), "geohash", batch_ts(), "booking_id", "driver_id")
+    pairs = materialize(pairs, "pairs")
+    # A hash is short and never null. A key that shares one with a crowd is merely spread as well.
+    key_hash = F.hash(*_SURGE_KEY)
+    sizes = pairs.groupBy(key_hash.alias("key_hash")).count()
+    crowds = materialize(sizes.where(F.col("count") > crowd_size).drop("count"), "crowds")
+    if crowds.isEmpty():
+        return _reconcile_within_tasks(pairs)
+    is_crowded = key_hash == F.col("key_hash")
+    calm = _reconcile_within_tasks(pairs.join(crowds, is_crowded, "left_anti"))
+    return calm.union(_reconcile(pairs.join(crowds, is_crowded, "left_semi"), small_groups=False))
+
+
+def _reconcile_within_tasks(pairs: DataFrame) -> DataFrame:
+    """Shuffle the pairs once, by key. Only keys with several batches can go wrong."""
+    of_key = Window.partitionBy(*_SURGE_KEY)
+    is_split = F.min("batch_ts").over(of_key) < F.max("batch_ts").over(of_key)
+    return _reconcile(pairs.withColumn("is_split", is_split).where("is_split"), small_groups=True)
+
+
+def _reconcile(pairs: DataFrame, small_groups: bool) -> DataFrame:
     # A second copy of every pair under a null batch gives the true counts in the same pass.
-    batch_and_all = F.explode(F.array(batch_ts(), F.lit(None))).alias("batch_ts")
     counted = (
-        pairs.select(surge.reporting_ts(), "geohash", "booking_id", "driver_id", batch_and_all)
-        .groupBy(*key, "batch_ts")
-        .agg(*surge.demand_and_supply())
+        pairs.withColumn("batch_ts", F.explode(F.array("batch_ts", F.lit(None))))
+        .groupBy(*_SURGE_KEY, "batch_ts")
+        .agg(*surge.demand_and_supply(small_groups))
     )
+    # A window takes one sort here, where an aggregate would add two hash tables to the same task.
+    of_key = Window.partitionBy(*_SURGE_KEY)
     stores = {
-        "true": "max({}) FILTER (WHERE batch_ts IS NULL)",
-        "index": "sum({}) FILTER (WHERE batch_ts IS NOT NULL)",
+        "true": "max(IF(batch_ts IS NULL, {}, NULL))",
+        "index": "sum(IF(batch_ts IS NULL, NULL, {}))",
         "table": "max_by({}, batch_ts)",
     }
+    batches = F.count("batch_ts").over(of_key).alias("batches")
     counts = (
-        F.expr(formula.format(f"num_{side}")).alias(f"{store}_{side}")
+        F.expr(formula.format(f"num_{side}")).over(of_key).alias(f"{store}_{side}")
         for store, formula in stores.items()
         for side in ("requests", "drivers")
     )
     return (
-        counted.groupBy(*key)
-        .agg(F.count("batch_ts").alias("batches"), *counts)
+        counted.select(*_SURGE_KEY, "batch_ts", batches, *counts)
+        .where("batch_ts IS NULL")
+        .drop("batch_ts")
         .where("table_requests < index_requests OR table_drivers < index_drivers")
     )

@@ -23,12 +23,17 @@ def reporting_ts(time: Column | str = "record_ts") -> Column:
     return bucket_end(time, BUCKET_MS).alias("reporting_ts")
 
 
-def demand_and_supply() -> list[Column]:
-    """The aggregates `num_requests` and `num_drivers`: distinct non-null ids, compared exactly."""
-    return [
-        F.count_distinct("booking_id").alias("num_requests"),
-        F.count_distinct("driver_id").alias("num_drivers"),
-    ]
+def demand_and_supply(small_groups: bool = False) -> list[Column]:
+    """The aggregates `num_requests` and `num_drivers`: distinct non-null ids, compared exactly.
+
+    Two distinct counts shuffle the ids even if each group already lies in one partition.
+    `small_groups` avoids that by holding a group's ids in memory, so it does not suit a hot cell.
+    """
+
+    def count(ids: str) -> Column:
+        return F.size(F.collect_set(ids)).cast("long") if small_groups else F.count_distinct(ids)
+
+    return [count("booking_id").alias("num_requests"), count("driver_id").alias("num_drivers")]
 
 
 def one_id_per_row(pairs: DataFrame, *keep: Column | str) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Counting requests and drivers over neighbourhoods of cells."""
+"""Counting requests and drivers over neighbourhoods of cells, and batch by batch."""
 
 import random
 
+import pytest
+
 from hailgrid.functions.geo import GEOHASH_ALPHABET
+from hailgrid.plans.loads import reconcile_surge_stores
 from hailgrid.queries.definitions import sql_definitions
+from hailgrid.queries.loads import surge_sink_reconcile
 from hailgrid.queries.surge import surge_neighbourhood
+from hailgrid.sources.tables import Tables
 from tests.brute_force import bisected_geohash
-from tests.building import pair, record, write_data
-from tests.comparing import assert_same_table, run_sql
+from tests.building import MIDNIGHT, pair, record, write_data
+from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.observing import shuffled
 
 
@@ -32,3 +37,59 @@ def test_the_ids_of_busy_cells_are_not_held_once_for_each_neighbour(spark, tmp_p
     records = [record(n, 0, pair(cells[n % 32], f"B{n}", f"D{n}")) for n in range(4000)]
     counts = surge_neighbourhood(spark, write_data(tmp_path, surge_topic=records))
     assert shuffled(counts, "shuffleRecordsWritten") < 5 * len(records)
+
+
+def test_reconciling_shuffles_each_pair_once(spark, tmp_path):
+    records = [
+        record(n, n, pair("g20000", f"B{n}", f"D{n % 3}"), arrival=n + n % 2 * 60)
+        for n in range(1000)
+    ]
+    wrong = surge_sink_reconcile(spark, write_data(tmp_path, surge_topic=records))
+    assert wrong.count() == 100
+    assert shuffled(wrong, "shuffleRecordsWritten") == len(records)
+
+
+def test_a_crowded_key_is_combined_before_it_is_shuffled(spark, tmp_path):
+    records = [record(n, 0, pair(None, "B1", f"D{n % 3}"), arrival=n % 2 * 60) for n in range(3000)]
+    pairs = Tables(spark, write_data(tmp_path, surge_topic=records)).surge_pairs()
+    wrong = reconcile_surge_stores(pairs, crowd_size=1000)
+    assert rows_of(wrong.drop("reporting_ts")) == [(None, 2, 1, 3, 2, 6, 1, 3)]
+    assert shuffled(wrong, "shuffleRecordsWritten") < len(records) / 10
+
+
+@pytest.mark.parametrize("crowd_size", [0, 8])
+def test_crowded_keys_are_reconciled_alike(spark, awkward_data, crowd_size):
+    pairs = Tables(spark, awkward_data).surge_pairs()
+    expected = run_sql(sql_definitions()["surge_sink_reconcile"], awkward_data)
+    assert_same_table(reconcile_surge_stores(pairs, crowd_size), expected)
+
+
+def test_reconciling_missing_values_and_repeated_records(spark, tmp_path):
+    def without(field: int, row: tuple) -> tuple:
+        return (*row[:field], None, *row[field + 1 :])
+
+    record_time, arrival_time = 1, 2
+    records = [
+        *[record(1, 0, pair(None, "B1", ""))] * 2,
+        record(2, 0, None, arrival=30),
+        record(3, 0, pair("", "B1", "D1")),
+        record(4, 0, pair("", "B1", "d1"), arrival=30),
+        without(arrival_time, record(5, 0, pair("", "B2", None))),
+        without(record_time, record(6, 0, pair("g20000", None, "D1"))),
+        without(record_time, record(7, 0, pair("g20000", None, "D1"), arrival=30)),
+        # Neither of these keys is wrong: one has no ids, and the other only one known batch.
+        record(8, 0, pair("g20001", None, None)),
+        record(9, 0, pair("g20001", None, None), arrival=30),
+        record(10, 0, pair("g20002", "B1", "D1")),
+        without(arrival_time, record(11, 0, pair("g20002", "B2", "D2"))),
+    ]
+    wrong = surge_sink_reconcile(spark, write_data(tmp_path, surge_topic=records))
+    assert rows_of(wrong) == [
+        (None, "g20000", 2, 0, 1, 0, 2, 0, 1),
+        (MIDNIGHT + 10_000, None, 2, 1, 1, 1, 1, 0, 0),
+        (MIDNIGHT + 10_000, "", 2, 2, 2, 2, 2, 1, 1),
+    ]
+
+
+def test_an_empty_topic_has_no_wrong_keys(spark, tmp_path):
+    assert rows_of(surge_sink_reconcile(spark, write_data(tmp_path))) == []
